@@ -11,7 +11,7 @@ from orderflow.sources.partitioning import Partitioning
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table, Version
 
-BY_MONTH = Partitioning("month", "format_string('%s_%s', ano, mes)")
+BY_MONTH = Partitioning("month", "format_string('%s_%s', ano, mes)", shuffle=False)
 
 # What is stored per group. The two counts of values tell a sum of zero from a sum of nothing.
 _ADDITIVE = ("amount", "amount_values", "units", "unit_values", "linhas", "pedidos")
@@ -49,12 +49,15 @@ class IncrementalMart:
             signed = signed.join(changes.select("numero_pedido").distinct(), "numero_pedido", "left_semi")
         difference, progress = self._difference(signed), {**(progress or {}), _SOURCE_VERSION: now.number}
         if self.partitioning is None:
-            totals = self._added(self.table.read_version(base.number), difference) if base.number else difference
-            return self.table.replace(totals, progress)
+            held = self.table.read_folders(base.folders, difference.schema)
+            return self.table.replace(self._totals(held.unionByName(difference)), progress)
         with scratch_scope():
             difference = materialize(difference)
             section = self.table.section(self.partitioning, difference)
-            return section.replace(self._added(section.rows, difference), "catch up", progress)
+            # The rows are few, but each group becomes a file, so they are dealt out to all cores.
+            cores = self.table.spark.sparkContext.defaultParallelism
+            totals = self._totals(section.rows.unionByName(difference).repartition(cores, *self.groups))
+            return section.replace(totals, "catch up", progress)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The mart's figures, now or as of one of its versions."""
@@ -83,8 +86,8 @@ class IncrementalMart:
         )
         return self._summed(per_order).where(" OR ".join(f"{name} <> 0" for name in _ADDITIVE))
 
-    def _added(self, totals: DataFrame, difference: DataFrame) -> DataFrame:
-        return self._summed(totals.unionByName(difference)).where("linhas > 0")
+    def _totals(self, figures: DataFrame) -> DataFrame:
+        return self._summed(figures).where("linhas > 0")
 
     def _summed(self, figures: DataFrame) -> DataFrame:
         summed = figures.groupBy(*self.groups).agg(*[F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _ADDITIVE])

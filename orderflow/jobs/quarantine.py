@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from orderflow.columns import NUMBER_TYPES
 from orderflow.functions.basic import is_positive
-from orderflow.functions.csv import field_named, is_bad_number
 from orderflow.functions.dates import parse_order_date
 from orderflow.functions.status import is_known_status
 from orderflow.jobs.monitoring import Run, Stage
@@ -17,21 +16,13 @@ from orderflow.sources.table import Table
 
 def judge_records(files: CsvFiles) -> DataFrame:
     """Every record with the ``reason`` why it is malformed, if it is, and for a bad number its ``bad_column``."""
-    faults = [
-        F.when(
-            is_bad_number(field_named("fields", "names", name), kind),
-            F.struct(F.array_position("names", name).alias("position"), F.lit(name).alias("name")),
-        )
-        for name, kind in NUMBER_TYPES.items()
-    ]
-    surplus = F.array_size("fields") - F.array_size("names")
     reason = (
-        F.when(surplus < 0, "too_few_fields")
-        .when(surplus > 0, "too_many_fields")
-        .when(F.isnotnull("bad_column"), "bad_number")
+        "CASE WHEN surplus < 0 THEN 'too_few_fields' WHEN surplus > 0 THEN 'too_many_fields' "
+        "WHEN size(bad_columns) > 0 THEN 'bad_number' END"
+    )
+    return files.faults(NUMBER_TYPES).selectExpr(
+        *files.records.columns, f"{reason} AS reason", "IF(surplus = 0, get(bad_columns, 0), NULL) AS bad_column"
     )
-    judged = files.fields().withColumn("bad_column", F.when(surplus == 0, F.least(*faults)["name"]))
-    return judged.select(*files.records.columns, reason.alias("reason"), "bad_column")
 
 
 def judge_raw_rows(raw: DataFrame) -> DataFrame:

@@ -93,11 +93,13 @@ class Cleaning:
 
     def apply(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The clean lines of ``raw``, in one shuffle. Of the load's own columns, only those in ``keep`` stay."""
+        rows = drop_null_orders(raw)
+        if "orderdate" in self.dedup_key:
+            survivors = deduplicate(parse_dates(rows), self.dedup_key)
+        else:
+            survivors = parse_dates(deduplicate(rows, self.dedup_key))
         lines = (
-            raw.transform(drop_null_orders)
-            .transform(parse_dates)
-            .transform(deduplicate, self.dedup_key)
-            .drop(*[name for name in LOAD_COLUMNS if name not in keep])
+            survivors.drop(*[name for name in LOAD_COLUMNS if name not in keep])
             .transform(derive_calendar)
             .transform(translate_statuses, self.upper_unknown_status)
             .transform(add_amount, self.round_amounts)

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from orderflow.functions.basic import as_column
 from orderflow.operators.joins import join_null_safe
 
+# Up to this many rows in all, no key is worth cutting.
+FEW_ROWS = 20_000
+
 _CHUNK = "_chunk"
 _WHOLE = "_whole"
 _SAMPLES_PER_CHUNK = 32
@@ -116,9 +119,11 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 def _find_cuts(places: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """For each hot key, the sorted places at which a new chunk starts; None if no key is hot."""
-    spark = places.sparkSession
+    spark, row_count = places.sparkSession, places.count()
+    if row_count <= FEW_ROWS:
+        return None
     chunks = min(_CHUNKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CHUNKS)
-    sample = places.sample(fraction=min(1.0, chunks * _SAMPLES_PER_CHUNK / max(places.count(), 1)), seed=0)
+    sample = places.sample(fraction=min(1.0, chunks * _SAMPLES_PER_CHUNK / row_count), seed=0)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
     cuts = (
         sample.withColumn("_starts_chunk", number % _SAMPLES_PER_CHUNK == 0)

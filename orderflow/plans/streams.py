@@ -21,7 +21,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir)
     for uploads in waves(Dataset(spark, data_dir).uploads(), "file_id"):
         place_uploads(uploads, warehouse.landing)
-        run_available(layers.ingest_files(warehouse.landing, warehouse.raw), warehouse.stream_checkpoint("landing"))
+        job = layers.ingest_files(warehouse.landing, warehouse.raw)
+        run_available(spark, job, warehouse.stream_checkpoint("landing"))
     return sender_columns(warehouse.raw.read(), "file_id", "record_no")
 
 

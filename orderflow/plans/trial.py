@@ -13,9 +13,12 @@ def trial_warehouse(spark: SparkSession, data_dir: str, *holding: str) -> Wareho
     The raw, clean and audit tables are adopted where they lie; uploads are placed in the landing folder.
     """
     data, warehouse = Dataset(spark, data_dir), Warehouse.in_scratch(spark)
-    for name in holding:
-        if name == UPLOADS:
-            place_uploads(data.uploads(), warehouse.landing)
-        else:
-            {RAW: warehouse.raw, CLEAN: warehouse.clean, AUDIT: warehouse.audit}[name].adopt(data.path(name))
+    if UPLOADS in holding:
+        place_uploads(data.uploads(), warehouse.landing)
+    if RAW in holding:
+        warehouse.raw.adopt(data.path(RAW), for_appending=UPLOADS in holding)
+    if CLEAN in holding:
+        warehouse.clean.adopt(data.path(CLEAN))
+    if AUDIT in holding:
+        warehouse.audit.adopt(data.path(AUDIT), for_appending=True)
     return warehouse

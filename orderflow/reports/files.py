@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.columns import NUMBER_TYPES, SOURCE_COLUMNS
-from orderflow.functions.csv import field_named, header_names, is_bad_number, parse_field, split_fields
+from orderflow.functions.csv import header_names, parse_field, split_fields
 from orderflow.functions.dates import ISO_DATE
 from orderflow.functions.fingerprints import group_fingerprint
 from orderflow.sources.landing import CsvFiles
@@ -59,15 +59,12 @@ def schema_drift(files: CsvFiles) -> DataFrame:
         .unpivot("file_id", None, "drift", "names")
         .selectExpr("file_id", "explode(names) AS column_name", "drift", "0L AS bad_values")
     )
-    bad_counts = [
-        F.count_if(is_bad_number(field_named("fields", "names", name), kind)) for name, kind in NUMBER_TYPES.items()
-    ]
     in_values = (
-        files.fields()
-        .groupBy("file_id")
-        .agg(F.map_from_arrays(F.lit(list(NUMBER_TYPES)), F.array(*bad_counts)).alias("counts"))
-        .select("file_id", F.explode("counts").alias("column_name", "bad_values"), F.lit("retyped").alias("drift"))
-        .where("bad_values > 0")
+        files.faults(NUMBER_TYPES)
+        # Exploding the bare column would make Spark copy all of the parsing into a filter on its size.
+        .select("file_id", F.explode(F.array_distinct("bad_columns")).alias("column_name"))
+        .groupBy("file_id", "column_name")
+        .agg(F.lit("retyped").alias("drift"), F.count("*").alias("bad_values"))
     )
     return in_headers.unionByName(in_values)
 

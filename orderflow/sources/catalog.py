@@ -7,12 +7,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from orderflow.functions.basic import sql_text
-from orderflow.sources.files import Files
 
 # A table of several folders is registered with one partition per folder, numbered in this column.
 FOLDER_COLUMN = "_folder"
 _STAMP_PROPERTY = "orderflow.version"
-_SPARK_FILES = "part-*"
 
 
 def registered_stamp(spark: SparkSession, name: str) -> str | None:
@@ -27,28 +25,14 @@ def register(
 ) -> None:
     """Make ``name`` read exactly ``folders``. It is built under another name, so it is never seen in part."""
     draft = f"{name}_{uuid.uuid4().hex}"
-    create = f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet TBLPROPERTIES ({_STAMP_PROPERTY} = {sql_text(stamp)})"
+    properties = f"TBLPROPERTIES ({_STAMP_PROPERTY} = {sql_text(stamp)})"
     if len(folders) == 1:
-        spark.sql(f"{create} LOCATION {sql_text(folders[0])}")
+        storage = f"LOCATION {sql_text(folders[0])}"
     else:
-        folders, options = _as_partitions(spark, folders)
-        spark.sql(f"{create} {options} PARTITIONED BY ({FOLDER_COLUMN} INT) LOCATION {sql_text(home)}")
+        storage = f"PARTITIONED BY ({FOLDER_COLUMN} INT) LOCATION {sql_text(home)}"
+    spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {storage} {properties}")
+    if len(folders) > 1:
         partitions = [f"PARTITION ({FOLDER_COLUMN} = {n}) LOCATION {sql_text(path)}" for n, path in enumerate(folders)]
-        if partitions:
-            spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
+        spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-
-
-def _as_partitions(spark: SparkSession, paths: Sequence[str]) -> tuple[Sequence[str], str]:
-    """Partition locations and table options for paths of which the first, if adopted, may be a lone file.
-
-    Spark reads a partition that points at a file as empty. So it points at the file's folder instead,
-    and a name filter keeps out all else that lies there.
-    """
-    if not paths or not (files := Files(spark, paths[0])).is_file(paths[0]):
-        return paths, ""
-    parent, file_name = paths[0].rsplit("/", 1)
-    if set(files.matching(f"{parent}/{_SPARK_FILES}")) - {paths[0]}:
-        raise ValueError(f"{paths[0]} is one of several files of a table; adopt their folder instead.")
-    return [parent, *paths[1:]], f"OPTIONS (pathGlobFilter {sql_text(f'{{{_SPARK_FILES},{file_name}}}')})"

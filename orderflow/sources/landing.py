@@ -1,18 +1,21 @@
 """Landed CSV files, each read by its own header."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.csv import header_names, split_fields, split_lines
+from orderflow.functions.csv import field_named, header_names, is_bad_number, split_fields, split_lines
 from orderflow.sources.files import Files
 from orderflow.sources.scratch import materialize
 
 # A file can state its identity in its name: <file_id>_<arrival time>.csv
 _NAME_TIME_FORMAT = "yyyy-MM-dd'T'HH.mm.ss.SSSSSS"
-_IDENTIFYING_NAME = r"\A(-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}\.[0-9]{6})\.csv\z"
+_IDENTIFYING_PATH = r"\A.*/(-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}\.[0-9]{6})\.csv\z"
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_PIECE_RECORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -29,17 +32,22 @@ class CsvFiles:
 
     @classmethod
     def from_uploads(cls, uploads: DataFrame) -> "CsvFiles":
-        """From a table that holds each file's text in ``content``. Files without lines have a null header."""
+        """From a table that holds each file's text in ``content``. Files without lines have a null header.
+
+        The records of a large file are dealt out in pieces, so that many tasks share the parsing.
+        """
         lines = uploads.select("file_id", "arrived_at", split_lines("content").alias("lines"))
         identity = ["file_id", "arrived_at", F.get("lines", 0).alias("header")]
         record_count = F.greatest(F.array_size("lines") - 1, F.lit(0)).cast("bigint")
-        numbered = lines.select(*identity, "lines").select(
-            "file_id", "arrived_at", "header", F.posexplode("lines").alias("record_no", "record_text")
-        )
-        return cls(
-            lines.select(*identity, record_count.alias("record_count")),
-            numbered.where("record_no > 0").withColumn("record_no", F.col("record_no").cast("bigint")),
+        records = (
+            lines.select(*identity, "lines")
+            .select("file_id", "arrived_at", "header", F.posexplode("lines").alias("record_no", "record_text"))
+            .where("record_no > 0")
+            .withColumns({"record_no": F.expr("bigint(record_no)"), "piece": F.expr(f"record_no div {_PIECE_RECORDS}")})
+            .hint("rebalance", "file_id", "piece")
+            .drop("piece")
         )
+        return cls(lines.select(*identity, record_count.alias("record_count")), records)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvFiles":
@@ -55,35 +63,50 @@ class CsvFiles:
         before it, and no task has to hold a whole file.
         """
         lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-        in_file = Window.partitionBy("file_id").orderBy("split")
+        in_file = Window.partitionBy("path").orderBy("split")
         splits = materialize(
-            lines.groupBy("file_id", "arrived_at", "split")
+            lines.groupBy("path", "modified", "split")
             .agg(
                 F.min("position").alias("start"),
                 F.count("*").alias("line_count"),
                 F.min_by("text", "position").alias("first_line"),
             )
             .select(
-                "file_id",
-                "arrived_at",
+                *_file_identity(),
+                "path",
                 "split",
                 "line_count",
                 F.first("first_line").over(in_file).alias("header"),
-                (F.sum("line_count").over(in_file) - F.col("line_count") - F.col("start")).alias("shift"),
+                (F.sum("line_count").over(in_file) - F.expr("line_count + start")).alias("shift"),
             )
         )
-        files = splits.groupBy("file_id", "arrived_at", "header").agg((F.sum("line_count") - 1).alias("record_count"))
-        numbered = lines.join(splits.drop("arrived_at"), ["file_id", "split"]).selectExpr(
+        files = splits.groupBy("file_id", "arrived_at", "header").agg(F.expr("sum(line_count) - 1 AS record_count"))
+        numbered = lines.join(splits, ["path", "split"]).selectExpr(
             "file_id", "arrived_at", "header", "position + shift AS record_no", "text AS record_text"
         )
         return cls(files, numbered.where("record_no > 0"))
 
-    def fields(self) -> DataFrame:
-        """The records with two more arrays: their header's lower-case ``names`` and their own ``fields``."""
-        return self.records.withColumns({"names": header_names("header"), "fields": split_fields("record_text")})
+    def texts(self, columns: Mapping[str, str]) -> DataFrame:
+        """The records with one text column for each entry of ``columns``, from header name to column name.
 
+        ``_names`` holds the header's lower-case names, and ``_surplus`` how many more fields than names the
+        record has. Parse the texts in a ``select`` of their own: in one step, the code that Spark generates
+        is too long for the JVM to compile, and runs five times slower.
+        """
+        split = self.records.withColumns({"_names": header_names("header"), "_fields": split_fields("record_text")})
+        return split.select(
+            *self.records.columns,
+            "_names",
+            (F.array_size("_fields") - F.array_size("_names")).alias("_surplus"),
+            *[field_named("_fields", "_names", name).alias(column) for name, column in columns.items()],
+        )
 
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+    def faults(self, number_types: Mapping[str, str]) -> DataFrame:
+        """The records with their ``surplus`` of fields, and the ``bad_columns`` that hold no number, from the left."""
+        bad = [F.when(is_bad_number(F.col(name), kind), name) for name, kind in number_types.items()]
+        checked = self.texts({name: name for name in number_types}).withColumn("_bad", F.concat_ws(",", *bad))
+        in_header_order = "IF(_bad = '', array(), array_intersect(_names, split(_bad, ',')))"
+        return checked.selectExpr(*self.records.columns, "_surplus AS surplus", f"{in_header_order} AS bad_columns")
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 100_000) -> DataFrame:
@@ -94,22 +117,25 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10
 
 
 def _located_lines(text: DataFrame) -> DataFrame:
-    """Non-empty lines with their file and split.
-
-    A file whose name states no identity is identified by its path and modification time.
-    """
-    name, modified = F.col("_metadata.file_name"), F.col("_metadata.file_modification_time")
-    identifies = name.rlike(_IDENTIFYING_NAME)
-    stated_id = F.when(identifies, F.substring_index(name, "_", 1).try_cast("bigint"))
-    stated_time = F.when(identifies, F.regexp_replace(name, _IDENTIFYING_NAME, "$2 $3:$4:$5").try_cast("timestamp_ntz"))
-    return text.where(~F.col("value").isin("", "\r")).select(
-        F.coalesce(stated_id, F.xxhash64("_metadata.file_path", modified)).alias("file_id"),
-        F.coalesce(stated_time, modified.cast("timestamp_ntz")).alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("text"),
+    """Non-empty lines without their carriage return, each with its file and split. Spark drops byte-order marks."""
+    return text.where(~F.col("value").isin("", "\r")).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_modification_time AS modified",
+        "_metadata.file_block_start AS split",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
     )
 
 
+def _file_identity() -> list[Column]:
+    """``file_id`` and ``arrived_at`` as the file's name states them, or else from its path and modification time."""
+    stated_id = F.regexp_extract("path", _IDENTIFYING_PATH, 1).try_cast("bigint")
+    stated_time = F.regexp_replace("path", _IDENTIFYING_PATH, "$2 $3:$4:$5").try_cast("timestamp_ntz")
+    return [
+        F.coalesce(stated_id, F.xxhash64("path", "modified")).alias("file_id"),
+        F.coalesce(stated_time, F.col("modified").cast("timestamp_ntz")).alias("arrived_at"),
+    ]
+
+
 def place_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each upload's ``content`` to the landing folder as one UTF-8 file, from the executors.
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderflow.operators.schema import conform, require_same_schema, widen
 from orderflow.sources import catalog
 from orderflow.sources.files import Files
+from orderflow.sources.literal import literal_rows
 from orderflow.sources.partitioning import Partitioning
 
 Progress = Mapping[str, Any]
@@ -51,6 +52,7 @@ class Table:
         self.name = name
         self._files = Files(spark, location)
         self.location = self._files.absolute(location)
+        self._last_published = _UNWRITTEN
 
     def current(self) -> Version:
         """The latest published version."""
@@ -58,8 +60,9 @@ class Table:
 
     def version(self, number: int) -> Version:
         """An earlier version, by number."""
-        if number == 0:
-            return _UNWRITTEN
+        for known in (_UNWRITTEN, self._last_published):
+            if known.number == number:
+                return known
         record = json.loads(self._files.read_text(self._version_file(number)))
         return Version(**{**record, "schema": StructType.fromJson(record["schema"])})
 
@@ -83,7 +86,7 @@ class Table:
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of some folders, published or not. Columns that a folder lacks read as null."""
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self.spark, [], schema)
 
     def register(self) -> None:
         """Point the catalog name at the current version."""
@@ -118,19 +121,22 @@ class Table:
         version = Version(base.number + 1, action, now, schema.toNullable(), list(folders), notes)
         record = {**vars(version), "schema": version.schema.jsonValue()}
         self._files.create_text(self._version_file(version.number), json.dumps(record))
+        self._last_published = version
         self.register()
         return version
 
-    def adopt(self, path: str, columns: Sequence[str] | None = None) -> "Table":
-        """Start from existing, unpartitioned Parquet data, unless the table exists. Nothing is copied or changed.
+    def adopt(self, path: str, columns: Sequence[str] | None = None, for_appending: bool = False) -> "Table":
+        """Start from existing, unpartitioned Parquet data, unless the table exists. The data is never changed.
 
-        ``columns`` picks and orders the table's columns.
+        ``columns`` picks and orders the table's columns. The data stays where it lies, except that a lone
+        file is copied ``for_appending``: a catalog table can span several folders, but not a file and a folder.
         """
         if self.exists():
             self.register()
-        else:
-            schema = self.spark.read.parquet(path).select(*columns or "*").schema
-            self.publish(_UNWRITTEN, "adopt", schema, [Files(self.spark, path).absolute(path)])
+            return self
+        source, rows = Files(self.spark, path), self.spark.read.parquet(path).select(*columns or "*")
+        is_copied = for_appending and source.is_file(path)
+        self.publish(_UNWRITTEN, "adopt", rows.schema, self.write_folders(rows) if is_copied else [source.absolute(path)])
         return self
 
     def append(
@@ -138,6 +144,8 @@ class Table:
     ) -> Version:
         """Add rows without rewriting old ones. New columns widen the table; a changed type is refused."""
         base = self.current()
+        if len(base.folders) == 1 and Files(self.spark, base.folders[0]).is_file(base.folders[0]):
+            raise ValueError(f"{self.name} is a lone file that was not adopted for appending; compact it first.")
         schema = widen(base.schema, rows.schema)
         written = self.write_folders(conform(rows, schema), partitioning)
         return self.publish(base, "append", schema, [*base.folders, *written], progress)

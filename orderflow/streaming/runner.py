@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from orderflow.session import session_setting
 from orderflow.sources.scratch import scratch_folder, scratch_scope
 from orderflow.sources.table import Progress, Table
 
@@ -28,9 +29,13 @@ def for_each_batch_once(stream: DataFrame, table: Table, write: Callable[[DataFr
     return stream.writeStream.foreachBatch(write_if_new)
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
+def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Resume from ``checkpoint``, process all that has arrived since, and stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    # A file stream looks up each batch's files with one task apiece, unless it is told how many to use.
+    tasks = str(spark.sparkContext.defaultParallelism)
+    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def waves(rows: DataFrame, by: str, count: int = 3) -> Iterator[DataFrame]:
@@ -49,4 +54,4 @@ def replay(parts: Iterable[DataFrame], job: Callable[[DataFrame], DataStreamWrit
         inbox = inbox or scratch_folder(spark, "inbox")
         part.write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(part.schema).option("maxBytesPerTrigger", MAX_BATCH_BYTES).parquet(inbox)
-        run_available(job(stream), checkpoint)
+        run_available(spark, job(stream), checkpoint)

@@ -40,6 +40,9 @@ MONTH = ("ano", "mes")
 
 # What the raw load records about each row, next to the sender's columns.
 LOAD_COLUMNS = ("ingest_id", "file_id", "arrived_at", "record_no", "load_no")
+RAW_SCHEMA = "ingest_id bigint, file_id bigint, arrived_at timestamp_ntz, " + ", ".join(
+    f"{name} {kind}" for name, kind in SOURCE_TYPES.items()
+)
 
 
 def recency(raw: DataFrame) -> list[str]:

@@ -7,7 +7,7 @@ from orderflow.functions.basic import as_column
 
 _YEAR = r"(?!0000)[0-9]{4}"
 # The two forms of an order date: M/d/yyyy H:mm and yyyy-MM-dd.
-MONTH_FIRST_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({_YEAR}) (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
+MONTH_FIRST_DATE = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR} (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 ISO_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
 
 # How the console and the audit log write a time.
@@ -18,7 +18,9 @@ _LOG_TIME = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[
 def parse_order_date(text: Column | str) -> Column:
     """The day of an order date; null unless the whole text is one of the two forms and a real day."""
     text = as_column(text)
-    year_first = F.when(text.rlike(MONTH_FIRST_DATE), F.regexp_replace(text, MONTH_FIRST_DATE, "$3-$1-$2"))
+    year = F.substring(F.substring_index(text, "/", -1), 1, 4)
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.when(text.rlike(MONTH_FIRST_DATE), F.concat_ws("-", year, month_and_day))
     return year_first.when(text.rlike(ISO_DATE), text).try_cast("date")
 
 

@@ -87,13 +87,10 @@ def compact(
 
 def arrival_months(raw: Table) -> DataFrame:
     """What the raw table holds for each arrival month, and in how many files."""
-    rows = raw.read_version(raw.current().number)
-    per_order = rows.groupBy(
-        month_start("arrived_at").alias("arrival_month"),
-        "file_id",
-        "ordernumber",
-        F.xxhash64("_metadata.file_path").alias("data_file"),
-    ).agg(
+    rows = raw.read().withColumns(
+        {"arrival_month": month_start("arrived_at"), "data_file": F.xxhash64(F.input_file_name())}
+    )
+    per_order = rows.groupBy("arrival_month", "file_id", "ordernumber", "data_file").agg(
         F.count("*").alias("row_count"),
         F.sum("quantityordered").alias("units"),
         F.min("ingest_id").alias("first_ingest_id"),

@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 from orderflow.models.features import with_vector
 from orderflow.sources.scratch import materialize
 
-# A light ridge penalty keeps the fit finite where a weekday or month has no orders at all.
-_PENALTY = 1e-4
-
 
 def forecast_units(lines: DataFrame, history_from: date, forecast_from: date, forecast_to: date) -> DataFrame:
     """Each day from ``forecast_from`` to ``forecast_to`` with its forecast and its actually ordered units.
@@ -35,10 +32,11 @@ def forecast_units(lines: DataFrame, history_from: date, forecast_from: date, fo
     totals = ordered.unionByName(calendar).groupBy(day).agg(F.sum("units").alias("actual_units"))
     days = materialize(with_vector(totals, features))
     history, future = days.where(day < forecast_from), days.where(day >= forecast_from)
-    (mean_units,) = history.agg(F.avg("actual_units")).first()
-    if not mean_units:
+    mean_units, days_with_orders = history.agg(F.avg("actual_units"), F.expr("count_if(actual_units > 0)")).first()
+    if not days_with_orders:
         return future.select(day, "actual_units", F.lit(0.0).alias("forecast_units"))
-    regression = GeneralizedLinearRegression(family="poisson", regParam=_PENALTY, tol=1e-4)
+    # The fewer days have orders, the more the ridge penalty pulls the forecast towards their plain mean.
+    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / days_with_orders, tol=1e-4)
     model = regression.fit(history.withColumn("label", F.col("actual_units") / mean_units))
     forecast = F.round(F.col("prediction") * mean_units, 3)
     return model.transform(future).select(day, "actual_units", forecast.alias("forecast_units"))

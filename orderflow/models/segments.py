@@ -27,13 +27,15 @@ def segment_orders(lines: DataFrame, segments: int = 4, starts: int = 4) -> Data
             F.avg("preco_unitario").alias("mean_price"),
         )
     )
-    if orders.isEmpty():
+    logarithms = [F.log(name) for name in _MEASURES]
+    if not any(orders.agg(*[F.min(logarithm) < F.max(logarithm) for logarithm in logarithms]).first()):
         return orders.withColumn("segment", F.lit(0))
-    points = with_vector(orders, standardized(orders, [F.log(name) for name in _MEASURES]))
+    points = with_vector(orders, standardized(orders, logarithms))
 
     @inheritable_thread_target(lines.sparkSession)
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment").fit(points)
+        k_means = KMeans(k=segments, seed=seed, initSteps=segments - 1, maxIter=100, tol=0.005, predictionCol="segment")
+        return k_means.fit(points)
 
     with ThreadPoolExecutor(starts) as pool:
         best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)

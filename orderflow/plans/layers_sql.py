@@ -28,7 +28,8 @@ def _merged(source: str, columns: str) -> str:
     UNION ALL SELECT * FROM source ANTI JOIN target USING ({key})"""
 
 
-def _marts(lines: str) -> str:
+def marts_of(lines: str) -> str:
+    """The stacked production marts of some clean lines."""
     totals = f"{REVENUE} AS vendas_total, {UNITS} AS quantidade_total"
     return f"""
     WITH lines AS ({lines})
@@ -71,14 +72,14 @@ MERGED_LINES = _merged(CLEAN_LINES, CLEAN_COLUMNS)
 NOTEBOOK_CLEAN_LINES = notebook_cleaned()
 NOTEBOOK_MERGED_LINES = _merged(NOTEBOOK_CLEAN_LINES, NOTEBOOK_COLUMNS)
 
-MARTS = _marts("SELECT * FROM stored_order_lines")
+MARTS = marts_of("SELECT * FROM stored_order_lines")
 NOTEBOOK_MARTS = _notebook_marts("SELECT * FROM stored_order_lines", REVENUE)
 
-MARTS_OF_LANDED_FILES = _marts(cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST))
+MARTS_OF_LANDED_FILES = marts_of(cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST))
 NOTEBOOK_MARTS_OF_LANDED_FILES = _notebook_marts(
     notebook_cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST),
     cents(f"sum(quantidade_pedida * {exact('preco_unitario')})"),
 )
 
 _LANDED_FIRST = "record_no IS NOT NULL DESC, arrived_at DESC, ingest_id DESC, file_id DESC, record_no DESC"
-MARTS_AFTER_NEXT_RUN = _marts(_merged(cleaned(_OLD_AND_LANDED_ROWS, _LANDED_FIRST), CLEAN_COLUMNS))
+MARTS_AFTER_NEXT_RUN = marts_of(_merged(cleaned(_OLD_AND_LANDED_ROWS, _LANDED_FIRST), CLEAN_COLUMNS))

@@ -11,9 +11,8 @@ from orderflow.functions.csv import field_named, header_names, is_bad_number, sp
 from orderflow.sources.files import Files
 from orderflow.sources.scratch import materialize
 
-# A file can state its identity in its name: <file_id>_<arrival time>.csv
-_NAME_TIME_FORMAT = "yyyy-MM-dd'T'HH.mm.ss.SSSSSS"
-_IDENTIFYING_PATH = r"\A.*/(-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}\.[0-9]{6})\.csv\z"
+# A file's name can state its id and arrival time, as in 4711_2025-01-31T18.30.00.csv.
+_IDENTIFYING_PATH = r"\A.*/(-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}(?:\.[0-9]+)?)\.csv\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
 _PIECE_RECORDS = 10_000
 
@@ -160,7 +159,7 @@ def place_uploads(uploads: DataFrame, folder: str) -> None:
                 system.move(draft, f"{base}/{name.as_py()}")
             yield batch.select(["name"])
 
-    name = F.format_string("%s_%s.csv", "file_id", F.to_char("arrived_at", F.lit(_NAME_TIME_FORMAT)))
+    name = F.format_string("%s_%s.csv", "file_id", F.translate(F.col("arrived_at").cast("string"), " :", "T."))
     named = uploads.where(F.col("content").isNotNull()).select(name.alias("name"), "content")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 

@@ -125,6 +125,12 @@ class Table:
         self.register()
         return version
 
+    def create(self, schema: StructType) -> "Table":
+        """Create the table without rows, unless it exists."""
+        if not self.exists():
+            self.publish(_UNWRITTEN, "create", schema, [])
+        return self
+
     def adopt(self, path: str, columns: Sequence[str] | None = None, for_appending: bool = False) -> "Table":
         """Start from existing, unpartitioned Parquet data, unless the table exists. The data is never changed.
 

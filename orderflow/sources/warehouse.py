@@ -54,6 +54,12 @@ class Warehouse:
         """A table of a layer, which need not exist yet."""
         return Table(self.spark, f"{self.namespace(layer)}.{name}", f"{self.root}/{layer}/{name}")
 
+    def tables(self) -> list[Table]:
+        """All tables that have been written."""
+        found = [self._files.matching(f"{self.root}/{layer}/*") for layer in LAYER_COMMENTS]
+        tables = [self.table(*folder.split("/")[-2:]) for folders in found for folder in folders]
+        return [table for table in tables if table.exists()]
+
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream called ``name`` keeps its progress, next to the tables it writes."""
         return f"{self.root}/streams/{name}"

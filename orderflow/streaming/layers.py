@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from orderflow.columns import CLEAN_KEY, SOURCE_COLUMNS, recency
+from orderflow.columns import CLEAN_KEY, RAW_SCHEMA, SOURCE_COLUMNS, recency
 from orderflow.functions.fingerprints import row_fingerprint
 from orderflow.jobs.batches import STAGING_ORDER
 from orderflow.jobs.incremental import IncrementalMart
@@ -18,6 +19,7 @@ from orderflow.streaming.runner import for_each_batch_once
 
 def ingest_files(folder: str, raw: Table) -> DataStreamWriter:
     """Append the records of each CSV file that lands in ``folder`` to the raw table, exactly once."""
+    raw.create(StructType.fromDDL(RAW_SCHEMA))
     lines = watch_folder(raw.spark, folder)
     return for_each_batch_once(lines, raw, lambda batch, note: append_files(raw, CsvFiles.from_lines(batch), note))
 

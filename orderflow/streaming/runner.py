@@ -25,6 +25,9 @@ def for_each_batch_once(stream: DataFrame, table: Table, write: Callable[[DataFr
         if table.current().progress.get(note, -1) < batch_id:
             with scratch_scope():
                 write(batch, {note: batch_id})
+        else:
+            # A stateful stream saves its state only as the batch is computed, so it cannot just be skipped.
+            batch.write.format("noop").mode("append").save()
 
     return stream.writeStream.foreachBatch(write_if_new)
 

@@ -36,7 +36,7 @@ def forecast_units(lines: DataFrame, history_from: date, forecast_from: date, fo
     if not days_with_orders:
         return future.select(day, "actual_units", F.lit(0.0).alias("forecast_units"))
     # The fewer days have orders, the more the ridge penalty pulls the forecast towards their plain mean.
-    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / days_with_orders, tol=1e-4)
+    regression = GeneralizedLinearRegression(family="poisson", regParam=1 / days_with_orders, maxIter=100, tol=1e-4)
     model = regression.fit(history.withColumn("label", F.col("actual_units") / mean_units))
     forecast = F.round(F.col("prediction") * mean_units, 3)
     return model.transform(future).select(day, "actual_units", forecast.alias("forecast_units"))

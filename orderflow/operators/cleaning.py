@@ -91,15 +91,16 @@ class Cleaning:
     positive_amounts_only: bool = False
     columns: Sequence[str] | None = None
 
-    def apply(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """The clean lines of ``raw``, in one shuffle. Of the load's own columns, only those in ``keep`` stay."""
+    def apply(self, raw: DataFrame) -> DataFrame:
+        """The clean lines of ``raw``, in one shuffle. Dates are parsed as late as the dedup key allows."""
         rows = drop_null_orders(raw)
-        if "orderdate" in self.dedup_key:
-            survivors = deduplicate(parse_dates(rows), self.dedup_key)
-        else:
-            survivors = parse_dates(deduplicate(rows, self.dedup_key))
+        return self.derive(deduplicate(parse_dates(rows) if "orderdate" in self.dedup_key else rows, self.dedup_key))
+
+    def derive(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The steps that treat each row by itself. Of the load's own columns, only those in ``keep`` stay."""
         lines = (
-            survivors.drop(*[name for name in LOAD_COLUMNS if name not in keep])
+            raw.drop(*[name for name in LOAD_COLUMNS if name not in keep])
+            .transform(parse_dates)
             .transform(derive_calendar)
             .transform(translate_statuses, self.upper_unknown_status)
             .transform(add_amount, self.round_amounts)

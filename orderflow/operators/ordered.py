@@ -8,6 +8,7 @@ row of each other chunk. The cuts come from a sample, but only balance depends o
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from orderflow.operators.joins import join_null_safe
 FEW_ROWS = 20_000
 
 _CHUNK = "_chunk"
+_HOT = "_hot"
 _WHOLE = "_whole"
 _SAMPLES_PER_CHUNK = 32
 _CHUNKS_PER_TASK = 4
@@ -47,17 +49,15 @@ class OrderedGroups:
         if not keys:
             # Zero in every row, but no literal: Spark would turn a join on a literal into a nested loop.
             rows, keys = rows.withColumn(_WHOLE, F.pmod(F.hash(*order), F.lit(1))), [_WHOLE]
-        place = F.struct(*order)
-        cuts = _find_cuts(rows.select(*keys, place.alias("_place")), keys)
+        placed = rows.withColumn("_place", F.struct(*order))
+        cuts = _find_cuts(placed.select(*keys, "_place"), keys)
         if cuts is None:
             return cls(rows, keys, order, False)
-        chunked = join_null_safe(rows, F.broadcast(cuts), keys, "left")
-        chunk = F.when(F.col("_cuts").isNotNull(), _count_at_most(F.col("_cuts"), place))
-        return cls(chunked.withColumn(_CHUNK, chunk).drop("_cuts"), keys, order, True)
+        return cls(_with_chunk(placed, keys, cuts).drop("_place"), keys, order, True)
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.chunked.drop(_CHUNK, _WHOLE)
+        return self.chunked.drop(_CHUNK, _HOT, _WHOLE)
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep some rows; later steps see only those."""
@@ -99,14 +99,14 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """``look`` at the other rows inside a chunk and at summaries of the chunks outside, and ``combine`` both."""
         values = {name: as_column(value) for name, value in values.items()}
-        chunk = [*self.keys, _CHUNK] if self.has_cuts else self.keys
+        chunk = [*self.keys, _HOT, _CHUNK] if self.has_cuts else self.keys
         in_chunk = Window.partitionBy(*chunk).orderBy(*self.order)
         rows = self.chunked.withColumns({name: look(value, in_chunk) for name, value in values.items()})
         outside = dict.fromkeys(values, F.lit(None))
         if self.has_cuts:
             across, place = Window.partitionBy(*self.keys).orderBy(_CHUNK), F.struct(*self.order)
             seen = [look(summarize(value, place), across).alias(name) for name, value in values.items()]
-            chunks = self.chunked.where(F.isnotnull(_CHUNK)).groupBy(*chunk).agg(F.struct(*seen).alias("_outside"))
+            chunks = self.chunked.where(_HOT).groupBy(*chunk).agg(F.struct(*seen).alias("_outside"))
             rows = join_null_safe(rows, F.broadcast(chunks), chunk, "left")
             outside = {name: F.col("_outside")[name] for name in values}
         combined = {name: combine(value, F.col(name), outside[name]) for name, value in values.items()}
@@ -117,12 +117,15 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(places: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """For each hot key, the sorted places at which a new chunk starts; None if no key is hot."""
-    spark, row_count = places.sparkSession, places.count()
+def _find_cuts(places: DataFrame, keys: Sequence[str]) -> pa.Table | None:
+    """For each hot key, the sorted places at which a new chunk starts; None if no key is hot.
+
+    They are fetched, so that every part of the plan and every repeated task sees the same cuts.
+    """
+    row_count = places.count()
     if row_count <= FEW_ROWS:
         return None
-    chunks = min(_CHUNKS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_CHUNKS)
+    chunks = min(_CHUNKS_PER_TASK * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_CHUNKS)
     sample = places.sample(fraction=min(1.0, chunks * _SAMPLES_PER_CHUNK / row_count), seed=0)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
     cuts = (
@@ -130,17 +133,21 @@ def _find_cuts(places: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .where("_starts_chunk")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .toArrow()
     )
-    # Fetched once, so that every part of the plan and every repeated task sees the same cuts.
-    fixed = cuts.toArrow()
-    return spark.createDataFrame(fixed, cuts.schema) if fixed.num_rows else None
-
-
-def _count_at_most(ascending: Column, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(_MAX_CHUNKS.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count),
-    )
+    return cuts if cuts.num_rows else None
+
+
+def _with_chunk(placed: DataFrame, keys: Sequence[str], cuts: pa.Table) -> DataFrame:
+    """Add whether each row's key has cuts, and how many of them lie at or before the row.
+
+    This is a binary search with one projection per step, which unlike a lambda stays in generated code.
+    Never filter on the chunk: Spark would inline the steps into each other to push the filter down.
+    """
+    schema = placed.select(*keys, F.array("_place").alias("_cuts")).schema
+    rows = join_null_safe(placed, F.broadcast(placed.sparkSession.createDataFrame(cuts, schema)), keys, "left")
+    rows = rows.withColumns({_HOT: F.isnotnull("_cuts"), _CHUNK: F.lit(0)})
+    for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+        further = f"{_CHUNK} + {1 << power}"
+        rows = rows.withColumn(_CHUNK, F.expr(f"IF(get(_cuts, {further} - 1) <= _place, {further}, {_CHUNK})"))
+    return rows.drop("_cuts")

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.fingerprints import group_fingerprint
 from orderflow.operators.components import connected_components
+from orderflow.operators.dedup import earliest_per_key
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.sources.scratch import materialize
 
-# Sets that share a prefix member are paired in slices of this many, so that no task pairs a crowd alone.
-_SLICE = 256
+# More sets than this with one member or one content are a crowd, which no task pairs alone.
+SLICE = 64
 
 
 @dataclass(frozen=True)
@@ -60,40 +61,49 @@ class SimilarSets:
             "set_id AS a", "set_id AS b", "size AS shared", "1D AS similarity"
         )
         small, large = self._prefixes()
-        originals = self._verified(small.join(large, ["member", "slice"])).unionByName(with_itself)
-        # Each copy of one side becomes a row before the other side is joined, so these rows spread out.
-        copies = (
-            originals.join(self.sets.selectExpr("original AS a", "set_id AS copy_a"), "a")
-            .hint("rebalance")
-            .join(self.sets.selectExpr("original AS b", "set_id AS copy_b"), "b")
-            .where("a <> b OR copy_a < copy_b")
+        pairs = self._verified(_join_in_slices(large, small, "member")).unionByName(with_itself)
+        for side in ("a", "b"):
+            copies = self.sets.selectExpr(f"original AS {side}", f"set_id AS copy_{side}", _slice_among("copies"))
+            pairs = _join_in_slices(pairs, copies, side)
+        return pairs.where("a <> b OR copy_a < copy_b").selectExpr(
+            "least(copy_a, copy_b) AS a", "greatest(copy_a, copy_b) AS b", "shared", "similarity"
         )
-        return copies.selectExpr("least(copy_a, copy_b) AS a", "greatest(copy_a, copy_b) AS b", "shared", "similarity")
 
     def groups(self) -> DataFrame:
         """Every ``set_id`` with the ``root``, or lowest set, that chains of similar sets connect it to."""
         small, large = self._prefixes()
-        roots = connected_components(self._verified(small.join(large, ["member", "slice"])))
-        grouped = self.sets.join(roots.withColumnRenamed("node", "original"), "original", "left")
-        return grouped.selectExpr("set_id", "coalesce(root, original) AS root")
+        if small.where(F.col("holders") > SLICE).isEmpty():
+            links = self._verified(small.join(large, "member"))
+        else:
+            links = self._links_among_crowds(small, large)
+        return _with_root(self.sets, "original", connected_components(links)).select("set_id", "root")
+
+    def _links_among_crowds(self, small: DataFrame, large: DataFrame) -> DataFrame:
+        """Links that connect what the similar pairs connect, without listing the pairs in a crowd of near copies.
+
+        Each set is first compared with just one other per prefix member, which ties a crowd together.
+        After that, only sets that are still apart are compared.
+        """
+        pivots = earliest_per_key(small, ["member"], ["size_a", "a"])
+        roots = connected_components(self._verified(large.join(pivots, "member")))
+        small = _with_root(small, "a", roots).withColumn("slice", F.struct("root", "slice")).drop("root")
+        apart = _join_in_slices(_with_root(large, "b", roots), small, "member", "root <> slice.root")
+        return self._verified(apart).select("a", "b").union(roots)
 
     def _prefixes(self) -> tuple[DataFrame, DataFrame]:
         """The members by which a set must be found: as the smaller set ``a`` of a pair, and as the larger ``b``."""
         above, below = self.threshold.as_integer_ratio()
-        left = "(size - position + 1)"
-        slices = f"holders div {_SLICE} + 1"
-        small = self.members.where(f"{left} * {above + below} >= size * {2 * above}").selectExpr(
-            "member", f"pmod(xxhash64(set_id), {slices}) AS slice", "set_id AS a", "size AS size_a", f"{left} AS left_a"
+        members = self.members.withColumn("rest", F.expr("size - position + 1"))
+        small = members.where(f"rest * {above + below} >= size * {2 * above}").selectExpr(
+            "member", "set_id AS a", "size AS size_a", "rest AS rest_a", "holders", _slice_among("holders")
         )
-        large = self.members.where(f"{left} * {below} >= size * {above}").selectExpr(
-            "member", "set_id AS b", "size AS size_b", f"{left} AS left_b"
-        )
-        return small, large.join(small.select("member", "slice").distinct(), "member")
+        large = members.where(f"rest * {below} >= size * {above}")
+        return small, large.selectExpr("member", "set_id AS b", "size AS size_b", "rest AS rest_b")
 
     def _verified(self, meetings: DataFrame) -> DataFrame:
         """Of sets that met at a prefix member, the similar pairs, by counting their common members."""
         smaller_first = F.expr("size_a < size_b OR size_a = size_b AND a < b")
-        candidates = meetings.where(smaller_first & self._suffices(F.least("left_a", "left_b")))
+        candidates = meetings.where(smaller_first & self._suffices(F.least("rest_a", "rest_b")))
         overlaps = (
             candidates.select("a", "b", "size_a", "size_b")
             .distinct()
@@ -108,3 +118,17 @@ class SimilarSets:
     def _suffices(self, overlap: Column) -> Column:
         above, below = self.threshold.as_integer_ratio()
         return overlap * (above + below) >= (F.col("size_a") + F.col("size_b")) * above
+
+
+def _slice_among(crowd_size: str) -> str:
+    return f"pmod(xxhash64(set_id), {crowd_size} div {SLICE} + 1) AS slice"
+
+
+def _join_in_slices(left: DataFrame, sliced: DataFrame, key: str, condition: str = "true") -> DataFrame:
+    """A salted inner join: each left row goes to every ``slice`` of its key for which ``condition`` holds."""
+    visits = left.join(sliced.select(key, "slice").distinct(), key).where(condition)
+    return visits.hint("rebalance", key, "slice").join(sliced, [key, "slice"]).drop("slice")
+
+
+def _with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
+    return rows.join(roots.withColumnRenamed("node", node), node, "left").withColumn("root", F.coalesce("root", node))

@@ -31,3 +31,14 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.set(key, before)
+
+
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Let each task list and read many files. By default a task lists one, and reads at most 32."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    with (
+        session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores),
+        session_setting(spark, "spark.sql.files.openCostInBytes", "256k"),
+    ):
+        yield

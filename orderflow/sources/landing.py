@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.csv import field_named, header_names, is_bad_number, split_fields, split_lines
+from orderflow.session import tuned_for_small_files
 from orderflow.sources.files import Files
 from orderflow.sources.scratch import materialize
 
@@ -51,7 +52,8 @@ class CsvFiles:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvFiles":
         """From the ``*.csv`` files in and below a folder. Files without lines do not appear."""
-        return cls.from_lines(_located_lines(spark.read.options(**_TEXT_OPTIONS).text(folder)))
+        with tuned_for_small_files(spark):
+            return cls.from_lines(_located_lines(spark.read.options(**_TEXT_OPTIONS).text(folder)))
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "CsvFiles":

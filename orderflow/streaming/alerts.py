@@ -46,7 +46,8 @@ def watch_quality(raw_rows: DataFrame, windows: Table, alert_percent: int = 3) -
 
 def watch_corrections(raw_rows: DataFrame, lines: DataFrame, alerts: Table) -> DataStreamWriter:
     """Append an alert for each arriving row whose quantity or price none of its line's clean rows has."""
-    return for_each_batch_once(raw_rows, alerts, lambda batch, note: alerts.append(corrections(batch, lines), note))
+    figures = raw_rows.select("ingest_id", *RAW_KEY, "quantityordered", "priceeach")
+    return for_each_batch_once(figures, alerts, lambda batch, note: alerts.append(corrections(batch, lines), note))
 
 
 def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
@@ -96,7 +97,7 @@ def watch_stalled_orders(raw_rows: DataFrame, activity: Table, alerts: Table, da
         spells = activity.read().selectExpr("ordernumber", "last.arrived_at AS stalled_since", "last.status", "resumed_at")
         alerts.replace(spells.where(F.col("status").isin(*OPEN_STATUSES) & (silence > timedelta(days=days))), progress)
 
-    return for_each_batch_once(raw_rows, alerts, write)
+    return for_each_batch_once(raw_rows.select("ordernumber", "arrived_at", "ingest_id", "status"), alerts, write)
 
 
 def watch_disputes(raw_rows: DataFrame, shipments: Table, disputes: Table, days: int = 30) -> DataStreamWriter:

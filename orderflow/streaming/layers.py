@@ -1,5 +1,7 @@
 """The three layers, kept current by streams."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -9,7 +11,7 @@ from orderflow.functions.fingerprints import row_fingerprint
 from orderflow.jobs.batches import STAGING_ORDER
 from orderflow.jobs.incremental import IncrementalMart
 from orderflow.jobs.raw import append_files
-from orderflow.operators.cleaning import PRODUCTION_CLEANING
+from orderflow.operators.cleaning import PRODUCTION_CLEANING, drop_null_orders
 from orderflow.operators.dedup import latest_per_key
 from orderflow.sources.landing import CsvFiles, watch_folder
 from orderflow.sources.partitioning import order_blocks
@@ -32,20 +34,20 @@ def upsert_clean(raw_rows: DataFrame, clean: Table) -> DataStreamWriter:
     order = recency(raw_rows)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        _keep_latest(clean, PRODUCTION_CLEANING.apply(batch, keep=order), order, progress)
+        _keep_latest(clean, PRODUCTION_CLEANING.derive(batch, keep=order), order, progress)
 
-    return for_each_batch_once(raw_rows, clean, write)
+    return for_each_batch_once(drop_null_orders(raw_rows), clean, write)
 
 
 def maintain_mart(changes: DataFrame, mart: IncrementalMart) -> DataStreamWriter:
     """Keep each line's latest staged change in the mart's source, and move the mart by the difference."""
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        figures = batch.select(*CLEAN_KEY, *STAGING_ORDER, *mart.groups, "quantidade_pedida", "vendas_calculado")
-        _keep_latest(mart.source, figures, STAGING_ORDER)
+        _keep_latest(mart.source, batch, STAGING_ORDER)
         mart.catch_up(batch, progress)
 
-    return for_each_batch_once(changes, mart.table, write)
+    figures = changes.select(*CLEAN_KEY, *STAGING_ORDER, *mart.groups, "quantidade_pedida", "vendas_calculado")
+    return for_each_batch_once(figures, mart.table, write)
 
 
 def pass_on_new_records(raw_rows: DataFrame, output: Table) -> DataStreamWriter:
@@ -58,7 +60,7 @@ def pass_on_new_records(raw_rows: DataFrame, output: Table) -> DataStreamWriter:
     return for_each_batch_once(records.dropDuplicates(["fingerprint"]).drop("fingerprint"), output, output.append)
 
 
-def _keep_latest(table: Table, lines: DataFrame, order: list[str], progress: Progress | None = None) -> None:
+def _keep_latest(table: Table, lines: DataFrame, order: Sequence[str], progress: Progress | None = None) -> None:
     section = table.section(order_blocks(table.spark, CLEAN_KEY), lines)
     both = section.rows.unionByName(lines, allowMissingColumns=True)
     section.replace(latest_per_key(both, CLEAN_KEY, order), "merge batch", progress)

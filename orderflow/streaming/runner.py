@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderflow.session import session_setting
+from orderflow.session import tuned_for_small_files
 from orderflow.sources.scratch import scratch_folder, scratch_scope
 from orderflow.sources.table import Progress, Table
 
@@ -34,19 +34,17 @@ def for_each_batch_once(stream: DataFrame, table: Table, write: Callable[[DataFr
 
 def run_available(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
     """Resume from ``checkpoint``, process all that has arrived since, and stop."""
-    # A file stream looks up each batch's files with one task apiece, unless it is told how many to use.
-    tasks = str(spark.sparkContext.defaultParallelism)
-    with session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks):
-        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with tuned_for_small_files(spark):
+        writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def waves(rows: DataFrame, by: str, count: int = 3) -> Iterator[DataFrame]:
-    """Divide all rows into ``count`` consecutive ranges of the integer column ``by``, which is never null."""
-    low, high = rows.agg(F.zeroifnull(F.min(by)), F.zeroifnull(F.max(by))).first()
-    for wave in range(count):
-        first, beyond = (low + (high - low + 1) * edge // count for edge in (wave, wave + 1))
-        yield rows.where(F.col(by).between(first, beyond - 1))
+    """Divide all rows into ``count`` ranges, of about equal size, of the number column ``by``, which is never null."""
+    (edges,) = rows.agg(F.percentile_approx(by, [wave / count for wave in range(count)])).first()
+    for edge in (edges or [])[1:]:
+        yield rows.where(F.col(by) <= edge)
+        rows = rows.where(F.col(by) > edge)
+    yield rows
 
 
 def replay(parts: Iterable[DataFrame], job: Callable[[DataFrame], DataStreamWriter], checkpoint: str) -> None:

@@ -110,8 +110,9 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-@pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 4)])
-def test_similar_sets_equal_a_comparison_of_all_pairs(spark, cut_small_tables, threshold):
+@pytest.mark.parametrize(("threshold", "crowd"), [(Fraction(1, 2), 3), (Fraction(1, 2), 1000), (Fraction(3, 4), 3)])
+def test_similar_sets_equal_a_comparison_of_all_pairs(spark, cut_small_tables, monkeypatch, threshold, crowd):
+    monkeypatch.setattr("orderflow.operators.similarity.SLICE", crowd)
     draw = random.Random(0)
     starts = [draw.randint(0, 150) for _ in range(90)]
     sets = [{-1, *range(start, start + draw.randint(0, 12))} for start in starts]

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on large and skewed tables."""
 
 import re
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from orderflow.operators.cleaning import PRODUCTION_CLEANING
 from orderflow.operators.marts import SALES_BY_YEAR
 from orderflow.operators.merge import merge, replace_keys
 from orderflow.operators.ordered import OrderedGroups
+from orderflow.operators.similarity import SimilarSets
 from orderflow.plans import operations, quality, sales
 from orderflow.sources.dataset import Dataset
 
@@ -41,6 +43,16 @@ def test_no_window_chunk_exceeds_a_fair_share(skewed, keys):
     assert chunked.groupBy(*keys, "_chunk").count().agg(F.max("count")).first()[0] < 90_000 / 8
 
 
+def test_windows_can_be_cut_for_thousands_of_tasks(skewed, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    groups = OrderedGroups.of(skewed, [], ["v"])
+    configure("spark.sql.shuffle.partitions", "8")
+    ranked = groups.running_totals(rank=F.lit(1)).chunked
+    chunks, ranks, last_rank = ranked.agg(F.count_distinct("_chunk"), F.count_distinct("rank"), F.max("rank")).first()
+    assert chunks > 2000
+    assert ranks == last_rank == 90_000
+
+
 @pytest.mark.parametrize("upsert", [merge, replace_keys])
 def test_spark_splits_the_hot_key_of_an_upsert(spark, skewed, configure, upsert):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -71,3 +83,9 @@ def test_spark_splits_the_hot_key_of_an_upsert(spark, skewed, configure, upsert)
 )
 def test_reports_need_no_single_task_no_nested_loop_and_no_python(spark, odd_data, cut_small_tables, plan):
     assert not re.search("SinglePartition|NestedLoop|Cartesian|Python", physical_plan(plan(spark, odd_data)))
+
+
+def test_a_crowd_of_near_copies_is_grouped_without_listing_its_pairs(spark):
+    """Listing the 200 million pairs among these sets would take hours."""
+    memberships = spark.range(20_000).selectExpr("id AS set_id", "explode(array(id, -1, -2, -3)) AS member")
+    assert SimilarSets.of(memberships, Fraction(1, 2)).groups().where("root = 0").count() == 20_000

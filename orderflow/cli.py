@@ -14,8 +14,9 @@ from orderflow.jobs.monitoring import Run
 from orderflow.jobs.raw import load_expected_files, load_landing_folder
 from orderflow.jobs.rules import RULES
 from orderflow.plans.directory import all_plans
+from orderflow.reports import clean_quality, deliveries, lifecycle, orders, raw_quality, revenue
 from orderflow.session import build_session
-from orderflow.sources.landing import CsvFiles
+from orderflow.sources.landing import CsvFiles, read_csv
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.table import Table
 from orderflow.sources.warehouse import LAYER_COMMENTS, Warehouse
@@ -25,6 +26,42 @@ from orderflow.streaming.runner import run_available
 # The form of console line that ``reports.runs`` reads back.
 LOG_FORMATTER = logging.Formatter("[%(asctime)s] [%(levelname)s] %(message)s", "%Y-%m-%d %H:%M:%S")
 
+# The reports that need nothing but one table of a warehouse.
+RAW_REPORTS = (
+    raw_quality.amount_mismatches,
+    raw_quality.calendar_faults,
+    raw_quality.compare_dedup_rules,
+    raw_quality.date_repairs,
+    raw_quality.heavy_orders,
+    raw_quality.repeated_keys,
+    raw_quality.sample_for_audit,
+    raw_quality.status_spellings,
+    deliveries.overlap_groups,
+    deliveries.overlapping_pairs,
+    lifecycle.arrival_lags,
+    lifecycle.daily_backlog,
+    lifecycle.delivery_effects,
+    lifecycle.line_history,
+    lifecycle.restatements,
+    lifecycle.status_moves,
+)
+CLEAN_REPORTS = (
+    clean_quality.amount_factors,
+    clean_quality.missing_line_numbers,
+    clean_quality.orders_keyed_twice,
+    clean_quality.unusual_prices,
+    orders.abc_classes,
+    orders.top_orders,
+    orders.totals,
+    orders.value_percentiles,
+    revenue.daily_trend,
+    revenue.growth_by_month,
+    revenue.line_amount_quantiles,
+    revenue.rollup,
+    revenue.status_mix,
+)
+REPORTS = {report.__name__: report for report in (*RAW_REPORTS, *CLEAN_REPORTS)}
+
 Job = Callable[[Run, argparse.Namespace], DataFrame | None]
 
 
@@ -92,9 +129,11 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("compact", _compact).add_argument("--file-bytes", type=int, default=maintenance.DEFAULT_FILE_BYTES)
     add_job("validate", _validate)
     add_job("statistics", _statistics)
-    for name, job in {"adopt": _adopt, "show": _show, "history": _history}.items():
+    add_job("report", _report).add_argument("name", choices=REPORTS)
+    for name, job in {"adopt": _adopt, "import": _import, "show": _show, "history": _history}.items():
         add_job(name, job).add_argument("table", type=_table_name, help="such as silver.sales_clean")
     commands.choices["adopt"].add_argument("path", help="unpartitioned Parquet data")
+    commands.choices["import"].add_argument("path", help="a CSV file, or a folder of files that share one header")
 
     commands.add_parser("plans", help="List the plans.")
     plan = add_command("plan", "Run a plan on a folder of tables.")
@@ -185,6 +224,18 @@ def _statistics(run: Run, options: argparse.Namespace) -> DataFrame:
     return statistics.column_statistics(run.warehouse.clean)
 
 
+def _report(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Run a report on the raw or the clean table."""
+    report = REPORTS[options.name]
+    return report((run.warehouse.raw if report in RAW_REPORTS else run.warehouse.clean).read())
+
+
+def _import(run: Run, options: argparse.Namespace) -> None:
+    """Append any CSV data to any table, with the column types that Spark infers."""
+    with run.stage("import"):
+        _table(run, options).append(read_csv(run.warehouse.spark, options.path))
+
+
 def _adopt(run: Run, options: argparse.Namespace) -> None:
     """Start a table from existing Parquet data."""
     _table(run, options).adopt(options.path, for_appending=True)

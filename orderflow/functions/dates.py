@@ -9,6 +9,7 @@ _YEAR = r"(?!0000)[0-9]{4}"
 # The two forms of an order date: M/d/yyyy H:mm and yyyy-MM-dd.
 MONTH_FIRST_DATE = rf"\A[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR} (?:[01]?[0-9]|2[0-3]):[0-5][0-9]\z"
 ISO_DATE = rf"\A{_YEAR}-[0-9]{{2}}-[0-9]{{2}}\z"
+_LOOSE_DATE = r"\A([0-9]{1,2})[/.]([0-9]{1,2})[/.]([0-9]{4}|[0-9]{2})(?: |\z)"
 
 # How the console and the audit log write a time.
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -24,6 +25,18 @@ def parse_order_date(text: Column | str) -> Column:
     return year_first.when(text.rlike(ISO_DATE), text).try_cast("date")
 
 
+def guess_order_date(text: Column | str, year: Column | str, month: Column | str) -> Column:
+    """The day that a loosely written date must mean if it lies in the given year and month; otherwise null.
+
+    Day and month may come in either order, separated by slashes or points, before a year of two or four digits.
+    """
+    first, second, written_year = (F.regexp_extract(text, _LOOSE_DATE, group).try_cast("int") for group in (1, 2, 3))
+    year, month = as_column(year), as_column(month)
+    day = F.when(first == month, second).when(second == month, first)
+    agrees = year.between(1000, 9999) & written_year.isin(year, year % 100)
+    return F.when(agrees, F.format_string("%d-%d-%d", year, month, day).try_cast("date"))
+
+
 def parse_log_time(text: Column | str) -> Column:
     """A zoneless timestamp; null unless the whole text is a valid ``yyyy-MM-dd HH:mm:ss``."""
     text = as_column(text)

@@ -47,15 +47,16 @@ def apply_batches(run: Run, staged: DataFrame, batches: Sequence[int] | None = N
     due = pending_batches(clean, staged) if batches is None else sorted(set(batches) - set(applied))
     if not due:
         return []
-    with run.stage(f"apply_batches {due}") as stage:
+    with scratch_scope(), run.stage(f"apply_batches {due}") as stage:
         if applied and due[0] < applied[-1]:
             raise ValueError(f"Batch {due[0]} would undo batch {applied[-1]}; roll back to an earlier batch first.")
         changes = staged.where(F.col("batch_no").isin(due))
-        winners = latest_per_key(changes, CLEAN_KEY, STAGING_ORDER).drop(*STAGING_ORDER)
-        section = clean.section(order_blocks(clean.spark, CLEAN_KEY), changes.drop(*STAGING_ORDER))
+        winners = materialize(latest_per_key(changes, CLEAN_KEY, STAGING_ORDER).drop(*STAGING_ORDER))
+        section = clean.section(order_blocks(clean.spark, CLEAN_KEY), winners)
         if added := compare_schemas(section.rows.schema, widen(section.rows.schema, winners.schema)):
             stage.warn(describe(added))
-        section.replace(replace_keys(section.rows, winners, CLEAN_KEY), f"apply batches {due}", {_APPLIED: applied + due})
+        merged = replace_keys(section.rows, winners, CLEAN_KEY)
+        section.replace(merged, f"apply batches {due}", {_APPLIED: applied + due})
     return due
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import exact, to_cents
-from orderflow.sources.partitioning import Partitioning
+from orderflow.sources.partitioning import Partitioning, order_block_of
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table, Version
 
@@ -23,7 +23,7 @@ class IncrementalMart:
     """Revenue, units, lines and distinct orders of ``source`` by ``groups``, kept in ``table``.
 
     ``source`` must be written by order blocks. Each order then lies wholly inside or wholly outside the
-    folders that differ between two versions, so even exact order counts can be added and subtracted.
+    blocks that differ between two versions, so even exact order counts can be added and subtracted.
     With a ``partitioning``, only the partitions of groups whose figures change are rewritten.
     """
 
@@ -42,8 +42,11 @@ class IncrementalMart:
         seen = self.source.version(base.progress.get(_SOURCE_VERSION, 0))
         if seen.number == now.number:
             return base
-        gone = self.source.read_folders(sorted(set(seen.folders) - set(now.folders)), now.schema)
-        come = self.source.read_folders(sorted(set(now.folders) - set(seen.folders)), now.schema)
+        blocks = set(map(order_block_of, set(seen.folders) ^ set(now.folders)))
+        gone, come = (
+            self.source.read_folders([path for path in version.folders if order_block_of(path) in blocks], now.schema)
+            for version in (seen, now)
+        )
         signed = gone.withColumn("sign", F.lit(-1)).unionByName(come.withColumn("sign", F.lit(1)))
         if changes is not None and seen.number == now.number - 1:
             signed = signed.join(changes.select("numero_pedido").distinct(), "numero_pedido", "left_semi")
@@ -90,5 +93,5 @@ class IncrementalMart:
         return self._summed(figures).where("linhas > 0")
 
     def _summed(self, figures: DataFrame) -> DataFrame:
-        summed = figures.groupBy(*self.groups).agg(*[F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _ADDITIVE])
-        return summed.withColumn("amount", F.col("amount").cast("decimal(38,6)"))
+        sums = [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _ADDITIVE]
+        return figures.groupBy(*self.groups).agg(*sums).withColumn("amount", F.col("amount").cast("decimal(38,6)"))

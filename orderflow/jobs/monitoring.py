@@ -68,10 +68,10 @@ class Run:
             raise
         finally:
             outcome, seconds = "failed" if failure else "ok", time.perf_counter() - start
-            logger.info("%s: %s, %s rows in, %s rows out, %.2f s", name, outcome, stage.rows_in, stage.rows_out, seconds)
-            self._metrics.append(
-                (self.id, name, started_at, stage.rows_in, stage.rows_out, outcome, seconds, stage.warnings, failure)
-            )
+            counts = (stage.rows_in, stage.rows_out)
+            known = "".join(f", {count} rows {way}" for count, way in zip(counts, ("in", "out")) if count is not None)
+            logger.info("%s: %s after %.2f s%s", name, outcome, seconds, known)
+            self._metrics.append((self.id, name, started_at, *counts, outcome, seconds, stage.warnings, failure))
 
 
 @contextmanager

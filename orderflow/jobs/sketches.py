@@ -23,7 +23,9 @@ def orders_by_period(sketches: Table) -> DataFrame:
     """Exact lines and estimated distinct orders per month, quarter, year and overall, from the sketches alone."""
     starts = {level: F.trunc("month_start", level) for level in ("month", "quarter", "year")}
     starts["all"] = F.lit(None).cast("date")
-    periods = [F.struct(F.lit(level).alias("period_level"), start.alias("period_start")) for level, start in starts.items()]
+    periods = [
+        F.struct(F.lit(level).alias("period_level"), start.alias("period_start")) for level, start in starts.items()
+    ]
     return (
         sketches.read()
         .select(F.inline(F.array(*periods)), "linhas", "orders")

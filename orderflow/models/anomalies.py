@@ -24,7 +24,8 @@ def order_traits(raw: DataFrame) -> DataFrame:
 
     Each line weighs the same however often it was sent. A trait is null if no figures to derive it exist.
     """
-    quantity, price, sales = (F.when(is_positive(name), F.log(name)) for name in ("quantityordered", "priceeach", "sales"))
+    figures = ("quantityordered", "priceeach", "sales")
+    quantity, price, sales = (F.when(is_positive(name), F.log(name)) for name in figures)
     per_line = (
         drop_null_orders(raw)
         .groupBy(*RAW_KEY)

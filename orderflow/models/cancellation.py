@@ -36,11 +36,13 @@ def score_cancellations(lines: DataFrame, train_before: date) -> DataFrame:
         )
     )
     is_earlier = F.col("order_date") < train_before
-    earlier, later = orders.where(is_earlier).withColumn("label", F.expr("double(cancelled)")), orders.where(~is_earlier)
+    earlier = orders.where(is_earlier).withColumn("label", F.expr("double(cancelled)"))
+    later = orders.where(~is_earlier)
     order_count, cancelled_count = earlier.agg(F.count("*"), F.count_if("cancelled")).first()
     if cancelled_count in (0, order_count):
         # With one outcome or none there is nothing to tell apart; Laplace's rule gives 0.5 for no orders.
-        return later.select("numero_pedido", "cancelled", F.lit((cancelled_count + 1) / (order_count + 2)).alias("risk"))
+        base_rate = (cancelled_count + 1) / (order_count + 2)
+        return later.select("numero_pedido", "cancelled", F.lit(base_rate).alias("risk"))
     features = _features(earlier)
     model = LogisticRegression(regParam=_PENALTY / order_count, tol=1e-5).fit(with_vector(earlier, features))
     scored = model.transform(with_vector(later, features))

@@ -16,9 +16,8 @@ def priced_lines(lines: DataFrame) -> DataFrame:
 
 def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     """Each feature scaled to mean 0 and variance 1 over ``rows``; 0 if it is constant there."""
-    moments = rows.agg(
-        *[F.struct(F.avg(feature), F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature))) for feature in features]
-    ).first()
+    spreads = [F.when(F.min(feature) < F.max(feature), F.stddev_pop(feature)) for feature in features]
+    moments = rows.agg(*map(F.struct, map(F.avg, features), spreads)).first()
     return [(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
 
 

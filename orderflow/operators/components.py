@@ -35,5 +35,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _forms_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other edge."""
-    ends = edges.selectExpr("inline(array(struct(high AS node, true AS is_high), struct(low AS node, false AS is_high)))")
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
     return ends.groupBy("node").agg(F.expr("any(is_high) AND count(*) > 1 AS unsettled")).where("unsettled").isEmpty()

@@ -5,7 +5,8 @@ _TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 LOG_ENTRIES = rf"""
 WITH lines AS (
     SELECT run_id, line_no, regexp_replace(line_text, '\x1b\[[0-9;]*m', '', 'g') AS plain,
-        regexp_extract(plain, '(?s)^\[({_TIME})\] \[(INFO|WARNING|ERROR)\] (.*)', ['moment', 'severity', 'rest']) AS part,
+        regexp_extract(plain, '(?s)^\[({_TIME})\] \[(INFO|WARNING|ERROR)\] (.*)', ['moment', 'severity', 'rest'])
+            AS part,
         try_strptime(part['moment'], '%Y-%m-%d %H:%M:%S') AS logged_at
     FROM (SELECT DISTINCT * FROM run_log_lines WHERE line_text IS NOT NULL)),
 entries AS (SELECT * FROM lines WHERE logged_at IS NOT NULL),
@@ -23,7 +24,8 @@ def _first_match(pattern: str) -> str:
 
 RUN_OUTCOMES = f"""
 SELECT *, CASE WHEN seconds IS NOT NULL AND error_count = 0 THEN 'finished'
-    WHEN seconds IS NOT NULL THEN 'finished_with_errors' WHEN error_count > 0 THEN 'failed' ELSE 'stopped' END AS outcome
+    WHEN seconds IS NOT NULL THEN 'finished_with_errors' WHEN error_count > 0 THEN 'failed'
+    ELSE 'stopped' END AS outcome
 FROM (
     SELECT run_id, {_first_match("Abrindo camada (Bronze|Silver|Gold)")} AS layer, min(logged_at) AS started_at,
         ({_first_match("Leitura trouxe ([0-9]{1,18}) registros")})::BIGINT AS record_count,

@@ -7,7 +7,7 @@ from orderflow.jobs import quarantine, sketches
 from orderflow.jobs.monitoring import Run
 from orderflow.operators.cleaning import PRODUCTION_CLEANING
 from orderflow.plans.trial import trial_warehouse
-from orderflow.reports import clean_quality, deliveries, files, raw_quality
+from orderflow.reports import clean_quality, deliveries, files, lifecycle, raw_quality
 from orderflow.sources.dataset import RAW, Dataset
 from orderflow.sources.landing import CsvFiles
 
@@ -61,6 +61,11 @@ def calendar_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.calendar_faults(Dataset(spark, data_dir).raw())
 
 
+def date_repair_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows without a readable date, each with the date that it most likely has."""
+    return raw_quality.date_repairs(Dataset(spark, data_dir).raw())
+
+
 def status_vocabulary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every status spelling in the raw table, with the known status that it probably means."""
     return raw_quality.status_spellings(Dataset(spark, data_dir).raw())
@@ -76,6 +81,11 @@ def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_quality.sample_for_audit(Dataset(spark, data_dir).raw())
 
 
+def delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's rows were new, changed a line, repeated one or lacked a key."""
+    return lifecycle.delivery_effects(Dataset(spark, data_dir).raw())
+
+
 def overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of deliveries that have half or more of their records in common."""
     return deliveries.overlapping_pairs(Dataset(spark, data_dir).raw())

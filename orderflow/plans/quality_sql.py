@@ -111,10 +111,43 @@ SELECT date_trunc('month', arrived_at)::DATE AS arrival_month,
     count(order_day) FILTER (bad_year OR bad_quarter OR bad_month) AS wrong_any
 FROM (
     SELECT *, {ORDER_DAY} AS order_day, year_id IS DISTINCT FROM year(order_day) AS bad_year,
-        qtr_id IS DISTINCT FROM quarter(order_day) AS bad_quarter, month_id IS DISTINCT FROM month(order_day) AS bad_month
+        qtr_id IS DISTINCT FROM quarter(order_day) AS bad_quarter,
+        month_id IS DISTINCT FROM month(order_day) AS bad_month
     FROM raw_order_lines)
 GROUP BY 1, 2"""
 
+DATE_REPAIRS = f"""
+WITH dated AS (
+    SELECT *, {ORDER_DAY} AS order_day,
+        CASE WHEN ordernumber NOTNULL AND count(DISTINCT order_day) OVER same_order = 1
+            THEN min(order_day) OVER same_order END AS by_order
+    FROM raw_order_lines WINDOW same_order AS (PARTITION BY ordernumber)),
+readings AS (
+    SELECT *, replace(split_part(orderdate, ' ', 1), '.', '/') AS written,
+        list_filter(
+            [try_strptime(written, '%m/%d/%Y'), try_strptime(written, '%d/%m/%Y'),
+                try_strptime(written, '%m/%d/%y'), try_strptime(written, '%d/%m/%y')],
+            lambda reading: month(reading) = month_id AND year_id >= 1000 AND (year(reading) = year_id
+                OR regexp_matches(written, '/[0-9][0-9]$') AND year(reading) % 100 = year_id % 100))[1] AS fitting,
+        try(make_date(year_id, month_id, day(fitting))) AS by_text
+    FROM dated WHERE order_day IS NULL)
+SELECT ingest_id, ordernumber, orderdate, coalesce(by_text, by_order) AS suggested_date,
+    CASE WHEN by_text NOTNULL THEN 'text' WHEN by_order NOTNULL THEN 'order' END AS basis
+FROM readings"""
+
+DELIVERY_EFFECTS = """
+SELECT file_id, count(*) AS row_count, count(*) FILTER (is_keyed AND place = 1) AS new_rows,
+    count(*) FILTER (is_keyed AND place > 1 AND differs) AS changed_rows,
+    count(*) FILTER (is_keyed AND place > 1 AND NOT differs) AS repeated_rows,
+    count(*) FILTER (NOT is_keyed) AS keyless_rows
+FROM (
+    SELECT file_id, ordernumber NOTNULL AND orderlinenumber NOTNULL AS is_keyed, row_number() OVER by_arrival AS place,
+        row(quantityordered, priceeach, orderdate, upper(status)) AS content,
+        content IS DISTINCT FROM lag(content) OVER by_arrival AS differs
+    FROM raw_order_lines
+    WINDOW by_arrival AS (PARTITION BY ordernumber, orderlinenumber ORDER BY arrived_at, ingest_id))
+GROUP BY file_id"""
+
 # DuckDB counts edits in bytes, so other characters than ASCII first become one that no status has.
 STATUS_SPELLINGS = f"""
 SELECT *, coalesce(upper(status) IN ({KNOWN_STATUSES}), false) AS is_known, (

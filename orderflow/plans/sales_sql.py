@@ -91,7 +91,8 @@ WITH calendar AS (
     FROM (SELECT DISTINCT year(data_pedido) AS y FROM stored_order_lines))
 SELECT order_day, {_revenue_where("data_pedido = order_day")} AS vendas_total,
     {_revenue_where("data_pedido > order_day - 7")} AS revenue_7d, {_revenue_where("true")} AS revenue_28d,
-    count(DISTINCT numero_pedido) FILTER (data_pedido = order_day) AS pedidos, count(DISTINCT numero_pedido) AS orders_28d
+    count(DISTINCT numero_pedido) FILTER (data_pedido = order_day) AS pedidos,
+    count(DISTINCT numero_pedido) AS orders_28d
 FROM calendar LEFT JOIN stored_order_lines ON data_pedido BETWEEN order_day - 27 AND order_day
 GROUP BY order_day"""
 

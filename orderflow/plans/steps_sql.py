@@ -1,6 +1,14 @@
 """The results of ``plans.steps`` in DuckDB SQL."""
 
-from orderflow.plans.common_sql import LINE_AMOUNT, NEWEST_FIRST, NOTEBOOK_COLUMNS, ORDER_DAY, REVENUE, UNITS, translated
+from orderflow.plans.common_sql import (
+    LINE_AMOUNT,
+    NEWEST_FIRST,
+    NOTEBOOK_COLUMNS,
+    ORDER_DAY,
+    REVENUE,
+    UNITS,
+    translated,
+)
 
 _DATED_ROWS = f"(SELECT * REPLACE ({ORDER_DAY} AS orderdate) FROM raw_order_lines)"
 _TOTALS = f"{REVENUE} AS vendas_total, {UNITS} AS quantidade_total"

@@ -9,7 +9,8 @@ from orderflow.columns import CLEAN_COLUMNS
 from orderflow.jobs.incremental import IncrementalMart
 from orderflow.plans.layers import sender_columns
 from orderflow.plans.trial import trial_warehouse
-from orderflow.sources.dataset import Dataset
+from orderflow.session import session_setting
+from orderflow.sources.dataset import CLEAN, Dataset
 from orderflow.sources.landing import place_uploads
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming import alerts, layers
@@ -40,7 +41,8 @@ def stream_status_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     mart = IncrementalMart(lines, totals, ["status_pedido"])
     changes = waves(Dataset(spark, data_dir).staged(), "change_id")
     replay(changes, lambda rows: layers.maintain_mart(rows, mart), warehouse.stream_checkpoint("changes"))
-    return mart.read().selectExpr("status_pedido", "linhas", "pedidos AS total_pedidos", "vendas_total", "quantidade_total")
+    figures = mart.read().withColumnRenamed("pedidos", "total_pedidos")
+    return figures.select("status_pedido", "linhas", "total_pedidos", "vendas_total", "quantidade_total")
 
 
 def stream_drop_resent_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,15 +57,17 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track the volume and fault rate of arriving rows in sliding weeks."""
     warehouse = trial_warehouse(spark, data_dir)
     windows = warehouse.table("logs", "quality_windows")
-    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_quality(rows, windows))
+    # The state is one row per day, and each of its partitions costs a checkpoint file in every batch.
+    with session_setting(spark, "spark.sql.shuffle.partitions", "4"):
+        _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_quality(rows, windows))
     return windows.read()
 
 
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the arriving rows that would change the quantity or price of a clean line."""
-    warehouse, lines = trial_warehouse(spark, data_dir), Dataset(spark, data_dir).clean()
+    warehouse = trial_warehouse(spark, data_dir, CLEAN)
     corrections = warehouse.table("logs", "correction_alerts")
-    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_corrections(rows, lines, corrections))
+    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_corrections(rows, warehouse.clean, corrections))
     return corrections.read()
 
 

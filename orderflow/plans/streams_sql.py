@@ -11,12 +11,14 @@ SELECT status_pedido, count(*) AS linhas, count(DISTINCT numero_pedido) AS total
     {UNITS} AS quantidade_total
 FROM (
     SELECT * FROM staged_order_lines
-    QUALIFY row_number() OVER (PARTITION BY numero_pedido, numero_linha_pedido ORDER BY batch_no DESC, change_id DESC) = 1)
+    QUALIFY row_number() OVER (
+        PARTITION BY numero_pedido, numero_linha_pedido ORDER BY batch_no DESC, change_id DESC) = 1)
 GROUP BY status_pedido"""
 
 QUALITY_WINDOWS = f"""
 SELECT window_start, count(*) AS row_count, count(*) FILTER (ordernumber IS NULL) AS no_order,
-    count(*) FILTER (order_day IS NULL) AS bad_date, count(*) FILTER (ordernumber IS NULL OR order_day IS NULL) AS faulty,
+    count(*) FILTER (order_day IS NULL) AS bad_date,
+    count(*) FILTER (ordernumber IS NULL OR order_day IS NULL) AS faulty,
     faulty * 100 > row_count * 3 AS alert
 FROM (
     SELECT ordernumber, {ORDER_DAY} AS order_day, (arrived_at::DATE - unnest(range(7))::INT)::TIMESTAMP AS window_start

@@ -5,12 +5,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.columns import MONTH
+from orderflow.columns import CLEAN_KEY, MONTH
 from orderflow.jobs import batches, maintenance
 from orderflow.jobs.incremental import BY_MONTH, IncrementalMart
 from orderflow.jobs.monitoring import Run
+from orderflow.operators.cleaning import PRODUCTION_CLEANING
+from orderflow.operators.merge import merge
 from orderflow.operators.schema import conform
 from orderflow.plans.trial import trial_warehouse
+from orderflow.reports.clean_quality import compare_months
 from orderflow.sources.dataset import CLEAN, RAW, Dataset
 
 
@@ -30,6 +33,13 @@ def merge_conflict_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.merge_conflicts(data.staged(), data.clean())
 
 
+def merge_impact_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the next clean load would do to each month's rows and revenue, without writing anything."""
+    data = Dataset(spark, data_dir)
+    lines = data.clean()
+    return compare_months(lines, merge(lines, PRODUCTION_CLEANING.apply(data.raw()), CLEAN_KEY))
+
+
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write what each staged batch inserts, updates or leaves unchanged, and return that feed."""
     with Run(trial_warehouse(spark, data_dir, CLEAN)) as run:

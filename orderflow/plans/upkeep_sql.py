@@ -1,6 +1,7 @@
 """The results of ``plans.upkeep`` in DuckDB SQL."""
 
 from orderflow.plans.common_sql import CLEAN_COLUMNS, REVENUE, UNITS, cents, changed_columns, cleaned, exact, same_key
+from orderflow.plans.layers_sql import MERGED_LINES
 
 
 def _table_after(batches: str) -> str:
@@ -50,6 +51,13 @@ FROM (
 JOIN (SELECT numero_pedido, numero_linha_pedido, count(*) AS target_rows FROM stored_order_lines GROUP BY 1, 2)
 USING (numero_pedido, numero_linha_pedido)"""
 
+MERGE_IMPACT = f"""
+SELECT ano, mes, count(*) FILTER (NOT is_merged) AS rows_before, count(*) FILTER (is_merged) AS rows_after,
+    coalesce({cents(f"sum({exact('vendas_calculado')}) FILTER (NOT is_merged)")}, 0) AS revenue_before,
+    coalesce({cents(f"sum({exact('vendas_calculado')}) FILTER (is_merged)")}, 0) AS revenue_after
+FROM (SELECT *, false AS is_merged FROM stored_order_lines UNION ALL SELECT *, true FROM ({MERGED_LINES}))
+GROUP BY ano, mes"""
+
 BACKFILLED_LINES = f"""
 WITH replacement AS (SELECT * FROM ({cleaned()}) WHERE ano = 2023)
 SELECT * FROM replacement

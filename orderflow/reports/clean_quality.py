@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.columns import CLEAN_KEY, CLEAN_VALUES, MONTH
 from orderflow.functions.basic import is_positive
 from orderflow.functions.fingerprints import group_fingerprint
-from orderflow.functions.money import exact, to_cents
+from orderflow.functions.money import cents_or_zero, exact, to_cents
 from orderflow.operators.joins import join_null_safe
 from orderflow.operators.merge import names_where
 from orderflow.operators.ordered import OrderedGroups
@@ -41,6 +41,23 @@ def reconcile(expected: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows and revenue of each month in two states of the clean table, such as two versions or a trial merge."""
+    sides = {"before": before, "after": after}
+    totals = [
+        lines.groupBy(*MONTH).agg(F.count("*").alias(f"rows_{side}"), F.sum(exact("vendas_calculado")).alias(side))
+        for side, lines in sides.items()
+    ]
+    return (
+        DataFrame.unionByName(*totals, allowMissingColumns=True)
+        .groupBy(*MONTH)
+        .agg(
+            *[F.zeroifnull(F.sum(f"rows_{side}")).alias(f"rows_{side}") for side in sides],
+            *[cents_or_zero(F.sum(side)).alias(f"revenue_{side}") for side in sides],
+        )
+    )
+
+
 def missing_line_numbers(lines: DataFrame) -> DataFrame:
     """Each unbroken run of line numbers that an order lacks between 1 and its highest."""
     numbers = materialize(lines.where("numero_linha_pedido > 0").select(*CLEAN_KEY).distinct())
@@ -64,7 +81,9 @@ def orders_keyed_twice(lines: DataFrame) -> DataFrame:
         .agg(group_fingerprint(*member).alias("content"), F.count("*").alias("linhas"))
         .where("linhas > 1")
     )
-    groups = orders.groupBy("content").agg(F.min("numero_pedido").alias("first_order"), F.count("*").alias("group_size"))
+    groups = orders.groupBy("content").agg(
+        F.min("numero_pedido").alias("first_order"), F.count("*").alias("group_size")
+    )
     doubles = orders.join(groups.where("group_size > 1"), "content")
     return doubles.select("numero_pedido", "first_order", "group_size", "linhas")
 

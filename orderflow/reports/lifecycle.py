@@ -13,6 +13,7 @@ from orderflow.operators.ordered import OrderedGroups
 
 ARRIVAL = ("arrived_at", "ingest_id")
 _VERSIONED = ("quantityordered", "priceeach", "orderdate", "status")
+_EFFECTS = ("new", "changed", "repeated", "keyless")
 
 
 def with_whole_key(raw: DataFrame) -> DataFrame:
@@ -23,17 +24,25 @@ def with_whole_key(raw: DataFrame) -> DataFrame:
 
 def line_history(raw: DataFrame) -> DataFrame:
     """Each version of each order line, with the period in which it held. A mere repeat opens no version."""
-    rows = with_whole_key(raw).select(*RAW_KEY, *ARRIVAL, F.struct(*_VERSIONED).alias("state"))
-    versions = (
-        OrderedGroups.of(rows, RAW_KEY, ARRIVAL)
-        .previous("before", "state")
-        .where("NOT state <=> before")
-        .running_totals(version_no=F.lit(1))
-        .following("valid_to", "arrived_at")
-    )
+    openers = _with_state_before(raw).where("NOT state <=> before")
+    versions = openers.running_totals(version_no=F.lit(1)).following("valid_to", "arrived_at")
     return versions.rows().selectExpr(*RAW_KEY, "version_no", "state.*", "arrived_at AS valid_from", "valid_to")
 
 
+def delivery_effects(raw: DataFrame) -> DataFrame:
+    """What each delivery brought: new lines, changes to known ones, mere repeats, and rows without a whole key."""
+    effect = "CASE WHEN before IS NULL THEN 'new' WHEN state = before THEN 'repeated' ELSE 'changed' END"
+    keyed = _with_state_before(raw).rows().selectExpr("file_id", f"{effect} AS effect")
+    keyless = raw.where("ordernumber IS NULL OR orderlinenumber IS NULL").selectExpr("file_id", "'keyless' AS effect")
+    counts = [F.count_if(F.col("effect") == name).alias(f"{name}_rows") for name in _EFFECTS]
+    return keyed.unionByName(keyless).groupBy("file_id").agg(F.count("*").alias("row_count"), *counts)
+
+
+def _with_state_before(raw: DataFrame) -> OrderedGroups:
+    rows = with_whole_key(raw).select(*RAW_KEY, *ARRIVAL, "file_id", F.struct(*_VERSIONED).alias("state"))
+    return OrderedGroups.of(rows, RAW_KEY, ARRIVAL).previous("before", "state")
+
+
 def status_stays(raw: DataFrame) -> DataFrame:
     """Each unbroken stay of a line in a ``status``, with its ``next_status`` and ``seconds`` unless it is the last."""
     rows = with_whole_key(raw.where("status IS NOT NULL")).select(*RAW_KEY, *ARRIVAL, "status")

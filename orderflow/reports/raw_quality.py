@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.columns import RAW_KEY
-from orderflow.functions.dates import ISO_DATE, month_start, parse_order_date
+from orderflow.functions.dates import ISO_DATE, guess_order_date, month_start, parse_order_date
 from orderflow.functions.money import exact, exact_product
 from orderflow.functions.status import is_known_status, nearest_status
 from orderflow.operators.cleaning import DATE_AND_LINE, deduplicate, drop_null_orders, parse_dates
@@ -79,6 +79,29 @@ def calendar_faults(raw: DataFrame) -> DataFrame:
     )
 
 
+def date_repairs(raw: DataFrame) -> DataFrame:
+    """Each row without a readable date, whose revenue falls under no year, with a ``suggested_date`` if there is one.
+
+    Its ``basis`` is the ``text``, read loosely and confirmed by the sender's year and month, or else the
+    ``order``, if all its readable dates are the same.
+    """
+    dated = raw.withColumn("day", parse_order_date("orderdate"))
+    sole_day = F.when(F.min("day") == F.max("day"), F.min("day"))
+    orders = dated.groupBy("ordernumber").agg(sole_day.alias("by_order"))
+    return (
+        dated.where("day IS NULL")
+        .withColumn("by_text", guess_order_date("orderdate", "year_id", "month_id"))
+        .join(orders, "ordernumber", "left")
+        .selectExpr(
+            "ingest_id",
+            "ordernumber",
+            "orderdate",
+            "coalesce(by_text, by_order) AS suggested_date",
+            "CASE WHEN by_text IS NOT NULL THEN 'text' WHEN by_order IS NOT NULL THEN 'order' END AS basis",
+        )
+    )
+
+
 def status_spellings(raw: DataFrame) -> DataFrame:
     """Every spelling of a status, whether it gets translated, and the known status that it is closest to."""
     spellings = raw.groupBy("status").agg(

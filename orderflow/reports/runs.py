@@ -19,7 +19,7 @@ _CLOSING = r"\ACamada (?:Bronze|Silver|Gold) encerrada após ([0-9]+\.[0-9]+) se
 
 
 def parse_lines(console: DataFrame) -> DataFrame:
-    """Each console line once, as ``text`` without colours. Entries have ``logged_at``, ``log_level`` and ``message``."""
+    """Each line once, as ``text`` without colours. Entries have ``logged_at``, ``log_level`` and ``message``."""
     text = F.col("text")
     is_entry = F.isnotnull("logged_at")
     return (

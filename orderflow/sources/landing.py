@@ -1,8 +1,11 @@
 """Landed CSV files, each read by its own header."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +18,7 @@ from orderflow.sources.scratch import materialize
 # A file's name can state its id and arrival time, as in 4711_2025-01-31T18.30.00.csv.
 _IDENTIFYING_PATH = r"\A.*/(-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}(?:\.[0-9]+)?)\.csv\z"
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+_FILE_COLUMNS = ("file_id", "arrived_at", "header")
 _PIECE_RECORDS = 10_000
 
 
@@ -37,17 +41,15 @@ class CsvFiles:
         The records of a large file are dealt out in pieces, so that many tasks share the parsing.
         """
         lines = uploads.select("file_id", "arrived_at", split_lines("content").alias("lines"))
-        identity = ["file_id", "arrived_at", F.get("lines", 0).alias("header")]
-        record_count = F.greatest(F.array_size("lines") - 1, F.lit(0)).cast("bigint")
+        lines = lines.withColumn("header", F.get("lines", 0))
         records = (
-            lines.select(*identity, "lines")
-            .select("file_id", "arrived_at", "header", F.posexplode("lines").alias("record_no", "record_text"))
+            lines.select(*_FILE_COLUMNS, F.posexplode("lines").alias("record_no", "record_text"))
             .where("record_no > 0")
             .withColumns({"record_no": F.expr("bigint(record_no)"), "piece": F.expr(f"record_no div {_PIECE_RECORDS}")})
             .hint("rebalance", "file_id", "piece")
             .drop("piece")
         )
-        return cls(lines.select(*identity, record_count.alias("record_count")), records)
+        return cls(lines.selectExpr(*_FILE_COLUMNS, "greatest(array_size(lines) - 1, 0L) AS record_count"), records)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvFiles":
@@ -81,11 +83,11 @@ class CsvFiles:
                 (F.sum("line_count").over(in_file) - F.expr("line_count + start")).alias("shift"),
             )
         )
-        files = splits.groupBy("file_id", "arrived_at", "header").agg(F.expr("sum(line_count) - 1 AS record_count"))
+        files = splits.groupBy("path", *_FILE_COLUMNS).agg(F.expr("sum(line_count) - 1 AS record_count"))
         numbered = lines.join(splits, ["path", "split"]).selectExpr(
-            "file_id", "arrived_at", "header", "position + shift AS record_no", "text AS record_text"
+            *_FILE_COLUMNS, "position + shift AS record_no", "text AS record_text"
         )
-        return cls(files, numbered.where("record_no > 0"))
+        return cls(files.drop("path"), numbered.where("record_no > 0"))
 
     def texts(self, columns: Mapping[str, str]) -> DataFrame:
         """The records with one text column for each entry of ``columns``, from header name to column name.
@@ -141,24 +143,21 @@ def place_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each upload's ``content`` to the landing folder as one UTF-8 file, from the executors.
 
     A file gets its name only when it is complete, so readers never see half of one, and a repeated
-    task merely writes the same file again.
+    task passes over the files that are there already.
     """
     files = Files(uploads.sparkSession, folder)
     files.make_folder(folder)
-    target = files.absolute(folder)
+    target = files.absolute(folder).removeprefix("file:").replace("s3a://", "s3://")
 
-    def write_files(batches):
-        import uuid
-
-        from pyarrow import fs
-
-        system, base = fs.FileSystem.from_uri(target.removeprefix("file:").replace("s3a://", "s3://"))
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        system, base = FileSystem.from_uri(target)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                draft = f"{base}/.{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                system.move(draft, f"{base}/{name.as_py()}")
+                draft, final = f"{base}/.{uuid.uuid4().hex}", f"{base}/{name.as_py()}"
+                if not system.get_file_info(final).is_file:
+                    with system.open_output_stream(draft) as stream:
+                        stream.write(content.as_buffer())
+                    system.move(draft, final)
             yield batch.select(["name"])
 
     name = F.format_string("%s_%s.csv", "file_id", F.translate(F.col("arrived_at").cast("string"), " :", "T."))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 ORDERS_PER_BLOCK_SETTING = "spark.orderflow.ordersPerBlock"
 DEFAULT_ORDERS_PER_BLOCK = 100_000
-ORDER_BLOCKS = 1024
+# After how many blocks order numbers and line numbers wrap around.
+_BLOCK_COUNTS = (1024, 64)
 _WRITERS_PER_FOLDER = 8
 
 
@@ -52,12 +53,18 @@ class Partitioning:
 
 
 def order_blocks(spark: SparkSession, key: Sequence[str]) -> Partitioning:
-    """Blocks of consecutive order numbers, ``key[0]``.
+    """Blocks of consecutive order numbers, ``key[0]``, divided further by line numbers, ``key[1]``, if given.
 
-    A correction can change a line's date but never its order, so a line stays in its block for life.
-    Order numbers grow with time, so a day's changes fall into a few blocks. Block numbers wrap around,
-    which bounds the number of folders whatever the order numbers are. The width is part of the name:
-    after it is changed, the next write lays the table out anew.
+    A correction can change a line's date but never its key, so a line stays in its folder for life. Order
+    numbers grow with time, and so do the line numbers of a standing order such as counter sales; a day's
+    changes therefore fall into few folders. Block numbers wrap around, which bounds the number of folders.
+    The width is part of the name: after it is changed, the next write lays the table out anew.
     """
     width = int(spark.conf.get(ORDERS_PER_BLOCK_SETTING, str(DEFAULT_ORDERS_PER_BLOCK)))
-    return Partitioning(f"block_of_{width}", f"pmod({key[0]} div {width}, {ORDER_BLOCKS})", key)
+    blocks = [f"pmod(zeroifnull({column}) div {width}, {count})" for column, count in zip(key, _BLOCK_COUNTS)]
+    return Partitioning(f"block_of_{width}", " || '_' || ".join(f"string({block})" for block in blocks), key)
+
+
+def order_block_of(folder: str) -> str:
+    """Equal for those folders of ``order_blocks`` that can hold lines of the same order."""
+    return folder.rpartition("/")[2].rpartition("=")[2].partition("_")[0]

@@ -141,8 +141,8 @@ class Table:
             self.register()
             return self
         source, rows = Files(self.spark, path), self.spark.read.parquet(path).select(*columns or "*")
-        is_copied = for_appending and source.is_file(path)
-        self.publish(_UNWRITTEN, "adopt", rows.schema, self.write_folders(rows) if is_copied else [source.absolute(path)])
+        folders = self.write_folders(rows) if for_appending and source.is_file(path) else [source.absolute(path)]
+        self.publish(_UNWRITTEN, "adopt", rows.schema, folders)
         return self
 
     def append(

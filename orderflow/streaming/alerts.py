@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderflow.columns import CLEAN_NAMES, RAW_KEY
+from orderflow.columns import CLEAN_KEY, CLEAN_NAMES, RAW_KEY
 from orderflow.functions.dates import parse_order_date
 from orderflow.functions.status import OPEN_STATUSES
-from orderflow.operators.cleaning import drop_null_orders
+from orderflow.operators.cleaning import drop_null_orders, rename_columns
 from orderflow.operators.joins import join_null_safe
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.reports.lifecycle import with_whole_key
-from orderflow.sources.partitioning import order_blocks
+from orderflow.sources.partitioning import Partitioning, order_blocks
 from orderflow.sources.scratch import materialize
 from orderflow.sources.table import Progress, Table
 from orderflow.streaming.runner import for_each_batch_once
@@ -39,15 +39,19 @@ def watch_quality(raw_rows: DataFrame, windows: Table, alert_percent: int = 3) -
         week = F.window(F.col("day").cast("timestamp_ntz"), "7 days", "1 day")
         sums = all_days.groupBy(week).agg(*[F.sum(name).alias(name) for name in counts])
         alert = F.col("faulty") * 100 > F.col("row_count") * alert_percent
-        windows.replace(sums.select(F.col("window.start").alias("window_start"), *counts, alert.alias("alert")), progress)
+        windows.replace(sums.selectExpr("window.start AS window_start", *counts).withColumn("alert", alert), progress)
 
     return for_each_batch_once(days, windows, write).outputMode("complete")
 
 
-def watch_corrections(raw_rows: DataFrame, lines: DataFrame, alerts: Table) -> DataStreamWriter:
+def watch_corrections(raw_rows: DataFrame, clean: Table, alerts: Table) -> DataStreamWriter:
     """Append an alert for each arriving row whose quantity or price none of its line's clean rows has."""
-    figures = raw_rows.select("ingest_id", *RAW_KEY, "quantityordered", "priceeach")
-    return for_each_batch_once(figures, alerts, lambda batch, note: alerts.append(corrections(batch, lines), note))
+    blocks = order_blocks(clean.spark, CLEAN_KEY)
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        alerts.append(corrections(batch, clean.section(blocks, rename_columns(batch)).rows), progress)
+
+    return for_each_batch_once(raw_rows.select("ingest_id", *RAW_KEY, "quantityordered", "priceeach"), alerts, write)
 
 
 def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,36 +74,51 @@ def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
 def watch_stalled_orders(raw_rows: DataFrame, activity: Table, alerts: Table, days: int = 30) -> DataStreamWriter:
     """Keep an alert for each time that an open order had no news for more than ``days``.
 
-    Such a silence cannot begin and end within one period of that length. So ``activity`` needs only an
-    order's first and last row of each period, however many rows it has. An order's last silence is
-    measured up to the latest arrival in the whole stream.
+    An order's last silence is measured up to the stream's clock, the latest arrival of any row. So a batch
+    renews the alerts of its own orders, and of those whose silence it makes too long by moving the clock.
     """
-    blocks = order_blocks(activity.spark, ["ordernumber"])
-    period = F.floor(F.unix_date(F.col("arrived_at").cast("date")) / days)
-    news = F.struct("arrived_at", "ingest_id", F.upper("status").alias("status"))
+    blocks, limit = order_blocks(activity.spark, ["ordernumber"]), timedelta(days=days)
+    last_news, is_open = F.col("last.arrived_at"), F.col("last.status").isin(*OPEN_STATUSES)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        arrivals = drop_null_orders(batch).select(
-            "ordernumber", period.alias("period"), F.col("arrived_at").alias("first_at"), news.alias("last")
-        )
-        section = activity.section(blocks, arrivals)
-        periods = (
-            section.rows.select(*arrivals.columns)
-            .unionByName(arrivals)
-            .groupBy("ordernumber", "period")
-            .agg(F.min("first_at").alias("first_at"), F.max("last").alias("last"))
-            .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("ordernumber").orderBy("period")))
-        )
-        (latest,) = batch.agg(F.max("arrived_at")).first()
-        clock = max(section.base.progress.get("clock", ""), (latest or datetime.min).isoformat())
-        section.replace(periods, "merge batch", {"clock": clock})
-        silence = F.coalesce("resumed_at", F.lit(clock).cast("timestamp_ntz")) - F.col("stalled_since")
-        spells = activity.read().selectExpr("ordernumber", "last.arrived_at AS stalled_since", "last.status", "resumed_at")
-        alerts.replace(spells.where(F.col("status").isin(*OPEN_STATUSES) & (silence > timedelta(days=days))), progress)
+        arrivals = drop_null_orders(batch)
+        _record_activity(activity, blocks, arrivals, days)
+        noted = alerts.current().progress.get("clock", str(datetime.min))
+        latest = max(noted, batch.selectExpr("string(max(arrived_at))").first()[0] or noted)
+        old_clock, clock = (F.lit(text).cast("timestamp_ntz") for text in (noted, latest))
+        overdue = activity.read().where(is_open & last_news.between(old_clock - limit, clock - limit))
+        concerned = materialize(arrivals.select("ordernumber").union(overdue.select("ordernumber")).distinct())
+        silence = F.coalesce("resumed_at", clock) - last_news
+        stalls = activity.section(blocks, concerned).rows.where(is_open & (silence > limit))
+        stalls = stalls.select("ordernumber", last_news.alias("stalled_since"), "last.status", "resumed_at")
+        alerts.section(blocks, concerned).replace(stalls, "renew alerts", {**progress, "clock": latest})
 
     return for_each_batch_once(raw_rows.select("ordernumber", "arrived_at", "ingest_id", "status"), alerts, write)
 
 
+def _record_activity(activity: Table, blocks: Partitioning, raw: DataFrame, days: int) -> None:
+    """Keep each order's first and last row of every period of ``days``, and when it was next heard of.
+
+    A longer silence cannot begin and end within one period, so this is all that an order's state needs,
+    however many rows it has. Recording the same rows again changes nothing.
+    """
+    arrivals = raw.select(
+        "ordernumber",
+        F.floor(F.unix_date(F.col("arrived_at").cast("date")) / days).alias("period"),
+        F.col("arrived_at").alias("first_at"),
+        F.struct("arrived_at", "ingest_id", F.upper("status").alias("status")).alias("last"),
+    )
+    section = activity.section(blocks, arrivals)
+    periods = (
+        section.rows.select(*arrivals.columns)
+        .unionByName(arrivals)
+        .groupBy("ordernumber", "period")
+        .agg(F.min("first_at").alias("first_at"), F.max("last").alias("last"))
+        .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("ordernumber").orderBy("period")))
+    )
+    section.replace(periods, "merge batch")
+
+
 def watch_disputes(raw_rows: DataFrame, shipments: Table, disputes: Table, days: int = 30) -> DataStreamWriter:
     """Keep every dispute with the latest shipment of its line in the ``days`` before, whichever is read first."""
     blocks = order_blocks(disputes.spark, RAW_KEY)

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from orderflow.columns import CLEAN_KEY, RAW_SCHEMA, SOURCE_COLUMNS, recency
-from orderflow.functions.fingerprints import row_fingerprint
+from orderflow.columns import CLEAN_KEY, RAW_KEY, RAW_SCHEMA, SOURCE_COLUMNS, recency
 from orderflow.jobs.batches import STAGING_ORDER
 from orderflow.jobs.incremental import IncrementalMart
 from orderflow.jobs.raw import append_files
@@ -53,11 +53,19 @@ def maintain_mart(changes: DataFrame, mart: IncrementalMart) -> DataStreamWriter
 def pass_on_new_records(raw_rows: DataFrame, output: Table) -> DataStreamWriter:
     """Append each distinct source record to ``output`` the first time it is seen.
 
-    A repeat may come at any time, so there is no watermark. Spark's state store remembers 16 bytes of
-    fingerprint per record; on a cluster, choose its RocksDB provider, which keeps that on disk.
+    A repeat may come at any time, so Spark's state store would grow without end, and it would send all
+    copies of a flooding record to one task. Instead the output is its own memory: each batch is reduced
+    to its distinct records, and checked against those order blocks that it falls into.
     """
-    records = raw_rows.select(*SOURCE_COLUMNS, row_fingerprint(*SOURCE_COLUMNS).alias("fingerprint"))
-    return for_each_batch_once(records.dropDuplicates(["fingerprint"]).drop("fingerprint"), output, output.append)
+    blocks = order_blocks(output.spark, RAW_KEY)
+
+    def write(batch: DataFrame, progress: Progress) -> None:
+        seen = output.section(blocks, batch).rows.withColumn("seen", F.lit(True))
+        records = batch.unionByName(seen, allowMissingColumns=True).groupBy(*SOURCE_COLUMNS)
+        new = records.agg(F.count("seen").alias("times_seen")).where("times_seen = 0")
+        output.append(new.select(*SOURCE_COLUMNS), progress, blocks)
+
+    return for_each_batch_once(raw_rows.select(*SOURCE_COLUMNS), output, write)
 
 
 def _keep_latest(table: Table, lines: DataFrame, order: Sequence[str], progress: Progress | None = None) -> None:

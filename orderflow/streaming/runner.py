@@ -13,7 +13,9 @@ from orderflow.sources.table import Progress, Table
 MAX_BATCH_BYTES = 64 * 1024**3
 
 
-def for_each_batch_once(stream: DataFrame, table: Table, write: Callable[[DataFrame, Progress], object]) -> DataStreamWriter:
+def for_each_batch_once(
+    stream: DataFrame, table: Table, write: Callable[[DataFrame, Progress], object]
+) -> DataStreamWriter:
     """Call ``write`` for each batch that ``table`` has not had yet.
 
     After a failure Spark hands over the last batch again. ``write`` must publish to ``table`` last, with

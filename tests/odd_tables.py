@@ -47,10 +47,12 @@ HEADERS = (
         "note",
     ],
 )
+LEVELS = ["[INFO]", "[INFO]", "\x1b[94m[INFO]\x1b[0m", "\x1b[1;93m[WARNING]\x1b[m", "[ERROR]"], ["[info]"]
 MESSAGES = (
     ["Abrindo camada Bronze", "Abrindo camada Gold", "Leitura trouxe {} registros", "Falha {} em NÓ {}"]
     + ["Camada Gold encerrada após {}.{} segundos"],
-    ["", "Abrindo camada gold", "Abrindo camada Silver\n", "Leitura trouxe 0 registros", "Camada Gold encerrada após 3 segundos"],
+    ["", "Abrindo camada gold", "Abrindo camada Silver\n", "Leitura trouxe 0 registros"]
+    + ["Camada Gold encerrada após 3 segundos"],
 )
 TIME_TEXTS = (
     ["2023-03-12 01:59:59", "2023-03-12 02:30:00", "2023-03-12 03:00:00", "2023-11-05 01:30:00", "2024-02-29 23:59:59"],
@@ -83,8 +85,8 @@ class Generator:
         delivered, records = [], []
         for file_id in self.random.sample(range(100), 70):
             kept = self.random.choice([0, 0, 4, 6, 6, 9])
-            fresh = [self.source_record() for _ in range(self.random.randint(0, 2) if kept else self.random.randint(1, 9))]
-            records = records[max(0, len(records) - kept) :] + fresh
+            fresh = self.random.randint(0, 2) if kept else self.random.randint(1, 9)
+            records = records[max(0, len(records) - kept) :] + [self.source_record() for _ in range(fresh)]
             offset = timedelta(days=15 * self.random.randint(-4, 12), microseconds=self.random.choice([0, 0, 1]))
             delivered += [(file_id, datetime(2023, 3, 12, 2, 30) + offset, *record) for record in records]
         self.random.shuffle(delivered)
@@ -129,9 +131,9 @@ class Generator:
         return [(n, "../a.csv", self.random.choice(arrivals), text) for n, text in zip(file_ids, contents)]
 
     def console_line(self):
-        level = self.pick((["[INFO]", "[INFO]", "\x1b[94m[INFO]\x1b[0m", "\x1b[1;93m[WARNING]\x1b[m", "[ERROR]"], ["[info]"]))
         message = self.pick(MESSAGES).format(self.random.randint(1, 999), self.random.randint(1, 99))
-        return self.pick(([f"[{self.pick(TIME_TEXTS, 0.1)}] {level} {message}"], [None, "", "\tem etapa 3", "[2023-03-"]))
+        entry = f"[{self.pick(TIME_TEXTS, 0.1)}] {self.pick(LEVELS)} {message}"
+        return self.pick(([entry], [None, "", "\tem etapa 3", "[2023-03-"]))
 
     def console(self):
         sizes = [150, *[self.random.randint(1, 14) for _ in range(40)]]

@@ -19,7 +19,9 @@ HEADER = ",".join(SOURCE_COLUMNS).upper()
 START = datetime(2023, 1, 1)
 
 
-def raw_row(order=1, line=1, *, quantity=2, price=10.0, sales=20.0, dated="1/15/2023 0:00", status="Shipped", day=0, file=1):
+def raw_row(
+    order=1, line=1, *, quantity=2, price=10.0, sales=20.0, dated="1/15/2023 0:00", status="Shipped", day=0, file=1
+):
     """A raw row without its ``ingest_id``, which arrived ``day`` days after ``START``."""
     return (file, START + timedelta(days=day), order, quantity, price, line, sales, dated, status, 0, 0, 0)
 

@@ -38,6 +38,20 @@ def test_batches_are_merged_and_rolled_back(spark, warehouse, command, tmp_path,
     assert tuples(warehouse.clean.read().select("numero_pedido")) == [(1,)]
 
 
+def test_ingest_loads_only_new_files_and_reports_read_them(warehouse, command, capsys):
+    for name in ("a.csv", "b.csv"):
+        land(warehouse, name, HEADER, csv_record(1))
+        command("ingest")
+    command("report", "status_spellings")
+    assert "|Shipped|2|1|true|SHIPPED|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_any_csv_file_can_be_imported_with_inferred_types(warehouse, command, tmp_path):
+    (tmp_path / "rates.csv").write_text("day,rate\n2023-01-02,1.5\n")
+    command("import", "bronze.rates", str(tmp_path))
+    assert warehouse.table("bronze", "rates").read().dtypes == [("day", "date"), ("rate", "double")]
+
+
 def test_a_plan_writes_its_result(spark, small_data, tmp_path):
     main(["plan", "preview_rows", small_data, "--output", str(tmp_path / "rows")])
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 3

@@ -43,7 +43,8 @@ def test_amount_quantiles_are_close_in_rank(spark, data_dir):
 
 def test_heavy_orders_are_all_found_and_light_ones_left_out(spark, data_dir):
     orders = """
-        SELECT date_trunc('month', arrived_at)::DATE AS m, ordernumber, sum(count(*)) OVER (PARTITION BY m)::BIGINT, count(*)
+        SELECT date_trunc('month', arrived_at)::DATE AS m, ordernumber,
+            sum(count(*)) OVER (PARTITION BY m)::BIGINT, count(*)
         FROM raw_order_lines WHERE ordernumber IS NOT NULL GROUP BY 1, 2"""
     exact = {row[:3]: row[3] for row in tuples(run_sql(orders, data_dir))}
     reported = {row[:3]: row[3] for row in tuples(quality.approx_heavy_orders(spark, data_dir))}
@@ -75,7 +76,8 @@ def test_the_key_filter_never_misses_and_rarely_errs(spark, data_dir):
 
 
 def test_the_audit_sample_has_exact_sizes_and_no_leaning(spark, data_dir):
-    strata = dict(tuples(run_sql("SELECT upper(status), list_sort(list(ingest_id)) FROM raw_order_lines GROUP BY 1", data_dir)))
+    by_status = "SELECT upper(status), list_sort(list(ingest_id)) FROM raw_order_lines GROUP BY 1"
+    strata = dict(tuples(run_sql(by_status, data_dir)))
     drawn = defaultdict(list)
     for ingest_id, *stratum in tuples(quality.audit_sample(spark, data_dir)):
         drawn[tuple(stratum)].append(ingest_id)

@@ -3,10 +3,8 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderflow.functions import csv, dates, money, status
-from orderflow.functions.basic import sql_text
 from orderflow.functions.fingerprints import group_fingerprint, row_fingerprint
 from orderflow.sources.literal import literal_rows
 from tests.comparing import tuples
@@ -37,12 +35,17 @@ def test_order_dates_in_both_forms_are_read(evaluate):
 
 def test_anything_else_is_no_order_date(evaluate):
     texts = [None, "", "1/5/2023", "13/5/2023 0:00", "2/29/2023 0:00", "1/5/23 0:00", "1/5/2023 24:00", "1/5/2023 0:60"]
-    texts += ["1/5/2023 0:00:00", "1/5/2023 0:00 ", "2023-1-5", "2023-01-05\n", "2023-01-05 00:00", "0000-01-01", "2023"]
+    texts += ["1/5/2023 0:00:00", "1/5/2023 0:00 ", "2023-1-5", "2023-01-05\n", "2023-01-05 00:00"]
+    texts += ["0000-01-01", "2023"]
     assert set(evaluate(dates.parse_order_date("x"), texts).values()) == {None}
 
 
 def test_log_times_ignore_the_hour_that_clocks_skip(evaluate):
-    expected = {"2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30), "2023-03-12 02:30:60": None, "2023-02-30 00:00:00": None}
+    expected = {
+        "2023-03-12 02:30:00": datetime(2023, 3, 12, 2, 30),
+        "2023-03-12 02:30:60": None,
+        "2023-02-30 00:00:00": None,
+    }
     assert evaluate(dates.parse_log_time("x"), expected) == expected
     span = (datetime(2023, 3, 12, 1), datetime(2023, 3, 12, 4))
     assert evaluate(dates.seconds_between("a", "b"), [span], "a timestamp_ntz, b timestamp_ntz") == {span: 3 * 3600}
@@ -70,7 +73,8 @@ def test_totals_keep_cents_that_doubles_lose(spark):
 
 
 def test_statuses_are_translated_in_any_case_but_not_trimmed(evaluate):
-    expected = {"shipped": "ENVIADO", "On Hold": "EM ESPERA", "Shipped ": "Shipped ", "ação": "ação", "": "", None: None}
+    unchanged = {text: text for text in ("Shipped ", "ação", "", None)}
+    expected = {"shipped": "ENVIADO", "On Hold": "EM ESPERA", **unchanged}
     assert evaluate(status.translate_status("x"), expected) == expected
     assert evaluate(status.translate_status("x", upper_unknown=True), ["ação", None]) == {"ação": "AÇÃO", None: None}
 
@@ -96,7 +100,8 @@ def test_fields_are_split_at_commas_outside_quotes(evaluate):
     [
         ("int", {"+7": 7, "-007": -7, "2147483647": 2**31 - 1, "2147483648": None, "1.0": None, " 1": None, "١": None}),
         ("bigint", {"2147483648": 2**31, "9223372036854775808": None, "1e3": None}),
-        ("double", {"2.": 2.0, "-.5": -0.5, "1E+2": 100.0, "1e999": None, "1,5": None, "NaN": None, "2d": None, ".": None}),
+        ("double", {"2.": 2.0, "-.5": -0.5, "1E+2": 100.0}),
+        ("double", {"1e999": None, "1,5": None, "NaN": None, "2d": None, ".": None}),
     ],
 )
 def test_numbers_are_parsed_strictly(evaluate, kind, expected):
@@ -111,6 +116,19 @@ def test_fingerprints_tell_where_the_null_is_but_not_the_sign_of_zero(spark):
 
 
 def test_group_fingerprints_ignore_order_but_count_repeats(spark):
-    groups = literal_rows(spark, [(word, letter) for word in ("aab", "aba", "abb") for letter in word], "g string, x string")
-    alike = groups.groupBy("g").agg(group_fingerprint("x").alias("f")).groupBy("f").agg(F.sort_array(F.collect_list("g")))
-    assert sorted(words for _, words in alike.collect()) == [["aab", "aba"], ["abb"]]
+    letters = [(word, letter) for word in ("aab", "aba", "abb") for letter in word]
+    found = dict(tuples(literal_rows(spark, letters, "g string, x string").groupBy("g").agg(group_fingerprint("x"))))
+    assert found["aab"] == found["aba"] != found["abb"]
+
+
+def test_a_loose_date_is_guessed_only_if_year_and_month_confirm_it(evaluate):
+    expected = {
+        ("15/1/2023 0:00", 2023, 1): date(2023, 1, 15),
+        ("05.03.23", 2023, 3): date(2023, 3, 5),
+        ("5/3/2023", 2023, 5): date(2023, 5, 3),
+        ("5/3/2023", 2023, 4): None,
+        ("5/3/2023", 2024, 5): None,
+        ("2/30/2023", 2023, 2): None,
+        ("n/a", 2023, 1): None,
+    }
+    assert evaluate(dates.guess_order_date("x", "y", "m"), expected, "x string, y int, m int") == expected

@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -27,7 +28,8 @@ QUARTER = (date(2021, 1, 1), date(2023, 10, 1), date(2023, 12, 31))
 def test_runs_of_one_size_are_measured_against_their_geometric_mean(spark):
     runs = [(1, "Gold", 7, 1.0), (2, "Gold", 7, 100.0), (3, "Bronze", 5, 2.0), (4, None, 5, 2.0), (5, "Gold", 0, 2.0)]
     flagged = flag_slow_runs(literal_rows(spark, runs, "run_id int, layer string, record_count bigint, seconds double"))
-    assert_rows(flagged.select("run_id", "expected_seconds", "is_slow"), [(1, 10.0, False), (2, 10.0, True), (3, 2.0, False)])
+    expected = [(1, 10.0, False), (2, 10.0, True), (3, 2.0, False)]
+    assert_rows(flagged.select("run_id", "expected_seconds", "is_slow"), expected)
 
 
 def test_outcome_chances_equal_a_long_walk(spark, odd_data):
@@ -35,15 +37,16 @@ def test_outcome_chances_equal_a_long_walk(spark, odd_data):
         SELECT list(upper(status) ORDER BY arrived_at, ingest_id) FROM raw_order_lines
         WHERE upper(status) IN ({KNOWN_STATUSES}) AND ordernumber NOTNULL AND orderlinenumber NOTNULL
         GROUP BY ordernumber, orderlinenumber"""
-    steps = [(a, b) for (seen,) in tuples(run_sql(journeys, odd_data)) for a, b in zip(seen, [*seen[1:], None]) if a != b]
-    onward = {status: [b for a, b in steps if a == status] for status, _ in steps}
+    steps = [step for (seen,) in tuples(run_sql(journeys, odd_data)) for step in zip(seen, [*seen[1:], None])]
+    onward = {status: [b for a, b in steps if a == status != b] for status, _ in steps}
     chances = {(start, end): 0.0 for start in onward for end in onward}
     for _ in range(600):
         chances = {
-            (start, end): sum(chances[step, end] if step else start == end for step in onward[start]) / len(onward[start])
+            (start, end): fmean(chances[step, end] if step else start == end for step in onward[start])
             for start, end in chances
         }
-    assert_rows(predictions.status_outcome_chances(spark, odd_data), [(*pair, chance) for pair, chance in chances.items()])
+    expected = [(*pair, chance) for pair, chance in chances.items()]
+    assert_rows(predictions.status_outcome_chances(spark, odd_data), expected)
 
 
 def test_an_outcome_that_cannot_be_reached_has_chance_zero(spark):
@@ -98,14 +101,17 @@ def test_risk_does_not_look_at_the_statuses_of_scored_orders(spark, small_data):
 
 
 def test_risk_is_even_without_training_orders(spark):
-    lines = [clean_row(1, 1, status="CANCELADO"), clean_row(1, 2), clean_row(2, status="CANCELADO"), clean_row(3, dated=None)]
+    lines = [clean_row(1, 1, status="CANCELADO"), clean_row(1, 2), clean_row(2, status="CANCELADO")]
+    lines += [clean_row(3, dated=None)]
     assert_rows(score_cancellations(clean_table(spark, lines), NEW_YEAR), [(1, False, 0.5), (2, True, 0.5)])
 
 
 @pytest.mark.parametrize("dataset", ["small_data", "medium_data"])
 def test_the_forecast_beats_repeating_last_year(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)
-    daily = "SELECT data_pedido, sum(quantidade_pedida)::BIGINT FROM stored_order_lines WHERE quantidade_pedida > 0 GROUP BY 1"
+    daily = """
+        SELECT data_pedido, sum(quantidade_pedida)::BIGINT
+        FROM stored_order_lines WHERE quantidade_pedida > 0 GROUP BY 1"""
     units = dict(tuples(run_sql(daily, data_dir)))
     days, actual, forecast = map(np.array, zip(*tuples(predictions.demand_forecast(spark, data_dir))))
     last_year = np.array([units.get(day - timedelta(days=364), 0) for day in days])

@@ -50,6 +50,7 @@ STATEMENTS = {
     steps.orders_by_year: steps_sql.ORDERS_BY_YEAR,
     upkeep.batch_upsert: upkeep_sql.LINES_AFTER_ALL_BATCHES,
     upkeep.merge_conflict_check: upkeep_sql.MERGE_CONFLICTS,
+    upkeep.merge_impact_preview: upkeep_sql.MERGE_IMPACT,
     upkeep.merge_change_feed: upkeep_sql.CHANGE_FEED,
     upkeep.table_rollback: upkeep_sql.LINES_AFTER_THIRD_BATCH,
     upkeep.incremental_mart_update: upkeep_sql.MONTHS_AFTER_EACH_BATCH,
@@ -64,9 +65,11 @@ STATEMENTS = {
     quality.duplicate_key_report: quality_sql.REPEATED_KEYS,
     quality.dedup_rule_comparison: quality_sql.DEDUP_RULE_DIFFERENCES,
     quality.calendar_field_audit: quality_sql.CALENDAR_FAULTS,
+    quality.date_repair_suggestions: quality_sql.DATE_REPAIRS,
     quality.status_vocabulary_report: quality_sql.STATUS_SPELLINGS,
     quality.overlapping_deliveries: quality_sql.OVERLAPPING_DELIVERIES,
     quality.delivery_groups: quality_sql.DELIVERY_GROUPS,
+    quality.delivery_scorecard: quality_sql.DELIVERY_EFFECTS,
     quality.layer_reconciliation: quality_sql.LAYER_DISAGREEMENTS,
     quality.line_number_gaps: quality_sql.MISSING_LINE_NUMBERS,
     quality.duplicate_orders: quality_sql.ORDERS_KEYED_TWICE,

@@ -48,6 +48,13 @@ def test_header_names_never_shadow_the_columns_of_the_layers(spark):
     assert [row[name] for name in ("source_file_id", "source_source_ano", "source_ano", "unit price")] == list("abcd")
 
 
+def test_two_files_that_claim_one_id_are_refused(warehouse, run):
+    for day in (1, 2):
+        land(warehouse, f"7_2025-01-0{day}T00.00.00.csv", HEADER, csv_record())
+    with pytest.raises(ValueError, match="claim the id"):
+        raw_layer.load_landing_folder(run)
+
+
 def test_a_flood_of_unknown_columns_is_refused(spark, warehouse):
     wide = ",".join(f"c{number}" for number in range(raw_layer.MAX_EXTRA_COLUMNS + 1))
     with pytest.raises(ValueError, match="unknown columns"):

@@ -87,10 +87,10 @@ def test_a_late_faulty_row_raises_the_alert_of_its_seven_windows(spark, warehous
 
 
 def test_a_correction_is_reported_once(spark, warehouse, feed):
-    lines = clean_table(spark, [clean_row(quantity=1), clean_row(quantity=None, price=5.0)])
+    warehouse.clean.append(clean_table(spark, [clean_row(quantity=1), clean_row(quantity=None, price=5.0)]))
     found = warehouse.table("logs", "corrections")
     rows = [raw_row(quantity=None), raw_row(quantity=3), raw_row(2, quantity=3)]
-    feed(lambda stream: alerts.watch_corrections(stream, lines, found), raw_table(spark, rows))
+    feed(lambda stream: alerts.watch_corrections(stream, warehouse.clean, found), raw_table(spark, rows))
     assert tuples(found.read()) == [(2, 1, 1, 3, 10.0, True, False)]
 
 

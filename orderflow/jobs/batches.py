@@ -13,7 +13,7 @@ from orderflow.columns import CLEAN_KEY, CLEAN_VALUES
 from orderflow.functions.money import money_total
 from orderflow.jobs.monitoring import Run
 from orderflow.operators.dedup import latest_per_key
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.merge import names_where, replace_keys
 from orderflow.operators.schema import compare_schemas, describe, widen
 from orderflow.sources.partitioning import Partitioning, order_blocks
@@ -92,7 +92,7 @@ def change_feed(staged: DataFrame, lines: DataFrame) -> DataFrame:
     previous = F.lag(values).over(Window.partitionBy(*CLEAN_KEY).orderBy("batch_no"))
     changes = materialize(winners.select("batch_no", *CLEAN_KEY, values.alias("new"), previous.alias("old")))
     first_changes = changes.where("old IS NULL").drop("old")
-    against_stored = join_null_safe(lines.select(*CLEAN_KEY, values.alias("old")), first_changes, CLEAN_KEY)
+    against_stored = lookup(lines.select(*CLEAN_KEY, values.alias("old")), first_changes, CLEAN_KEY)
     differs = {name: F.expr(f"any(old IS NOT NULL AND NOT old.{name} <=> new.{name})") for name in sorted(CLEAN_VALUES)}
     figures = {
         "changed_columns": names_where(differs),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.money import exact, to_cents
+from orderflow.operators.joins import lookup
 from orderflow.sources.partitioning import Partitioning, order_block_of
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table, Version
@@ -49,7 +50,7 @@ class IncrementalMart:
         )
         signed = gone.withColumn("sign", F.lit(-1)).unionByName(come.withColumn("sign", F.lit(1)))
         if changes is not None and seen.number == now.number - 1:
-            signed = signed.join(changes.select("numero_pedido").distinct(), "numero_pedido", "left_semi")
+            signed = lookup(signed, changes.select("numero_pedido").distinct(), ["numero_pedido"], "left_semi")
         difference, progress = self._difference(signed), {**(progress or {}), _SOURCE_VERSION: now.number}
         if self.partitioning is None:
             held = self.table.read_folders(base.folders, difference.schema)

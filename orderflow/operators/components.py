@@ -7,6 +7,7 @@ a node's neighbours are only ever aggregated, never gathered in one row.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.joins import lookup
 from orderflow.sources.scratch import materialize
 
 
@@ -24,13 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that node's own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
+    return lookup(edges, lowest, ["low"], "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    return edges.join(lowest, "high").selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
+    tied = lookup(edges, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
+    return tied.distinct()
 
 
 def _forms_stars(edges: DataFrame) -> bool:

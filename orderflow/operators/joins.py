@@ -1,4 +1,4 @@
-"""Equi-joins in which null keys are equal."""
+"""The many-to-one join that the library uses wherever keys can be null or hot."""
 
 from collections.abc import Sequence
 
@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from orderflow.functions.basic import quoted
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An ``inner``, ``left``, ``left_semi`` or ``left_anti`` join that keeps the left side's key columns.
+def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per key: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 
-    Give the side whose keys repeat as ``left``. Adaptive execution can split that side's hot keys over
-    many tasks in all four kinds of join, but not those of the right side.
+    Null keys are equal. Spark broadcasts ``per_key`` if it finds it small. Otherwise adaptive execution
+    splits the hot keys of ``rows``, which it can do only if the join has shuffles of its own. A plain join
+    would share them with a ``groupBy`` on the same keys before or after it; a null-safe join never does.
     """
-    aliases = {key: f"_right_{number}" for number, key in enumerate(keys)}
+    aliases = {key: f"_key_{number}" for number, key in enumerate(keys)}
     condition = " AND ".join(f"{quoted(key)} <=> {alias}" for key, alias in aliases.items())
-    return left.join(right.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    return rows.join(per_key.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())

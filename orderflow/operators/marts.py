@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.money import exact, exact_product, money_total, to_cents
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.schema import conform
 
 _STACKED_SCHEMA = (
@@ -99,4 +99,4 @@ def stack(marts: Sequence[tuple[Mart, DataFrame]]) -> DataFrame:
     ties = stacked.groupBy("mart", "_sort_value").count()
     at_or_before = F.sum("count").over(Window.partitionBy("mart").orderBy(F.desc("_sort_value")))
     ranks = ties.select("mart", "_sort_value", (at_or_before - F.col("count") + 1).cast("int").alias("sort_rank"))
-    return join_null_safe(stacked, ranks, ["mart", "_sort_value"]).drop("_sort_value").orderBy("mart", "sort_rank")
+    return lookup(stacked, ranks, ["mart", "_sort_value"]).drop("_sort_value").orderBy("mart", "sort_rank")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.basic import quoted
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.schema import conform
 
 
@@ -45,7 +45,7 @@ def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
 
     Unlike ``merge`` this is idempotent for null keys too, and it keeps the columns of both sides.
     """
-    others = join_null_safe(target, source.select(*keys), keys, "left_anti")
+    others = lookup(target, source.select(*keys), keys, "left_anti")
     return others.unionByName(source, allowMissingColumns=True)
 
 

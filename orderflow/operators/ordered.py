@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.functions.basic import as_column
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 
 # Up to this many rows in all, no key is worth cutting.
 FEW_ROWS = 20_000
@@ -107,7 +107,7 @@ class OrderedGroups:
             across, place = Window.partitionBy(*self.keys).orderBy(_CHUNK), F.struct(*self.order)
             seen = [look(summarize(value, place), across).alias(name) for name, value in values.items()]
             chunks = self.chunked.where(_HOT).groupBy(*chunk).agg(F.struct(*seen).alias("_outside"))
-            rows = join_null_safe(rows, F.broadcast(chunks), chunk, "left")
+            rows = lookup(rows, F.broadcast(chunks), chunk, "left")
             outside = {name: F.col("_outside")[name] for name in values}
         combined = {name: combine(value, F.col(name), outside[name]) for name, value in values.items()}
         return replace(self, chunked=rows.withColumns(combined).drop("_outside"))
@@ -145,7 +145,7 @@ def _with_chunk(placed: DataFrame, keys: Sequence[str], cuts: pa.Table) -> DataF
     Never filter on the chunk: Spark would inline the steps into each other to push the filter down.
     """
     schema = placed.select(*keys, F.array("_place").alias("_cuts")).schema
-    rows = join_null_safe(placed, F.broadcast(placed.sparkSession.createDataFrame(cuts, schema)), keys, "left")
+    rows = lookup(placed, F.broadcast(placed.sparkSession.createDataFrame(cuts, schema)), keys, "left")
     rows = rows.withColumns({_HOT: F.isnotnull("_cuts"), _CHUNK: F.lit(0)})
     for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
         further = f"{_CHUNK} + {1 << power}"

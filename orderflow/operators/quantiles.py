@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import OrderedGroups
 
 
@@ -30,4 +30,4 @@ def exact_quantiles(counts: DataFrame, keys: Sequence[str], fractions: Mapping[s
         return lower + (upper - lower) * F.first(position - F.floor(position))
 
     quantiles = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
-    return join_null_safe(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)
+    return lookup(ranked, sizes, keys).groupBy(*keys).agg(*quantiles)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.sources.scratch import materialize
 
 _BUCKET_BITS = 14
@@ -31,7 +31,7 @@ def stratified_sample(
         .where("sample_rows - _before BETWEEN 1 AND count")
         .selectExpr(stratum, "stratum_rows", "sample_rows", "_bucket AS _last_bucket", "sample_rows - _before AS _rest")
     )
-    candidates = join_null_safe(rows, last_buckets, [stratum]).where("_bucket <= _last_bucket")
+    candidates = lookup(rows, last_buckets, [stratum]).where("_bucket <= _last_bucket")
     place = F.row_number().over(Window.partitionBy(stratum, "_bucket").orderBy("_lot", row_id))
     drawn = candidates.withColumn("_place", place).where("_bucket < _last_bucket OR _place <= _rest")
     return drawn.drop("_lot", "_bucket", "_last_bucket", "_rest", "_place")

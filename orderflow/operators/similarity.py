@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.fingerprints import group_fingerprint
 from orderflow.operators.components import connected_components
 from orderflow.operators.dedup import earliest_per_key
+from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.sources.scratch import materialize
 
@@ -42,15 +43,15 @@ class SimilarSets:
             memberships.groupBy("set_id").agg(F.count("*").alias("size"), group_fingerprint("member").alias("content"))
         )
         alike = contents.groupBy("content").agg(F.min("set_id").alias("original"), F.count("*").alias("copies"))
-        sets = materialize(contents.join(alike, "content").drop("content"))
+        sets = materialize(lookup(contents, alike, ["content"]).drop("content"))
 
-        of_originals = memberships.join(sets.where("set_id = original").select("set_id", "size"), "set_id")
+        of_originals = lookup(memberships, sets.where("set_id = original").select("set_id", "size"), ["set_id"])
         holders = of_originals.groupBy("member").agg(F.count("*").alias("holders")).where("holders > 1")
-        shared = materialize(of_originals.join(holders, "member"))
+        shared = materialize(lookup(of_originals, holders, ["member"]))
         # Members that no other set holds are the rarest, and take the first positions without being listed.
         unshared = shared.groupBy("set_id").agg((F.first("size") - F.count("*")).alias("unshared"))
         ranked = OrderedGroups.of(shared, ["set_id"], ["holders", "member"]).running_totals(rank=F.lit(1)).rows()
-        members = ranked.join(unshared, "set_id").selectExpr(
+        members = lookup(ranked, unshared, ["set_id"]).selectExpr(
             "set_id", "size", "member", "holders", "unshared + rank AS position"
         )
         return cls(sets, materialize(members), threshold)
@@ -85,7 +86,7 @@ class SimilarSets:
         After that, only sets that are still apart are compared.
         """
         pivots = earliest_per_key(small, ["member"], ["size_a", "a"])
-        roots = connected_components(self._verified(large.join(pivots, "member")))
+        roots = connected_components(self._verified(lookup(large, pivots, ["member"])))
         small = _with_root(small, "a", roots).withColumn("slice", F.struct("root", "slice")).drop("root")
         apart = _join_in_slices(_with_root(large, "b", roots), small, "member", "root <> slice.root")
         return self._verified(apart).select("a", "b").union(roots)
@@ -131,4 +132,5 @@ def _join_in_slices(left: DataFrame, sliced: DataFrame, key: str, condition: str
 
 
 def _with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
-    return rows.join(roots.withColumnRenamed("node", node), node, "left").withColumn("root", F.coalesce("root", node))
+    rooted = lookup(rows, roots.withColumnRenamed("node", node), [node], "left")
+    return rooted.withColumn("root", F.coalesce("root", node))

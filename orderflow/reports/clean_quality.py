@@ -7,7 +7,7 @@ from orderflow.columns import CLEAN_KEY, CLEAN_VALUES, MONTH
 from orderflow.functions.basic import is_positive
 from orderflow.functions.fingerprints import group_fingerprint
 from orderflow.functions.money import cents_or_zero, exact, to_cents
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.merge import names_where
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.quantiles import exact_quantiles
@@ -84,7 +84,7 @@ def orders_keyed_twice(lines: DataFrame) -> DataFrame:
     groups = orders.groupBy("content").agg(
         F.min("numero_pedido").alias("first_order"), F.count("*").alias("group_size")
     )
-    doubles = orders.join(groups.where("group_size > 1"), "content")
+    doubles = lookup(orders, groups.where("group_size > 1"), ["content"])
     return doubles.select("numero_pedido", "first_order", "group_size", "linhas")
 
 
@@ -97,13 +97,13 @@ def unusual_prices(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
     prices = materialize(priced.groupBy(*MONTH, "value").count())
     centres = materialize(exact_quantiles(prices, MONTH, {"centre": 0.5}))
     deviations = materialize(
-        join_null_safe(prices, centres, MONTH)
+        lookup(prices, centres, MONTH)
         .groupBy(*MONTH, "centre", F.expr("abs(value - centre) AS value"))
         .agg(F.sum("count").alias("count"))
     )
     usual = materialize(exact_quantiles(deviations, [*MONTH, "centre"], {"spread": 0.5}))
     score = F.try_divide(_NORMAL_DEVIATION * (F.col("value") - F.col("centre")), "spread")
-    scored = join_null_safe(priced, usual, MONTH).select(*CLEAN_KEY, *MONTH, "preco_unitario", score.alias("score"))
+    scored = lookup(priced, usual, MONTH).select(*CLEAN_KEY, *MONTH, "preco_unitario", score.alias("score"))
     return scored.where(F.abs("score") > threshold)
 
 
@@ -123,5 +123,5 @@ def amount_factors(lines: DataFrame) -> DataFrame:
             to_cents(F.expr("sum(reported - computed)")).alias("gap_total"),
         )
     )
-    in_years = join_null_safe(factors, factors.groupBy("ano").agg(F.sum("linhas").alias("year_lines")), ["ano"])
+    in_years = lookup(factors, factors.groupBy("ano").agg(F.sum("linhas").alias("year_lines")), ["ano"])
     return in_years.withColumn("line_share", F.expr("linhas / year_lines")).drop("year_lines")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.columns import SOURCE_COLUMNS
 from orderflow.functions.fingerprints import row_fingerprint
 from orderflow.operators.cleaning import drop_null_orders
+from orderflow.operators.joins import lookup
 from orderflow.operators.similarity import SimilarSets
 from orderflow.sources.scratch import materialize
 
@@ -25,7 +26,7 @@ def overlap_groups(raw: DataFrame, threshold: Fraction = HEAVY_OVERLAP) -> DataF
     deliveries = raw.select("file_id").distinct().join(roots, "file_id", "left")
     grouped = materialize(deliveries.selectExpr("file_id", "coalesce(root, file_id) AS group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return grouped.join(sizes, "group_id").select("file_id", "group_id", "group_size")
+    return lookup(grouped, sizes, ["group_id"])
 
 
 def _deliveries(raw: DataFrame, threshold: Fraction) -> SimilarSets:

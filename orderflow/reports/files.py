@@ -7,6 +7,7 @@ from orderflow.columns import NUMBER_TYPES, SOURCE_COLUMNS
 from orderflow.functions.csv import header_names, parse_field, split_fields
 from orderflow.functions.dates import ISO_DATE
 from orderflow.functions.fingerprints import group_fingerprint
+from orderflow.operators.joins import lookup
 from orderflow.sources.landing import CsvFiles
 from orderflow.sources.scratch import materialize
 
@@ -77,6 +78,6 @@ def resent_files(files: CsvFiles) -> DataFrame:
     )
     earliest = F.min_by("file_id", F.struct("arrived_at", "file_id"))
     originals = contents.groupBy("content").agg(earliest.alias("original_file_id"))
-    return contents.join(originals, "content").selectExpr(
+    return lookup(contents, originals, ["content"]).selectExpr(
         "file_id", "original_file_id", "file_id <> original_file_id AS is_resent", "record_count"
     )

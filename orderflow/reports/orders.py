@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.columns import MONTH
 from orderflow.functions.money import exact, money_total, to_cents
 from orderflow.operators.dedup import top_per_key
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.marts import numbered_lines, revenue, units
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.quantiles import exact_quantiles
@@ -51,7 +51,7 @@ def value_percentiles(lines: DataFrame) -> DataFrame:
     mean = F.sum(exact("value") * F.col("count")).cast("double") / F.sum("count")
     means = counts.groupBy(*quarter).agg(F.sum("count").alias("pedidos"), mean.alias("mean_value"))
     percentiles = exact_quantiles(counts, quarter, {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99})
-    return join_null_safe(means, percentiles, quarter)
+    return lookup(means, percentiles, quarter)
 
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:

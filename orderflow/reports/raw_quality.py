@@ -8,6 +8,7 @@ from orderflow.functions.dates import ISO_DATE, guess_order_date, month_start, p
 from orderflow.functions.money import exact, exact_product
 from orderflow.functions.status import is_known_status, nearest_status
 from orderflow.operators.cleaning import DATE_AND_LINE, deduplicate, drop_null_orders, parse_dates
+from orderflow.operators.joins import lookup
 from orderflow.operators.sampling import stratified_sample
 
 
@@ -87,18 +88,14 @@ def date_repairs(raw: DataFrame) -> DataFrame:
     """
     dated = raw.withColumn("day", parse_order_date("orderdate"))
     sole_day = F.when(F.min("day") == F.max("day"), F.min("day"))
-    orders = dated.groupBy("ordernumber").agg(sole_day.alias("by_order"))
-    return (
-        dated.where("day IS NULL")
-        .withColumn("by_text", guess_order_date("orderdate", "year_id", "month_id"))
-        .join(orders, "ordernumber", "left")
-        .selectExpr(
-            "ingest_id",
-            "ordernumber",
-            "orderdate",
-            "coalesce(by_text, by_order) AS suggested_date",
-            "CASE WHEN by_text IS NOT NULL THEN 'text' WHEN by_order IS NOT NULL THEN 'order' END AS basis",
-        )
+    orders = drop_null_orders(dated).groupBy("ordernumber").agg(sole_day.alias("by_order"))
+    undated = dated.where("day IS NULL").withColumn("by_text", guess_order_date("orderdate", "year_id", "month_id"))
+    return lookup(undated, orders, ["ordernumber"], "left").selectExpr(
+        "ingest_id",
+        "ordernumber",
+        "orderdate",
+        "coalesce(by_text, by_order) AS suggested_date",
+        "CASE WHEN by_text IS NOT NULL THEN 'text' WHEN by_order IS NOT NULL THEN 'order' END AS basis",
     )
 
 

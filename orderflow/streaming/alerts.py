@@ -15,7 +15,7 @@ from orderflow.columns import CLEAN_KEY, CLEAN_NAMES, RAW_KEY
 from orderflow.functions.dates import parse_order_date
 from orderflow.functions.status import OPEN_STATUSES
 from orderflow.operators.cleaning import drop_null_orders, rename_columns
-from orderflow.operators.joins import join_null_safe
+from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.reports.lifecycle import with_whole_key
 from orderflow.sources.partitioning import Partitioning, order_blocks
@@ -63,11 +63,11 @@ def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
     figures = {"quantityordered": "quantity_changed", "priceeach": "price_changed"}
     key = list(RAW_KEY)
     stored = lines.select(*[F.col(CLEAN_NAMES[name]).alias(name) for name in (*key, *figures)])
-    stored = materialize(stored.join(raw.select(*key).distinct(), key, "left_semi").distinct())
-    rows = raw.select("ingest_id", *key, *figures).join(stored.select(*key).distinct(), key, "left_semi")
+    stored = materialize(lookup(stored, raw.select(*key).dropna().distinct(), key, "left_semi").distinct())
+    rows = lookup(raw.select("ingest_id", *key, *figures), stored.select(*key).distinct(), key, "left_semi")
     for figure, flag in figures.items():
         known = stored.select(*key, figure, F.lit(False).alias(flag)).distinct()
-        rows = join_null_safe(rows, known, [*key, figure], "left").fillna(True, flag)
+        rows = lookup(rows, known, [*key, figure], "left").fillna(True, flag)
     return rows.where(F.greatest(*figures.values())).select("ingest_id", *key, *figures, *figures.values())
 
 
@@ -124,7 +124,8 @@ def watch_disputes(raw_rows: DataFrame, shipments: Table, disputes: Table, days:
     blocks = order_blocks(disputes.spark, RAW_KEY)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        shipments.append(batch.where("status = 'SHIPPED'").select(*RAW_KEY, "arrived_at"), partitioning=blocks)
+        shipped = batch.where("status = 'SHIPPED'").select(*RAW_KEY, "arrived_at").distinct()
+        shipments.append(shipped, partitioning=blocks)
         arrived = batch.selectExpr("ingest_id", *RAW_KEY, "arrived_at AS disputed_at", "status")
         section = disputes.section(blocks, arrived.drop("status"))
         concerned = section.rows.drop("shipped_at").unionByName(arrived.where("status = 'DISPUTED'").drop("status"))
@@ -142,7 +143,7 @@ def match_shipments(disputes: DataFrame, shipments: DataFrame, within: timedelta
     A range join would instead pair every dispute of a busy line with every shipment.
     """
     key = list(RAW_KEY)
-    relevant = shipments.join(disputes.select(*key).distinct(), key, "left_semi").distinct()
+    relevant = lookup(shipments, disputes.select(*key).distinct(), key, "left_semi").distinct()
     events = materialize(
         disputes.selectExpr(*key, "disputed_at AS time", "true AS is_dispute", "ingest_id").unionByName(
             relevant.selectExpr(*key, "arrived_at AS time", "false AS is_dispute", "0L AS ingest_id")

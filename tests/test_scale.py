@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.operators.cleaning import PRODUCTION_CLEANING
+from orderflow.operators.joins import lookup
 from orderflow.operators.marts import SALES_BY_YEAR
 from orderflow.operators.merge import merge, replace_keys
 from orderflow.operators.ordered import OrderedGroups
@@ -53,14 +54,18 @@ def test_windows_can_be_cut_for_thousands_of_tasks(skewed, configure):
     assert ranks == last_rank == 90_000
 
 
-@pytest.mark.parametrize("upsert", [merge, replace_keys])
-def test_spark_splits_the_hot_key_of_an_upsert(spark, skewed, configure, upsert):
+def lookup_between_aggregates(rows, other, keys):
+    return lookup(rows, other.groupBy(*keys).count(), keys).groupBy(*keys).agg(F.max(F.col("v") / F.col("count")))
+
+
+@pytest.mark.parametrize("join", [merge, replace_keys, lookup_between_aggregates])
+def test_spark_splits_the_hot_key_of_a_join(spark, skewed, configure, join):
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
-    result = upsert(skewed, spark.range(1000).selectExpr("id AS k", "id AS v"), ["k"])
+    result = join(skewed, spark.range(1000).selectExpr("id AS k", "id AS v"), ["k"])
     result.toArrow()
     assert "skew=true" in physical_plan(result)
 

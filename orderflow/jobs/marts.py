@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from orderflow.jobs.monitoring import Run, announce_input, announce_layer
 from orderflow.jobs.rules import PRODUCTION, Rules
-from orderflow.operators.marts import stack
+from orderflow.operators.marts import stack, summarize
 from orderflow.operators.schema import require_same_schema
+from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table
 from orderflow.sources.warehouse import Warehouse
 
@@ -16,15 +17,19 @@ def mart_tables(warehouse: Warehouse, rules: Rules = PRODUCTION) -> list[Table]:
 
 
 def refresh_marts(run: Run, rules: Rules = PRODUCTION, progress: Progress | None = None) -> None:
-    """Run the mart layer. No mart is published until all are written, so a failure leaves them in step."""
-    with announce_layer("gold"):
-        line_count, written = None, []
+    """Run the mart layer. No mart is published until all are written, so a failure leaves them in step.
+
+    The clean table is scanned once for all marts; that time counts towards the first one's stage.
+    """
+    with announce_layer("gold"), scratch_scope():
+        line_count, summary, written = None, None, []
         for mart, table in zip(rules.marts, mart_tables(run.warehouse, rules)):
             with run.stage(mart.name, line_count) as stage:
-                lines = run.warehouse.clean.read()
-                if line_count is None:
+                if summary is None:
+                    lines = run.warehouse.clean.read()
                     stage.rows_in = line_count = announce_input(lines.count())
-                base, rows = table.current(), mart.build(lines)
+                    summary = materialize(summarize(lines, rules.marts))
+                base, rows = table.current(), mart.pick(summary)
                 if base.number and not rules.marts_may_change_schema:
                     require_same_schema(base.schema, rows.schema)
                 folders = table.write_folders(rows)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.money import exact, exact_product, money_total, to_cents
+from orderflow.functions.money import exact, exact_product, to_cents
 from orderflow.operators.joins import lookup
 from orderflow.operators.schema import conform
 
@@ -18,67 +18,77 @@ _STACKED_SCHEMA = (
 )
 
 
-def revenue() -> Column:
-    """The computed amounts, summed and rounded to cents."""
-    return money_total("vendas_calculado")
+def stored_amount() -> Column:
+    """A line's computed amount, as a decimal."""
+    return exact("vendas_calculado")
 
 
-def revenue_of_unrounded_lines() -> Column:
-    """Like ``revenue``, but an amount that is a plain floating-point product counts at its exact value."""
+def unrounded_amount() -> Column:
+    """Like ``stored_amount``, but an amount that is a plain floating-point product counts at its exact value."""
     is_product = F.expr("vendas_calculado = quantidade_pedida * preco_unitario")
-    amount = F.when(is_product, exact_product("quantidade_pedida", "preco_unitario"))
-    return to_cents(F.sum(amount.otherwise(exact("vendas_calculado"))))
-
-
-def units() -> Column:
-    """The ordered quantities, summed."""
-    return F.sum("quantidade_pedida")
-
-
-def row_count() -> Column:
-    """The number of rows."""
-    return F.count("*")
-
-
-def numbered_lines() -> Column:
-    """The number of rows that have a line number."""
-    return F.count("numero_linha_pedido")
-
-
-def distinct_orders() -> Column:
-    """The exact number of different orders."""
-    return F.count_distinct("numero_pedido")
+    return F.when(is_product, exact_product("quantidade_pedida", "preco_unitario")).otherwise(stored_amount())
 
 
 @dataclass(frozen=True)
 class Mart:
-    """A summary table: its name, what it groups by, its measures, and the column it descends by, if any."""
+    """A summary table. ``columns`` says which of the figures of ``summarize`` it shows under which name."""
 
     name: str
     groups: Sequence[str]
-    measures: Mapping[str, Callable[[], Column]]
+    columns: Mapping[str, str]
     descending_by: str | None = None
+    amount: Callable[[], Column] = stored_amount
 
     def build(self, lines: DataFrame) -> DataFrame:
-        """The mart's rows for some clean lines."""
-        rows = lines.groupBy(*self.groups).agg(*[measure().alias(name) for name, measure in self.measures.items()])
+        """This mart's rows for some clean lines."""
+        return self.pick(summarize(lines, [self]))
+
+    def pick(self, summary: DataFrame) -> DataFrame:
+        """This mart's rows and columns, out of a summary that it was part of."""
+        columns = [F.col(figure).alias(name) for name, figure in self.columns.items()]
+        rows = summary.where(F.col("mart") == self.name).select(*self.groups, *columns)
         return rows.orderBy(F.desc(self.descending_by), *self.groups) if self.descending_by else rows
 
 
-_TOTALS = {"vendas_total": revenue, "quantidade_total": units}
-SALES_BY_YEAR = Mart("vendas_ano", ["ano"], {**_TOTALS, "linhas": row_count}, "ano")
-SALES_BY_STATUS = Mart("vendas_status", ["status_pedido"], {**_TOTALS, "total_pedidos": row_count}, "total_pedidos")
-BUSIEST_MONTHS = Mart(
-    "top_vendas_", ["ano", "mes"], {"top_pedidos": distinct_orders, **_TOTALS, "linhas": numbered_lines}, "top_pedidos"
-)
+def summarize(lines: DataFrame, marts: Sequence[Mart]) -> DataFrame:
+    """The figures of all groups of several marts, which must share their ``amount``, in one scan.
+
+    This is what grouping sets do, except that order numbers are shuffled only for marts that count orders.
+    """
+
+    def only_for(users: Sequence[Mart], column: str) -> Column:
+        return F.when(F.col("mart").isin([mart.name for mart in users]), F.col(column))
+
+    (amount,) = {mart.amount for mart in marts}
+    groups = dict.fromkeys(group for mart in marts for group in mart.groups)
+    order = only_for([mart for mart in marts if "orders" in mart.columns.values()], "numero_pedido")
+    return (
+        lines.withColumn("amount", amount())
+        .withColumn("mart", F.explode(F.lit([mart.name for mart in marts])))
+        .groupBy("mart", *[only_for([m for m in marts if group in m.groups], group).alias(group) for group in groups])
+        .agg(
+            to_cents(F.sum("amount")).alias("revenue"),
+            F.sum("quantidade_pedida").alias("units"),
+            F.count("*").alias("rows"),
+            F.count("numero_linha_pedido").alias("numbered_rows"),
+            F.count_distinct(order).alias("orders"),
+        )
+    )
+
+
+_TOTALS = {"vendas_total": "revenue", "quantidade_total": "units"}
+_ORDERS_AND_LINES = {"top_pedidos": "orders", **_TOTALS, "linhas": "numbered_rows"}
+
+SALES_BY_YEAR = Mart("vendas_ano", ["ano"], {**_TOTALS, "linhas": "rows"}, "ano")
+SALES_BY_STATUS = Mart("vendas_status", ["status_pedido"], {**_TOTALS, "total_pedidos": "rows"}, "total_pedidos")
+BUSIEST_MONTHS = Mart("top_vendas_", ["ano", "mes"], _ORDERS_AND_LINES, "top_pedidos")
 PRODUCTION_MARTS = (SALES_BY_YEAR, SALES_BY_STATUS, BUSIEST_MONTHS)
 
-_NOTEBOOK_TOTALS = {"vendas_total": revenue_of_unrounded_lines, "quantidade_total": units}
-SALES_BY_MONTH = Mart("vendas_por_mes", ["ano", "mes"], _NOTEBOOK_TOTALS)
-ORDERS_BY_STATUS = Mart("vendas_por_status", ["status_pedido"], {"total_pedidos": distinct_orders, **_NOTEBOOK_TOTALS})
-ORDERS_BY_YEAR = Mart(
-    "top_vendas", ["ano"], {"top_pedidos": distinct_orders, **_NOTEBOOK_TOTALS, "linhas": numbered_lines}
+SALES_BY_MONTH = Mart("vendas_por_mes", ["ano", "mes"], _TOTALS, amount=unrounded_amount)
+ORDERS_BY_STATUS = Mart(
+    "vendas_por_status", ["status_pedido"], {"total_pedidos": "orders", **_TOTALS}, amount=unrounded_amount
 )
+ORDERS_BY_YEAR = Mart("top_vendas", ["ano"], _ORDERS_AND_LINES, amount=unrounded_amount)
 NOTEBOOK_MARTS = (SALES_BY_MONTH, ORDERS_BY_STATUS, ORDERS_BY_YEAR)
 
 

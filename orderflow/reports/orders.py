@@ -7,7 +7,6 @@ from orderflow.columns import MONTH
 from orderflow.functions.money import exact, money_total, to_cents
 from orderflow.operators.dedup import top_per_key
 from orderflow.operators.joins import lookup
-from orderflow.operators.marts import numbered_lines, revenue, units
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.quantiles import exact_quantiles
 from orderflow.sources.scratch import materialize
@@ -15,19 +14,22 @@ from orderflow.sources.scratch import materialize
 
 def top_orders(lines: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` orders with the highest revenue in each month; the lower order number wins a tie."""
-    measures = {"vendas_total": revenue(), "quantidade_total": units(), "linhas": numbered_lines()}
-    orders = lines.groupBy(*MONTH, "numero_pedido").agg(*[measure.alias(name) for name, measure in measures.items()])
+    orders = lines.groupBy(*MONTH, "numero_pedido").agg(
+        money_total("vendas_calculado").alias("vendas_total"),
+        F.sum("quantidade_pedida").alias("quantidade_total"),
+        F.count("numero_linha_pedido").alias("linhas"),
+    )
     best = top_per_key(orders, MONTH, [F.desc("vendas_total"), F.asc("numero_pedido")], count, "sort_rank")
-    return best.select(*MONTH, "sort_rank", "numero_pedido", *measures)
+    return best.select(*MONTH, "sort_rank", "numero_pedido", "vendas_total", "quantidade_total", "linhas")
 
 
 def totals(lines: DataFrame) -> DataFrame:
     """One row per order. Lines disagree where its first and last date differ, or it has several statuses."""
     by_status = lines.groupBy("numero_pedido", "status_pedido").agg(
         F.count("*").alias("rows"),
-        numbered_lines().alias("linhas"),
+        F.count("numero_linha_pedido").alias("linhas"),
         F.sum(exact("vendas_calculado")).alias("amount"),
-        units().alias("units"),
+        F.sum("quantidade_pedida").alias("units"),
         F.min("data_pedido").alias("first_date"),
         F.max("data_pedido").alias("last_date"),
     )

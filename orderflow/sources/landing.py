@@ -3,9 +3,9 @@
 import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyarrow import RecordBatch
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,9 +15,12 @@ from orderflow.session import tuned_for_small_files
 from orderflow.sources.files import Files
 from orderflow.sources.scratch import materialize
 
-# A file's name can state its id and arrival time, as in 4711_2025-01-31T18.30.00.csv.
-_IDENTIFYING_PATH = r"\A.*/(-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}(?:\.[0-9]+)?)\.csv\z"
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+# A file's name can state its id and arrival time, as in 4711_2025-01-31T18.30.00.csv. A file that Spark's
+# text writer made has that name as its partition folder instead.
+_IDENTIFYING_PATH = (
+    r"\A.*[/=](-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}(?:\.[0-9]+)?)\.csv(?:/part-[^/]*)?\z"
+)
+_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}", "recursiveFileLookup": "true"}
 _FILE_COLUMNS = ("file_id", "arrived_at", "header")
 _PIECE_RECORDS = 10_000
 
@@ -142,26 +145,31 @@ def _file_identity() -> list[Column]:
 def place_uploads(uploads: DataFrame, folder: str) -> None:
     """Write each upload's ``content`` to the landing folder as one UTF-8 file, from the executors.
 
-    A file gets its name only when it is complete, so readers never see half of one, and a repeated
-    task passes over the files that are there already.
+    Spark's own writer reaches any file system, but commits a folder for each file. A mounted folder is
+    written directly, which is much faster. Either way, readers never see half a file.
     """
     files = Files(uploads.sparkSession, folder)
     files.make_folder(folder)
-    target = files.absolute(folder).removeprefix("file:").replace("s3a://", "s3://")
+    name = F.format_string("%s_%s.csv", "file_id", F.translate(F.col("arrived_at").cast("string"), " :", "T."))
+    named = uploads.where(F.col("content").isNotNull()).select(name.alias("name"), "content")
+    scheme, _, path = files.absolute(folder).partition(":")
+    if scheme == "file":
+        _write_to_mounted_folder(named, path)
+    else:
+        named.write.mode("append").partitionBy("name").text(folder)
+
 
+def _write_to_mounted_folder(named: DataFrame, folder: str) -> None:
     def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
-        system, base = FileSystem.from_uri(target)
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                draft, final = f"{base}/.{uuid.uuid4().hex}", f"{base}/{name.as_py()}"
-                if not system.get_file_info(final).is_file:
-                    with system.open_output_stream(draft) as stream:
-                        stream.write(content.as_buffer())
-                    system.move(draft, final)
+                draft, final = Path(folder, f".{uuid.uuid4().hex}"), Path(folder, name.as_py())
+                # A repeated task finds some of its files there already.
+                if not final.exists():
+                    draft.write_bytes(content.as_buffer())
+                    draft.rename(final)
             yield batch.select(["name"])
 
-    name = F.format_string("%s_%s.csv", "file_id", F.translate(F.col("arrived_at").cast("string"), " :", "T."))
-    named = uploads.where(F.col("content").isNotNull()).select(name.alias("name"), "content")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
 
 

@@ -17,12 +17,12 @@ from orderflow.jobs.statistics import layer_contents, size_and_rows
 from orderflow.operators.cleaning import NOTEBOOK_COLUMNS
 from orderflow.operators.marts import Mart
 from orderflow.operators.schema import SchemaDriftError
-from orderflow.plans import layers, layers_sql
+from orderflow.plans import layers, layers_sql, streams
 from orderflow.reports.runs import outcomes
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.table import Table
 from orderflow.sources.warehouse import Warehouse
-from tests.comparing import assert_rows, run_sql, tuples
+from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.rows import CONSOLE_SCHEMA, HEADER, clean_row, clean_table, csv_record, land, local_path, raw_row, raw_table
 
 
@@ -88,7 +88,7 @@ def test_only_notebook_marts_may_change_their_schema(spark, warehouse, run):
 
 def test_no_mart_is_published_if_one_fails(spark, warehouse, run):
     warehouse.clean.append(clean_table(spark, [clean_row()]))
-    broken = Mart("broken", ["ano"], {"ratio": lambda: F.expr("sum(1 div (mes - 1))")})
+    broken = Mart("broken", ["ano"], {"lucro": "no_such_figure"})
     with pytest.raises(PySparkException):
         refresh_marts(run, replace(PRODUCTION, marts=[*PRODUCTION.marts, broken]))
     assert not any(table.exists() for table in mart_tables(warehouse))
@@ -116,6 +116,22 @@ def test_a_flow_that_dies_after_every_publish_loads_and_merges_once(spark, wareh
     assert tuples(mart_tables(warehouse)[0].read()) == [(2023, 60.0, 6, 3)]
 
 
+@pytest.mark.parametrize(
+    ("plan", "statement"),
+    [
+        (layers.files_to_marts, layers_sql.MARTS_OF_LANDED_FILES),
+        (streams.stream_file_ingest, layers_sql.LOADED_RECORDS),
+    ],
+    ids=["batch", "stream"],
+)
+def test_nothing_needs_a_local_path(spark, odd_data, tmp_path, monkeypatch, plan, statement):
+    """The shared folder is one that only Hadoop can resolve, as on a cluster, and has a space in its name."""
+    mount = plan.__name__.replace("_", "")
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr("orderflow.sources.scratch.shared_folder", lambda _: f"viewfs://{mount}/shared/my scratch")
+    assert_matches_sql(plan(spark, odd_data), statement, odd_data)
+
+
 def test_the_console_output_is_what_the_run_reports_read(spark, warehouse, run, caplog):
     warehouse.raw.append(raw_table(spark, [raw_row(1), raw_row(2)]))
     with caplog.at_level(logging.INFO, "orderflow"):

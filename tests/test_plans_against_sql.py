@@ -103,14 +103,22 @@ STATEMENTS = {
     streams.stream_dispute_after_shipment: streams_sql.DISPUTES_WITH_SHIPMENTS,
 }
 
-each_plan = pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
 
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
+def comparisons(request, spark):
+    """Runs the selected plans a few at a time, as none keeps Spark busy alone. Odd data has its hot keys split."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [item.callspec.params["plan"] for item in request.session.items if item.module is request.module]
 
-@each_plan
-def test_on_ordinary_tables(spark, small_data, plan):
-    assert_matches_sql(plan(spark, small_data), STATEMENTS[plan], small_data)
+    def compare(plan):
+        assert_matches_sql(plan(spark, data_dir), STATEMENTS[plan], data_dir)
 
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        if request.param == "odd_data":
+            patch.setattr("orderflow.operators.ordered.FEW_ROWS", 0)
+        yield {plan: pool.submit(compare, plan) for plan in dict.fromkeys(selected)}
 
-@each_plan
-def test_on_odd_tables_with_hot_keys_split(spark, odd_data, cut_small_tables, plan):
-    assert_matches_sql(plan(spark, odd_data), STATEMENTS[plan], odd_data)
+
+@pytest.mark.parametrize("plan", STATEMENTS, ids=lambda plan: plan.__name__)
+def test_plan_gives_the_rows_of_its_statement(comparisons, plan):
+    comparisons[plan].result()

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from orderflow.jobs import batches, maintenance, quarantine, statistics
 from orderflow.jobs.clean import load_clean
@@ -77,7 +77,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logger.addHandler(console)
     logger.setLevel(logging.INFO)
     try:
-        result = _execute(build_session(options.master), options)
+        result = _execute(options)
     finally:
         logger.removeHandler(console)
     if result is not None and options.output:
@@ -86,10 +86,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(options.rows, truncate=60)
 
 
-def _execute(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+def _execute(options: argparse.Namespace) -> DataFrame | None:
     if options.command == "plan":
+        # A plan's tables are throwaway, so their names stay out of the cluster's metastore.
+        spark = build_session(options.master, {"spark.sql.catalogImplementation": "in-memory"})
         return all_plans()[options.name](spark, options.data_dir)
-    with Run(Warehouse(spark, options.root, options.prefix).create()) as run:
+    with Run(Warehouse(build_session(options.master), options.root, options.prefix).create()) as run:
         return options.job(run, options)
 
 
@@ -118,6 +120,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in {"raw": _raw, "gate": _gate, "ingest": _ingest}.items():
         add_job(name, job).add_argument("--folder", help="where the CSV files are; by default <root>/landing")
     add_job("clean", _clean)
+    for name in ("flow", "clean"):
+        commands.choices[name].add_argument(
+            "--only-new", action="store_true", help="clean only the raw loads that were not merged before"
+        )
     add_job("marts", _marts)
     merge = add_job("batches", _batches)
     merge.add_argument("staged", help="Parquet data with clean columns, batch_no and change_id")
@@ -130,10 +136,12 @@ def build_parser() -> argparse.ArgumentParser:
     add_job("validate", _validate)
     add_job("statistics", _statistics)
     add_job("report", _report).add_argument("name", choices=REPORTS)
-    for name, job in {"adopt": _adopt, "import": _import, "show": _show, "history": _history}.items():
+    table_jobs = {"adopt": _adopt, "import": _import, "show": _show, "history": _history, "obsolete": _obsolete}
+    for name, job in table_jobs.items():
         add_job(name, job).add_argument("table", type=_table_name, help="such as silver.sales_clean")
     commands.choices["adopt"].add_argument("path", help="unpartitioned Parquet data")
     commands.choices["import"].add_argument("path", help="a CSV file, or a folder of files that share one header")
+    commands.choices["obsolete"].add_argument("--keep", type=int, default=10, help="how many versions to keep")
 
     commands.add_parser("plans", help="List the plans.")
     plan = add_command("plan", "Run a plan on a folder of tables.")
@@ -150,8 +158,8 @@ def _setup(run: Run, options: argparse.Namespace) -> DataFrame:
 
 
 def _flow(run: Run, options: argparse.Namespace) -> None:
-    """Run all three layers, or resume the run that did not finish."""
-    run_flow(run.warehouse, RULES[options.rules], options.stop_after)
+    """Run all three layers for the files that are not loaded yet, or resume the run that did not finish."""
+    run_flow(run.warehouse, RULES[options.rules], options.stop_after, options.only_new)
 
 
 def _raw(run: Run, options: argparse.Namespace) -> None:
@@ -174,7 +182,7 @@ def _ingest(run: Run, options: argparse.Namespace) -> None:
 
 def _clean(run: Run, options: argparse.Namespace) -> None:
     """Clean the raw table, and create the clean table or merge into it."""
-    load_clean(run, RULES[options.rules])
+    load_clean(run, RULES[options.rules], only_new=options.only_new)
 
 
 def _marts(run: Run, options: argparse.Namespace) -> None:
@@ -252,6 +260,12 @@ def _history(run: Run, options: argparse.Namespace) -> DataFrame:
     return literal_rows(run.warehouse.spark, reversed(versions), "version int, published_at string, action string")
 
 
+def _obsolete(run: Run, options: argparse.Namespace) -> None:
+    """Print the folders that only a table's older versions use. Nothing is deleted."""
+    for folder in _table(run, options).obsolete_folders(options.keep):
+        print(folder)
+
+
 def _table(run: Run, options: argparse.Namespace) -> Table:
     return run.warehouse.table(*options.table)
 

@@ -12,20 +12,21 @@ LAYERS = ("bronze", "silver", "gold")
 _FLOW_RUN = "flow_run"
 
 
-def run_flow(warehouse: Warehouse, rules: Rules = PRODUCTION, stop_after: str = "gold") -> str:
+def run_flow(warehouse: Warehouse, rules: Rules = PRODUCTION, stop_after: str = "gold", only_new: bool = False) -> str:
     """Resume the last run if it did not reach the marts, or else start a new one. Returns the run's id.
 
     Each layer publishes the run's id together with its rows. That is the lasting record of finished
     layers: wherever a run stops or fails, the next call neither appends nor merges anything twice.
+    Files that an earlier run loaded may stay in the folder. For ``only_new``, see ``load_clean``.
     """
     wanted = LAYERS[: LAYERS.index(stop_after) + 1]
     warehouse.create()
     with Run(warehouse, unfinished_run(warehouse, rules)) as run:
         progress = {_FLOW_RUN: run.id}
         if _last_run(warehouse.raw) != run.id:
-            load_landing_folder(run, progress=progress)
+            load_landing_folder(run, progress=progress, skip_loaded=True)
         if "silver" in wanted and _last_run(warehouse.clean) != run.id:
-            load_clean(run, rules, progress)
+            load_clean(run, rules, progress, only_new)
         if "gold" in wanted:
             refresh_marts(run, rules, progress)
     return run.id

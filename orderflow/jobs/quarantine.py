@@ -61,7 +61,10 @@ def quarantine_raw_rows(run: Run) -> Table:
 
 
 def _divide(stage: Stage, judged: DataFrame, verdict: list[str], accepted: Table, quarantined: Table) -> None:
-    """Replace both tables in one pass over ``judged``, provided that together they hold all rows read."""
+    """Replace both tables in one pass over ``judged``, provided that together they hold all rows read.
+
+    The one write puts the folders of both below the accepted table's location.
+    """
     by_verdict = Partitioning("_passed", f"{verdict[0]} IS NULL", shuffle=False)
     written = accepted.write_folders(judged, by_verdict)
     passed, failed = ([folder for folder in written if folder.endswith(value)] for value in ("true", "false"))

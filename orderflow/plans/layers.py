@@ -54,6 +54,16 @@ def clean_merge_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_clean(trial_warehouse(spark, data_dir, RAW, CLEAN), PRODUCTION)
 
 
+def clean_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create the clean table, append the landed files to the raw one, and clean and merge only that load."""
+    warehouse = trial_warehouse(spark, data_dir, RAW, UPLOADS)
+    with Run(warehouse) as run:
+        load_clean(run)
+        load_landing_folder(run)
+        load_clean(run, only_new=True)
+    return warehouse.clean.read()
+
+
 def notebook_clean_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the clean table from the raw one by the notebook rules."""
     return _load_clean(trial_warehouse(spark, data_dir, RAW), NOTEBOOK)

@@ -17,11 +17,11 @@ _MART_COLUMNS = "mart, ano, mes, status_pedido, vendas_total, quantidade_total,
 _NEWEST_RECORD_FIRST = "arrived_at DESC, file_id DESC, record_no DESC"
 
 
-def _merged(source: str, columns: str) -> str:
+def _merged(source: str, columns: str, target: str = "stored_order_lines") -> str:
     key = "numero_pedido, numero_linha_pedido"
     return f"""
     WITH source AS ({source}),
-        target AS (SELECT {columns} FROM stored_order_lines),
+        target AS (SELECT {columns} FROM {target}),
         sole AS (SELECT * FROM source QUALIFY count(*) OVER (PARTITION BY {key}) = 1)
     SELECT * FROM target ANTI JOIN sole USING ({key})
     UNION ALL SELECT sole.* FROM target JOIN sole USING ({key})
@@ -75,7 +75,9 @@ NOTEBOOK_MERGED_LINES = _merged(NOTEBOOK_CLEAN_LINES, NOTEBOOK_COLUMNS)
 MARTS = marts_of("SELECT * FROM stored_order_lines")
 NOTEBOOK_MARTS = _notebook_marts("SELECT * FROM stored_order_lines", REVENUE)
 
-MARTS_OF_LANDED_FILES = marts_of(cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST))
+_LANDED_LINES = cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST)
+LINES_AFTER_NEW_LOAD = _merged(_LANDED_LINES, CLEAN_COLUMNS, f"({CLEAN_LINES})")
+MARTS_OF_LANDED_FILES = marts_of(_LANDED_LINES)
 NOTEBOOK_MARTS_OF_LANDED_FILES = _notebook_marts(
     notebook_cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST),
     cents(f"sum(quantidade_pedida * {exact('preco_unitario')})"),

@@ -25,14 +25,33 @@ def register(
 ) -> None:
     """Make ``name`` read exactly ``folders``. It is built under another name, so it is never seen in part."""
     draft = f"{name}_{uuid.uuid4().hex}"
-    properties = f"TBLPROPERTIES ({_STAMP_PROPERTY} = {sql_text(stamp)})"
     if len(folders) == 1:
         storage = f"LOCATION {sql_text(folders[0])}"
     else:
         storage = f"PARTITIONED BY ({FOLDER_COLUMN} INT) LOCATION {sql_text(home)}"
-    spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {storage} {properties}")
+    spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {storage} {_stamped(stamp)}")
     if len(folders) > 1:
-        partitions = [f"PARTITION ({FOLDER_COLUMN} = {n}) LOCATION {sql_text(path)}" for n, path in enumerate(folders)]
-        spark.sql(f"ALTER TABLE {draft} ADD {' '.join(partitions)}")
+        _add_partitions(spark, draft, folders, 0)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def switch(spark: SparkSession, name: str, old: Sequence[str], new: Sequence[str], stamp: str) -> bool:
+    """Move ``name`` from ``old`` to ``new`` folders in one step, if one replaces one or some are added."""
+    if len(old) == len(new) == 1:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(new[0])}")
+    elif 1 < len(old) < len(new) and old == new[: len(old)]:
+        _add_partitions(spark, name, new, len(old))
+    else:
+        return False
+    spark.sql(f"ALTER TABLE {name} SET {_stamped(stamp)}")
+    return True
+
+
+def _add_partitions(spark: SparkSession, name: str, folders: Sequence[str], first: int) -> None:
+    partitions = [f"PARTITION ({FOLDER_COLUMN} = {n}) LOCATION {sql_text(path)}" for n, path in enumerate(folders)]
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions[first:])}")
+
+
+def _stamped(stamp: str) -> str:
+    return f"TBLPROPERTIES ({_STAMP_PROPERTY} = {sql_text(stamp)})"

@@ -1,7 +1,7 @@
 """Landed CSV files, each read by its own header."""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -92,6 +92,10 @@ class CsvFiles:
         )
         return cls(files.drop("path"), numbered.where("record_no > 0"))
 
+    def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "CsvFiles":
+        """Some of the files. ``keep`` filters both tables, by the columns that they share."""
+        return CsvFiles(keep(self.files), keep(self.records))
+
     def texts(self, columns: Mapping[str, str]) -> DataFrame:
         """The records with one text column for each entry of ``columns``, from header name to column name.
 

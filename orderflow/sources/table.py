@@ -97,6 +97,11 @@ class Table:
         registered = catalog.registered_stamp(self.spark, self.name)
         if registered is not None and not registered.startswith(f"{self.location}/"):
             raise ValueError(f"The catalog name {self.name} belongs to a table outside {self.location}.")
+        if registered == self._version_file(version.number - 1):
+            before = self.version(version.number - 1)
+            same_schema = before.schema == version.schema
+            if same_schema and catalog.switch(self.spark, self.name, before.folders, version.folders, stamp):
+                return
         if registered != stamp:
             catalog.register(self.spark, self.name, version.schema, self.location, version.folders, stamp)
 
@@ -176,6 +181,13 @@ class Table:
         progress = {**dict.fromkeys(base.progress), **earlier.progress}
         return self.publish(base, f"restore version {number}", earlier.schema, earlier.folders, progress)
 
+    def obsolete_folders(self, versions_to_keep: int) -> list[str]:
+        """The folders that only older versions list, and that may be deleted once nobody wants those back."""
+        history = self.history()
+        kept = {folder for version in history[-max(versions_to_keep, 1) :] for folder in version.folders}
+        written = {folder for version in history for folder in version.folders}
+        return sorted(folder for folder in written - kept if folder.startswith(f"{self.location}/"))
+
     def _version_file(self, number: int) -> str:
         return f"{self.location}/_versions/{number:08d}.json"
 

@@ -61,9 +61,8 @@ def pass_on_new_records(raw_rows: DataFrame, output: Table) -> DataStreamWriter:
 
     def write(batch: DataFrame, progress: Progress) -> None:
         seen = output.section(blocks, batch).rows.withColumn("seen", F.lit(True))
-        records = batch.unionByName(seen, allowMissingColumns=True).groupBy(*SOURCE_COLUMNS)
-        new = records.agg(F.count("seen").alias("times_seen")).where("times_seen = 0")
-        output.append(new.select(*SOURCE_COLUMNS), progress, blocks)
+        records = latest_per_key(batch.unionByName(seen, allowMissingColumns=True), SOURCE_COLUMNS, ["seen"])
+        output.append(records.where("seen IS NULL").drop("seen"), progress, blocks)
 
     return for_each_batch_once(raw_rows.select(*SOURCE_COLUMNS), output, write)
 

@@ -116,6 +116,17 @@ def test_a_flow_that_dies_after_every_publish_loads_and_merges_once(spark, wareh
     assert tuples(mart_tables(warehouse)[0].read()) == [(2023, 60.0, 6, 3)]
 
 
+def test_later_runs_load_and_clean_only_what_is_new(warehouse):
+    land(warehouse, "a.csv", HEADER, csv_record(1, 1), csv_record(2, ""))
+    run_flow(warehouse, only_new=True)
+    land(warehouse, "b.csv", HEADER, csv_record(1, 1, quantity=5))
+    for new_rows in (1, 0):
+        run_id = run_flow(warehouse, only_new=True)
+        assert warehouse.metrics.read().where(f"run_id = '{run_id}' AND stage = 'read_raw'").first().rows_in == new_rows
+    assert warehouse.raw.read().count() == 3
+    assert_rows(warehouse.clean.read().select("numero_pedido", "quantidade_pedida"), [(1, 5), (2, 2)])
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [

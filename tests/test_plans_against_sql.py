@@ -27,6 +27,7 @@ STATEMENTS = {
     layers.raw_append_load: layers_sql.APPENDED_RAW_TABLE,
     layers.clean_first_load: layers_sql.CLEAN_LINES,
     layers.clean_merge_load: layers_sql.MERGED_LINES,
+    layers.clean_incremental_load: layers_sql.LINES_AFTER_NEW_LOAD,
     layers.notebook_clean_first_load: layers_sql.NOTEBOOK_CLEAN_LINES,
     layers.notebook_clean_merge_load: layers_sql.NOTEBOOK_MERGED_LINES,
     layers.mart_refresh: layers_sql.MARTS,

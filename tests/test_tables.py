@@ -73,6 +73,24 @@ def test_restoring_brings_back_rows_schema_and_progress(spark, table):
     assert [version.action for version in table.history()] == ["append", "append", "restore version 1"]
 
 
+def test_readers_by_name_follow_every_change(spark, table):
+    expected = [(1,)]
+    for number, change in enumerate([table.replace, table.append, table.append, table.append, table.replace]):
+        assert_rows(spark.table(table.name).select("a"), expected)
+        change(literal_rows(spark, [(number,)], "a int"))
+        expected = [*expected, (number,)] if change == table.append else [(number,)]
+    assert_rows(spark.table(table.name), expected)
+
+
+def test_obsolete_folders_are_those_of_old_versions_but_never_adopted_ones(warehouse, odd_data):
+    audit = warehouse.audit.adopt(f"{odd_data}/audit_entries.parquet")
+    second, third = audit.replace(audit.read()), audit.replace(audit.read())
+    assert audit.obsolete_folders(versions_to_keep=1) == second.folders
+    audit.restore(second.number)
+    assert audit.obsolete_folders(versions_to_keep=1) == third.folders
+    assert audit.obsolete_folders(versions_to_keep=2) == []
+
+
 def test_a_lost_catalog_entry_is_rebuilt_from_the_folder(spark, warehouse, table):
     spark.sql(f"DROP TABLE {table.name}")
     (reopened,) = Warehouse(spark, warehouse.root, warehouse.prefix).create().tables()

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.money import exact, to_cents
 from orderflow.operators.joins import lookup
-from orderflow.sources.partitioning import Partitioning, order_block_of
+from orderflow.sources.partitioning import Partitioning, folders_of_changed_orders
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table, Version
 
 BY_MONTH = Partitioning("month", "format_string('%s_%s', ano, mes)", shuffle=False)
 
-# What is stored per group. The two counts of values tell a sum of zero from a sum of nothing.
+# What is added up per group. The two counts of values tell a sum of zero from a sum of nothing.
 _ADDITIVE = ("amount", "amount_values", "units", "unit_values", "linhas", "pedidos")
 _SOURCE_VERSION = "source_version"
 
@@ -23,9 +23,9 @@ _SOURCE_VERSION = "source_version"
 class IncrementalMart:
     """Revenue, units, lines and distinct orders of ``source`` by ``groups``, kept in ``table``.
 
-    ``source`` must be written by order blocks. Each order then lies wholly inside or wholly outside the
-    blocks that differ between two versions, so even exact order counts can be added and subtracted.
-    With a ``partitioning``, only the partitions of groups whose figures change are rewritten.
+    The mart moves by the difference between two versions of the source's changed order blocks. These hold
+    whole orders, so even exact order counts can be added and subtracted. With a ``partitioning``, only
+    the partitions of groups whose figures change are rewritten.
     """
 
     source: Table
@@ -43,36 +43,33 @@ class IncrementalMart:
         seen = self.source.version(base.progress.get(_SOURCE_VERSION, 0))
         if seen.number == now.number:
             return base
-        blocks = set(map(order_block_of, set(seen.folders) ^ set(now.folders)))
-        gone, come = (
-            self.source.read_folders([path for path in version.folders if order_block_of(path) in blocks], now.schema)
-            for version in (seen, now)
-        )
-        signed = gone.withColumn("sign", F.lit(-1)).unionByName(come.withColumn("sign", F.lit(1)))
+        signed = self._signed_lines(seen, now)
         if changes is not None and seen.number == now.number - 1:
             signed = lookup(signed, changes.select("numero_pedido").distinct(), ["numero_pedido"], "left_semi")
-        difference, progress = self._difference(signed), {**(progress or {}), _SOURCE_VERSION: now.number}
+        return self._move_by(self._difference(signed), {**(progress or {}), _SOURCE_VERSION: now.number})
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The mart's figures, now or as of one of its versions."""
+        stored = self.table.read() if version is None else self.table.read_version(version)
+        return stored.select(*self.groups, "vendas_total", "quantidade_total", "linhas", "pedidos")
+
+    def _signed_lines(self, old: Version, new: Version) -> DataFrame:
+        """The lines of the orders that may have changed: as they were with ``sign`` -1, and as they are with 1."""
+        were, are = folders_of_changed_orders(old.folders, new.folders)
+        gone = self.source.read_folders(were, new.schema).withColumn("sign", F.lit(-1))
+        return gone.unionByName(self.source.read_folders(are, new.schema).withColumn("sign", F.lit(1)))
+
+    def _move_by(self, difference: DataFrame, progress: Progress) -> Version:
         if self.partitioning is None:
-            held = self.table.read_folders(base.folders, difference.schema)
+            held = self.table.read_folders(self.table.current().folders, difference.schema)
             return self.table.replace(self._totals(held.unionByName(difference)), progress)
         with scratch_scope():
             difference = materialize(difference)
             section = self.table.section(self.partitioning, difference)
+            figures = section.rows.select(*difference.columns).unionByName(difference)
             # The rows are few, but each group becomes a file, so they are dealt out to all cores.
             cores = self.table.spark.sparkContext.defaultParallelism
-            totals = self._totals(section.rows.unionByName(difference).repartition(cores, *self.groups))
-            return section.replace(totals, "catch up", progress)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The mart's figures, now or as of one of its versions."""
-        stored = self.table.read() if version is None else self.table.read_version(version)
-        return stored.select(
-            *self.groups,
-            F.when(F.col("amount_values") > 0, to_cents("amount")).alias("vendas_total"),
-            F.when(F.col("unit_values") > 0, F.col("units")).alias("quantidade_total"),
-            "linhas",
-            "pedidos",
-        )
+            return section.replace(self._totals(figures.repartition(cores, *self.groups)), "catch up", progress)
 
     def _difference(self, signed: DataFrame) -> DataFrame:
         """By how much each group changes when rows of sign -1 go and rows of sign 1 come."""
@@ -91,7 +88,11 @@ class IncrementalMart:
         return self._summed(per_order).where(" OR ".join(f"{name} <> 0" for name in _ADDITIVE))
 
     def _totals(self, figures: DataFrame) -> DataFrame:
-        return self._summed(figures).where("linhas > 0")
+        shown = {
+            "vendas_total": F.when(F.col("amount_values") > 0, to_cents("amount")),
+            "quantidade_total": F.when(F.col("unit_values") > 0, F.col("units")),
+        }
+        return self._summed(figures).where("linhas > 0").withColumns(shown)
 
     def _summed(self, figures: DataFrame) -> DataFrame:
         sums = [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _ADDITIVE]

@@ -92,7 +92,11 @@ class SimilarSets:
         return self._verified(apart).select("a", "b").union(roots)
 
     def _prefixes(self) -> tuple[DataFrame, DataFrame]:
-        """The members by which a set must be found: as the smaller set ``a`` of a pair, and as the larger ``b``."""
+        """The members by which a set must be found: as the smaller set ``a`` of a pair, and as the larger ``b``.
+
+        At threshold t, a pair shares at least 2t / (1 + t) of its smaller set and t of its larger one. That
+        many members must be left, as ``rest``, from the first shared member on.
+        """
         above, below = self.threshold.as_integer_ratio()
         members = self.members.withColumn("rest", F.expr("size - position + 1"))
         small = members.where(f"rest * {above + below} >= size * {2 * above}").selectExpr(

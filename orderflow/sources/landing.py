@@ -69,7 +69,8 @@ class CsvFiles:
         before it, and no task has to hold a whole file.
         """
         lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
-        in_file = Window.partitionBy("path").orderBy("split")
+        whole_file = Window.partitionBy("path")
+        so_far = whole_file.orderBy("split")
         splits = materialize(
             lines.groupBy("path", "modified", "split")
             .agg(
@@ -78,19 +79,20 @@ class CsvFiles:
                 F.min_by("text", "position").alias("first_line"),
             )
             .select(
-                *_file_identity(),
                 "path",
                 "split",
-                "line_count",
-                F.first("first_line").over(in_file).alias("header"),
-                (F.sum("line_count").over(in_file) - F.expr("line_count + start")).alias("shift"),
+                "start",
+                *_file_identity(),
+                F.first("first_line").over(so_far).alias("header"),
+                (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"),
+                (F.sum("line_count").over(whole_file) - 1).alias("record_count"),
             )
         )
-        files = splits.groupBy("path", *_FILE_COLUMNS).agg(F.expr("sum(line_count) - 1 AS record_count"))
+        files = splits.where("lines_before = 0").select(*_FILE_COLUMNS, "record_count")
         numbered = lines.join(splits, ["path", "split"]).selectExpr(
-            *_FILE_COLUMNS, "position + shift AS record_no", "text AS record_text"
+            *_FILE_COLUMNS, "lines_before + position - start AS record_no", "text AS record_text"
         )
-        return cls(files.drop("path"), numbered.where("record_no > 0"))
+        return cls(files, numbered.where("record_no > 0"))
 
     def narrowed(self, keep: Callable[[DataFrame], DataFrame]) -> "CsvFiles":
         """Some of the files. ``keep`` filters both tables, by the columns that they share."""

@@ -1,5 +1,6 @@
 """Rules that divide a table into folders, so that a change rewrites only the folders it concerns."""
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ ORDERS_PER_BLOCK_SETTING = "spark.orderflow.ordersPerBlock"
 DEFAULT_ORDERS_PER_BLOCK = 100_000
 # After how many blocks order numbers and line numbers wrap around.
 _BLOCK_COUNTS = (1024, 64)
+_BLOCK_FOLDER = re.compile(r"/block_of_(?P<width>\d+)=(?P<orders>\d+)(_\d+)?$")
 _WRITERS_PER_FOLDER = 8
 
 
@@ -65,6 +67,14 @@ def order_blocks(spark: SparkSession, key: Sequence[str]) -> Partitioning:
     return Partitioning(f"block_of_{width}", " || '_' || ".join(f"string({block})" for block in blocks), key)
 
 
-def order_block_of(folder: str) -> str:
-    """Equal for those folders of ``order_blocks`` that can hold lines of the same order."""
-    return folder.rpartition("/")[2].rpartition("=")[2].partition("_")[0]
+def folders_of_changed_orders(old: Sequence[str], new: Sequence[str]) -> tuple[list[str], list[str]]:
+    """Of two versions' folders, those that hold any line of an order that may differ between the two.
+
+    That is all folders, unless both versions are laid out in the same ``order_blocks``.
+    """
+    matches = {folder: _BLOCK_FOLDER.search(folder) for folder in (*old, *new)}
+    if not all(matches.values()) or len({match["width"] for match in matches.values()}) > 1:
+        return list(old), list(new)
+    changed = {matches[folder]["orders"] for folder in set(old) ^ set(new)}
+    concerned = {folder for folder, match in matches.items() if match["orders"] in changed}
+    return sorted(concerned.intersection(old)), sorted(concerned.intersection(new))

@@ -11,6 +11,7 @@ from orderflow.sources.landing import read_csv
 from tests.comparing import assert_rows, tuples
 from tests.rows import HEADER, clean_row, clean_table, raw_row, raw_table
 
+# Made up for the test.
 FAULTY_RECORDS = """
 2,4,2.5,1,10.0,1/15/2021 0:00,cancelled,1,1,2021
 1,2,10.0,1,20.0,1/15/2021 0:00,Shipped,4,12,1999

@@ -91,7 +91,12 @@ def _execute(options: argparse.Namespace) -> DataFrame | None:
         # A plan's tables are throwaway, so their names stay out of the cluster's metastore.
         spark = build_session(options.master, {"spark.sql.catalogImplementation": "in-memory"})
         return all_plans()[options.name](spark, options.data_dir)
-    with Run(Warehouse(build_session(options.master), options.root, options.prefix).create()) as run:
+    warehouse = Warehouse(build_session(options.master), options.root, options.prefix).create()
+    if options.command == "flow":
+        # The flow opens its own run, since it may be resuming an earlier one.
+        run_flow(warehouse, RULES[options.rules], options.stop_after, options.only_new)
+        return None
+    with Run(warehouse) as run:
         return options.job(run, options)
 
 
@@ -107,16 +112,21 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
         return command
 
-    def add_job(name: str, job: Job) -> argparse.ArgumentParser:
-        command = add_command(name, job.__doc__)
+    def add_warehouse_command(name: str, purpose: str) -> argparse.ArgumentParser:
+        command = add_command(name, purpose)
         command.add_argument("--root", required=True, help="the warehouse's folder")
         command.add_argument("--prefix", default="", help="put before the names of the layer namespaces")
         command.add_argument("--rules", choices=RULES, default="production")
+        return command
+
+    def add_job(name: str, job: Job) -> argparse.ArgumentParser:
+        command = add_warehouse_command(name, job.__doc__)
         command.set_defaults(job=job)
         return command
 
     add_job("setup", _setup)
-    add_job("flow", _flow).add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
+    flow = add_warehouse_command("flow", "Run all three layers for new files, or resume the run that did not finish.")
+    flow.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     for name, job in {"raw": _raw, "gate": _gate, "ingest": _ingest}.items():
         add_job(name, job).add_argument("--folder", help="where the CSV files are; by default <root>/landing")
     add_job("clean", _clean)
@@ -157,11 +167,6 @@ def _setup(run: Run, options: argparse.Namespace) -> DataFrame:
     return statistics.layer_contents(run.warehouse)
 
 
-def _flow(run: Run, options: argparse.Namespace) -> None:
-    """Run all three layers for the files that are not loaded yet, or resume the run that did not finish."""
-    run_flow(run.warehouse, RULES[options.rules], options.stop_after, options.only_new)
-
-
 def _raw(run: Run, options: argparse.Namespace) -> None:
     """Append all landed CSV files to the raw table."""
     load_landing_folder(run, options.folder)

@@ -27,12 +27,21 @@ class Stage:
     rows_in: int | None = None
     rows_out: int | None = None
     warnings: list[str] = field(default_factory=list)
+    started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
+    seconds: float = 0.0
+    error: BaseException | None = None
 
     def warn(self, message: str) -> None:
         """Report something that does not stop the job."""
         self.warnings.append(message)
         logger.warning("%s: %s", self.name, message)
 
+    def as_row(self) -> tuple:
+        """The stage's columns of ``METRICS_SCHEMA``."""
+        failure = None if self.error is None else f"{type(self.error).__name__}: {self.error}"
+        outcome = "failed" if failure else "ok"
+        return self.name, self.started_at, self.rows_in, self.rows_out, outcome, self.seconds, self.warnings, failure
+
 
 class Run:
     """One run of jobs on a warehouse. Leaving its ``with`` block appends its stages to the metrics table."""
@@ -40,16 +49,19 @@ class Run:
     def __init__(self, warehouse: Warehouse, run_id: str | None = None):
         self.warehouse = warehouse
         self.id = run_id or uuid.uuid4().hex
-        self._metrics: list[tuple] = []
+        self._stages: list[Stage] = []
 
     def __enter__(self) -> "Run":
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if not self._metrics:
+        if error is not None and not any(stage.error is error for stage in self._stages):
+            self._finish(Stage("between_stages", error=error))
+        if not self._stages:
             return
         try:
-            self.warehouse.metrics.append(literal_rows(self.warehouse.spark, self._metrics, METRICS_SCHEMA).coalesce(1))
+            rows = [(self.id, *stage.as_row()) for stage in self._stages]
+            self.warehouse.metrics.append(literal_rows(self.warehouse.spark, rows, METRICS_SCHEMA).coalesce(1))
         except Exception:
             if error is None:
                 raise
@@ -59,19 +71,24 @@ class Run:
     @contextmanager
     def stage(self, name: str, rows_in: int | None = None) -> Iterator[Stage]:
         """Time a stage and record its outcome. An error is recorded and then passed on."""
-        stage, started_at, start, failure = Stage(name, rows_in), datetime.now(UTC), time.perf_counter(), None
+        stage, start = Stage(name, rows_in), time.perf_counter()
         try:
             yield stage
         except BaseException as error:
-            failure = f"{type(error).__name__}: {error}"
-            logger.error("%s failed: %s", name, failure)
+            stage.error = error
             raise
         finally:
-            outcome, seconds = "failed" if failure else "ok", time.perf_counter() - start
-            counts = (stage.rows_in, stage.rows_out)
-            known = "".join(f", {count} rows {way}" for count, way in zip(counts, ("in", "out")) if count is not None)
-            logger.info("%s: %s after %.2f s%s", name, outcome, seconds, known)
-            self._metrics.append((self.id, name, started_at, *counts, outcome, seconds, stage.warnings, failure))
+            stage.seconds = time.perf_counter() - start
+            self._finish(stage)
+
+    def _finish(self, stage: Stage) -> None:
+        self._stages.append(stage)
+        if stage.error is None:
+            counts = {"in": stage.rows_in, "out": stage.rows_out}
+            known = "".join(f", {count} rows {way}" for way, count in counts.items() if count is not None)
+            logger.info("%s took %.2f s%s", stage.name, stage.seconds, known)
+        else:
+            logger.error("%s failed after %.2f s: %s", stage.name, stage.seconds, stage.error)
 
 
 @contextmanager

@@ -77,21 +77,28 @@ def watch_stalled_orders(raw_rows: DataFrame, activity: Table, alerts: Table, da
     An order's last silence is measured up to the stream's clock, the latest arrival of any row. So a batch
     renews the alerts of its own orders, and of those whose silence it makes too long by moving the clock.
     """
-    blocks, limit = order_blocks(activity.spark, ["ordernumber"]), timedelta(days=days)
+    key = ["ordernumber"]
+    blocks, limit = order_blocks(activity.spark, key), timedelta(days=days)
     last_news, is_open = F.col("last.arrived_at"), F.col("last.status").isin(*OPEN_STATUSES)
 
     def write(batch: DataFrame, progress: Progress) -> None:
         arrivals = drop_null_orders(batch)
         _record_activity(activity, blocks, arrivals, days)
+        # The clock is noted as text, which sorts like the time that it stands for.
         noted = alerts.current().progress.get("clock", str(datetime.min))
         latest = max(noted, batch.selectExpr("string(max(arrived_at))").first()[0] or noted)
         old_clock, clock = (F.lit(text).cast("timestamp_ntz") for text in (noted, latest))
+
         overdue = activity.read().where(is_open & last_news.between(old_clock - limit, clock - limit))
-        concerned = materialize(arrivals.select("ordernumber").union(overdue.select("ordernumber")).distinct())
-        silence = F.coalesce("resumed_at", clock) - last_news
-        stalls = activity.section(blocks, concerned).rows.where(is_open & (silence > limit))
-        stalls = stalls.select("ordernumber", last_news.alias("stalled_since"), "last.status", "resumed_at")
-        alerts.section(blocks, concerned).replace(stalls, "renew alerts", {**progress, "clock": latest})
+        concerned = materialize(arrivals.select(*key).union(overdue.select(*key)).distinct())
+        stalls = (
+            lookup(activity.section(blocks, concerned).rows, concerned, key, "left_semi")
+            .where(is_open & (F.coalesce("resumed_at", clock) - last_news > limit))
+            .select(*key, last_news.alias("stalled_since"), "last.status", "resumed_at")
+        )
+        section = alerts.section(blocks, concerned)
+        renewed = lookup(section.rows, concerned, key, "left_anti").unionByName(stalls, allowMissingColumns=True)
+        section.replace(renewed, "renew alerts", {**progress, "clock": latest})
 
     return for_each_batch_once(raw_rows.select("ordernumber", "arrived_at", "ingest_id", "status"), alerts, write)
 

@@ -111,6 +111,7 @@ def test_a_flow_that_dies_after_every_publish_loads_and_merges_once(spark, wareh
             run_flow(Warehouse(spark, warehouse.root, warehouse.prefix))
     assert unfinished_run(warehouse) == run_flow(warehouse)
     assert unfinished_run(warehouse) is None
+    assert warehouse.metrics.read().where("error = 'ConnectionError: the process was lost'").count() == 3
     assert warehouse.raw.read().count() == 2
     assert_rows(warehouse.clean.read(), [clean_row(9), clean_row(1, 1), clean_row(1, None)])
     assert tuples(mart_tables(warehouse)[0].read()) == [(2023, 60.0, 6, 3)]

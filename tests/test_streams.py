@@ -107,6 +107,14 @@ def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, wareh
     assert alerts_after(raw_row(status="On Hold", day=25)) == []
 
 
+def test_alerts_of_quiet_orders_survive_a_change_of_block_width(spark, warehouse, feed, monkeypatch):
+    activity, stalled = warehouse.table("silver", "activity"), warehouse.table("logs", "stalled")
+    for width, rows in [(1000, [raw_row(1, status="On Hold"), raw_row(50, day=40)]), (10, [raw_row(50, day=41)])]:
+        monkeypatch.setattr("orderflow.sources.partitioning.DEFAULT_ORDERS_PER_BLOCK", width)
+        feed(lambda stream: alerts.watch_stalled_orders(stream, activity, stalled), raw_table(spark, rows))
+        assert tuples(stalled.read()) == [(1, START, "ON HOLD", None)]
+
+
 def test_a_shipment_read_after_its_dispute_still_matches(spark, warehouse, feed):
     shipments, disputes = warehouse.table("silver", "shipments"), warehouse.table("silver", "disputes")
 

@@ -1,7 +1,8 @@
 """Landed CSV files, each read by its own header."""
 
+import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -14,12 +15,17 @@ from orderflow.functions.csv import field_named, header_names, is_bad_number, sp
 from orderflow.sources.files import Files
 from orderflow.sources.scratch import materialize
 
+# Files up to this size are read whole, which costs a fraction of opening them with the line reader.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
 # A file's name can state its id and arrival time, as in 4711_2025-01-31T18.30.00.csv. A file that Spark's
 # text writer made has that name as its partition folder instead.
 _IDENTIFYING_PATH = (
     r"\A.*[/=](-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}(?:\.[0-9]+)?)\.csv(?:/part-[^/]*)?\z"
 )
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}", "recursiveFileLookup": "true"}
+_FOLDER_OPTIONS = {"pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}", "recursiveFileLookup": "true"}
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _FILE_COLUMNS = ("file_id", "arrived_at", "header")
 _PIECE_RECORDS = 10_000
 
@@ -55,18 +61,29 @@ class CsvFiles:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "CsvFiles":
-        """From the ``*.csv`` files in and below a folder. Files without lines do not appear."""
-        return cls.from_lines(_located_lines(spark.read.options(**_TEXT_OPTIONS).text(folder)))
+        """From the ``*.csv`` files in and below a folder. Files of zero bytes do not appear."""
+        return cls.from_listing(_with_small_contents(spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)))
+
+    @classmethod
+    def from_listing(cls, listing: DataFrame) -> "CsvFiles":
+        """From a batch of ``watch_folder``. Each file is opened once: a small one whole, a large one in splits."""
+        listing = materialize(listing.select("path", *_file_identity(), "content"))
+        small = cls.from_uploads(listing.where("content IS NOT NULL"))
+        files, records = materialize(small.files), small.records
+        # Spark has just listed these same paths on this machine, so they fit here.
+        if paths := [path for (path,) in listing.where("content IS NULL").select("path").collect()]:
+            large = cls._from_large_files(listing.sparkSession, paths)
+            files, records = files.unionByName(large.files), records.unionByName(large.records)
+        return cls(files, records)
 
     @classmethod
-    def from_lines(cls, lines: DataFrame) -> "CsvFiles":
-        """From lines in the order in which Spark read them, such as a batch of ``watch_folder``.
+    def _from_large_files(cls, spark: SparkSession, paths: Sequence[str]) -> "CsvFiles":
+        """Read files line by line, so that no task has to hold a whole one.
 
-        Spark reads a large file as several splits, of which only the first sees the header. So each
-        split is summed up in one row, those rows tell every split its header and the number of lines
-        before it, and no task has to hold a whole file.
+        Spark reads a large file as several splits, of which only the first sees the header. So each split
+        is summed up in one row, and those rows tell every split its header and the lines before it.
         """
-        lines = materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+        lines = materialize(_located_lines(spark, paths))
         whole_file = Window.partitionBy("path")
         so_far = whole_file.orderBy("split")
         splits = materialize(
@@ -120,18 +137,30 @@ class CsvFiles:
 
 
 def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """A stream of the lines of the files that land in a folder, for ``CsvFiles.from_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
+    """A stream of the files that land in a folder, for ``CsvFiles.from_listing``."""
     # By default Spark ignores a file whose modification time is a week behind the newest one's.
-    return _located_lines(reader.option("maxFileAge", "36500d").text(folder))
+    options = {**_FOLDER_OPTIONS, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
+    return _with_small_contents(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+
 
+def _with_small_contents(binary_files: DataFrame) -> DataFrame:
+    """Each file's ``path`` and when it was ``modified``, with its ``content`` only if it is small."""
+    files = binary_files.selectExpr("path", "modificationTime AS modified", "length", "string(content) AS content")
+    is_small = F.col("length") <= SMALL_FILE_BYTES
+    return files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
 
-def _located_lines(text: DataFrame) -> DataFrame:
-    """Non-empty lines without their carriage return, each with its file and split. Spark drops byte-order marks."""
+
+def _located_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Non-empty lines with their file, split and ``position``, which counts up within a split.
+
+    Spark's text reader drops a byte-order mark by itself.
+    """
+    text = spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths], lineSep="\n")
     return text.where(~F.col("value").isin("", "\r")).selectExpr(
         "_metadata.file_path AS path",
         "_metadata.file_modification_time AS modified",
         "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS position",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
     )
 

@@ -22,8 +22,8 @@ from orderflow.streaming.runner import for_each_batch_once
 def ingest_files(folder: str, raw: Table) -> DataStreamWriter:
     """Append the records of each CSV file that lands in ``folder`` to the raw table, exactly once."""
     raw.create(StructType.fromDDL(f"{RAW_SCHEMA}, record_no bigint, load_no int"))
-    lines = watch_folder(raw.spark, folder)
-    return for_each_batch_once(lines, raw, lambda batch, note: append_files(raw, CsvFiles.from_lines(batch), note))
+    files = watch_folder(raw.spark, folder)
+    return for_each_batch_once(files, raw, lambda batch, note: append_files(raw, CsvFiles.from_listing(batch), note))
 
 
 def upsert_clean(raw_rows: DataFrame, clean: Table) -> DataStreamWriter:

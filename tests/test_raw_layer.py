@@ -7,10 +7,11 @@ import pytest
 
 from orderflow.jobs import raw as raw_layer
 from orderflow.jobs.quarantine import quarantine_raw_rows, quarantine_records
-from orderflow.plans import layers
+from orderflow.plans import layers, streams
 from orderflow.plans.common_sql import CSV_FILES
+from orderflow.plans.layers_sql import LOADED_RECORDS
 from orderflow.sources.landing import CsvFiles, place_uploads
-from tests.comparing import assert_rows, run_sql, tuples
+from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.rows import HEADER, csv_record, land, local_path, raw_row, raw_table, upload_table
 
 
@@ -22,15 +23,25 @@ def test_uploads_are_placed_byte_for_byte_even_twice(spark, warehouse):
     assert placed == {"1_2023-01-02T00.00.00.csv": contents[0], "2_2023-01-03T00.00.00.csv": ""}
 
 
-def test_a_file_read_in_many_splits_keeps_its_header_and_numbering(spark, warehouse, configure):
+def test_a_file_read_in_many_splits_keeps_its_header_and_numbering(spark, warehouse, configure, monkeypatch):
+    monkeypatch.setattr("orderflow.sources.landing.SMALL_FILE_BYTES", 0)
     configure("spark.sql.files.maxPartitionBytes", "2000")
-    land(warehouse, "big.csv", "\ufeff" + "\r\n" * 1500, "status,ordernumber", *[f"x,{n}\r\n" for n in range(1, 2001)])
+    records = [f"x,{n}\r\n" for n in range(1, 2001)]
+    land(warehouse, "big [1] {50%}.csv", "\ufeff" + "\r\n" * 1500, "status,ordernumber", *records)
     files = CsvFiles.from_folder(spark, warehouse.landing)
     assert tuples(files.files.select("header", "record_count")) == [("status,ordernumber", 2000)]
     numbers = raw_layer.raw_rows(files).select("ingest_id", "record_no", "ordernumber")
     assert_rows(numbers, [(n, n, n) for n in range(1, 2001)])
 
 
+@pytest.mark.parametrize("plan", [layers.raw_load, streams.stream_file_ingest])
+def test_large_files_are_read_like_small_ones(spark, odd_data, monkeypatch, configure, plan):
+    """Spark is told to fail if it ever reads one of the larger files whole."""
+    configure("spark.sql.sources.binaryFile.maxLength", "200")
+    monkeypatch.setattr("orderflow.sources.landing.SMALL_FILE_BYTES", 200)
+    assert_matches_sql(plan(spark, odd_data), LOADED_RECORDS, odd_data)
+
+
 def test_loading_twice_doubles_the_rows_and_continues_the_ids(spark, warehouse, run):
     warehouse.raw.append(raw_table(spark, [raw_row(9)]))
     land(warehouse, "any name.CSV", HEADER, csv_record(1), csv_record(2))

@@ -32,6 +32,7 @@ def applied_batches(version: Version) -> list[int]:
 
 def pending_batches(clean: Table, staged: DataFrame) -> list[int]:
     """The staged batches that the table does not hold yet, in the order in which they apply."""
+    # One number per load: more data makes batches larger, not more numerous.
     numbers = {number for (number,) in staged.select("batch_no").distinct().collect()}
     return sorted(numbers - set(applied_batches(clean.current())))
 

@@ -19,7 +19,7 @@ from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Table
 
 BY_ARRIVAL_MONTH = Partitioning("arrival_month", "format_string('%04d-%02d', year(arrived_at), month(arrived_at))")
-DEFAULT_FILE_BYTES = 256 * 1024 * 1024
+DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 # Rows take several times more room in a shuffle than in Parquet.
 _SHUFFLE_BYTES_PER_FILE_BYTE = 4
 
@@ -48,14 +48,18 @@ def remove_copies(run: Run) -> DataFrame:
         counted = before.groupBy(*map(quoted, before.columns)).agg((F.count("*") - 1).alias("_surplus"))
         copied = materialize(counted.where("_surplus > 0"))
         section = clean.section(order_blocks(clean.spark, CLEAN_KEY), copied)
-        repaired = section.replace(replace_keys(section.rows, copied.drop("_surplus"), before.columns), "remove copies")
-    removed = copied.groupBy(*MONTH).agg(
+        section.replace(replace_keys(section.rows, copied.drop("_surplus"), before.columns), "remove copies")
+    return _removed_per_month(before, clean.read_version(clean.current().number), copied)
+
+
+def _removed_per_month(before: DataFrame, after: DataFrame, copied: DataFrame) -> DataFrame:
+    figures = copied.groupBy(*MONTH).agg(
         F.count_distinct("numero_pedido").alias("orders_affected"),
         F.sum(exact("vendas_calculado") * F.col("_surplus")).alias("overstated"),
     )
-    for name, rows in {"rows_before": before, "rows_after": clean.read_version(repaired.number)}.items():
-        removed = removed.unionByName(rows.groupBy(*MONTH).agg(F.count("*").alias(name)), allowMissingColumns=True)
-    return removed.groupBy(*MONTH).agg(
+    for name, rows in {"rows_before": before, "rows_after": after}.items():
+        figures = figures.unionByName(rows.groupBy(*MONTH).agg(F.count("*").alias(name)), allowMissingColumns=True)
+    return figures.groupBy(*MONTH).agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after", "orders_affected")],
         cents_or_zero(F.sum("overstated")).alias("overstated"),
     )

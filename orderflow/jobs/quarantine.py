@@ -14,7 +14,7 @@ from orderflow.sources.partitioning import Partitioning
 from orderflow.sources.table import Table
 
 
-def judge_records(files: CsvFiles) -> DataFrame:
+def check_records(files: CsvFiles) -> DataFrame:
     """Every record with the ``reason`` why it is malformed, if it is, and for a bad number its ``bad_column``."""
     reason = (
         "CASE WHEN surplus < 0 THEN 'too_few_fields' WHEN surplus > 0 THEN 'too_many_fields' "
@@ -25,7 +25,7 @@ def judge_records(files: CsvFiles) -> DataFrame:
     )
 
 
-def judge_raw_rows(raw: DataFrame) -> DataFrame:
+def check_raw_rows(raw: DataFrame) -> DataFrame:
     """Every raw row with the comma-separated ``reasons`` for which it fails; null if it passes."""
     reasons = names_where(
         {
@@ -46,7 +46,7 @@ def quarantine_records(run: Run, files: CsvFiles) -> Table:
     accepted, quarantined = (run.warehouse.table("bronze", f"{kind}_records") for kind in ("accepted", "quarantined"))
     with run.stage("quarantine_records") as stage:
         (stage.rows_in,) = files.files.agg(F.zeroifnull(F.sum("record_count"))).first()
-        _divide(stage, judge_records(files), ["reason", "bad_column"], accepted, quarantined)
+        _divide(stage, check_records(files), ["reason", "bad_column"], accepted, quarantined)
     return quarantined
 
 
@@ -56,22 +56,23 @@ def quarantine_raw_rows(run: Run) -> Table:
     with run.stage("quarantine_raw_rows") as stage:
         raw = run.warehouse.raw.read()
         stage.rows_in = raw.count()
-        _divide(stage, judge_raw_rows(raw), ["reasons"], accepted, quarantined)
+        _divide(stage, check_raw_rows(raw), ["reasons"], accepted, quarantined)
     return quarantined
 
 
-def _divide(stage: Stage, judged: DataFrame, verdict: list[str], accepted: Table, quarantined: Table) -> None:
-    """Replace both tables in one pass over ``judged``, provided that together they hold all rows read.
+def _divide(stage: Stage, checked: DataFrame, verdict: list[str], accepted: Table, quarantined: Table) -> None:
+    """Replace both tables in one pass over ``checked``, provided that together they hold all rows read.
 
     The one write puts the folders of both below the accepted table's location.
     """
     by_verdict = Partitioning("_passed", f"{verdict[0]} IS NULL", shuffle=False)
-    written = accepted.write_folders(judged, by_verdict)
+    written = accepted.write_folders(checked, by_verdict)
     passed, failed = ([folder for folder in written if folder.endswith(value)] for value in ("true", "false"))
-    stage.rows_out, set_aside = (accepted.read_folders(folders, judged.schema).count() for folders in (passed, failed))
+    stage.rows_out = accepted.read_folders(passed, checked.schema).count()
+    set_aside = quarantined.read_folders(failed, checked.schema).count()
     if stage.rows_out + set_aside != stage.rows_in:
         raise RuntimeError(f"{stage.rows_in} rows were read, but {stage.rows_out} accepted and {set_aside} set aside.")
     if set_aside:
         stage.warn(f"{set_aside} rows were set aside in {quarantined.name}")
-    quarantined.publish(quarantined.current(), "validate", judged.schema, failed)
-    accepted.publish(accepted.current(), "validate", judged.drop(*verdict).schema, passed)
+    quarantined.publish(quarantined.current(), "validate", checked.schema, failed)
+    accepted.publish(accepted.current(), "validate", checked.drop(*verdict).schema, passed)

@@ -17,10 +17,8 @@ def forecast_units(lines: DataFrame, history_from: date, forecast_from: date, fo
     ``history_from`` up to the day before ``forecast_from``.
     """
     day = F.col("order_day")
-    ordered = (
-        lines.where(F.col("data_pedido").between(history_from, forecast_to) & (F.col("quantidade_pedida") > 0))
-        .selectExpr("data_pedido AS order_day", "quantidade_pedida AS units")
-    )
+    ordered = lines.selectExpr("data_pedido AS order_day", "quantidade_pedida AS units")
+    ordered = ordered.where(day.between(history_from, forecast_to) & (F.col("units") > 0))
     calendar = lines.sparkSession.range((forecast_to - history_from).days + 1, numPartitions=1).select(
         F.date_add(F.lit(history_from), F.col("id").cast("int")).alias("order_day"), F.lit(0).alias("units")
     )

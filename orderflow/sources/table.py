@@ -81,7 +81,7 @@ class Table:
 
     def read_version(self, number: int) -> DataFrame:
         """The rows of one version, whatever is published later."""
-        version = self.version(number)
+        version = self._written(self.version(number))
         return self.read_folders(version.folders, version.schema)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
@@ -90,9 +90,7 @@ class Table:
 
     def register(self) -> None:
         """Point the catalog name at the current version."""
-        version = self.current()
-        if version.number == 0:
-            raise LookupError(f"Table {self.name} has not been written yet.")
+        version = self._written(self.current())
         stamp = self._version_file(version.number)
         registered = catalog.registered_stamp(self.spark, self.name)
         if registered is not None and not registered.startswith(f"{self.location}/"):
@@ -177,7 +175,7 @@ class Table:
 
     def restore(self, number: int) -> Version:
         """Publish an earlier version again, with its progress notes. No row is read or written."""
-        base, earlier = self.current(), self.version(number)
+        base, earlier = self.current(), self._written(self.version(number))
         progress = {**dict.fromkeys(base.progress), **earlier.progress}
         return self.publish(base, f"restore version {number}", earlier.schema, earlier.folders, progress)
 
@@ -188,6 +186,11 @@ class Table:
         written = {folder for version in history for folder in version.folders}
         return sorted(folder for folder in written - kept if folder.startswith(f"{self.location}/"))
 
+    def _written(self, version: Version) -> Version:
+        if version.number == 0:
+            raise LookupError(f"Table {self.name} has not been written yet.")
+        return version
+
     def _version_file(self, number: int) -> str:
         return f"{self.location}/_versions/{number:08d}.json"
 

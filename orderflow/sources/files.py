@@ -29,6 +29,10 @@ class Files:
         """How many paths match a glob pattern."""
         return len(self._system.globStatus(self._path(pattern)) or [])
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at a path."""
+        return self._system.exists(self._path(path))
+
     def is_file(self, path: str) -> bool:
         """Whether a path is a file rather than a folder."""
         return self._system.getFileStatus(self._path(path)).isFile()

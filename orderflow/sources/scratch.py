@@ -1,15 +1,18 @@
 """Scratch space on shared storage, so that intermediate results outlive any executor."""
 
+import functools
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.session import session_setting
 from orderflow.sources.files import Files, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
@@ -58,8 +61,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and continue from a written copy.
 
     Like ``checkpoint()`` this cuts the lineage. Unlike it, the copy is columnar and has a known size,
-    so later steps prune columns, and Spark broadcasts it only when it really is small.
+    so later steps prune columns, and Spark broadcasts it only when it really is small. The shuffle files
+    that led to it are released at once.
     """
-    path = scratch_folder(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator of many steps write its result, and then remove what it wrote along the way."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        path = scratch_folder(rows.sparkSession, "rows")
+        with scratch_scope():
+            return _written(operator(rows, *arguments, **options), path)
+
+    return run
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,25 +1,24 @@
 """Window functions that stay parallel when one key holds a large share of the rows.
 
-A plain window sends all rows of a key to one task. Here the keys that would overfill a task are cut
-into chunks of neighbouring rows. The window runs per chunk, and each chunk is corrected by one summary
-row of each other chunk. The cuts come from a sample, but only balance depends on them, not results.
+A plain window sends all rows of a key to one task. Here the keys that would overfill a task are set apart
+and cut into chunks of neighbouring rows. Their window runs per chunk, and each chunk is corrected by one
+summary row of each other chunk. The cuts come from a sample, but only balance depends on them, not results.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderflow.functions.basic import as_column
 from orderflow.operators.joins import lookup
+from orderflow.sources.scratch import materialize
 
 # Up to this many rows in all, no key is worth cutting.
 FEW_ROWS = 20_000
 
 _CHUNK = "_chunk"
-_HOT = "_hot"
 _WHOLE = "_whole"
 _SAMPLES_PER_CHUNK = 32
 _CHUNKS_PER_TASK = 4
@@ -31,14 +30,15 @@ _MAX_CHUNKS = 16_384
 class OrderedGroups:
     """Rows grouped by ``keys`` (nulls equal) and sorted within each group by ``order``, ascending.
 
-    ``order`` must be unique within a group. Build one with ``of``, add columns with ``previous``,
-    ``following`` and ``running_totals``, and get the rows back with ``rows``.
+    Rows that tie in ``order`` follow each other in any order. Build one with ``of``, add columns with
+    ``previous``, ``following`` and ``running_totals``, and get the rows back with ``rows``.
     """
 
-    chunked: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    has_cuts: bool
+    plain: DataFrame | None
+    hot: DataFrame | None = None
+    has_windows: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -46,22 +46,26 @@ class OrderedGroups:
 
         Without ``keys``, all rows form one group.
         """
-        if not keys:
+        one_group = not keys
+        if one_group:
             # Zero in every row, but no literal: Spark would turn a join on a literal into a nested loop.
             rows, keys = rows.withColumn(_WHOLE, F.pmod(F.hash(*order), F.lit(1))), [_WHOLE]
         placed = rows.withColumn("_place", F.struct(*order))
-        cuts = _find_cuts(placed.select(*keys, "_place"), keys)
-        if cuts is None:
-            return cls(rows, keys, order, False)
-        return cls(_with_chunk(placed, keys, cuts).drop("_place"), keys, order, True)
+        cuts, most_cuts = _find_cuts(placed.select(*keys, "_place"), keys)
+        if not most_cuts:
+            return cls(keys, order, rows)
+        plain = None if one_group else lookup(rows, F.broadcast(cuts), keys, "left_anti")
+        return cls(keys, order, plain, _with_chunk(lookup(placed, F.broadcast(cuts), keys), most_cuts))
 
     def rows(self) -> DataFrame:
         """The rows with the columns added so far."""
-        return self.chunked.drop(_CHUNK, _HOT, _WHOLE)
+        parts = [part.drop(_CHUNK, _WHOLE) for part in (self.plain, self.hot) if part]
+        return parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
 
     def where(self, condition: Column | str) -> "OrderedGroups":
         """Keep some rows; later steps see only those."""
-        return replace(self, chunked=self.chunked.where(condition))
+        plain, hot = (part and part.where(condition) for part in (self.plain, self.hot))
+        return replace(self, plain=plain, hot=hot)
 
     def previous(self, name: str, value: Column | str) -> "OrderedGroups":
         """Add the last non-null ``value`` among the group's earlier rows."""
@@ -99,55 +103,55 @@ class OrderedGroups:
     ) -> "OrderedGroups":
         """``look`` at the other rows inside a chunk and at summaries of the chunks outside, and ``combine`` both."""
         values = {name: as_column(value) for name, value in values.items()}
-        chunk = [*self.keys, _HOT, _CHUNK] if self.has_cuts else self.keys
-        in_chunk = Window.partitionBy(*chunk).orderBy(*self.order)
-        rows = self.chunked.withColumns({name: look(value, in_chunk) for name, value in values.items()})
-        outside = dict.fromkeys(values, F.lit(None))
-        if self.has_cuts:
-            across, place = Window.partitionBy(*self.keys).orderBy(_CHUNK), F.struct(*self.order)
-            seen = [look(summarize(value, place), across).alias(name) for name, value in values.items()]
-            chunks = self.chunked.where(_HOT).groupBy(*chunk).agg(F.struct(*seen).alias("_outside"))
-            rows = lookup(rows, F.broadcast(chunks), chunk, "left")
-            outside = {name: F.col("_outside")[name] for name in values}
-        combined = {name: combine(value, F.col(name), outside[name]) for name, value in values.items()}
-        return replace(self, chunked=rows.withColumns(combined).drop("_outside"))
+
+        def extended(rows: DataFrame, chunk: Sequence[str], outside: Callable[[str], Column]) -> DataFrame:
+            window = Window.partitionBy(*chunk).orderBy(*self.order)
+            added = {name: combine(value, look(value, window), outside(name)) for name, value in values.items()}
+            return rows.withColumns(added).drop("_outside")
+
+        plain, hot = self.plain and extended(self.plain, self.keys, lambda name: F.lit(None)), self.hot
+        if hot:
+            # The hot rows are read twice, which would double the plan with every further step.
+            hot = materialize(hot) if self.has_windows else hot
+            chunk, across = [*self.keys, _CHUNK], Window.partitionBy(*self.keys).orderBy(_CHUNK)
+            seen = [look(summarize(value, F.struct(*self.order)), across).alias(name) for name, value in values.items()]
+            summaries = hot.groupBy(*chunk).agg(F.struct(*seen).alias("_outside"))
+            hot = extended(lookup(hot, F.broadcast(summaries), chunk, "left"), chunk, F.col("_outside").getField)
+        return replace(self, plain=plain, hot=hot, has_windows=True)
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _find_cuts(places: DataFrame, keys: Sequence[str]) -> pa.Table | None:
-    """For each hot key, the sorted places at which a new chunk starts; None if no key is hot.
+def _find_cuts(places: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
+    """For each hot key, the sorted places at which a new chunk starts; and the most cuts of any key.
 
-    They are fetched, so that every part of the plan and every repeated task sees the same cuts.
+    They are written, so that every part of the plan and every repeated task sees the same cuts.
     """
     row_count = places.count()
     if row_count <= FEW_ROWS:
-        return None
+        return None, 0
     chunks = min(_CHUNKS_PER_TASK * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_CHUNKS)
     sample = places.sample(fraction=min(1.0, chunks * _SAMPLES_PER_CHUNK / row_count), seed=0)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
-    cuts = (
+    cuts = materialize(
         sample.withColumn("_starts_chunk", number % _SAMPLES_PER_CHUNK == 0)
         .where("_starts_chunk")
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
-        .toArrow()
     )
-    return cuts if cuts.num_rows else None
+    return cuts, max((count for (count,) in cuts.select(F.size("_cuts")).collect()), default=0)
 
 
-def _with_chunk(placed: DataFrame, keys: Sequence[str], cuts: pa.Table) -> DataFrame:
-    """Add whether each row's key has cuts, and how many of them lie at or before the row.
+def _with_chunk(rows: DataFrame, most_cuts: int) -> DataFrame:
+    """Replace each row's place and the cuts of its key by the number of cuts at or before that place.
 
     This is a binary search with one projection per step, which unlike a lambda stays in generated code.
     Never filter on the chunk: Spark would inline the steps into each other to push the filter down.
     """
-    schema = placed.select(*keys, F.array("_place").alias("_cuts")).schema
-    rows = lookup(placed, F.broadcast(placed.sparkSession.createDataFrame(cuts, schema)), keys, "left")
-    rows = rows.withColumns({_HOT: F.isnotnull("_cuts"), _CHUNK: F.lit(0)})
-    for power in reversed(range(max(map(len, cuts["_cuts"])).bit_length())):
+    rows = rows.withColumn(_CHUNK, F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
         further = f"{_CHUNK} + {1 << power}"
         rows = rows.withColumn(_CHUNK, F.expr(f"IF(get(_cuts, {further} - 1) <= _place, {further}, {_CHUNK})"))
-    return rows.drop("_cuts")
+    return rows.drop("_cuts", "_place")

@@ -81,7 +81,7 @@ def test_split_windows_equal_a_walk_through_each_group(spark, cut_small_tables,
     draw.shuffle(rows)
     groups = OrderedGroups.of(literal_rows(spark, rows, "k int, place int, rare int"), keys, ["place"])
     found = groups.previous("last", "rare").following("next", "place").running_totals(number=F.lit(1)).rows()
-    assert groups.has_cuts
+    assert groups.hot is not None
     assert_rows(found.select("place", "last", "next", "number"), expected)
 
 

@@ -40,15 +40,25 @@ def test_a_mart_reads_only_its_columns(spark, small_data):
 
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_no_window_chunk_exceeds_a_fair_share(skewed, keys):
-    chunked = OrderedGroups.of(skewed, keys, ["v"]).chunked
-    assert chunked.groupBy(*keys, "_chunk").count().agg(F.max("count")).first()[0] < 90_000 / 8
+    groups = OrderedGroups.of(skewed, keys, ["v"])
+    chunked = groups.hot.unionByName(groups.plain, allowMissingColumns=True) if keys else groups.hot
+    largest, total = chunked.groupBy(*keys, "_chunk").count().agg(F.max("count"), F.sum("count")).first()
+    assert largest < 90_000 / 8 and total == 90_000
+
+
+def test_chained_windows_do_not_multiply_the_scans(skewed):
+    groups, scans = OrderedGroups.of(skewed, ["k"], ["v"]), []
+    for step in range(4):
+        groups = groups.previous(f"before_{step}", "v")
+        scans.append(len(re.findall(r"FileScan|Range \(", physical_plan(groups.rows()))))
+    assert max(scans) == scans[0]
 
 
 def test_windows_can_be_cut_for_thousands_of_tasks(skewed, configure):
     configure("spark.sql.shuffle.partitions", "2000")
     groups = OrderedGroups.of(skewed, [], ["v"])
     configure("spark.sql.shuffle.partitions", "8")
-    ranked = groups.running_totals(rank=F.lit(1)).chunked
+    ranked = groups.running_totals(rank=F.lit(1)).hot
     chunks, ranks, last_rank = ranked.agg(F.count_distinct("_chunk"), F.count_distinct("rank"), F.max("rank")).first()
     assert chunks > 2000
     assert ranks == last_rank == 90_000

@@ -54,7 +54,7 @@ class Shingles:
         """``size`` bytes per text. Two texts agree in a byte about as often as their similarity says.
 
         Each shingle sends a Poisson process of arrivals, at the rate of its weight, to random registers. A register
-        keeps a byte of the shingle that arrives first. A shingle stops as soon as its clock passes the latest
+        keeps a random byte of the arrival that comes first. A shingle stops as soon as its clock passes the latest
         register of its text, which for most shingles of a long text is after one arrival.
         """
         text_count = len(self.bounds) - 1
@@ -70,7 +70,7 @@ class Shingles:
             registers = text * size + ((random & 0xFFFFFFFF) * size >> 32).view(np.int64)
             np.minimum.at(earliest, registers.ravel(), times.ravel())
             won = np.flatnonzero(times == earliest[registers])
-            winners[registers.ravel()[won]] = hashes[won % len(hashes)].astype(np.uint8)
+            winners[registers.ravel()[won]] = random.ravel()[won].astype(np.uint8)
             alive = np.flatnonzero(times[-1] < earliest.reshape(text_count, size).max(axis=1)[text])
             hashes, pace, text, clock = hashes[alive], pace[alive], text[alive], times[-1, alive]
             drawn += burst

@@ -6,6 +6,7 @@ from enum import IntFlag, auto
 import numpy as np
 import pyarrow as pa
 
+from orderflow.llm.kernels.arrays import GOLDEN, changes, mix
 from orderflow.llm.kernels.words import Words, split_at_spaces, text_bytes
 
 
@@ -18,7 +19,7 @@ class Trait(IntFlag):
     SYMBOL = auto()
     SENTENCE_END = auto()
     SAME_AS_LAST = auto()
-    PAIR_SEEN_BEFORE = auto()
+    ENDS_REPEATED_PHRASE = auto()
     OVERLONG = auto()
 
 
@@ -32,6 +33,7 @@ _CHARACTERS = {
 }
 _BYTE_TRAITS = np.array([sum(t for t, kind in _CHARACTERS.items() if byte in kind) for byte in range(256)], np.uint8)
 _OVERLONG_ASCII = 40
+_PHRASE_WORDS = 4
 
 
 @dataclass(frozen=True)
@@ -50,17 +52,23 @@ class WordTraits:
         spelling = np.bitwise_or.reduceat(_BYTE_TRAITS[data], bounds[:-1])
         spelling[np.add.reduceat(data < 0x80, bounds[:-1]) > _OVERLONG_ASCII] |= Trait.OVERLONG.value
         traits = spelling[words.codes]
-
-        second = np.flatnonzero(text[1:] == text[:-1]) + 1
-        before, own = words.codes[second - 1].astype(np.int64), words.codes[second]
-        traits[second[before == own]] |= Trait.SAME_AS_LAST.value
-        pairs = pa.array(before << 32 | own).dictionary_encode().indices.to_numpy()
-        pairs, places = np.divmod(np.sort(pairs.astype(np.int64) << 32 | second), 1 << 32)
-        seen = (pairs[1:] == pairs[:-1]) & (text[places[1:]] == text[places[:-1]])
-        traits[places[1:][seen]] |= Trait.PAIR_SEEN_BEFORE.value
+        traits[1:][(text[1:] == text[:-1]) & (words.codes[1:] == words.codes[:-1])] |= Trait.SAME_AS_LAST.value
+        traits[_repeated_phrase_ends(words.codes, text)] |= Trait.ENDS_REPEATED_PHRASE.value
         return cls(words, traits, text)
 
     def share(self, having: Trait = Trait(0), lacking: Trait = Trait(0)) -> np.ndarray:
         """The share of each text's words that have all traits of ``having`` and none of ``lacking``."""
         fitting = np.flatnonzero(self.traits & (having | lacking).value == having.value)
         return np.diff(np.searchsorted(fitting, self.words.bounds)) / np.maximum(self.words.counts, 1)
+
+
+def _repeated_phrase_ends(codes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """The last word of each phrase that stands earlier in the same text, by sorting hashes with their positions."""
+    count = max(0, len(codes) - _PHRASE_WORDS + 1)
+    hashes, position_bits = text[:count].astype(np.uint64), count.bit_length()
+    for shift in range(_PHRASE_WORDS):
+        hashes = hashes * GOLDEN + codes[shift : shift + count].astype(np.uint64)
+    starts = np.flatnonzero(text[:count] == text[_PHRASE_WORDS - 1 :])
+    ordered = np.sort(mix(hashes[starts]).view(np.int64) << position_bits | starts)
+    starts = ordered & (1 << position_bits) - 1
+    return starts[~changes(ordered >> position_bits, text[starts])] + _PHRASE_WORDS - 1

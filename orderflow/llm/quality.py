@@ -48,7 +48,7 @@ class Labeller:
         return votes
 
 
-_ODD = Trait.SYMBOL | Trait.SAME_AS_LAST | Trait.OVERLONG
+_ODD = Trait.SYMBOL | Trait.OVERLONG | Trait.SAME_AS_LAST | Trait.ENDS_REPEATED_PHRASE
 
 LABELLERS = (
     Labeller("symbols", having=Trait.SYMBOL, bad=(0.3, 1)),
@@ -56,11 +56,11 @@ LABELLERS = (
     Labeller("shouting", having=Trait.UPPER, lacking=Trait.LOWER, bad=(0.4, 1)),
     Labeller("fragments", having=Trait.SENTENCE_END, bad=(0.7, 1), least_words=8),
     Labeller("stutter", having=Trait.SAME_AS_LAST, bad=(0.35, 1)),
-    Labeller("loops", having=Trait.PAIR_SEEN_BEFORE, bad=(0.75, 1)),
+    Labeller("loops", having=Trait.ENDS_REPEATED_PHRASE, bad=(0.75, 1)),
     Labeller("blobs", having=Trait.OVERLONG, bad=(0.3, 1), least_words=1),
-    Labeller("plain words", having=Trait.LOWER, lacking=_ODD, good=(0.8, 1), bad=(0, 0.55), least_words=1),
+    Labeller("plain words", having=Trait.LOWER, lacking=_ODD, good=(0.8, 1), bad=(0, 0.3), least_words=1),
     Labeller("running text", Trait.LOWER, _ODD | Trait.UPPER | Trait.SENTENCE_END, (0.6, 1), (0, 0.2), least_words=8),
-    Labeller("fresh wording", Trait.LOWER, _ODD | Trait.UPPER | Trait.PAIR_SEEN_BEFORE, (0.6, 1), (0, 0.15)),
+    Labeller("fresh wording", Trait.LOWER, _ODD | Trait.UPPER | Trait.DIGIT, (0.6, 1), (0, 0.15)),
 )
 
 

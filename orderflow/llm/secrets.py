@@ -5,10 +5,11 @@ together with the text around it. Its output is calibrated to a probability on l
 on, and the threshold is the highest that still reaches a required recall on them.
 """
 
+import logging
 import math
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -23,6 +24,8 @@ from orderflow.llm.kernels.logistic import fit_logistic, sigmoid
 from orderflow.llm.tasks import Columns, chunks, map_batches, text_function
 from orderflow.sources.scratch import materialize, scratch_scope
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -61,11 +64,14 @@ Span = tuple[str, int, int]
 
 @dataclass(frozen=True)
 class SecretModel:
-    """A network, the slope and offset that calibrate its output, and the probability from which it reports."""
+    """A network, the slope and offset that calibrate its output, and the probability from which it reports.
+
+    Without a network, only the rules report.
+    """
 
-    network: CharNetwork
-    calibration: np.ndarray
-    threshold: float
+    network: CharNetwork | None = None
+    calibration: Sequence[float] = (1.0, 0.0)
+    threshold: float = 0.5
 
     @classmethod
     def fit(cls, findings: DataFrame, recall: float = 0.98, sample_size: int = 20_000) -> "SecretModel":
@@ -73,7 +79,7 @@ class SecretModel:
 
         A quarter of the values are reserved, and all of those set the calibration and the threshold, which is never
         above one half. The network is trained on at most ``sample_size`` pieces of the others. Rows without a value or
-        a label are ignored, and repeated ones count once. Raises ``ValueError`` unless both parts have both labels.
+        a label are ignored, and repeated ones count once. Unless both parts have both labels, no network is trained.
         """
         context = {name: F.coalesce(name, F.lit("")) for name in ("before", "after")}
         labelled = findings.withColumns(context).where("value <> '' AND is_secret IS NOT NULL")
@@ -83,6 +89,9 @@ class SecretModel:
         reserved = F.pmod(F.xxhash64("value"), F.lit(4)) == 0
         with scratch_scope():
             labelled = materialize(labelled.distinct())
+            if labelled.select(reserved, "is_secret").distinct().count() < 4:
+                logger.warning("There are too few labelled findings to train on; only the rules will report")
+                return cls()
             network = _train(labelled.where(~reserved), sample_size)
             outputs, labels, counts = _output_counts(network, labelled.where(reserved))
         # Platt's targets stop short of 0 and 1, the more so the fewer examples there are.
@@ -93,7 +102,9 @@ class SecretModel:
         return cls(network, calibration, min(cut, 0.5))
 
     def probabilities(self, sightings: list[Sighting]) -> np.ndarray:
-        """How likely each (before, value, after) is a secret."""
+        """How likely each (before, value, after) is a secret; NaN without a network."""
+        if self.network is None:
+            return np.full(len(sightings), np.nan)
         return sigmoid(self.network.logits(sightings) * self.calibration[0] + self.calibration[1])
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -161,7 +172,6 @@ def _train(findings: DataFrame, sample_size: int) -> CharNetwork:
     drawn = pieces.orderBy(F.xxhash64(*pieces.columns))
     sample = [row for label in ("is_secret", "NOT is_secret") for row in drawn.where(label).take(sample_size // 2)]
     labels = np.array([row.is_secret for row in sample])
-    _require_both(labels)
     return CharNetwork.fit([row[:3] for row in sample], labels)
 
 
@@ -174,10 +184,4 @@ def _output_counts(network: CharNetwork, findings: DataFrame) -> tuple[np.ndarra
 
     output = text_function(findings.sparkSession, outputs, "double")("before", "value", "after")
     rows = np.array(sorted(findings.groupBy(output, "is_secret").count().collect())).reshape(-1, 3)
-    _require_both(rows[:, 1])
     return rows[:, 0], rows[:, 1] > 0, rows[:, 2]
-
-
-def _require_both(labels: np.ndarray) -> None:
-    if len(set(labels)) < 2:
-        raise ValueError("There are too few labelled findings: training and calibration each need both labels.")

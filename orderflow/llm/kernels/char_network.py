@@ -62,8 +62,9 @@ class CharNetwork:
     def forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """The values of each layer, the outputs last."""
         embedding, filters, filter_bias, hidden_weights, hidden_bias, output_weights, output_bias = self.parameters
-        patches = embedding[sliding_window_view(windows, _KERNEL, axis=1)].reshape(-1, _KERNEL * _EMBEDDING)
-        maps = np.maximum(patches @ filters + filter_bias, 0).reshape(len(windows), -1, _FILTERS)
+        # One small product per window: a single large one would start threads that compete with Spark's tasks.
+        patches = embedding[sliding_window_view(windows, _KERNEL, axis=1)].reshape(len(windows), -1, len(filters))
+        maps = np.maximum(patches @ filters + filter_bias, 0)
         pooled = np.concatenate((maps.max(axis=1), maps.mean(axis=1)), axis=1)
         hidden = np.maximum(pooled @ hidden_weights + hidden_bias, 0)
         return patches, maps, pooled, hidden, (hidden @ output_weights + output_bias)[:, 0]
@@ -76,11 +77,12 @@ class CharNetwork:
         at_hidden = at_output @ output_weights.T * (hidden > 0)
         at_maximum, at_mean = np.split((at_hidden @ hidden_weights.T)[:, None], 2, axis=2)
         is_maximum = np.arange(maps.shape[1])[:, None] == maps.argmax(axis=1)[:, None]
-        at_maps = ((at_maximum * is_maximum + at_mean / maps.shape[1]) * (maps > 0)).reshape(-1, _FILTERS)
+        at_maps = (at_maximum * is_maximum + at_mean / maps.shape[1]) * (maps > 0)
         symbols = sliding_window_view(windows, _KERNEL, axis=1).ravel().astype(np.int64)
         at_symbols = (at_maps @ filters.T).reshape(-1, _EMBEDDING)
         slopes = [np.column_stack([np.bincount(symbols, column, _SYMBOLS) for column in at_symbols.T])]
-        for inputs, at_layer in ((patches, at_maps), (pooled, at_hidden), (hidden, at_output)):
+        slopes += [(patches.mT @ at_maps).sum(axis=0), at_maps.sum(axis=(0, 1))]
+        for inputs, at_layer in ((pooled, at_hidden), (hidden, at_output)):
             slopes += [inputs.T @ at_layer, at_layer.sum(axis=0)]
         return slopes
 

@@ -90,9 +90,10 @@ def forest_leaves(trees: list[Tree], vectors: np.ndarray) -> tuple[np.ndarray, n
 def leaders(sample: np.ndarray, threshold: float) -> np.ndarray:
     """For each unit vector, the first that is within ``threshold`` of it and follows no other itself."""
     leader = np.full(len(sample), -1)
-    for row, vector in enumerate(sample):
+    linked = np.vstack([block @ sample.T >= threshold for block in np.array_split(sample, 8)])
+    for row, neighbours in enumerate(linked):
         if leader[row] < 0:
-            leader[(leader < 0) & (sample @ vector >= threshold)] = leader[row] = row
+            leader[(leader < 0) & neighbours] = leader[row] = row
     return leader
 
 

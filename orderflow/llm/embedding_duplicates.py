@@ -132,7 +132,8 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     if (lengths == dimension).all():
         return values.reshape(-1, dimension)
     matrix = np.zeros((len(lengths), dimension))
-    matrix[np.arange(dimension) < lengths[:, None]] = values[ranges(bounds_of(lengths)[:-1], lengths.clip(0, dimension))]
+    kept = ranges(bounds_of(lengths)[:-1], np.minimum(lengths, dimension))
+    matrix[np.arange(dimension) < lengths[:, None]] = values[kept]
     return matrix
 
 

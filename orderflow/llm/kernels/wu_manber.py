@@ -39,7 +39,7 @@ class WuManber:
         return starts[confirmed], tested[confirmed]
 
     def _possible_starts(self, last_blocks: np.ndarray) -> np.ndarray:
-        """Move each cursor as far as the last block of its window allows; where that is not at all, a pattern may end."""
+        """Move each cursor as far as the last block of its window allows, and note where that is not at all."""
         cursors = np.arange(0, len(last_blocks), _STRETCH)
         limits, stops = np.minimum(cursors + _STRETCH, len(last_blocks)), []
         while len(cursors):

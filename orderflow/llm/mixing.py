@@ -77,7 +77,7 @@ class Mix:
         return self._pieces().select("shard", "seat", "source", "epoch", "doc_id", "first_word", "n_words")
 
     def usage(self) -> DataFrame:
-        """For each row: ``doc_id``, ``size``, its ``source`` with ``source_size`` and ``target``, and words ``taken``."""
+        """Each row's ``doc_id``, ``size`` and words ``taken``, and its ``source``, ``source_size`` and ``target``."""
         return self._usage().select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def documents(self) -> DataFrame:

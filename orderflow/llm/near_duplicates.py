@@ -59,7 +59,7 @@ class Likeness:
 
     def buckets(self, sketches: DataFrame) -> DataFrame:
         """Each ``node`` with its ``bucket`` in each band: the band's number in the top byte, and its rows below."""
-        bands = sketches.where("signature IS NOT NULL").select("*", F.explode(F.lit([*range(self.bands)])).alias("band"))
+        bands = sketches.where("signature IS NOT NULL").withColumn("band", F.explode(F.lit([*range(self.bands)])))
         rows = f"CAST(conv(hex(substring(signature, band * {self.band_rows} + 1, {self.band_rows})), 16, 10) AS long)"
         return bands.selectExpr("node", f"shiftleft(CAST(band AS long), 56) + {rows} AS bucket")
 

@@ -86,9 +86,9 @@ class QualityModel:
 
         draw = F.pmod(F.xxhash64("text"), F.lit(max(1, int(counts.sum()))))
         drawn = texts.where((draw < sample_size) & F.col("text").rlike(r"\S")).distinct()
-        entries = "struct<buckets: array<short>, shares: array<float>>"
-        described = drawn.select(F.xxhash64("text").alias("draw"), votes, text_function(spark, _entries, entries)("text"))
-        sample = described.toDF("draw", "votes", "entries").orderBy("draw").limit(sample_size).toArrow()
+        entries = text_function(spark, _entries, "struct<buckets: array<short>, shares: array<float>>")
+        described = drawn.select(F.xxhash64("text").alias("draw"), votes, entries("text").alias("entries"))
+        sample = described.orderBy("draw").limit(sample_size).toArrow()
         targets = label_model.posteriors(_vote_matrix(sample["votes"], len(labellers)))
         prior = np.append(np.zeros(_BUCKETS), _PRIOR_BIAS)
         weights = fit_logistic(_sample_matrix(sample["entries"].combine_chunks()), targets, _PENALTY, prior=prior)

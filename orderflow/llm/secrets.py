@@ -117,7 +117,8 @@ class SecretModel:
         return docs.select(doc_id(), spans(whole_text()).alias("spans"))
 
     def _spans(self, texts: pa.Array) -> pa.Array:
-        found = [(row, span, _sighting(text, span)) for row, text in enumerate(texts.to_pylist()) for span in _find(text)]
+        rows = enumerate(texts.to_pylist())
+        found = [(row, span, _sighting(text, span)) for row, text in rows for span in _find(text)]
         spans = [[] for _ in texts]
         for (row, span, _), probability in zip(found, self.probabilities([sighting for *_, sighting in found])):
             if span[0] != MODEL_KIND or probability >= self.threshold:

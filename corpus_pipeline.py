@@ -49,7 +49,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. The shards go to ``folder``, or to scratch space that ends with the session."""
+    """Apply all stages to ``documents``. The shards go to ``folder``, or else to the session's scratch space."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -1,5 +1,6 @@
 """Spark sessions for the command line and the tests. The library itself accepts any session."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting that is being held: its value from before, and then those of its holders.
+_held_settings: dict[tuple[int, str], list[str]] = {}
+_settings_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -26,13 +31,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Hold a built-in Spark SQL setting at ``value`` for the duration of the block."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+    """Hold a built-in Spark SQL setting at ``value`` for the duration of the block.
+
+    The blocks of several threads may overlap; the last one to end puts the original value back.
+    """
+    with _settings_lock:
+        values = _held_settings.setdefault((id(spark), key), [spark.conf.get(key)])
+        values.append(value)
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _settings_lock:
+            del values[len(values) - 1 - values[::-1].index(value)]
+            spark.conf.set(key, values[-1])
+            if len(values) == 1:
+                del _held_settings[id(spark), key]
 
 
 @contextmanager

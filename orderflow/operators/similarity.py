@@ -5,6 +5,7 @@ with members ordered from rare to common, two similar sets must share one among
 member that a great many sets hold comes last, and so it proposes next to no pairs.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,14 +21,18 @@ from orderflow.sources.scratch import materialize
 
 # More sets than this with one member or one content are a crowd, which no task pairs alone.
 SLICE = 64
+_SIGNATURE_SIZE = 48
+# A pair is screened out this many standard errors below the threshold, which loses about one in ten thousand of
+# the pairs right at it.
+_SCREEN_ERRORS = 3.6
 
 
 @dataclass(frozen=True)
 class SimilarSets:
     """Sets prepared for finding those whose similarity reaches ``threshold``.
 
-    ``sets`` has every ``set_id`` with its ``size``, the lowest identical set as ``original``, and how many
-    ``copies`` of that there are. ``members`` has the members that originals share with other originals,
+    ``sets`` has every ``set_id`` with its ``size``, ``signature``, the lowest identical set as ``original``, and
+    how many ``copies`` of that there are. ``members`` has the members that originals share with other originals,
     each with its ``position`` in its set.
     """
 
@@ -39,9 +44,10 @@ class SimilarSets:
     def of(cls, memberships: DataFrame, threshold: Fraction) -> "SimilarSets":
         """From rows ``(set_id, member)``, which may repeat."""
         memberships = materialize(memberships.distinct())
-        contents = materialize(
-            memberships.groupBy("set_id").agg(F.count("*").alias("size"), group_fingerprint("member").alias("content"))
-        )
+        minima = ", ".join(f"min(hash(draw, {lane}))" for lane in range(_SIGNATURE_SIZE))
+        summary = F.count("*").alias("size"), group_fingerprint("member").alias("content")
+        drawn = memberships.withColumn("draw", F.xxhash64("member"))
+        contents = materialize(drawn.groupBy("set_id").agg(*summary, F.expr(f"array({minima}) AS signature")))
         alike = contents.groupBy("content").agg(F.min("set_id").alias("original"), F.count("*").alias("copies"))
         sets = materialize(lookup(contents, alike, ["content"]).drop("content"))
 
@@ -57,12 +63,15 @@ class SimilarSets:
         return cls(sets, materialize(members), threshold)
 
     def pairs(self) -> DataFrame:
-        """All similar pairs ``(a, b)`` with ``a`` below ``b``, their ``shared`` members and ``similarity``."""
+        """The similar pairs ``(a, b)`` with ``a`` below ``b``, their ``shared`` members and ``similarity``.
+
+        Before the members of a proposed pair are counted, its MinHash signatures screen it.
+        """
         with_itself = self.sets.where("set_id = original AND copies > 1").selectExpr(
             "set_id AS a", "set_id AS b", "size AS shared", "1D AS similarity"
         )
         small, large = self._prefixes()
-        pairs = self._verified(_join_in_slices(large, small, "member")).unionByName(with_itself)
+        pairs = self._verified(_join_in_slices(large, small, "member"), screen=True).unionByName(with_itself)
         for side in ("a", "b"):
             copies = self.sets.selectExpr(f"original AS {side}", f"set_id AS copy_{side}", _slice_among("copies"))
             pairs = _join_in_slices(pairs, copies, side)
@@ -105,13 +114,13 @@ class SimilarSets:
         large = members.where(f"rest * {below} >= size * {above}")
         return small, large.selectExpr("member", "set_id AS b", "size AS size_b", "rest AS rest_b")
 
-    def _verified(self, meetings: DataFrame) -> DataFrame:
+    def _verified(self, meetings: DataFrame, screen: bool = False) -> DataFrame:
         """Of sets that met at a prefix member, the similar pairs, by counting their common members."""
         smaller_first = F.expr("size_a < size_b OR size_a = size_b AND a < b")
         candidates = meetings.where(smaller_first & self._suffices(F.least("rest_a", "rest_b")))
+        candidates = candidates.select("a", "b", "size_a", "size_b").distinct()
         overlaps = (
-            candidates.select("a", "b", "size_a", "size_b")
-            .distinct()
+            (self._screened(candidates) if screen else candidates)
             .join(self.members.selectExpr("set_id AS a", "member"), "a")
             .join(self.members.selectExpr("set_id AS b", "member"), ["b", "member"])
             .groupBy("a", "b", "size_a", "size_b")
@@ -120,6 +129,13 @@ class SimilarSets:
         similar = overlaps.where(self._suffices(F.col("shared")))
         return similar.selectExpr("a", "b", "shared", "shared / (size_a + size_b - shared) AS similarity")
 
+    def _screened(self, pairs: DataFrame) -> DataFrame:
+        signed, share = pairs, float(self.threshold)
+        for side in ("a", "b"):
+            signed = lookup(signed, self.sets.selectExpr(f"set_id AS {side}", f"signature AS signature_{side}"), [side])
+        least = _SIGNATURE_SIZE * share - _SCREEN_ERRORS * math.sqrt(_SIGNATURE_SIZE * share * (1 - share))
+        return signed.where(F.size(F.array_intersect("signature_a", "signature_b")) >= least).select(*pairs.columns)
+
     def _suffices(self, overlap: Column) -> Column:
         above, below = self.threshold.as_integer_ratio()
         return overlap * (above + below) >= (F.col("size_a") + F.col("size_b")) * above

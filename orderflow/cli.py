@@ -3,20 +3,23 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from orderflow.jobs import batches, maintenance, quarantine, statistics
+from orderflow.columns import CLEAN_KEY
+from orderflow.jobs import batches, maintenance, quarantine, statistics, withholding
 from orderflow.jobs.clean import load_clean
 from orderflow.jobs.flow import LAYERS, run_flow
 from orderflow.jobs.marts import refresh_marts
 from orderflow.jobs.monitoring import Run
-from orderflow.jobs.raw import load_expected_files, load_landing_folder
-from orderflow.jobs.rules import RULES
+from orderflow.jobs.raw import gate_landing_folder, load_landing_folder
+from orderflow.jobs.rules import RULES, Rules
 from orderflow.plans.directory import all_plans
 from orderflow.reports import clean_quality, deliveries, lifecycle, orders, raw_quality, revenue
 from orderflow.session import build_session
-from orderflow.sources.landing import CsvFiles, read_csv
+from orderflow.sources.keyed import KeyedTable
+from orderflow.sources.landing import read_csv
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.table import Table
 from orderflow.sources.warehouse import LAYER_COMMENTS, Warehouse
@@ -94,7 +97,7 @@ def _execute(options: argparse.Namespace) -> DataFrame | None:
     warehouse = Warehouse(build_session(options.master), options.root, options.prefix).create()
     if options.command == "flow":
         # The flow opens its own run, since it may be resuming an earlier one.
-        run_flow(warehouse, RULES[options.rules], options.stop_after, options.only_new)
+        run_flow(warehouse, _rules(options), options.stop_after, options.only_new)
         return None
     with Run(warehouse) as run:
         return options.job(run, options)
@@ -117,6 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--root", required=True, help="the warehouse's folder")
         command.add_argument("--prefix", default="", help="put before the names of the layer namespaces")
         command.add_argument("--rules", choices=RULES, default="production")
+        command.set_defaults(strict_dates=False, infer_types=False)
         return command
 
     def add_job(name: str, job: Job) -> argparse.ArgumentParser:
@@ -129,21 +133,28 @@ def build_parser() -> argparse.ArgumentParser:
     flow.add_argument("--stop-after", choices=LAYERS, default=LAYERS[-1])
     for name, job in {"raw": _raw, "gate": _gate, "ingest": _ingest}.items():
         add_job(name, job).add_argument("--folder", help="where the CSV files are; by default <root>/landing")
-    add_job("clean", _clean)
-    for name in ("flow", "clean"):
-        commands.choices[name].add_argument(
-            "--only-new", action="store_true", help="clean only the raw loads that were not merged before"
-        )
-    add_job("marts", _marts)
+    clean = add_job("clean", _clean)
+    clean.add_argument("--source", help="read this catalog table instead of the raw table")
+    clean.add_argument("--target", help="write the clean table under this name")
+    for command in (flow, clean):
+        command.add_argument("--only-new", action="store_true", help="clean only raw rows that were not merged before")
+        command.add_argument("--strict-dates", action="store_true", help="fail on an order date that cannot be read")
+    for command in (flow, commands.choices["raw"]):
+        command.add_argument("--infer-types", action="store_true", help="type undeclared columns by their values")
+    add_job("marts", _marts).add_argument("--source", help="read this catalog table instead of the clean table")
     merge = add_job("batches", _batches)
     merge.add_argument("staged", help="Parquet data with clean columns, batch_no and change_id")
-    merge.add_argument("--together", action="store_true", help="one rewrite and one version for all pending batches")
+    merge.add_argument("--together", action="store_true", help="one version for all pending batches")
     merge.add_argument("--feed", action="store_true", help="first write the batches' change feed")
     add_job("rollback", _rollback).add_argument("last_batch", type=int)
     add_job("backfill", _backfill).add_argument("year", type=int)
     add_job("repair", _repair)
     add_job("compact", _compact).add_argument("--file-bytes", type=int, default=maintenance.DEFAULT_FILE_BYTES)
+    add_job("fold", _fold)
+    add_job("archive", _archive).add_argument("--days", type=int, default=180, help="how long such rows stay")
+    add_job("withdraw", _withdraw).add_argument("file_ids", type=int, nargs="+")
     add_job("validate", _validate)
+    add_job("replay", _replay)
     add_job("statistics", _statistics)
     add_job("report", _report).add_argument("name", choices=REPORTS)
     table_jobs = {"adopt": _adopt, "import": _import, "show": _show, "history": _history, "obsolete": _obsolete}
@@ -169,12 +180,12 @@ def _setup(run: Run, options: argparse.Namespace) -> DataFrame:
 
 def _raw(run: Run, options: argparse.Namespace) -> None:
     """Append all landed CSV files to the raw table."""
-    load_landing_folder(run, options.folder)
+    load_landing_folder(run, options.folder, infer_types=options.infer_types)
 
 
 def _gate(run: Run, options: argparse.Namespace) -> None:
     """Append only the landed files that have the expected header, and audit each file."""
-    load_expected_files(run, CsvFiles.from_folder(run.warehouse.spark, options.folder or run.warehouse.landing))
+    gate_landing_folder(run, options.folder)
 
 
 def _ingest(run: Run, options: argparse.Namespace) -> None:
@@ -187,12 +198,12 @@ def _ingest(run: Run, options: argparse.Namespace) -> None:
 
 def _clean(run: Run, options: argparse.Namespace) -> None:
     """Clean the raw table, and create the clean table or merge into it."""
-    load_clean(run, RULES[options.rules], only_new=options.only_new)
+    load_clean(run, _rules(options), only_new=options.only_new, source=options.source, target=options.target)
 
 
 def _marts(run: Run, options: argparse.Namespace) -> None:
     """Rebuild the marts from the clean table."""
-    refresh_marts(run, RULES[options.rules])
+    refresh_marts(run, _rules(options), source=options.source)
 
 
 def _batches(run: Run, options: argparse.Namespace) -> None:
@@ -212,7 +223,7 @@ def _rollback(run: Run, options: argparse.Namespace) -> None:
 
 def _backfill(run: Run, options: argparse.Namespace) -> None:
     """Rebuild one year of the clean table from the raw table."""
-    maintenance.backfill_year(run, options.year, RULES[options.rules])
+    maintenance.backfill_year(run, options.year, _rules(options))
 
 
 def _repair(run: Run, options: argparse.Namespace) -> DataFrame:
@@ -226,11 +237,32 @@ def _compact(run: Run, options: argparse.Namespace) -> DataFrame:
     return maintenance.arrival_months(run.warehouse.raw)
 
 
+def _fold(run: Run, options: argparse.Namespace) -> None:
+    """Rewrite the clean table with its upserts applied, which makes it quicker to read."""
+    with run.stage("fold"):
+        KeyedTable(run.warehouse.clean, CLEAN_KEY).fold()
+
+
+def _archive(run: Run, options: argparse.Namespace) -> None:
+    """Move old raw rows that are superseded or lack an order number to the archive."""
+    maintenance.archive_superseded(run, options.days)
+
+
+def _withdraw(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Take deliveries back out of the clean table, and keep them out of later loads."""
+    return withholding.withdraw(run, literal_rows(run.warehouse.spark, zip(options.file_ids), "file_id bigint"))
+
+
 def _validate(run: Run, options: argparse.Namespace) -> DataFrame:
     """Divide the raw rows between an accepted and a quarantine table."""
     return quarantine.quarantine_raw_rows(run).read()
 
 
+def _replay(run: Run, options: argparse.Namespace) -> DataFrame:
+    """Repair quarantined raw rows, and release those that then pass."""
+    return quarantine.replay_quarantine(run)
+
+
 def _statistics(run: Run, options: argparse.Namespace) -> DataFrame:
     """Collect and show the clean table's statistics."""
     statistics.collect_statistics(run.warehouse.clean, columns=True)
@@ -271,6 +303,11 @@ def _obsolete(run: Run, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def _rules(options: argparse.Namespace) -> Rules:
+    rules = replace(RULES[options.rules], infer_extra_types=options.infer_types)
+    return rules.with_strict_dates() if options.strict_dates else rules
+
+
 def _table(run: Run, options: argparse.Namespace) -> Table:
     return run.warehouse.table(*options.table)
 

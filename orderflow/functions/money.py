@@ -1,8 +1,8 @@
 """Money arithmetic.
 
-Tables hold amounts as doubles, but sums of doubles depend on the order of the rows and lose cents as
-they grow. So amounts are calculated as six-place decimals and become doubles again only at the end.
-NaN, the infinities and figures of more than 21 digits have no decimal form and count as missing.
+Tables hold amounts as doubles, but sums of doubles depend on the order of the rows and lose cents as they grow. So an
+amount is calculated as a struct of two parts that add up to it: what ``fits`` a six-place decimal, and, as a double,
+the ``outsize`` figures of more than 21 digits, which have no cents to lose. NaN and the infinities count as missing.
 """
 
 from pyspark.sql import Column
@@ -10,33 +10,75 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.basic import as_column, is_finite
 
+# This decimal leaves room to multiply by any 32-bit quantity.
+_DECIMAL, _OUTSIZE_FROM = "decimal(27,6)", 1e21
 
-def exact(amount: Column | str) -> Column:
-    """An amount as a six-place decimal, with room left to multiply it by any 32-bit quantity."""
-    return as_column(amount).try_cast("decimal(27,6)")
+
+def from_parts(fits: Column | str, outsize: Column | str) -> Column:
+    """An exact amount from its two parts."""
+    return F.struct(as_column(fits).alias("fits"), as_column(outsize).alias("outsize"))
+
+
+def exact(figure: Column | str) -> Column:
+    """A double as an exact amount; both parts are null if it is missing."""
+    figure = as_column(figure)
+    fits, finite = F.abs(figure) < _OUTSIZE_FROM, is_finite(figure)
+    return from_parts(F.when(fits, figure.try_cast(_DECIMAL)).when(finite, 0), F.when(fits, 0.0).when(finite, figure))
+
+
+def times(amount: Column | str, count: Column | str) -> Column:
+    """An exact amount times a whole number."""
+    amount, count = as_column(amount), as_column(count)
+    return from_parts(amount["fits"] * count, amount["outsize"] * count)
 
 
 def exact_product(quantity: Column | str, price: Column | str) -> Column:
     """Quantity times the six-place price, not rounded."""
-    return as_column(quantity) * exact(price)
+    return times(exact(price), quantity)
+
+
+def minus(amount: Column | str, other: Column | str) -> Column:
+    """The difference of two exact amounts."""
+    amount, other = as_column(amount), as_column(other)
+    return from_parts(amount["fits"] - other["fits"], amount["outsize"] - other["outsize"])
+
+
+def total(amount: Column | str) -> Column:
+    """Aggregate: the sum of exact amounts; missing without values."""
+    amount = as_column(amount)
+    return from_parts(F.sum(amount["fits"]), F.sum(amount["outsize"]))
+
+
+def rounded(amount: Column | str) -> Column:
+    """An exact amount rounded to cents, halves away from zero."""
+    amount = as_column(amount)
+    return from_parts(F.round(amount["fits"], 2), amount["outsize"])
+
+
+def to_double(amount: Column | str) -> Column:
+    """An exact amount as a double."""
+    amount = as_column(amount)
+    return amount["fits"].cast("double") + amount["outsize"]
 
 
 def to_cents(amount: Column | str) -> Column:
-    """A decimal amount rounded to cents, halves away from zero, as a double."""
-    return F.round(amount, 2).cast("double")
+    """An exact amount rounded to cents, as a double."""
+    amount = as_column(amount)
+    return F.round(amount["fits"], 2).cast("double") + amount["outsize"]
 
 
 def cents_or_zero(amount: Column | str) -> Column:
-    """Like ``to_cents``, with 0 for null."""
+    """Like ``to_cents``, with 0 for a missing amount."""
     return F.coalesce(to_cents(amount), F.lit(0.0))
 
 
-def money_total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of an amount, rounded once to cents; null without values."""
-    return to_cents(F.sum(exact(amount)))
+def money_total(figure: Column | str) -> Column:
+    """Aggregate: the exact sum of doubles, rounded once to cents; null without values."""
+    return to_cents(total(exact(figure)))
 
 
 def line_amount(quantity: Column | str, price: Column | str) -> Column:
     """Quantity times price, rounded to cents; null if either is null or not finite."""
-    too_large_for_cents = F.when(is_finite(price), as_column(quantity) * as_column(price))
-    return F.coalesce(to_cents(exact_product(quantity, price)), too_large_for_cents)
+    quantity, price = as_column(quantity), as_column(price)
+    to_the_cent = F.round(quantity * price.try_cast(_DECIMAL), 2).cast("double")
+    return F.coalesce(to_the_cent, F.when(is_finite(price), quantity * price))

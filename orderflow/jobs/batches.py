@@ -4,9 +4,9 @@ Batches apply in ascending ``batch_no``. Within one, a key's highest ``change_id
 replaces all rows that the table holds for its key. Null line numbers are equal, so a replay is harmless.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.columns import CLEAN_KEY, CLEAN_VALUES
@@ -14,51 +14,58 @@ from orderflow.functions.money import money_total
 from orderflow.jobs.monitoring import Run
 from orderflow.operators.dedup import latest_per_key
 from orderflow.operators.joins import lookup
-from orderflow.operators.merge import names_where, replace_keys
+from orderflow.operators.merge import names_where
 from orderflow.operators.schema import compare_schemas, describe, widen
-from orderflow.sources.partitioning import Partitioning, order_blocks
+from orderflow.sources.keyed import KeyedTable
+from orderflow.sources.partitioning import Partitioning
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Table, Version
 
 STAGING_ORDER = ("batch_no", "change_id")
-BY_BATCH = Partitioning("batch", "batch_no")
+BY_BATCH = Partitioning("batch", "batch_no", shown=True)
 _APPLIED = "applied_batches"
 
 
 def applied_batches(version: Version) -> list[int]:
     """The batches that a version of the clean table holds."""
-    return list(version.progress.get(_APPLIED, []))
+    return sorted(_last_applied_changes(version))
 
 
 def pending_batches(clean: Table, staged: DataFrame) -> list[int]:
-    """The staged batches that the table does not hold yet, in the order in which they apply."""
-    # One number per load: more data makes batches larger, not more numerous.
-    numbers = {number for (number,) in staged.select("batch_no").distinct().collect()}
-    return sorted(numbers - set(applied_batches(clean.current())))
+    """The batches with rows that the table does not hold yet, in the order in which they apply.
+
+    That includes an applied batch to which rows were staged late.
+    """
+    return sorted(_last_pending_changes(clean.current(), staged))
 
 
 def apply_batches(run: Run, staged: DataFrame, batches: Sequence[int] | None = None) -> list[int]:
-    """Apply those of ``batches``, by default all, that are not applied yet, and return their numbers.
+    """Apply those of ``batches``, by default all, that are pending, and return their numbers.
 
-    They become one version and cost one rewrite, since a key's last batch decides its row anyway; for a
-    version per batch, call this once for each. New columns are reported and added to the table.
+    They become one version, and only their winners are written; for a version per batch, call this once for each.
+    New columns are reported and added to the table. A late row is weighed against the staged rows of the batches after
+    its own, so keep those staged for as long as late rows can come.
     """
     clean = run.warehouse.clean
-    applied = applied_batches(clean.current())
-    due = pending_batches(clean, staged) if batches is None else sorted(set(batches) - set(applied))
+    base = clean.current()
+    applied = _last_applied_changes(base)
+    due = _last_pending_changes(base, staged if batches is None else staged.where(F.col("batch_no").isin(*batches)))
     if not due:
         return []
-    with scratch_scope(), run.stage(f"apply_batches {due}") as stage:
-        if applied and due[0] < applied[-1]:
-            raise ValueError(f"Batch {due[0]} would undo batch {applied[-1]}; roll back to an earlier batch first.")
-        changes = staged.where(F.col("batch_no").isin(due))
-        winners = materialize(latest_per_key(changes, CLEAN_KEY, STAGING_ORDER).drop(*STAGING_ORDER))
-        section = clean.section(order_blocks(clean.spark, CLEAN_KEY), winners)
-        if added := compare_schemas(section.rows.schema, widen(section.rows.schema, winners.schema)):
+    with scratch_scope(), run.stage(f"apply_batches {sorted(due)}") as stage:
+        if (new := due.keys() - applied.keys()) and applied and min(new) < max(applied):
+            raise ValueError(f"Batch {min(new)} would undo batch {max(applied)}; roll back to an earlier batch first.")
+        changes = staged.where(_is_among(due) & ~_is_among(applied))
+        if late := sorted(due.keys() & applied.keys()):
+            stage.warn(f"Rows were staged late for the batches {late}")
+            keys = materialize(changes.select(*CLEAN_KEY))
+            changes = lookup(staged.where(_is_among(applied | due)), keys, CLEAN_KEY, "left_semi")
+        winners = latest_per_key(changes, CLEAN_KEY, STAGING_ORDER).drop(*STAGING_ORDER)
+        if base.number and (added := compare_schemas(base.schema, widen(base.schema, winners.schema))):
             stage.warn(describe(added))
-        merged = replace_keys(section.rows, winners, CLEAN_KEY)
-        section.replace(merged, f"apply batches {due}", {_APPLIED: applied + due})
-    return due
+        note = {str(batch): last for batch, last in (applied | due).items()}
+        KeyedTable(clean, CLEAN_KEY).upsert(winners, f"apply batches {sorted(due)}", {_APPLIED: note})
+    return sorted(due)
 
 
 def roll_back(clean: Table, last_batch: int) -> Version:
@@ -123,3 +130,21 @@ def write_change_feed(run: Run, staged: DataFrame) -> Table:
         pending = staged.where(~F.col("batch_no").isin(applied_batches(clean.current())))
         feed.section(BY_BATCH, pending).replace(change_feed(pending, clean.read()), "write feed")
     return feed
+
+
+def _last_applied_changes(version: Version) -> dict[int, int]:
+    return {int(batch): last for batch, last in version.progress.get(_APPLIED, {}).items()}
+
+
+def _last_pending_changes(version: Version, staged: DataFrame) -> dict[int, int]:
+    """The highest ``change_id`` of each batch in which that is not yet applied."""
+    applied = _last_applied_changes(version)
+    # One row per load: more data makes batches larger, not more numerous.
+    highest = staged.groupBy("batch_no").agg(F.max("change_id")).collect()
+    return {batch: last for batch, last in highest if batch not in applied or last > applied[batch]}
+
+
+def _is_among(last_changes: Mapping[int, int]) -> Column:
+    """Whether a staged row belongs to one of these batches, and is not after its last change."""
+    limits = F.expr(f"map({', '.join(f'{batch}, {last}L' for batch, last in last_changes.items())})")
+    return (F.col("change_id") <= F.try_element_at(limits.cast("map<int, long>"), "batch_no")).eqNullSafe(True)

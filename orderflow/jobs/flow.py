@@ -1,6 +1,6 @@
 """The whole flow, from the landing folder to the marts, as one run that can be resumed."""
 
-from orderflow.jobs.clean import load_clean
+from orderflow.jobs.clean import finish_clean, load_clean
 from orderflow.jobs.marts import mart_tables, refresh_marts
 from orderflow.jobs.monitoring import Run
 from orderflow.jobs.raw import load_landing_folder
@@ -24,9 +24,11 @@ def run_flow(warehouse: Warehouse, rules: Rules = PRODUCTION, stop_after: str =
     with Run(warehouse, unfinished_run(warehouse, rules)) as run:
         progress = {_FLOW_RUN: run.id}
         if _last_run(warehouse.raw) != run.id:
-            load_landing_folder(run, progress=progress, skip_loaded=True)
+            load_landing_folder(run, progress=progress, skip_loaded=True, infer_types=rules.infer_extra_types)
         if "silver" in wanted and _last_run(warehouse.clean) != run.id:
             load_clean(run, rules, progress, only_new)
+        elif "silver" in wanted:
+            finish_clean(run, rules, warehouse.clean)
         if "gold" in wanted:
             refresh_marts(run, rules, progress)
     return run.id

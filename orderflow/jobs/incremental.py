@@ -6,25 +6,28 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.money import exact, to_cents
+from orderflow.columns import CLEAN_KEY
+from orderflow.functions.money import exact, from_parts, to_cents
 from orderflow.operators.joins import lookup
-from orderflow.sources.partitioning import Partitioning, folders_of_changed_orders
+from orderflow.sources.catalog import Contents
+from orderflow.sources.keyed import KeyedTable
+from orderflow.sources.partitioning import Partitioning
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table, Version
 
 BY_MONTH = Partitioning("month", "format_string('%s_%s', ano, mes)", shuffle=False)
 
 # What is added up per group. The two counts of values tell a sum of zero from a sum of nothing.
-_ADDITIVE = ("amount", "amount_values", "units", "unit_values", "linhas", "pedidos")
-_SOURCE_VERSION = "source_version"
+_ADDITIVE = ("fits", "outsize", "amount_values", "units", "unit_values", "linhas", "pedidos")
+_SOURCE_VERSION, _COUNTS_VERSION = "source_version", "counts_version"
 
 
 @dataclass(frozen=True)
 class IncrementalMart:
     """Revenue, units, lines and distinct orders of ``source`` by ``groups``, kept in ``table``.
 
-    The mart moves by the difference between two versions of the source's changed order blocks. These hold
-    whole orders, so even exact order counts can be added and subtracted. With a ``partitioning``, only
+    The mart moves by the difference between the upserted lines and those that they replace. A side table counts each
+    order's lines per group, so even exact order counts follow from that difference. With a ``partitioning``, only
     the partitions of groups whose figures change are rewritten.
     """
 
@@ -33,67 +36,86 @@ class IncrementalMart:
     groups: Sequence[str]
     partitioning: Partitioning | None = None
 
-    def catch_up(self, changes: DataFrame | None = None, progress: Progress | None = None) -> Version:
+    def catch_up(self, progress: Progress | None = None) -> Version:
         """Bring the mart up to the source's current version; does nothing if it is there already.
 
-        ``changes`` may name, in ``numero_pedido``, all orders that the source's latest version changed.
-        The other orders of the rewritten blocks are then passed over.
+        It is rebuilt if the source changed by anything but upserts, or lost an amount of over 21 digits, which cannot
+        be subtracted exactly.
         """
-        base, now = self.table.current(), self.source.current()
-        seen = self.source.version(base.progress.get(_SOURCE_VERSION, 0))
-        if seen.number == now.number:
+        base, now = self.table.current(), self.source.current().number
+        seen, progress = base.progress.get(_SOURCE_VERSION, 0), {**(progress or {}), _SOURCE_VERSION: now}
+        if seen == now:
             return base
-        signed = self._signed_lines(seen, now)
-        if changes is not None and seen.number == now.number - 1:
-            signed = lookup(signed, changes.select("numero_pedido").distinct(), ["numero_pedido"], "left_semi")
-        return self._move_by(self._difference(signed), {**(progress or {}), _SOURCE_VERSION: now.number})
+        with scratch_scope():
+            if changed := KeyedTable(self.source, CLEAN_KEY).changed_since(seen):
+                per_order = self._per_order(*changed)
+                if per_order.where("outsize_gone").isEmpty():
+                    return self._move_by(per_order, base, progress)
+            lines = self.source.read_version(now)
+            return self._rebuild(self._per_order(lines.limit(0), lines), base, progress)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The mart's figures, now or as of one of its versions."""
         stored = self.table.read() if version is None else self.table.read_version(version)
         return stored.select(*self.groups, "vendas_total", "quantidade_total", "linhas", "pedidos")
 
-    def _signed_lines(self, old: Version, new: Version) -> DataFrame:
-        """The lines of the orders that may have changed: as they were with ``sign`` -1, and as they are with 1."""
-        were, are = folders_of_changed_orders(old.folders, new.folders)
-        gone = self.source.read_folders(were, new.schema).withColumn("sign", F.lit(-1))
-        return gone.unionByName(self.source.read_folders(are, new.schema).withColumn("sign", F.lit(1)))
-
-    def _move_by(self, difference: DataFrame, progress: Progress) -> Version:
+    @property
+    def _line_counts(self) -> KeyedTable:
+        beside = Table(self.table.spark, f"{self.table.name}_lines", f"{self.table.location}_lines")
+        return KeyedTable(beside, ["numero_pedido", *self.groups])
+
+    def _rebuild(self, per_order: DataFrame, base: Version, progress: Progress) -> Version:
+        counts = self._line_counts
+        counted = counts.rewrite(per_order.select(*counts.key, "linhas"), "rebuild")
+        totals = self._totals(per_order.withColumn("pedidos", F.lit(1)))
+        contents = Contents(totals.schema, self.table.write_folders(totals, self.partitioning))
+        return self.table.publish(base, "rebuild", contents, {**progress, _COUNTS_VERSION: counted.number})
+
+    def _move_by(self, per_order: DataFrame, base: Version, progress: Progress) -> Version:
+        counts = self._line_counts
+        counts.table.rewind(base.progress[_COUNTS_VERSION])
+        counts.fold_if_due()
+        held = counts.rows_of(per_order).withColumnRenamed("linhas", "held")
+        moved = lookup(per_order, held, counts.key, "left").fillna({"held": 0})
+        moved = materialize(moved.withColumn("pedidos", F.expr("int(held + linhas > 0) - int(held > 0)")))
+        recounted = moved.where("linhas <> 0").selectExpr(*counts.key, "held + linhas AS linhas")
+        progress = {**progress, _COUNTS_VERSION: counts.upsert(recounted, "catch up").number}
+
+        difference = self._summed(moved).where(" OR ".join(f"{name} <> 0" for name in _ADDITIVE))
         if self.partitioning is None:
-            held = self.table.read_folders(self.table.current().folders, difference.schema)
-            return self.table.replace(self._totals(held.unionByName(difference)), progress)
-        with scratch_scope():
-            difference = materialize(difference)
-            section = self.table.section(self.partitioning, difference)
-            figures = section.rows.select(*difference.columns).unionByName(difference)
-            # The rows are few, but each group becomes a file, so they are dealt out to all cores.
-            cores = self.table.spark.sparkContext.defaultParallelism
-            return section.replace(self._totals(figures.repartition(cores, *self.groups)), "catch up", progress)
-
-    def _difference(self, signed: DataFrame) -> DataFrame:
-        """By how much each group changes when rows of sign -1 go and rows of sign 1 come."""
-        per_order = (
-            signed.withColumn("amount", exact("vendas_calculado"))
+            figures = self.table.read_folders(base.folders, difference.schema).unionByName(difference)
+            return self.table.replace(self._totals(figures), progress)
+        section = self.table.section(self.partitioning, difference)
+        figures = section.rows.select(*difference.columns).unionByName(difference)
+        return section.replace(self._totals(figures), "catch up", progress)
+
+    def _per_order(self, gone: DataFrame, come: DataFrame) -> DataFrame:
+        """By how much each order's figures in each group change when some lines go and others come."""
+        signed = gone.withColumn("_sign", F.lit(-1)).unionByName(come.withColumn("_sign", F.lit(1)))
+        return materialize(
+            signed.withColumn("_amount", exact("vendas_calculado"))
             .groupBy(*self.groups, "numero_pedido")
             .agg(
-                F.expr("sum(IF(sign > 0, amount, -amount)) AS amount"),
-                F.expr("sum(IF(amount IS NULL, 0, sign)) AS amount_values"),
-                F.expr("sum(sign * bigint(quantidade_pedida)) AS units"),
-                F.expr("sum(IF(quantidade_pedida IS NULL, 0, sign)) AS unit_values"),
-                F.expr("sum(sign) AS linhas"),
-                F.expr("int(any(sign > 0)) - int(any(sign < 0)) AS pedidos"),
+                F.expr("sum(IF(_sign > 0, _amount.fits, -_amount.fits)) AS fits"),
+                F.expr("sum(_sign * _amount.outsize) AS outsize"),
+                F.expr("any(_sign < 0 AND _amount.outsize <> 0) AS outsize_gone"),
+                F.expr("sum(IF(_amount.fits IS NULL, 0, _sign)) AS amount_values"),
+                F.expr("sum(_sign * bigint(quantidade_pedida)) AS units"),
+                F.expr("sum(IF(quantidade_pedida IS NULL, 0, _sign)) AS unit_values"),
+                F.expr("sum(_sign) AS linhas"),
             )
         )
-        return self._summed(per_order).where(" OR ".join(f"{name} <> 0" for name in _ADDITIVE))
 
     def _totals(self, figures: DataFrame) -> DataFrame:
         shown = {
-            "vendas_total": F.when(F.col("amount_values") > 0, to_cents("amount")),
+            "vendas_total": F.when(F.col("amount_values") > 0, to_cents(from_parts("fits", "outsize"))),
             "quantidade_total": F.when(F.col("unit_values") > 0, F.col("units")),
         }
-        return self._summed(figures).where("linhas > 0").withColumns(shown)
+        totals = self._summed(figures).where("linhas > 0").withColumns(shown)
+        # The rows are few, but where each group becomes a file they are dealt out to all cores.
+        cores = self.table.spark.sparkContext.defaultParallelism
+        return totals.repartition(cores, *self.groups) if self.partitioning else totals
 
     def _summed(self, figures: DataFrame) -> DataFrame:
         sums = [F.expr(f"zeroifnull(sum({name})) AS {name}") for name in _ADDITIVE]
-        return figures.groupBy(*self.groups).agg(*sums).withColumn("amount", F.col("amount").cast("decimal(38,6)"))
+        return figures.groupBy(*self.groups).agg(*sums).withColumn("fits", F.col("fits").cast("decimal(38,6)"))

@@ -1,27 +1,40 @@
 """Jobs that put a table right. Each publishes a new version, so a stop midway leaves the old one."""
 
+import uuid
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from orderflow.columns import CLEAN_KEY, MONTH
+from orderflow.columns import CLEAN_KEY, MONTH, RAW_KEY, recency
 from orderflow.functions.basic import quoted
 from orderflow.functions.dates import month_start
 from orderflow.functions.fingerprints import group_fingerprint
-from orderflow.functions.money import cents_or_zero, exact
+from orderflow.functions.money import cents_or_zero, exact, times, total
 from orderflow.jobs.monitoring import Run
 from orderflow.jobs.rules import PRODUCTION, Rules
+from orderflow.jobs.withholding import without_withheld
+from orderflow.operators.cleaning import drop_null_orders
+from orderflow.operators.joins import lookup
 from orderflow.operators.merge import replace_keys
 from orderflow.operators.schema import conform
 from orderflow.session import session_setting
+from orderflow.sources.catalog import Contents
 from orderflow.sources.files import Files
 from orderflow.sources.partitioning import Partitioning, order_blocks
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Table
 
-BY_ARRIVAL_MONTH = Partitioning("arrival_month", "format_string('%04d-%02d', year(arrived_at), month(arrived_at))")
+BY_ARRIVAL_MONTH = Partitioning(
+    "arrival_month", "format_string('%04d-%02d', year(arrived_at), month(arrived_at))", shown=True
+)
+# The actions that bring no new rows into the raw table.
+COMPACT, ARCHIVE = "compact", "archive"
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 # Rows take several times more room in a shuffle than in Parquet.
 _SHUFFLE_BYTES_PER_FILE_BYTE = 4
+_BY_FATE = Partitioning("_archived", "_archived", shuffle=False)
+_MOVE = "archive_move"
 
 
 def backfill_year(run: Run, year: int, rules: Rules = PRODUCTION) -> None:
@@ -33,7 +46,8 @@ def backfill_year(run: Run, year: int, rules: Rules = PRODUCTION) -> None:
     in_year = F.col("ano").eqNullSafe(year)
     with scratch_scope(), run.stage(f"backfill {year}") as stage:
         stored = clean.read()
-        replacement = materialize(conform(rules.cleaning.apply(run.warehouse.raw.read()), stored.schema).where(in_year))
+        lines = rules.cleaning.apply(without_withheld(run.warehouse, run.warehouse.raw.read()))
+        replacement = materialize(conform(lines, stored.schema).where(in_year))
         stage.rows_in = replacement.count()
         section = clean.section(order_blocks(clean.spark, CLEAN_KEY), replacement.unionByName(stored.where(in_year)))
         section.replace(replace_keys(section.rows.where(~in_year), replacement, CLEAN_KEY), f"backfill {year}")
@@ -55,13 +69,13 @@ def remove_copies(run: Run) -> DataFrame:
 def _removed_per_month(before: DataFrame, after: DataFrame, copied: DataFrame) -> DataFrame:
     figures = copied.groupBy(*MONTH).agg(
         F.count_distinct("numero_pedido").alias("orders_affected"),
-        F.sum(exact("vendas_calculado") * F.col("_surplus")).alias("overstated"),
+        total(times(exact("vendas_calculado"), "_surplus")).alias("overstated"),
     )
     for name, rows in {"rows_before": before, "rows_after": after}.items():
         figures = figures.unionByName(rows.groupBy(*MONTH).agg(F.count("*").alias(name)), allowMissingColumns=True)
     return figures.groupBy(*MONTH).agg(
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after", "orders_affected")],
-        cents_or_zero(F.sum("overstated")).alias("overstated"),
+        cents_or_zero(total("overstated")).alias("overstated"),
     )
 
 
@@ -77,7 +91,7 @@ def compact(
         rows = table.read_version(base.number)
         expected = _checksum(rows)
         stage.rows_in = expected.row_count
-        stored_bytes = sum(Files(table.spark, folder).size(folder) for folder in base.folders)
+        stored_bytes = sum(Files(table.spark, folder).size(folder) for folder in base.all_folders)
         rows_per_file = max(1, file_bytes * expected.row_count // max(stored_bytes, 1))
         task_bytes = str(file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE)
         with session_setting(table.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes):
@@ -86,7 +100,38 @@ def compact(
         stage.rows_out = found.row_count
         if found != expected:
             raise RuntimeError(f"The compacted rows differ from those of {table.name}, which stays as it was.")
-        table.publish(base, "compact", base.schema, folders)
+        table.publish(base, COMPACT, Contents.partitioned(base.schema, folders, partitioning))
+
+
+def archive_superseded(run: Run, days: int = 180) -> Table:
+    """Move old raw rows that no clean load needs to ``bronze.sales_archive``, which is returned.
+
+    Those are the rows that lack an order number or are not their line's latest, and that arrived more than ``days``
+    before the table's last arrival. The archive is published first; if the job stops there, the next run undoes that.
+    """
+    raw, archive = run.warehouse.raw, run.warehouse.table("bronze", "sales_archive")
+    with run.stage("archive") as stage:
+        base = raw.current()
+        rows = raw.read_version(base.number)
+        settled = archive.create(base.schema).current()
+        if settled.progress.get(_MOVE) != base.progress.get(_MOVE):
+            archive.restore(settled.number - 1)
+        stage.rows_in, last_arrival = rows.selectExpr("count(*)", "string(max(arrived_at))").first()
+        place = F.struct(*recency(rows))
+        latest = drop_null_orders(rows).groupBy(*RAW_KEY).agg(F.max(place).alias("_latest"))
+        is_old = F.col("arrived_at") < F.lit(last_arrival).cast("timestamp_ntz") - timedelta(days=days)
+        goes = (is_old & ~place.eqNullSafe(F.col("_latest"))).eqNullSafe(True)
+        judged = lookup(rows, latest, RAW_KEY, "left").withColumn(_BY_FATE.name, goes).drop("_latest")
+        written = raw.write_folders(judged, _BY_FATE)
+        gone, kept = ([folder for folder in written if _BY_FATE.value_of(folder) == fate] for fate in ("true", "false"))
+        before, note = archive.current(), {_MOVE: uuid.uuid4().hex}
+        archive.append(raw.read_folders(gone, base.schema), note)
+        stage.rows_out = raw.read_folders(kept, base.schema).count()
+        moved = archive.appended_since(before.number).count()
+        if stage.rows_out + moved != stage.rows_in:
+            raise RuntimeError(f"{stage.rows_in} rows were read, but {stage.rows_out} kept and {moved} archived.")
+        raw.publish(base, ARCHIVE, Contents(base.schema, kept), note)
+    return archive
 
 
 def arrival_months(raw: Table) -> DataFrame:

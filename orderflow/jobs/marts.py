@@ -6,6 +6,7 @@ from orderflow.jobs.monitoring import Run, announce_input, announce_layer
 from orderflow.jobs.rules import PRODUCTION, Rules
 from orderflow.operators.marts import stack, summarize
 from orderflow.operators.schema import require_same_schema
+from orderflow.sources.catalog import Contents
 from orderflow.sources.scratch import materialize, scratch_scope
 from orderflow.sources.table import Progress, Table
 from orderflow.sources.warehouse import Warehouse
@@ -16,27 +17,30 @@ def mart_tables(warehouse: Warehouse, rules: Rules = PRODUCTION) -> list[Table]:
     return [warehouse.table("gold", mart.name) for mart in rules.marts]
 
 
-def refresh_marts(run: Run, rules: Rules = PRODUCTION, progress: Progress | None = None) -> None:
+def refresh_marts(
+    run: Run, rules: Rules = PRODUCTION, progress: Progress | None = None, source: str | None = None
+) -> None:
     """Run the mart layer. No mart is published until all are written, so a failure leaves them in step.
 
-    The clean table is scanned once for all marts; that time counts towards the first one's stage.
+    The clean table, or any catalog table named as ``source``, is scanned once for all marts; that time counts
+    towards the first one's stage.
     """
     with announce_layer("gold"), scratch_scope():
         line_count, summary, written = None, None, []
         for mart, table in zip(rules.marts, mart_tables(run.warehouse, rules)):
             with run.stage(mart.name, line_count) as stage:
                 if summary is None:
-                    lines = run.warehouse.clean.read()
+                    lines = run.warehouse.spark.table(source) if source else run.warehouse.clean.read()
                     stage.rows_in = line_count = announce_input(lines.count())
-                    summary = materialize(summarize(lines, rules.marts))
+                    summary = materialize(summarize(lines, rules.marts, rules.mart_amount))
                 base, rows = table.current(), mart.pick(summary)
                 if base.number and not rules.marts_may_change_schema:
                     require_same_schema(base.schema, rows.schema)
                 folders = table.write_folders(rows)
                 stage.rows_out = table.read_folders(folders, rows.schema).count()
-                written.append((table, base, rows.schema, folders))
-        for table, base, schema, folders in written:
-            table.publish(base, "refresh", schema, folders, progress)
+                written.append((table, base, Contents(rows.schema, folders)))
+        for table, base, contents in written:
+            table.publish(base, "refresh", contents, progress)
 
 
 def read_marts(warehouse: Warehouse, rules: Rules = PRODUCTION) -> DataFrame:

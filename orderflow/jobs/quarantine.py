@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from orderflow.columns import NUMBER_TYPES
 from orderflow.functions.basic import is_positive
 from orderflow.functions.dates import parse_order_date
-from orderflow.functions.status import is_known_status
+from orderflow.functions.status import is_known_status, nearest_status
 from orderflow.jobs.monitoring import Run, Stage
 from orderflow.operators.merge import names_where
+from orderflow.reports.raw_quality import date_repairs
+from orderflow.sources.catalog import Contents
 from orderflow.sources.landing import CsvFiles
 from orderflow.sources.partitioning import Partitioning
+from orderflow.sources.scratch import materialize
 from orderflow.sources.table import Table
 
+_REPLAYED, _ROWS_IN_BOTH = "replayed_quarantine", "rows_in_both_tables"
+
 
 def check_records(files: CsvFiles) -> DataFrame:
     """Every record with the ``reason`` why it is malformed, if it is, and for a bad number its ``bad_column``."""
@@ -60,6 +65,37 @@ def quarantine_raw_rows(run: Run) -> Table:
     return quarantined
 
 
+def replay_quarantine(run: Run) -> DataFrame:
+    """Repair the dates and statuses of quarantined rows, and move those that then pass to the accepted table.
+
+    Returns every row that was in quarantine, repaired, with its ``reasons_before`` and remaining ``reasons``. The
+    accepted table notes which state of the quarantine it has had, so a repeat after a stop releases no row twice.
+    """
+    accepted, quarantined = (run.warehouse.table("bronze", f"{kind}_rows") for kind in ("accepted", "quarantined"))
+    with run.stage("replay_quarantine") as stage:
+        rows, state = quarantined.read(), quarantined.current().number
+        judged = materialize(check_raw_rows(_repaired(rows, run.warehouse.raw.read())))
+        released = judged.where("reasons IS NULL").drop("reasons_before", "reasons")
+        remaining = judged.where("reasons IS NOT NULL").drop("reasons_before")
+        stage.rows_in, stage.rows_out = rows.count(), released.count()
+        if accepted.current().progress.get(_REPLAYED) != state:
+            both = stage.rows_in + accepted.read().count()
+            accepted.append(released, {_REPLAYED: state, _ROWS_IN_BOTH: both})
+        expected, found = accepted.current().progress[_ROWS_IN_BOTH], accepted.read().count() + remaining.count()
+        if found != expected:
+            raise RuntimeError(f"The two tables held {expected} rows, but would hold {found} after the replay.")
+        quarantined.replace(remaining)
+    return judged
+
+
+def _repaired(quarantined: DataFrame, raw: DataFrame) -> DataFrame:
+    """The rows with the dates that the whole raw table suggests, and the nearest known statuses, if any."""
+    dates = date_repairs(raw).select("ingest_id", F.col("suggested_date").cast("string").alias("_date"))
+    status = F.coalesce(F.when(~is_known_status("status"), nearest_status("status")), "status")
+    rows = quarantined.withColumnRenamed("reasons", "reasons_before").join(dates, "ingest_id", "left")
+    return rows.withColumns({"orderdate": F.coalesce("_date", "orderdate"), "status": status}).drop("_date")
+
+
 def _divide(stage: Stage, checked: DataFrame, verdict: list[str], accepted: Table, quarantined: Table) -> None:
     """Replace both tables in one pass over ``checked``, provided that together they hold all rows read.
 
@@ -74,5 +110,5 @@ def _divide(stage: Stage, checked: DataFrame, verdict: list[str], accepted: Tabl
         raise RuntimeError(f"{stage.rows_in} rows were read, but {stage.rows_out} accepted and {set_aside} set aside.")
     if set_aside:
         stage.warn(f"{set_aside} rows were set aside in {quarantined.name}")
-    quarantined.publish(quarantined.current(), "validate", checked.schema, failed)
-    accepted.publish(accepted.current(), "validate", checked.drop(*verdict).schema, passed)
+    quarantined.publish(quarantined.current(), "validate", Contents(checked.schema, failed))
+    accepted.publish(accepted.current(), "validate", Contents(checked.drop(*verdict).schema, passed))

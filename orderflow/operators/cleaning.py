@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -31,6 +31,22 @@ NOTEBOOK_COLUMNS = (
 )
 
 
+class UnreadableDateError(ValueError):
+    """A strict load met an order date that it cannot read."""
+
+
+def has_unreadable_date() -> Column:
+    """Whether a raw row has an order number and a date, as text, that cannot be read."""
+    return F.isnotnull("ordernumber") & F.isnotnull("orderdate") & parse_order_date("orderdate").isNull()
+
+
+def require_readable_dates(raw: DataFrame) -> None:
+    """Raise ``UnreadableDateError`` for any such row, even one that a later row replaces."""
+    if isinstance(raw.select("orderdate").schema[0].dataType, StringType):
+        for order, text in raw.where(has_unreadable_date()).select("ordernumber", "orderdate").take(1):
+            raise UnreadableDateError(f"Unreadable date {text!r} in order {order}.")
+
+
 def parse_dates(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Turn ``orderdate`` into a date. Unreadable text becomes null, or fails the job if ``strict``."""
     supplied = F.col("orderdate")
@@ -83,18 +99,26 @@ def keep_positive_amounts(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Cleaning:
-    """A way to clean raw rows. With ``columns`` left out, extra source columns are carried along."""
+    """A way to clean raw rows. With ``columns`` left out, extra source columns are carried along.
+
+    ``lineage`` names columns of the load, such as ``file_id``, that the clean lines keep.
+    """
 
     dedup_key: Sequence[str] = RAW_KEY
     upper_unknown_status: bool = False
     round_amounts: bool = True
     positive_amounts_only: bool = False
     columns: Sequence[str] | None = None
+    strict_dates: bool = False
+    lineage: Sequence[str] = ()
 
     def apply(self, raw: DataFrame) -> DataFrame:
         """The clean lines of ``raw``, in one shuffle. Dates are parsed as late as the dedup key allows."""
+        if self.strict_dates:
+            require_readable_dates(raw)
         rows = drop_null_orders(raw)
-        return self.derive(deduplicate(parse_dates(rows) if "orderdate" in self.dedup_key else rows, self.dedup_key))
+        rows = parse_dates(rows) if "orderdate" in self.dedup_key else rows
+        return self.derive(deduplicate(rows, self.dedup_key), self.lineage)
 
     def derive(self, raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The steps that treat each row by itself. Of the load's own columns, only those in ``keep`` stay."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.money import exact, exact_product, to_cents
+from orderflow.functions.money import exact, exact_product, from_parts, to_cents, total
 from orderflow.operators.joins import lookup
 from orderflow.operators.schema import conform
 
@@ -16,17 +16,17 @@ _STACKED_SCHEMA = (
     "mart string, ano int, mes int, status_pedido string, vendas_total double, quantidade_total bigint, "
     "linhas bigint, total_pedidos bigint, top_pedidos bigint, _sort_value bigint"
 )
+_COUNTED = ("numero_pedido", "numero_linha_pedido", "quantidade_pedida")
 
 
 def stored_amount() -> Column:
-    """A line's computed amount, as a decimal."""
+    """A line's computed amount, as the clean table holds it."""
     return exact("vendas_calculado")
 
 
-def unrounded_amount() -> Column:
-    """Like ``stored_amount``, but an amount that is a plain floating-point product counts at its exact value."""
-    is_product = F.expr("vendas_calculado = quantidade_pedida * preco_unitario")
-    return F.when(is_product, exact_product("quantidade_pedida", "preco_unitario")).otherwise(stored_amount())
+def recomputed_amount() -> Column:
+    """A line's quantity times its six-place price, free of the error in a stored floating-point product."""
+    return exact_product("quantidade_pedida", "preco_unitario")
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,6 @@ class Mart:
     groups: Sequence[str]
     columns: Mapping[str, str]
     descending_by: str | None = None
-    amount: Callable[[], Column] = stored_amount
 
     def build(self, lines: DataFrame) -> DataFrame:
         """This mart's rows for some clean lines."""
@@ -50,8 +49,8 @@ class Mart:
         return rows.orderBy(F.desc(self.descending_by), *self.groups) if self.descending_by else rows
 
 
-def summarize(lines: DataFrame, marts: Sequence[Mart]) -> DataFrame:
-    """The figures of all groups of several marts, which must share their ``amount``, in one scan.
+def summarize(lines: DataFrame, marts: Sequence[Mart], amount: Callable[[], Column] = stored_amount) -> DataFrame:
+    """The figures of all groups of several marts in one scan. Revenue is the sum of each line's ``amount``.
 
     This is what grouping sets do, except that order numbers are shuffled only for marts that count orders.
     """
@@ -59,15 +58,15 @@ def summarize(lines: DataFrame, marts: Sequence[Mart]) -> DataFrame:
     def only_for(users: Sequence[Mart], column: str) -> Column:
         return F.when(F.col("mart").isin([mart.name for mart in users]), F.col(column))
 
-    (amount,) = {mart.amount for mart in marts}
     groups = dict.fromkeys(group for mart in marts for group in mart.groups)
     order = only_for([mart for mart in marts if "orders" in mart.columns.values()], "numero_pedido")
     return (
-        lines.withColumn("amount", amount())
+        lines.select(*groups, *_COUNTED, amount().alias("amount"))
+        .select(*groups, *_COUNTED, "amount.*")
         .withColumn("mart", F.explode(F.lit([mart.name for mart in marts])))
         .groupBy("mart", *[only_for([m for m in marts if group in m.groups], group).alias(group) for group in groups])
         .agg(
-            to_cents(F.sum("amount")).alias("revenue"),
+            to_cents(total(from_parts("fits", "outsize"))).alias("revenue"),
             F.sum("quantidade_pedida").alias("units"),
             F.count("*").alias("rows"),
             F.count("numero_linha_pedido").alias("numbered_rows"),
@@ -84,11 +83,9 @@ SALES_BY_STATUS = Mart("vendas_status", ["status_pedido"], {**_TOTALS, "total_pe
 BUSIEST_MONTHS = Mart("top_vendas_", ["ano", "mes"], _ORDERS_AND_LINES, "top_pedidos")
 PRODUCTION_MARTS = (SALES_BY_YEAR, SALES_BY_STATUS, BUSIEST_MONTHS)
 
-SALES_BY_MONTH = Mart("vendas_por_mes", ["ano", "mes"], _TOTALS, amount=unrounded_amount)
-ORDERS_BY_STATUS = Mart(
-    "vendas_por_status", ["status_pedido"], {"total_pedidos": "orders", **_TOTALS}, amount=unrounded_amount
-)
-ORDERS_BY_YEAR = Mart("top_vendas", ["ano"], _ORDERS_AND_LINES, amount=unrounded_amount)
+SALES_BY_MONTH = Mart("vendas_por_mes", ["ano", "mes"], _TOTALS)
+ORDERS_BY_STATUS = Mart("vendas_por_status", ["status_pedido"], {"total_pedidos": "orders", **_TOTALS})
+ORDERS_BY_YEAR = Mart("top_vendas", ["ano"], _ORDERS_AND_LINES)
 NOTEBOOK_MARTS = (SALES_BY_MONTH, ORDERS_BY_STATUS, ORDERS_BY_YEAR)
 
 

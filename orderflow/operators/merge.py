@@ -6,13 +6,16 @@ which is the shape in which Spark's adaptive execution splits a hot key.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.basic import quoted
 from orderflow.operators.joins import lookup
 from orderflow.operators.schema import conform
 
+# What a table of changes holds beside the changed rows: the number of the change, and whether it removes the key.
+CHANGE_COLUMNS = "_change int, _removed boolean"
+
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target after ``MERGE ... WHEN MATCHED UPDATE SET * WHEN NOT MATCHED INSERT *``.
@@ -49,6 +52,13 @@ def replace_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return others.unionByName(source, allowMissingColumns=True)
 
 
+def apply_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The target, in which each key that ``changes`` mention has the rows of its latest change instead of its own."""
+    ranked = changes.withColumn("_rank", F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("_change"))))
+    latest = ranked.where("_rank = 1 AND NOT _removed").drop("_rank", "_change", "_removed")
+    return lookup(target, changes.select(*keys), keys, "left_anti").unionByName(latest)
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the given order, joined by commas."""
     return F.concat_ws(",", *[F.when(condition, name) for name, condition in conditions.items()])

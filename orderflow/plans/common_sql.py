@@ -36,7 +36,9 @@ def cents(amount: str) -> str:
     return f"round({amount}, 2)::VARCHAR::DOUBLE"
 
 
-REVENUE = cents(f"sum({exact('vendas_calculado')})")
+_FITTING_REVENUE = cents(f"sum(coalesce({exact('vendas_calculado')}, 0)) FILTER (isfinite(vendas_calculado))")
+_OUTSIZE_REVENUE = "sum(if(isfinite(vendas_calculado) AND abs(vendas_calculado) >= 1e21, vendas_calculado, 0))"
+REVENUE = f"({_FITTING_REVENUE} + {_OUTSIZE_REVENUE})"
 UNITS = "sum(quantidade_pedida)::BIGINT"
 LINE_AMOUNT = cents(f"quantityordered * {exact('priceeach')}")
 
@@ -105,6 +107,15 @@ def number(text: str, kind: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS {kind}) END"
 
 
+NARROWEST_TYPE = f"""CASE WHEN count(field) = 0 THEN 'string'
+    WHEN count({number("field", "int")}) = count(field) THEN 'int'
+    WHEN count({number("field", "bigint")}) = count(field) THEN 'bigint'
+    WHEN count({number("field", "double")}) = count(field) THEN 'double'
+    WHEN bool_and(regexp_full_match(field, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(field AS DATE) NOTNULL)
+        THEN 'date'
+    ELSE 'string' END"""
+
+
 def _field(name: str) -> str:
     return f"nullif(fields[list_position(names, '{name}')], '')"
 

@@ -1,23 +1,31 @@
 """The raw, clean and mart layers, alone and as one flow. Each plan returns what it wrote, read back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.columns import SOURCE_COLUMNS
+from orderflow.functions.basic import quoted, sql_text
 from orderflow.jobs.clean import load_clean
 from orderflow.jobs.flow import run_flow
 from orderflow.jobs.marts import read_marts, refresh_marts
 from orderflow.jobs.monitoring import Run
-from orderflow.jobs.raw import load_expected_files, load_landing_folder
-from orderflow.jobs.rules import NOTEBOOK, PRODUCTION, Rules
+from orderflow.jobs.raw import extra_columns, load_expected_files, load_landing_folder
+from orderflow.jobs.rules import NOTEBOOK, NOTEBOOK_RECOMPUTED, PRODUCTION, Rules
 from orderflow.jobs.statistics import collect_statistics, column_statistics, layer_contents
+from orderflow.jobs.withholding import date_faults, hold_back
+from orderflow.operators.cleaning import UnreadableDateError
 from orderflow.plans.trial import trial_warehouse
 from orderflow.sources.dataset import AUDIT, CLEAN, RAW, UPLOADS, Dataset
 from orderflow.sources.landing import CsvFiles
+from orderflow.sources.scratch import materialize
 from orderflow.sources.warehouse import Warehouse
 
 # Columns that some senders add to their files.
 _OPTIONAL_COLUMNS = ("channel", "note")
+# Where a listing of inferred values puts those of each type.
+_VALUE_COLUMNS = {"bigint": "whole_value", "double": "double_value", "date": "date_value", "string": "text_value"}
 
 
 def raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +44,24 @@ def raw_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return sender_columns(warehouse.raw.read(), "file_id", "arrived_at")
 
 
+def inferred_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed CSV files with inferred types for their undeclared columns, and list those columns' values."""
+    warehouse = trial_warehouse(spark, data_dir, UPLOADS)
+    with Run(warehouse) as run:
+        load_landing_folder(run, infer_types=True)
+    raw, extra = warehouse.raw.read(), extra_columns(CsvFiles.from_uploads(Dataset(spark, data_dir).uploads()))
+
+    def cell(name: str, value: Column, kind: str) -> Column:
+        own = "bigint" if kind == "int" else kind
+        slots = [(value if of == own else F.lit(None)).cast(of).alias(slot) for of, slot in _VALUE_COLUMNS.items()]
+        labels = F.lit(name).alias("column_name"), F.lit(kind).alias("column_type")
+        return F.when(value.isNotNull(), F.struct(*labels, *slots))
+
+    cells = [cell(name, F.col(quoted(column)), dict(raw.dtypes)[column]) for name, column in extra.items()]
+    no_cell = cell("", F.lit(None), "string")
+    return raw.select("file_id", "record_no", F.inline(F.array_compact(F.array(no_cell, *cells))))
+
+
 def schema_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the files with the expected header, and return the audit row written for each file."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -64,6 +90,27 @@ def clean_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.clean.read()
 
 
+def strict_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try a clean load that fails on unreadable dates; then hold back the deliveries at fault and load the others."""
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    rules = replace(PRODUCTION, cleaning=replace(PRODUCTION.cleaning, lineage=["file_id"])).with_strict_dates()
+    faults = materialize(date_faults(warehouse.raw.read()))
+    with Run(warehouse) as run:
+        try:
+            load_clean(run, rules)
+        except UnreadableDateError:
+            hold_back(run, faults.where("bad_rows > 0"), "unreadable date")
+            load_clean(run, rules)
+    return faults.join(warehouse.clean.read().groupBy("file_id").count(), "file_id", "left").selectExpr(
+        "file_id",
+        "IF(bad_rows > 0, 'held', 'loaded') AS outcome",
+        "row_count",
+        "bad_rows",
+        "first_bad_text",
+        "zeroifnull(count) AS clean_rows",
+    )
+
+
 def notebook_clean_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the clean table from the raw one by the notebook rules."""
     return _load_clean(trial_warehouse(spark, data_dir, RAW), NOTEBOOK)
@@ -94,12 +141,25 @@ def files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def notebook_files_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the flow by the notebook rules on an empty warehouse."""
+    """Run the flow by the notebook rules on an empty warehouse, with revenue recomputed from six-place prices."""
     warehouse = trial_warehouse(spark, data_dir, UPLOADS)
-    run_flow(warehouse, NOTEBOOK)
+    run_flow(warehouse, NOTEBOOK_RECOMPUTED)
     return read_marts(warehouse, NOTEBOOK)
 
 
+def catalog_table_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a clean table and the marts, by names alone, from raw rows that are an ordinary table in the catalog."""
+    warehouse = trial_warehouse(spark, data_dir)
+    exports, target = warehouse.namespace("exports"), f"{warehouse.namespace('silver')}.order_lines"
+    spark.sql(f"CREATE SCHEMA {exports} LOCATION {sql_text(f'{warehouse.root}/exports')}")
+    rows = Dataset(spark, data_dir).raw().withColumnsRenamed({name: name.upper() for name in SOURCE_COLUMNS})
+    rows.withColumn("SEASON", F.year("arrived_at")).write.saveAsTable(f"{exports}.lines", partitionBy="SEASON")
+    with Run(warehouse) as run:
+        load_clean(run, source=f"{exports}.lines", target=target)
+        refresh_marts(run, source=target)
+    return read_marts(warehouse)
+
+
 def next_run_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the production flow on filled layers, stopping after the append and after the merge and resuming."""
     warehouse = trial_warehouse(spark, data_dir, UPLOADS, RAW, CLEAN)

@@ -2,8 +2,11 @@
 
 from orderflow.plans.common_sql import (
     CLEAN_COLUMNS,
+    CSV_RECORDS,
     LANDED_ROWS,
+    NARROWEST_TYPE,
     NOTEBOOK_COLUMNS,
+    ORDER_DAY,
     REVENUE,
     SOURCE_COLUMNS,
     UNITS,
@@ -85,3 +88,32 @@ NOTEBOOK_MARTS_OF_LANDED_FILES = _notebook_marts(
 
 _LANDED_FIRST = "record_no IS NOT NULL DESC, arrived_at DESC, ingest_id DESC, file_id DESC, record_no DESC"
 MARTS_AFTER_NEXT_RUN = marts_of(_merged(cleaned(_OLD_AND_LANDED_ROWS, _LANDED_FIRST), CLEAN_COLUMNS))
+MARTS_OF_RAW_ROWS = marts_of(CLEAN_LINES)
+
+INFERRED_VALUES = f"""
+WITH cells AS (
+    SELECT * FROM (
+        SELECT file_id, record_no, names, unnest(names) AS column_name, unnest(fields) AS field,
+            generate_subscripts(names, 1) AS field_no
+        FROM ({CSV_RECORDS}))
+    WHERE field <> '' AND column_name <> '' AND field_no = list_position(names, column_name)
+        AND NOT list_contains(string_split('{SOURCE_COLUMNS}', ', '), column_name)),
+kinds AS (SELECT column_name, {NARROWEST_TYPE} AS column_type FROM cells GROUP BY 1)
+SELECT file_id, record_no, column_name, column_type,
+    if(column_type IN ('int', 'bigint'), TRY_CAST(field AS BIGINT), NULL) AS whole_value,
+    if(column_type = 'double', TRY_CAST(field AS DOUBLE), NULL) AS double_value,
+    if(column_type = 'date', TRY_CAST(field AS DATE), NULL) AS date_value,
+    if(column_type = 'string', field, NULL) AS text_value
+FROM cells JOIN kinds USING (column_name)"""
+
+_SOUND_DELIVERIES = "(SELECT * FROM raw_order_lines SEMI JOIN (FROM faults WHERE bad_rows = 0) USING (file_id))"
+STRICT_LOAD_OUTCOMES = f"""
+WITH faults AS (
+    SELECT file_id, count(*) AS row_count, count(*) FILTER (is_bad) AS bad_rows,
+        arg_min(orderdate, ingest_id) FILTER (is_bad) AS first_bad_text
+    FROM (SELECT *, ordernumber NOTNULL AND orderdate NOTNULL AND {ORDER_DAY} IS NULL AS is_bad FROM raw_order_lines)
+    GROUP BY 1),
+loaded AS (SELECT file_id, count(*) AS lines FROM ({cleaned(_SOUND_DELIVERIES, columns="file_id")}) GROUP BY 1)
+SELECT file_id, if(bad_rows > 0, 'held', 'loaded') AS outcome, row_count, bad_rows, first_bad_text,
+    coalesce(lines, 0) AS clean_rows
+FROM faults LEFT JOIN loaded USING (file_id)"""

@@ -7,13 +7,13 @@ from orderflow.plans.common_sql import (
     EXPECTED_COLUMNS,
     KNOWN_STATUSES,
     NEWEST_FIRST,
+    NARROWEST_TYPE,
     ORDER_DAY,
     SOURCE_COLUMNS,
     cents,
     changed_columns,
     cleaned,
     exact,
-    number,
     same_key,
 )
 
@@ -25,13 +25,7 @@ filled AS (
         SELECT file_id, generate_subscripts(fields, 1) AS field_no, unnest(fields) AS field FROM ({CSV_RECORDS}))
     WHERE field <> '')
 SELECT file_id, field_no::INT AS field_no, column_name,
-    CASE WHEN count(field) = 0 THEN 'string'
-        WHEN count({number("field", "int")}) = count(field) THEN 'int'
-        WHEN count({number("field", "bigint")}) = count(field) THEN 'bigint'
-        WHEN count({number("field", "double")}) = count(field) THEN 'double'
-        WHEN bool_and(regexp_full_match(field, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(field AS DATE) NOTNULL)
-            THEN 'date'
-        ELSE 'string' END AS inferred_type,
+    {NARROWEST_TYPE} AS inferred_type,
     count(field) AS filled_count
 FROM headers LEFT JOIN filled USING (file_id, field_no)
 GROUP BY 1, 2, 3"""
@@ -67,15 +61,17 @@ LEFT JOIN (SELECT file_id, record_no, arg_min(column_name, field_no) AS leftmost
 USING (file_id, record_no)
 WHERE reason IS NOT NULL"""
 
-INVALID_RAW_ROWS = f"""
-SELECT ingest_id, file_id, ordernumber, orderlinenumber, concat_ws(',',
+FAILED_RULES = f"""concat_ws(',',
     if(ordernumber IS NULL, 'no_order', NULL),
     if(orderlinenumber IS NULL, 'no_line', NULL),
     if({ORDER_DAY} IS NULL, 'bad_date', NULL),
     if(upper(status) IN ({KNOWN_STATUSES}), NULL, 'bad_status'),
     if(quantityordered > 0, NULL, 'bad_quantity'),
     if(priceeach > 0 AND isfinite(priceeach), NULL, 'bad_price'),
-    if(sales > 0 AND isfinite(sales), NULL, 'bad_sales')) AS reasons
+    if(sales > 0 AND isfinite(sales), NULL, 'bad_sales'))"""
+
+INVALID_RAW_ROWS = f"""
+SELECT ingest_id, file_id, ordernumber, orderlinenumber, {FAILED_RULES} AS reasons
 FROM raw_order_lines WHERE reasons <> ''"""
 
 AMOUNT_MISMATCHES = f"""

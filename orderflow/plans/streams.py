@@ -66,16 +66,17 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_correction_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the arriving rows that would change the quantity or price of a clean line."""
     warehouse = trial_warehouse(spark, data_dir, CLEAN)
-    corrections = warehouse.table("logs", "correction_alerts")
-    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_corrections(rows, warehouse.clean, corrections))
+    figures, corrections = warehouse.table("silver", "line_figures"), warehouse.table("logs", "correction_alerts")
+    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_corrections(rows, warehouse.clean, figures, corrections))
     return corrections.read()
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the open orders that had no news for more than 30 days."""
     warehouse = trial_warehouse(spark, data_dir)
-    activity, stalled = warehouse.table("silver", "order_activity"), warehouse.table("logs", "stalled_orders")
-    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_stalled_orders(rows, activity, stalled))
+    activity, waiting = warehouse.table("silver", "order_activity"), warehouse.table("silver", "waiting_orders")
+    stalled = warehouse.table("logs", "stalled_orders")
+    _replay_raw(warehouse, data_dir, lambda rows: alerts.watch_stalled_orders(rows, activity, waiting, stalled))
     return stalled.read()
 
 

@@ -1,4 +1,4 @@
-"""Keeping the tables right between full loads: staged batches, rollback, backfill, repair and compaction."""
+"""Keeping the tables right between full loads: staged batches, rollback, backfill, repairs, compaction, archiving."""
 
 from functools import reduce
 
@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.columns import CLEAN_KEY, MONTH
-from orderflow.jobs import batches, maintenance
+from orderflow.functions.basic import is_finite
+from orderflow.jobs import batches, maintenance, quarantine, withholding
+from orderflow.jobs.clean import load_clean
 from orderflow.jobs.incremental import BY_MONTH, IncrementalMart
 from orderflow.jobs.monitoring import Run
 from orderflow.operators.cleaning import PRODUCTION_CLEANING
+from orderflow.operators.joins import lookup
 from orderflow.operators.merge import merge
 from orderflow.operators.schema import conform
 from orderflow.plans.trial import trial_warehouse
@@ -68,7 +71,7 @@ def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     with Run(warehouse) as run:
         for batch in batches.pending_batches(warehouse.clean, staged):
             batches.apply_batches(run, staged, [batch])
-            states.append(state(batch, mart.catch_up(staged.where(F.col("batch_no") == batch)).number))
+            states.append(state(batch, mart.catch_up().number))
     return reduce(DataFrame.unionByName, states).where("batch_no IS NOT NULL")
 
 
@@ -92,3 +95,34 @@ def raw_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     with Run(warehouse) as run:
         maintenance.compact(run, warehouse.raw)
     return maintenance.arrival_months(warehouse.raw)
+
+
+def raw_archive(spark: SparkSession, data_dir: str, days: int = 180) -> DataFrame:
+    """Move superseded and keyless raw rows older than ``days`` to an archive, and return the rows of both tables."""
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    with Run(warehouse) as run:
+        tables = {"raw": warehouse.raw, "archive": maintenance.archive_superseded(run, days)}
+    return DataFrame.unionByName(*[table.read().withColumn("kept_in", F.lit(name)) for name, table in tables.items()])
+
+
+def delivery_withdrawal(spark: SparkSession, data_dir: str, highest_price: float = 1000) -> DataFrame:
+    """Take the deliveries with an implausible price back out of the clean table, and return the lines that changed."""
+    warehouse = trial_warehouse(spark, data_dir, RAW)
+    faulty = warehouse.raw.read().where(is_finite("priceeach") & (F.col("priceeach") > highest_price))
+    with Run(warehouse) as run:
+        load_clean(run)
+        before = warehouse.clean.read_version(warehouse.clean.current().number)
+        lines = withholding.withdraw(run, faulty)
+    for name, state in {"amount_before": before, "amount_after": warehouse.clean.read()}.items():
+        lines = lookup(lines, state.selectExpr(*CLEAN_KEY, f"vendas_calculado AS {name}"), CLEAN_KEY, "left")
+    action = "IF(restored_ingest_id IS NULL, 'deleted', 'restored') AS action"
+    return lines.selectExpr(*CLEAN_KEY, action, *lines.columns[len(CLEAN_KEY) :])
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair the dates and statuses of quarantined raw rows, and release those that then pass."""
+    with Run(trial_warehouse(spark, data_dir, RAW)) as run:
+        quarantine.quarantine_raw_rows(run)
+        judged = quarantine.replay_quarantine(run)
+    outcome = "coalesce(reasons, '') AS reasons_after", "reasons IS NULL AS released"
+    return judged.selectExpr("ingest_id", "orderdate", "status", "reasons_before", *outcome)

@@ -1,7 +1,18 @@
 """The results of ``plans.upkeep`` in DuckDB SQL."""
 
-from orderflow.plans.common_sql import CLEAN_COLUMNS, REVENUE, UNITS, cents, changed_columns, cleaned, exact, same_key
+from orderflow.plans.common_sql import (
+    CLEAN_COLUMNS,
+    NEWEST_FIRST,
+    REVENUE,
+    UNITS,
+    cents,
+    changed_columns,
+    cleaned,
+    exact,
+    same_key,
+)
 from orderflow.plans.layers_sql import MERGED_LINES
+from orderflow.plans.quality_sql import DATE_REPAIRS, FAILED_RULES, INVALID_RAW_ROWS, STATUS_SPELLINGS
 
 
 def _table_after(batches: str) -> str:
@@ -71,3 +82,32 @@ SELECT ano, mes, count(*) AS rows_before, count(*) FILTER (NOT is_copy) AS rows_
     coalesce({cents(f"sum({exact('vendas_calculado')}) FILTER (is_copy)")}, 0) AS overstated
 FROM (SELECT *, row_number() OVER (PARTITION BY {CLEAN_COLUMNS}) > 1 AS is_copy FROM stored_order_lines)
 GROUP BY ano, mes"""
+
+RAW_AND_ARCHIVED_ROWS = f"""
+SELECT *, if(
+    (ordernumber IS NULL OR row_number() OVER (PARTITION BY ordernumber, orderlinenumber ORDER BY {NEWEST_FIRST}) > 1)
+        AND arrived_at < max(arrived_at) OVER () - INTERVAL 180 DAYS,
+    'archive', 'raw') AS kept_in
+FROM raw_order_lines"""
+
+_ORIGIN = "numero_pedido, numero_linha_pedido, vendas_calculado, ingest_id, file_id"
+WITHDRAWN_LINES = f"""
+WITH faulty AS (SELECT file_id FROM raw_order_lines WHERE isfinite(priceeach) AND priceeach > 1000),
+was AS (SELECT * FROM ({cleaned(columns=_ORIGIN)}) SEMI JOIN faulty USING (file_id)),
+remains AS ({cleaned("(FROM raw_order_lines ANTI JOIN faulty USING (file_id))", columns=_ORIGIN)})
+SELECT was.numero_pedido, was.numero_linha_pedido, if(remains.ingest_id IS NULL, 'deleted', 'restored') AS action,
+    was.ingest_id AS withdrawn_ingest_id, remains.ingest_id AS restored_ingest_id,
+    was.vendas_calculado AS amount_before, remains.vendas_calculado AS amount_after
+FROM was LEFT JOIN remains ON {same_key("was", "remains")}"""
+
+REPLAYED_ROWS = f"""
+WITH repaired AS (
+    SELECT raw.* REPLACE (
+        coalesce(suggested_date::VARCHAR, raw.orderdate) AS orderdate,
+        coalesce(if(reasons LIKE '%bad_status%', suggestion, NULL), raw.status) AS status), reasons AS reasons_before
+    FROM raw_order_lines raw
+    JOIN ({INVALID_RAW_ROWS}) invalid ON invalid.ingest_id = raw.ingest_id
+    LEFT JOIN ({DATE_REPAIRS}) dates ON dates.ingest_id = raw.ingest_id
+    LEFT JOIN ({STATUS_SPELLINGS}) spellings ON spellings.status = raw.status)
+SELECT ingest_id, orderdate, status, reasons_before, {FAILED_RULES} AS reasons_after, reasons_after = '' AS released
+FROM repaired"""

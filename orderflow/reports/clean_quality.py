@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.columns import CLEAN_KEY, CLEAN_VALUES, MONTH
 from orderflow.functions.basic import is_positive
 from orderflow.functions.fingerprints import group_fingerprint
-from orderflow.functions.money import cents_or_zero, exact, to_cents
+from orderflow.functions.money import cents_or_zero, exact, minus, rounded, to_cents, to_double, total
 from orderflow.operators.joins import lookup
 from orderflow.operators.merge import names_where
 from orderflow.operators.ordered import OrderedGroups
@@ -45,7 +45,7 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
     """Rows and revenue of each month in two states of the clean table, such as two versions or a trial merge."""
     sides = {"before": before, "after": after}
     totals = [
-        lines.groupBy(*MONTH).agg(F.count("*").alias(f"rows_{side}"), F.sum(exact("vendas_calculado")).alias(side))
+        lines.groupBy(*MONTH).agg(F.count("*").alias(f"rows_{side}"), total(exact("vendas_calculado")).alias(side))
         for side, lines in sides.items()
     ]
     return (
@@ -53,7 +53,7 @@ def compare_months(before: DataFrame, after: DataFrame) -> DataFrame:
         .groupBy(*MONTH)
         .agg(
             *[F.zeroifnull(F.sum(f"rows_{side}")).alias(f"rows_{side}") for side in sides],
-            *[cents_or_zero(F.sum(side)).alias(f"revenue_{side}") for side in sides],
+            *[cents_or_zero(total(side)).alias(f"revenue_{side}") for side in sides],
         )
     )
 
@@ -108,19 +108,24 @@ def unusual_prices(lines: DataFrame, threshold: float = 3.5) -> DataFrame:
 
 
 def amount_factors(lines: DataFrame) -> DataFrame:
-    """Per year, how often the reported amount is which whole percentage of the computed one."""
-    amounts = lines.withColumns(
-        {"reported": F.round(exact("vendas"), 2), "computed": F.round(exact("vendas_calculado"), 2)}
-    )
+    """Per year, how often the reported amount is which whole percentage of the computed one.
+
+    A percentage too large for 64 bits is null.
+    """
+    amounts = lines.withColumns({"reported": rounded(exact("vendas")), "computed": rounded(exact("vendas_calculado"))})
+    reported, computed = to_double("reported"), to_double("computed")
+    roughly = (reported / computed * 100 + 0.5).try_cast("bigint")
     # Adding half the divisor before an integer division takes halves up, and is exact.
-    percent = F.expr("(200 * reported + computed) div (2 * computed)")
+    exactly = F.expr("(200 * reported.fits + computed.fits) div (2 * computed.fits)")
+    both_fit = F.expr("reported.fits > 0 AND computed.fits > 0")
+    percent = F.when(both_fit & roughly.isNotNull(), exactly).otherwise(roughly)
     factors = materialize(
-        amounts.where("reported > 0 AND computed > 0")
+        amounts.where((reported > 0) & (computed > 0))
         .groupBy("ano", percent.alias("factor_percent"))
         .agg(
             F.count("*").alias("linhas"),
             F.count_distinct("numero_pedido").alias("pedidos"),
-            to_cents(F.expr("sum(reported - computed)")).alias("gap_total"),
+            to_cents(total(minus("reported", "computed"))).alias("gap_total"),
         )
     )
     in_years = lookup(factors, factors.groupBy("ano").agg(F.sum("linhas").alias("year_lines")), ["ano"])

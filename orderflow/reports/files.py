@@ -4,39 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.columns import NUMBER_TYPES, SOURCE_COLUMNS
-from orderflow.functions.csv import header_names, parse_field, split_fields
-from orderflow.functions.dates import ISO_DATE
+from orderflow.functions.csv import common_type, header_names, split_fields, type_level
 from orderflow.functions.fingerprints import group_fingerprint
 from orderflow.operators.joins import lookup
 from orderflow.sources.landing import CsvFiles
 from orderflow.sources.scratch import materialize
 
-# From narrowest to widest; a number fits every number type from its own on.
-_INFERRED_TYPES = ("int", "bigint", "double", "date", "string")
-
 
 def infer_column_types(files: CsvFiles) -> DataFrame:
     """For each file and header field, the narrowest type that fits all its values, and how many there are."""
-    double, date, string = (_INFERRED_TYPES.index(name) for name in ("double", "date", "string"))
-    value = F.col("value")
-    narrowest = F.coalesce(
-        *[F.when(parse_field(value, _INFERRED_TYPES[level]).isNotNull(), level) for level in range(double + 1)],
-        F.when(value.rlike(ISO_DATE) & value.try_cast("date").isNotNull(), date).otherwise(string),
-    )
     seen = (
         files.records.select("file_id", F.posexplode(split_fields("record_text")).alias("index", "value"))
-        .where(value != "")
-        .withColumn("level", narrowest)
+        .where("value <> ''")
+        .withColumn("level", type_level("value"))
         .groupBy("file_id", "index")
-        .agg(F.min("level").alias("lowest"), F.max("level").alias("highest"), F.count("*").alias("filled"))
+        .agg(common_type("level").alias("kind"), F.count("*").alias("filled"))
     )
-    level = F.when(F.expr(f"highest <= {double} OR lowest = highest"), F.col("highest")).otherwise(string)
     columns = files.files.select("file_id", F.posexplode(split_fields("header")).alias("index", "column_name"))
     return columns.join(seen, ["file_id", "index"], "left").select(
         "file_id",
         (F.col("index") + 1).alias("field_no"),
         "column_name",
-        F.get(F.lit(list(_INFERRED_TYPES)), level).alias("inferred_type"),
+        F.coalesce("kind", F.lit("string")).alias("inferred_type"),
         F.zeroifnull("filled").alias("filled_count"),
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.columns import RAW_KEY
 from orderflow.functions.dates import month_start, parse_order_date, seconds_between
-from orderflow.functions.money import cents_or_zero, exact_product
+from orderflow.functions.money import cents_or_zero, exact_product, rounded, total
 from orderflow.functions.status import OPEN_STATUSES
 from orderflow.operators.cleaning import drop_null_orders
 from orderflow.operators.dedup import earliest_per_key, latest_per_key
@@ -111,7 +111,7 @@ def restatements(raw: DataFrame) -> DataFrame:
         *RAW_KEY,
         "known_from",
         month_start(parse_order_date("orderdate")).alias("month_start"),
-        F.round(exact_product("quantityordered", "priceeach"), 2).alias("amount"),
+        rounded(exact_product("quantityordered", "priceeach")).alias("amount"),
     )
     newest_first = Window.partitionBy(*RAW_KEY).orderBy(F.desc("known_from"))
     states = states.withColumns(
@@ -128,8 +128,8 @@ def restatements(raw: DataFrame) -> DataFrame:
         states.where(F.isnotnull("month_start") & (closing | final))
         .groupBy("month_start")
         .agg(
-            cents_or_zero(F.sum(F.when(closing, F.col("amount")))).alias("closing_revenue"),
-            cents_or_zero(F.sum(F.when(final, F.col("amount")))).alias("final_revenue"),
+            cents_or_zero(total(F.when(closing, F.col("amount")))).alias("closing_revenue"),
+            cents_or_zero(total(F.when(final, F.col("amount")))).alias("final_revenue"),
             (F.count_if(final) - F.count_if(in_both)).alias("added_lines"),
             (F.count_if(closing) - F.count_if(in_both)).alias("removed_lines"),
             F.count_if(in_both & F.expr("NOT amount <=> final_amount")).alias("changed_lines"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.columns import MONTH
-from orderflow.functions.money import exact, money_total, to_cents
+from orderflow.functions.money import exact, from_parts, minus, money_total, rounded, times, to_cents, to_double, total
 from orderflow.operators.dedup import top_per_key
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import OrderedGroups
@@ -28,7 +28,7 @@ def totals(lines: DataFrame) -> DataFrame:
     by_status = lines.groupBy("numero_pedido", "status_pedido").agg(
         F.count("*").alias("rows"),
         F.count("numero_linha_pedido").alias("linhas"),
-        F.sum(exact("vendas_calculado")).alias("amount"),
+        total(exact("vendas_calculado")).alias("amount"),
         F.sum("quantidade_pedida").alias("units"),
         F.min("data_pedido").alias("first_date"),
         F.max("data_pedido").alias("last_date"),
@@ -36,7 +36,7 @@ def totals(lines: DataFrame) -> DataFrame:
     most_rows_first = F.when(F.isnotnull("status_pedido"), F.struct(-F.col("rows"), "status_pedido"))
     return by_status.groupBy("numero_pedido").agg(
         F.sum("linhas").alias("linhas"),
-        to_cents(F.sum("amount")).alias("vendas_total"),
+        to_cents(total("amount")).alias("vendas_total"),
         F.sum("units").alias("quantidade_total"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -50,7 +50,7 @@ def value_percentiles(lines: DataFrame) -> DataFrame:
     quarter = ("ano", "trimestre")
     values = lines.groupBy(*quarter, "numero_pedido").agg(money_total("vendas_calculado").alias("value"))
     counts = materialize(values.where("value IS NOT NULL").groupBy(*quarter, "value").count())
-    mean = F.sum(exact("value") * F.col("count")).cast("double") / F.sum("count")
+    mean = to_double(total(times(exact("value"), "count"))) / F.sum("count")
     means = counts.groupBy(*quarter).agg(F.sum("count").alias("pedidos"), mean.alias("mean_value"))
     percentiles = exact_quantiles(counts, quarter, {"p25": 0.25, "p50": 0.5, "p90": 0.9, "p99": 0.99})
     return lookup(means, percentiles, quarter)
@@ -58,19 +58,24 @@ def value_percentiles(lines: DataFrame) -> DataFrame:
 
 def abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
     """All orders with positive revenue, ranked, and classed by the share of revenue that those before them hold."""
-    amount = F.round(F.sum(exact("vendas_calculado")), 2)
-    orders = materialize(lines.groupBy("numero_pedido").agg(amount.alias("amount")).where("amount > 0"))
-    grand_total = F.lit(orders.agg(F.sum("amount")).first()[0]).cast("decimal(34,2)")
-    largest_first = OrderedGroups.of(orders.withColumn("negated", -F.col("amount")), [], ["negated", "numero_pedido"])
-    ranked = largest_first.running_totals(sort_rank=F.lit(1), reached="amount").rows()
+    orders = lines.groupBy("numero_pedido").agg(rounded(total(exact("vendas_calculado"))).alias("amount"))
+    orders = orders.select("numero_pedido", "amount.*", to_double("amount").alias("vendas_total"))
+    orders = materialize(orders.where("vendas_total > 0"))
+    all_fits, all_outsize = orders.agg(F.sum("fits"), F.sum("outsize")).first()
+    grand_total = from_parts(F.lit(all_fits).cast("decimal(34,2)"), F.lit(all_outsize).cast("double"))
+    negated = orders.withColumns({"negated": -F.col("vendas_total"), "negated_cents": -F.col("fits")})
+    largest_first = OrderedGroups.of(negated, [], ["negated", "negated_cents", "numero_pedido"])
+    ranked = largest_first.running_totals(sort_rank=F.lit(1), fits_so_far="fits", outsize_so_far="outsize").rows()
+    reached = from_parts("fits_so_far", "outsize_so_far")
+    before = from_parts(F.expr("fits_so_far - fits"), F.expr("outsize_so_far - outsize"))
 
     def starts_below(percent: int) -> Column:
-        return (F.col("reached") - F.col("amount")) * 100 < grand_total * percent
+        return to_double(minus(times(before, F.lit(100)), times(grand_total, F.lit(percent)))) < 0
 
     return ranked.select(
         "numero_pedido",
-        to_cents("amount").alias("vendas_total"),
+        "vendas_total",
         "sort_rank",
-        (F.col("reached").cast("double") / grand_total.cast("double")).alias("cumulative_share"),
+        (to_double(reached) / to_double(grand_total)).alias("cumulative_share"),
         F.when(starts_below(a_percent), "A").when(starts_below(b_percent), "B").otherwise("C").alias("abc_class"),
     )

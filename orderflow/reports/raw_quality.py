@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.columns import RAW_KEY
 from orderflow.functions.dates import ISO_DATE, guess_order_date, month_start, parse_order_date
-from orderflow.functions.money import exact, exact_product
+from orderflow.functions.money import exact, exact_product, minus, rounded, to_cents, to_double
 from orderflow.functions.status import is_known_status, nearest_status
 from orderflow.operators.cleaning import DATE_AND_LINE, deduplicate, drop_null_orders, parse_dates
 from orderflow.operators.joins import lookup
@@ -14,10 +14,10 @@ from orderflow.operators.sampling import stratified_sample
 
 def amount_mismatches(raw: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Rows whose reported amount is more than ``tolerance`` away from quantity times price."""
-    computed = raw.withColumn("computed", F.round(exact_product("quantityordered", "priceeach"), 2))
-    compared = computed.withColumn("difference", F.round(exact("sales") - F.col("computed"), 2))
-    return compared.where(F.abs("difference") > exact(F.lit(tolerance))).selectExpr(
-        "ingest_id", *RAW_KEY, "sales", "double(computed) AS computed", "double(difference) AS difference"
+    computed = raw.withColumn("computed", rounded(exact_product("quantityordered", "priceeach")))
+    compared = computed.withColumn("difference", to_cents(minus(exact("sales"), "computed")))
+    return compared.where(F.abs("difference") > tolerance).select(
+        "ingest_id", *RAW_KEY, "sales", to_double("computed").alias("computed"), "difference"
     )
 
 

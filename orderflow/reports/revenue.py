@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderflow.columns import MONTH
 from orderflow.functions.basic import is_finite
 from orderflow.functions.dates import month_start
-from orderflow.functions.money import cents_or_zero, exact, to_cents
+from orderflow.functions.money import cents_or_zero, exact, from_parts, minus, rounded, to_cents, to_double, total
 from orderflow.functions.status import TRANSLATIONS
 from orderflow.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ def rollup(lines: DataFrame) -> DataFrame:
     groups = (*_PERIODS["month"], "status_pedido")
     # The eight grouping sets copy each input row, so lines are first summed up per order.
     per_order = lines.groupBy(*groups, "numero_pedido").agg(
-        F.sum(exact("vendas_calculado")).alias("amount"),
+        total(exact("vendas_calculado")).alias("amount"),
         F.sum("quantidade_pedida").alias("units"),
         F.count("*").alias("rows"),
     )
@@ -29,7 +29,7 @@ def rollup(lines: DataFrame) -> DataFrame:
     totals = per_order.groupingSets(sets, *groups).agg(
         F.coalesce(*finest, F.lit("all")).alias("period_level"),
         (F.grouping("status_pedido") == 0).alias("by_status"),
-        to_cents(F.sum("amount")).alias("vendas_total"),
+        to_cents(total("amount")).alias("vendas_total"),
         F.sum("units").alias("quantidade_total"),
         F.sum("rows").alias("linhas"),
         F.count_distinct("numero_pedido").alias("pedidos"),
@@ -44,14 +44,14 @@ def status_mix(lines: DataFrame) -> DataFrame:
     parts = {name.lower().replace(" ", "_"): status == name for name in TRANSLATIONS.values()}
     parts["outros"] = status.isNull() | ~status.isin(*TRANSLATIONS.values())
     parts["net_revenue"] = ~cancelled
-    amounts = lines.groupBy(*MONTH, status).agg(F.sum(exact("vendas_calculado")).alias("amount"))
+    amounts = lines.groupBy(*MONTH, status).agg(total(exact("vendas_calculado")).alias("amount"))
     orders = lines.groupBy(*MONTH, "numero_pedido").agg(F.max(cancelled.cast("int")).alias("was_cancelled"))
     shares = orders.groupBy(*MONTH).agg(F.avg("was_cancelled").alias("share"))
     return (
         amounts.unionByName(shares, allowMissingColumns=True)
         .groupBy(*MONTH)
         .agg(
-            *[cents_or_zero(F.sum(F.when(part, F.col("amount")))).alias(name) for name, part in parts.items()],
+            *[cents_or_zero(total(F.when(part, F.col("amount")))).alias(name) for name, part in parts.items()],
             F.max("share").alias("cancelled_order_share"),
         )
     )
@@ -62,23 +62,25 @@ def growth_by_month(lines: DataFrame) -> DataFrame:
     months = (
         lines.where("data_pedido IS NOT NULL")
         .groupBy(month_start("data_pedido").alias("month"))
-        .agg(F.round(F.zeroifnull(F.sum(exact("vendas_calculado"))), 2).alias("total"))
+        .agg(rounded(total(exact("vendas_calculado"))).alias("amount"))
+        .withColumn("amount", from_parts(F.zeroifnull("amount.fits"), F.zeroifnull("amount.outsize")))
     )
 
-    def total(months_ago: int) -> Column:
-        return F.max(F.when(F.col("age") == months_ago, F.col("total")))
+    def revenue(months_ago: int) -> Column:
+        return total(F.when(F.col("age") == months_ago, F.col("amount")))
 
     def growth(months_ago: int) -> Column:
-        return F.try_divide((total(0) - total(months_ago)).cast("double"), total(months_ago).cast("double"))
+        return F.try_divide(to_double(minus(revenue(0), revenue(months_ago))), to_double(revenue(months_ago)))
 
     # Each total goes to its own month and to the two months that use it as their base.
     compared = (
         months.withColumn("age", F.explode(F.lit([0, 1, 12])))
         .groupBy(F.add_months("month", "age").alias("month_start"))
-        .agg(total(0).alias("own"), growth(1).alias("month_growth"), growth(12).alias("year_growth"))
-        .where("own IS NOT NULL")
+        .agg(revenue(0).alias("own"), growth(1).alias("month_growth"), growth(12).alias("year_growth"))
+        .where("own.fits IS NOT NULL")
     )
-    so_far = F.sum("own").over(Window.partitionBy(F.year("month_start")).orderBy("month_start"))
+    in_year = Window.partitionBy(F.year("month_start")).orderBy("month_start")
+    so_far = from_parts(F.sum("own.fits").over(in_year), F.sum("own.outsize").over(in_year))
     amounts = [to_cents("own").alias("vendas_total"), to_cents(so_far).alias("year_to_date")]
     return compared.select("month_start", *amounts, "month_growth", "year_growth")
 
@@ -92,21 +94,21 @@ def daily_trend(lines: DataFrame) -> DataFrame:
     order_days = (
         lines.where("data_pedido IS NOT NULL")
         .groupBy("numero_pedido", "data_pedido")
-        .agg(F.sum(exact("vendas_calculado")).alias("amount"))
+        .agg(total(exact("vendas_calculado")).alias("amount"))
     )
     next_day = F.lead("data_pedido").over(Window.partitionBy("numero_pedido").orderBy("data_pedido"))
     spans = materialize(
         order_days.withColumn("span", F.least(F.datediff(next_day, "data_pedido"), F.lit(_LONG_WINDOW_DAYS)))
         .groupBy("data_pedido", "span")
-        .agg(F.sum("amount").alias("amount"), F.count("*").alias("orders"))
+        .agg(total("amount").alias("amount"), F.count("*").alias("orders"))
     )
     figures = (
         spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_LONG_WINDOW_DAYS - 1))))
         .groupBy(F.date_add("data_pedido", "age").alias("order_day"))
         .agg(
-            F.expr("sum(amount) FILTER (WHERE age = 0) AS vendas_total"),
-            F.expr(f"sum(amount) FILTER (WHERE age < {_SHORT_WINDOW_DAYS}) AS revenue_7d"),
-            F.expr("sum(amount) AS revenue_28d"),
+            total(F.expr("IF(age = 0, amount, NULL)")).alias("vendas_total"),
+            total(F.expr(f"IF(age < {_SHORT_WINDOW_DAYS}, amount, NULL)")).alias("revenue_7d"),
+            total("amount").alias("revenue_28d"),
             F.expr("sum(orders) FILTER (WHERE age = 0) AS pedidos"),
             F.expr("sum(orders) FILTER (WHERE age < span) AS orders_28d"),
         )

@@ -1,57 +1,146 @@
-"""Points catalog names at Parquet folders. All tables are external: dropping one removes no files."""
+"""Points catalog names at Parquet folders.
 
+A name is a view, since only a view can get new rows and a new schema in one statement: wherever a job stops, readers
+find the old state or the new one. The view reads external tables in the namespace ``<its own>_files``, which list the
+folders and keep the statistics. Dropping one removes no files.
+"""
+
+import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from orderflow.functions.basic import sql_text
+from orderflow.functions.basic import quoted, sql_text
+from orderflow.operators.merge import CHANGE_COLUMNS
+from orderflow.sources.files import escaped
+from orderflow.sources.partitioning import Partitioning
+
+_STAMP_PROPERTY, _TABLE_PROPERTY = "orderflow.version", "orderflow.table"
+# A table of several folders has one partition per folder, numbered in this column.
+_FOLDER_COLUMN = "_folder"
+# The partition value of a folder whose rows may have any.
+_MIXED = "mixed"
+
+
+@dataclass(frozen=True)
+class Contents:
+    """What a table consists of: the rows in ``folders``, to which the upserts by ``key`` in ``changes`` apply.
+
+    ``shown`` is empty, or the name and the expression of a partitioning that readers by name can filter on.
+    """
+
+    schema: StructType
+    folders: list[str]
+    changes: list[str] = field(default_factory=list)
+    key: list[str] = field(default_factory=list)
+    shown: list[str] = field(default_factory=list)
+
+    @staticmethod
+    def partitioned(schema: StructType, folders: list[str], partitioning: Partitioning) -> "Contents":
+        """Folders that were written under a partitioning."""
+        shown = [partitioning.name, partitioning.expression] if partitioning.shown else []
+        return Contents(schema, folders, shown=shown)
+
+    @property
+    def all_folders(self) -> list[str]:
+        """The folders of the rows and of the changes."""
+        return [*self.folders, *self.changes]
+
+    @property
+    def change_schema(self) -> StructType:
+        """The schema of the changes."""
+        return StructType([*self.schema, *StructType.fromDDL(CHANGE_COLUMNS)])
+
+
+class Entry:
+    """A name in the catalog. Its ``stamp`` is None if the name is free, and empty if it is a foreign table's."""
 
-# A table of several folders is registered with one partition per folder, numbered in this column.
-FOLDER_COLUMN = "_folder"
-_STAMP_PROPERTY = "orderflow.version"
+    def __init__(self, spark: SparkSession, name: str):
+        self._sql, self._name = spark.sql, name
+        exists = spark.catalog.tableExists(name)
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()) if exists else {}
+        self.stamp = properties.get(_STAMP_PROPERTY, "" if exists else None)
+        self.table = properties.get(_TABLE_PROPERTY)
 
+    def switch(self, contents: Contents, home: str, stamp: str) -> None:
+        """Make the name read ``contents``. The tables from before stay for running queries; any older ones go."""
+        namespace, _, own_name = self._name.lower().rpartition(".")
+        store = f"{namespace}_files"
+        table = f"{store}.{own_name}_{uuid.uuid4().hex}"
+        self._sql(f"CREATE SCHEMA IF NOT EXISTS {store} LOCATION {sql_text(home.rpartition('/')[0] + '/_files')}")
+        self._create(table, contents.schema, home, contents.folders, contents.shown)
+        if contents.changes:
+            self._create(f"{table}_changes", contents.change_schema, home, contents.changes)
+        query, properties = _query(table, contents), _properties(stamp, table)
+        if self.stamp is None:
+            self._sql(f"CREATE VIEW {self._name} {properties} AS {query}")
+        else:
+            self._sql(f"ALTER VIEW {self._name} AS {query}")
+            self._sql(f"ALTER VIEW {self._name} SET {properties}")
+        for listed in self._sql(f"SHOW TABLES IN {store}").collect():
+            own = re.fullmatch(rf"({re.escape(own_name)}_[0-9a-f]{{32}})(_changes)?", listed.tableName)
+            if own and f"{store}.{own[1]}" not in (table, self.table):
+                self._sql(f"DROP TABLE {store}.{own[0]}")
 
-def registered_stamp(spark: SparkSession, name: str) -> str | None:
-    """The stamp that ``register`` left on a table: None without such a table, empty for a foreign one."""
-    if not spark.catalog.tableExists(name):
-        return None
-    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_STAMP_PROPERTY, "")
+    def extend(self, old: Contents, new: Contents, stamp: str) -> bool:
+        """Go from ``old`` to ``new`` contents by adding partitions, if they differ only in further folders."""
+        if (old.schema, old.key, old.shown) != (new.schema, new.key, new.shown):
+            return False
+        if old.changes == new.changes and _extends(old.folders, new.folders):
+            self._add_partitions(self.table, new.folders, len(old.folders), new.shown)
+        elif old.folders == new.folders and _extends(old.changes, new.changes):
+            self._add_partitions(f"{self.table}_changes", new.changes, len(old.changes))
+        else:
+            return False
+        self._sql(f"ALTER VIEW {self._name} SET {_properties(stamp, self.table)}")
+        return True
 
+    def _create(self, table: str, schema: StructType, home: str, folders: list[str], shown: Sequence[str] = ()) -> None:
+        definition = f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet"
+        # Spark takes a table's location as a glob pattern, but not a partition's.
+        if len(folders) == 1 and not shown and folders[0] == escaped(folders[0]):
+            self._sql(f"{definition} LOCATION {sql_text(folders[0])}")
+            return
+        columns = ", ".join([*[f"{name} STRING" for name in shown[:1]], f"{_FOLDER_COLUMN} INT"])
+        self._sql(f"{definition} PARTITIONED BY ({columns}) LOCATION {sql_text(home)}")
+        if folders:
+            self._add_partitions(table, folders, 0, shown)
 
-def register(
-    spark: SparkSession, name: str, schema: StructType, home: str, folders: Sequence[str], stamp: str
-) -> None:
-    """Make ``name`` read exactly ``folders``. It is built under another name, so it is never seen in part."""
-    draft = f"{name}_{uuid.uuid4().hex}"
-    if len(folders) == 1:
-        storage = f"LOCATION {sql_text(folders[0])}"
-    else:
-        storage = f"PARTITIONED BY ({FOLDER_COLUMN} INT) LOCATION {sql_text(home)}"
-    spark.sql(f"CREATE TABLE {draft} ({schema.toDDL()}) USING parquet {storage} {_stamped(stamp)}")
-    if len(folders) > 1:
-        _add_partitions(spark, draft, folders, 0)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+    def _add_partitions(self, table: str, folders: list[str], first: int, shown: Sequence[str] = ()) -> None:
+        partitions = []
+        for number, folder in enumerate(folders[first:], first):
+            value = f"{shown[0]} = {sql_text(Partitioning(*shown).value_of(folder) or _MIXED)}, " if shown else ""
+            partitions.append(f"PARTITION ({value}{_FOLDER_COLUMN} = {number}) LOCATION {sql_text(folder)}")
+        self._sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(partitions)}")
 
 
-def switch(spark: SparkSession, name: str, old: Sequence[str], new: Sequence[str], stamp: str) -> bool:
-    """Move ``name`` from ``old`` to ``new`` folders in one step, if one replaces one or some are added."""
-    if len(old) == len(new) == 1:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(new[0])}")
-    elif 1 < len(old) < len(new) and old == new[: len(old)]:
-        _add_partitions(spark, name, new, len(old))
-    else:
-        return False
-    spark.sql(f"ALTER TABLE {name} SET {_stamped(stamp)}")
-    return True
+def _extends(old: list[str], new: list[str]) -> bool:
+    return 1 < len(old) < len(new) and old == new[: len(old)]
 
 
-def _add_partitions(spark: SparkSession, name: str, folders: Sequence[str], first: int) -> None:
-    partitions = [f"PARTITION ({FOLDER_COLUMN} = {n}) LOCATION {sql_text(path)}" for n, path in enumerate(folders)]
-    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(partitions[first:])}")
+def _query(table: str, contents: Contents) -> str:
+    """The view's text. With changes, it is what ``operators.merge.apply_changes`` does."""
+    columns = ", ".join(map(quoted, contents.schema.names))
+    if contents.changes:
+        key = list(map(quoted, contents.key))
+        same_key = " AND ".join(f"stored.{name} <=> changed.{name}" for name in key)
+        rank = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY _change DESC)"
+        ranked = f"SELECT *, {rank} AS _rank FROM {table}_changes"
+        return (
+            f"SELECT {columns} FROM {table} stored ANTI JOIN {table}_changes changed ON {same_key} "
+            f"UNION ALL SELECT {columns} FROM ({ranked}) WHERE _rank = 1 AND NOT _removed"
+        )
+    if contents.shown:
+        name, expression = contents.shown
+        return (
+            f"SELECT {columns}, {name} FROM {table} WHERE {name} <> '{_MIXED}' "
+            f"UNION ALL SELECT {columns}, string({expression}) AS {name} FROM {table} WHERE {name} = '{_MIXED}'"
+        )
+    return f"SELECT {columns} FROM {table}"
 
 
-def _stamped(stamp: str) -> str:
-    return f"TBLPROPERTIES ({_STAMP_PROPERTY} = {sql_text(stamp)})"
+def _properties(stamp: str, table: str) -> str:
+    return f"TBLPROPERTIES ({_STAMP_PROPERTY} = {sql_text(stamp)}, {_TABLE_PROPERTY} = {sql_text(table)})"

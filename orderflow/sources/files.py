@@ -1,8 +1,17 @@
 """The few file operations that DataFrames lack, on any file system that Spark is configured for."""
 
+import re
 import uuid
+from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def escaped(path: str) -> str:
+    """A path as a glob pattern that matches only itself. Spark's readers take every path as a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
 class Files:
@@ -21,13 +30,14 @@ class Files:
         """Create a folder and its parents, if absent."""
         self._system.mkdirs(self._path(path))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self._system.globStatus(self._path(pattern)) or []]
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern, in ascending order."""
+        return [status.getPath().toString() for status in self._glob(folder, pattern)]
 
-    def count_matching(self, pattern: str) -> int:
-        """How many paths match a glob pattern."""
-        return len(self._system.globStatus(self._path(pattern)) or [])
+    def last_matching(self, folder: str, pattern: str) -> str | None:
+        """The last of the paths that ``matching`` gives, without fetching the others; None if there is none."""
+        found = self._glob(folder, pattern)
+        return found[len(found) - 1].getPath().toString() if found else None
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or a folder at a path."""
@@ -41,6 +51,24 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def modified(self, path: str) -> datetime:
+        """When a file was last changed."""
+        milliseconds = self._system.getFileStatus(self._path(path)).getModificationTime()
+        return datetime.fromtimestamp(0, UTC) + timedelta(milliseconds=milliseconds)
+
+    def read_by(self, rows: DataFrame) -> list[str]:
+        """What ``rows.inputFiles()`` gives, in one call to the JVM instead of one per file."""
+        return self._jvm.org.apache.hadoop.util.StringUtils.join(" ", rows._jdf.inputFiles()).split()
+
+    def tail(self, path: str, count: int) -> bytes:
+        """The last ``count`` bytes of a file."""
+        stream = self._system.open(self._path(path))
+        try:
+            stream.seek(max(0, self.size(path) - count))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         stream = self._system.open(self._path(path))
@@ -64,6 +92,9 @@ class Files:
         """Reserve a folder below ``parent`` whose random name nothing else uses."""
         return OwnFolder(self, parent, label)
 
+    def _glob(self, folder: str, pattern: str):
+        return self._system.globStatus(self._path(f"{escaped(folder)}/{pattern}")) or []
+
 
 class OwnFolder:
     """A folder that this process named and fills. These are the only paths the library ever removes."""

@@ -1,10 +1,13 @@
 """Landed CSV files, each read by its own header."""
 
-import re
 import uuid
+from codecs import BOM_UTF8
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyarrow import RecordBatch
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -12,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.functions.csv import field_named, header_names, is_bad_number, split_fields, split_lines
-from orderflow.sources.files import Files
+from orderflow.operators.joins import lookup
+from orderflow.sources.files import Files, escaped
+from orderflow.sources.literal import literal_rows
 from orderflow.sources.scratch import materialize
 
 # Files up to this size are read whole, which costs a fraction of opening them with the line reader.
@@ -23,11 +28,12 @@ SMALL_FILE_BYTES = 8 * 1024 * 1024
 _IDENTIFYING_PATH = (
     r"\A.*[/=](-?[0-9]+)_([0-9-]{10})T([0-9]{2})\.([0-9]{2})\.([0-9]{2}(?:\.[0-9]+)?)\.csv(?:/part-[^/]*)?\z"
 )
-_FOLDER_OPTIONS = {"pathGlobFilter": "{*.[cC][sS][vV],part-*.txt}", "recursiveFileLookup": "true"}
+_CSV = "*.[cC][sS][vV]"
+_FOLDER_OPTIONS = {"pathGlobFilter": f"{{{_CSV},part-*.txt}}", "recursiveFileLookup": "true"}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 _FILE_COLUMNS = ("file_id", "arrived_at", "header")
 _PIECE_RECORDS = 10_000
+_HIDDEN = "Names that start with _ or . are not read"
 
 
 @dataclass(frozen=True)
@@ -60,9 +66,18 @@ class CsvFiles:
         return cls(lines.selectExpr(*_FILE_COLUMNS, "greatest(array_size(lines) - 1, 0L) AS record_count"), records)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "CsvFiles":
-        """From the ``*.csv`` files in and below a folder. Files of zero bytes do not appear."""
-        return cls.from_listing(_with_small_contents(spark.read.load(folder, "binaryFile", **_FOLDER_OPTIONS)))
+    def from_folder(cls, spark: SparkSession, folder: str, known: DataFrame | None = None) -> "CsvFiles":
+        """From the ``*.csv`` files in and below a folder, but for those that ``unreadable_files`` lists.
+
+        Files that are ``known`` by their ``file_id`` and ``arrived_at`` are left out without being opened.
+        """
+        found = spark.read.load(escaped(folder), "binaryFile", **_FOLDER_OPTIONS)
+        if known is not None:
+            listed = found.selectExpr("path", "modificationTime AS modified").select("path", *_file_identity())
+            # Spark has just listed these same paths on this machine, so they fit here.
+            new = lookup(listed, known, ["file_id", "arrived_at"], "left_anti").select("path").collect()
+            found = spark.read.load([escaped(path) for (path,) in new], "binaryFile") if new else found.limit(0)
+        return cls.from_listing(_with_small_contents(found))
 
     @classmethod
     def from_listing(cls, listing: DataFrame) -> "CsvFiles":
@@ -87,7 +102,7 @@ class CsvFiles:
         whole_file = Window.partitionBy("path")
         so_far = whole_file.orderBy("split")
         splits = materialize(
-            lines.groupBy("path", "modified", "split")
+            lines.groupBy("path", "modified", "split", "ending")
             .agg(
                 F.min("position").alias("start"),
                 F.count("*").alias("line_count"),
@@ -97,15 +112,19 @@ class CsvFiles:
                 "path",
                 "split",
                 "start",
+                "ending",
                 *_file_identity(),
                 F.first("first_line").over(so_far).alias("header"),
                 (F.sum("line_count").over(so_far) - F.col("line_count")).alias("lines_before"),
                 (F.sum("line_count").over(whole_file) - 1).alias("record_count"),
             )
+            .withColumn("header", F.expr("IF(record_count = 0, header || ending, header)"))
         )
         files = splits.where("lines_before = 0").select(*_FILE_COLUMNS, "record_count")
-        numbered = lines.join(splits, ["path", "split"]).selectExpr(
-            *_FILE_COLUMNS, "lines_before + position - start AS record_no", "text AS record_text"
+        numbered = lines.join(splits, ["path", "split", "ending"]).selectExpr(
+            *_FILE_COLUMNS,
+            "lines_before + position - start AS record_no",
+            "IF(record_no = record_count, text || ending, text) AS record_text",
         )
         return cls(files, numbered.where("record_no > 0"))
 
@@ -140,7 +159,7 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10
     """A stream of the files that land in a folder, for ``CsvFiles.from_listing``."""
     # By default Spark ignores a file whose modification time is a week behind the newest one's.
     options = {**_FOLDER_OPTIONS, "maxFilesPerTrigger": max_files_per_batch, "maxFileAge": "36500d"}
-    return _with_small_contents(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+    return _with_small_contents(spark.readStream.load(escaped(folder), "binaryFile", _BINARY_FILE_SCHEMA, **options))
 
 
 def _with_small_contents(binary_files: DataFrame) -> DataFrame:
@@ -150,19 +169,56 @@ def _with_small_contents(binary_files: DataFrame) -> DataFrame:
     return files.where(is_small).unionByName(files.where(~is_small).drop("content"), allowMissingColumns=True)
 
 
+def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files in and below a folder that Spark passes over: ``file_id``, ``arrived_at``, ``path`` and ``reason``.
+
+    These are empty files, and those with a name, or a folder below this one, that starts with ``_`` or ``.``.
+    """
+    files = Files(spark, folder)
+    found = spark.read.load(escaped(folder), "binaryFile", **_FOLDER_OPTIONS)
+    listed = literal_rows(spark, [(uri,) for uri in files.read_by(found)], "uri string")
+    filled = found.selectExpr("_metadata.file_path AS uri")
+    uri = F.regexp_replace("uri", ":///", ":/")
+    empty = [unquote(text) for (text,) in listed.select(uri).subtract(filled.select(uri)).collect()]
+    reasons = dict.fromkeys(empty, "The file is empty") | dict.fromkeys(hidden_files(spark, folder), _HIDDEN)
+    rows = [(path, files.modified(path), reason) for path, reason in reasons.items()]
+    described = literal_rows(spark, rows, "path string, modified timestamp, reason string")
+    return described.select(*_file_identity(), "path", "reason")
+
+
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The CSV files below a folder whose own name, or whose folder's, starts with ``_`` or ``.``."""
+    files, found, depth = Files(spark, folder), [], ""
+    while files.last_matching(folder, f"{depth}*"):
+        found += files.matching(folder, f"{depth}[_.]{_CSV}") + files.matching(folder, f"{depth}[_.]*/{_CSV}")
+        depth += "*/"
+    return sorted(set(found))
+
+
 def _located_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Non-empty lines with their file, split and ``position``, which counts up within a split.
 
-    Spark's text reader drops a byte-order mark by itself.
+    Spark's text reader drops a byte-order mark by itself, but does not say whether the last line had a line feed. A
+    carriage return without one is part of that line, so it is looked up and given as the file's ``ending``.
     """
-    text = spark.read.text([_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in paths], lineSep="\n")
-    return text.where(~F.col("value").isin("", "\r")).selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS modified",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
-    )
+    by_tail = defaultdict(list)
+    for path in paths:
+        tail = Files(spark, path).tail(path, len(BOM_UTF8) + 2)
+        stands_alone = tail.endswith(b"\n\r") or tail.removeprefix(BOM_UTF8) == b"\r"
+        by_tail["\r" if tail.endswith(b"\r") else "", stands_alone].append(escaped(path))
+    parts = []
+    for (ending, stands_alone), alike in by_tail.items():
+        file = ["_metadata.file_path AS path", "_metadata.file_modification_time AS modified", f"'{ending}' AS ending"]
+        text = spark.read.text(alike, lineSep="\n")
+        lines = text.where(~F.col("value").isin("", "\r")).selectExpr(
+            *file,
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS position",
+            r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS text",
+        )
+        last_lines = text.selectExpr(*file, "_metadata.file_size", "0L", "''").distinct()
+        parts.append(lines.union(last_lines) if stands_alone else lines)
+    return reduce(DataFrame.union, parts)
 
 
 def _file_identity() -> list[Column]:

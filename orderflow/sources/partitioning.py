@@ -1,6 +1,5 @@
 """Rules that divide a table into folders, so that a change rewrites only the folders it concerns."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,7 +10,6 @@ ORDERS_PER_BLOCK_SETTING = "spark.orderflow.ordersPerBlock"
 DEFAULT_ORDERS_PER_BLOCK = 100_000
 # After how many blocks order numbers and line numbers wrap around.
 _BLOCK_COUNTS = (1024, 64)
-_BLOCK_FOLDER = re.compile(r"/block_of_(?P<width>\d+)=(?P<orders>\d+)(_\d+)?$")
 _WRITERS_PER_FOLDER = 8
 
 
@@ -22,12 +20,19 @@ class Partitioning:
     The expression must give few distinct values, never null, and need no escaping in a path. With
     ``sort_by``, each folder is written by several tasks, whose files are sorted by those columns. Without
     ``shuffle``, every task writes a file to every folder, which suits rules with only two or three values.
+    A ``shown`` rule is a column of the table in the catalog, and a filter on it opens only its folders.
     """
 
     name: str
     expression: str
     sort_by: Sequence[str] = ()
     shuffle: bool = True
+    shown: bool = False
+
+    def value_of(self, folder: str) -> str | None:
+        """The value that all rows of a folder have; None if it was not written under this rule."""
+        name, _, value = folder.rsplit("/", 1)[-1].partition("=")
+        return value if name == self.name else None
 
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Add the partition column and shuffle for writing. Spark splits large partitions further."""
@@ -45,13 +50,10 @@ class Partitioning:
 
         A folder that was not written under this rule may hold anything, so it is always among them.
         """
-        names = {folder: folder.rsplit("/", 1)[-1] for folder in folders}
-        ruled = {name for name in names.values() if name.startswith(f"{self.name}=")}
-        if not ruled:
+        if not any(map(self.value_of, folders)):
             return list(folders)
-        values = rows.select(F.expr(self.expression)).distinct().collect()
-        unconcerned = ruled - {f"{self.name}={value}" for (value,) in values}
-        return [folder for folder, name in names.items() if name not in unconcerned]
+        values = {None, *(str(value) for (value,) in rows.select(F.expr(self.expression)).distinct().collect())}
+        return [folder for folder in folders if self.value_of(folder) in values]
 
 
 def order_blocks(spark: SparkSession, key: Sequence[str]) -> Partitioning:
@@ -65,16 +67,3 @@ def order_blocks(spark: SparkSession, key: Sequence[str]) -> Partitioning:
     width = int(spark.conf.get(ORDERS_PER_BLOCK_SETTING, str(DEFAULT_ORDERS_PER_BLOCK)))
     blocks = [f"pmod(zeroifnull({column}) div {width}, {count})" for column, count in zip(key, _BLOCK_COUNTS)]
     return Partitioning(f"block_of_{width}", " || '_' || ".join(f"string({block})" for block in blocks), key)
-
-
-def folders_of_changed_orders(old: Sequence[str], new: Sequence[str]) -> tuple[list[str], list[str]]:
-    """Of two versions' folders, those that hold any line of an order that may differ between the two.
-
-    That is all folders, unless both versions are laid out in the same ``order_blocks``.
-    """
-    matches = {folder: _BLOCK_FOLDER.search(folder) for folder in (*old, *new)}
-    if not all(matches.values()) or len({match["width"] for match in matches.values()}) > 1:
-        return list(old), list(new)
-    changed = {matches[folder]["orders"] for folder in set(old) ^ set(new)}
-    concerned = {folder for folder, match in matches.items() if match["orders"] in changed}
-    return sorted(concerned.intersection(old)), sorted(concerned.intersection(new))

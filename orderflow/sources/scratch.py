@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.session import session_setting
-from orderflow.sources.files import Files, OwnFolder
+from orderflow.sources.files import Files, OwnFolder, escaped
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -82,4 +82,4 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
 def _written(rows: DataFrame, path: str) -> DataFrame:
     with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(escaped(path))

@@ -8,25 +8,30 @@ A table has one writer at a time.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderflow.operators.merge import apply_changes
 from orderflow.operators.schema import conform, require_same_schema, widen
 from orderflow.sources import catalog
-from orderflow.sources.files import Files
+from orderflow.sources.catalog import Contents
+from orderflow.sources.files import Files, escaped
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.partitioning import Partitioning
 
+APPEND = "append"
+
 Progress = Mapping[str, Any]
 
 
-@dataclass(frozen=True)
-class Version:
+@dataclass(frozen=True, kw_only=True)
+class Version(Contents):
     """One published state of a table. Number 0 is the state before anything was written.
 
     ``progress`` is where jobs note how far they have come. It is published together with the rows,
@@ -36,12 +41,10 @@ class Version:
     number: int
     action: str
     published_at: str
-    schema: StructType
-    folders: Sequence[str]
     progress: Progress
 
 
-_UNWRITTEN = Version(0, "", "", StructType(), [], {})
+_UNWRITTEN = Version(StructType(), [], number=0, action="", published_at="", progress={})
 
 
 class Table:
@@ -56,7 +59,8 @@ class Table:
 
     def current(self) -> Version:
         """The latest published version."""
-        return self.version(self._files.count_matching(f"{self.location}/_versions/*.json"))
+        latest = self._files.last_matching(self.location, "_versions/*.json")
+        return self.version(_version_number(latest) if latest else 0)
 
     def version(self, number: int) -> Version:
         """An earlier version, by number."""
@@ -68,7 +72,8 @@ class Table:
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
-        return [self.version(number + 1) for number in range(self.current().number)]
+        records = self._files.matching(self.location, "_versions/*.json")
+        return [self.version(_version_number(record)) for record in records]
 
     def exists(self) -> bool:
         """Whether anything was ever published."""
@@ -76,32 +81,34 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows, read by name. The name is registered first if the catalog lags behind."""
-        self.register()
-        return self.spark.table(self.name).drop(catalog.FOLDER_COLUMN)
+        version = self.register()
+        return self.spark.table(self.name).drop(*version.shown[:1])
 
     def read_version(self, number: int) -> DataFrame:
         """The rows of one version, whatever is published later."""
         version = self._written(self.version(number))
-        return self.read_folders(version.folders, version.schema)
+        rows = self.read_folders(version.folders, version.schema)
+        if not version.changes:
+            return rows
+        return apply_changes(rows, self.read_folders(version.changes, version.change_schema), version.key)
 
     def read_folders(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of some folders, published or not. Columns that a folder lacks read as null."""
-        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_rows(self.spark, [], schema)
+        if not folders:
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*map(escaped, folders))
 
-    def register(self) -> None:
-        """Point the catalog name at the current version."""
+    def register(self) -> Version:
+        """Point the catalog name at the current version, and return that."""
         version = self._written(self.current())
         stamp = self._version_file(version.number)
-        registered = catalog.registered_stamp(self.spark, self.name)
-        if registered is not None and not registered.startswith(f"{self.location}/"):
+        entry = catalog.Entry(self.spark, self.name)
+        if entry.stamp is not None and not entry.stamp.startswith(f"{self.location}/"):
             raise ValueError(f"The catalog name {self.name} belongs to a table outside {self.location}.")
-        if registered == self._version_file(version.number - 1):
-            before = self.version(version.number - 1)
-            same_schema = before.schema == version.schema
-            if same_schema and catalog.switch(self.spark, self.name, before.folders, version.folders, stamp):
-                return
-        if registered != stamp:
-            catalog.register(self.spark, self.name, version.schema, self.location, version.folders, stamp)
+        follows = entry.stamp == self._version_file(version.number - 1)
+        if entry.stamp != stamp and not (follows and entry.extend(self.version(version.number - 1), version, stamp)):
+            entry.switch(version, self.location, stamp)
+        return version
 
     def write_folders(self, rows: DataFrame, partitioning: Partitioning | None = None, **options: Any) -> list[str]:
         """Write rows where no reader looks yet, and return the folders for ``publish``."""
@@ -110,18 +117,17 @@ class Table:
             rows.write.options(**options).parquet(folder)
             return [folder]
         partitioning.arrange(rows).write.options(**options).partitionBy(partitioning.name).parquet(folder)
-        return self._files.matching(f"{folder}/{partitioning.name}=*")
+        return self._files.matching(folder, f"{partitioning.name}=*")
 
-    def publish(
-        self, base: Version, action: str, schema: StructType, folders: Sequence[str], progress: Progress | None = None
-    ) -> Version:
-        """Make ``folders`` the version after ``base``. Raises ``FileExistsError`` if another writer was faster.
+    def publish(self, base: Version, action: str, contents: Contents, progress: Progress | None = None) -> Version:
+        """Make ``contents`` the version after ``base``. Raises ``FileExistsError`` if another writer was faster.
 
         ``progress`` updates the notes of ``base``; a value of None withdraws a note.
         """
         notes = {key: value for key, value in {**base.progress, **(progress or {})}.items() if value is not None}
         now = datetime.now(UTC).isoformat(timespec="seconds")
-        version = Version(base.number + 1, action, now, schema.toNullable(), list(folders), notes)
+        stated = {"number": base.number + 1, "action": action, "published_at": now, "progress": notes}
+        version = Version(**{**vars(contents), "schema": contents.schema.toNullable(), **stated})
         record = {**vars(version), "schema": version.schema.jsonValue()}
         self._files.create_text(self._version_file(version.number), json.dumps(record))
         self._last_published = version
@@ -131,7 +137,7 @@ class Table:
     def create(self, schema: StructType) -> "Table":
         """Create the table without rows, unless it exists."""
         if not self.exists():
-            self.publish(_UNWRITTEN, "create", schema, [])
+            self.publish(_UNWRITTEN, "create", Contents(schema, []))
         return self
 
     def adopt(self, path: str, columns: Sequence[str] | None = None, for_appending: bool = False) -> "Table":
@@ -143,9 +149,9 @@ class Table:
         if self.exists():
             self.register()
             return self
-        source, rows = Files(self.spark, path), self.spark.read.parquet(path).select(*columns or "*")
+        source, rows = Files(self.spark, path), self.spark.read.parquet(escaped(path)).select(*columns or "*")
         folders = self.write_folders(rows) if for_appending and source.is_file(path) else [source.absolute(path)]
-        self.publish(_UNWRITTEN, "adopt", rows.schema, folders)
+        self.publish(_UNWRITTEN, "adopt", Contents(rows.schema, folders))
         return self
 
     def append(
@@ -156,19 +162,28 @@ class Table:
         if len(base.folders) == 1 and Files(self.spark, base.folders[0]).is_file(base.folders[0]):
             raise ValueError(f"{self.name} is a lone file that was not adopted for appending; compact it first.")
         schema = widen(base.schema, rows.schema)
+        if base.changes:
+            # The changes would hide the new rows of their keys, so they are folded in.
+            whole = self.read_version(base.number).unionByName(rows, allowMissingColumns=True)
+            return self.replace(whole, progress, new_schema=True)
         written = self.write_folders(conform(rows, schema), partitioning)
-        return self.publish(base, "append", schema, [*base.folders, *written], progress)
+        return self.publish(base, APPEND, replace(base, schema=schema, folders=[*base.folders, *written]), progress)
 
     def replace(self, rows: DataFrame, progress: Progress | None = None, new_schema: bool = False) -> Version:
         """Replace all rows. Another schema than the table's is refused unless ``new_schema`` is set."""
         base = self.current()
         if base.number and not new_schema:
             require_same_schema(base.schema, rows.schema)
-        return self.publish(base, "replace", rows.schema, self.write_folders(rows), progress)
+        return self.publish(base, "replace", Contents(rows.schema, self.write_folders(rows)), progress)
 
     def section(self, partitioning: Partitioning, changes: DataFrame) -> "Section":
-        """The partitions that ``changes`` fall into. In a new table they are empty, with its schema."""
+        """The partitions that ``changes`` fall into. In a new table they are empty, with its schema.
+
+        A table with upserts that are not yet folded in is one section.
+        """
         base = self.current()
+        if base.changes:
+            return Section(self, base, partitioning, base.folders, self.read_version(base.number))
         folders = partitioning.folders_for(changes, base.folders)
         rows = self.read_folders(folders, base.schema if base.number else changes.schema)
         return Section(self, base, partitioning, folders, rows)
@@ -177,13 +192,26 @@ class Table:
         """Publish an earlier version again, with its progress notes. No row is read or written."""
         base, earlier = self.current(), self._written(self.version(number))
         progress = {**dict.fromkeys(base.progress), **earlier.progress}
-        return self.publish(base, f"restore version {number}", earlier.schema, earlier.folders, progress)
+        return self.publish(base, f"restore version {number}", earlier, progress)
+
+    def rewind(self, number: int) -> None:
+        """Undo what was published after a version, such as the first half of a job that then stopped."""
+        if self.current().number != number:
+            self.restore(number)
+
+    def appended_since(self, number: int, ignoring: Collection[str] = ()) -> DataFrame | None:
+        """The rows appended after a version; None if it changed by any other action than those ``ignoring`` names."""
+        versions = [self.version(later) for later in range(number, self._written(self.current()).number + 1)]
+        if not versions or any(version.action not in (APPEND, *ignoring) for version in versions[1:]):
+            return None
+        appends = [new.folders[len(old.folders) :] for old, new in pairwise(versions) if new.action == APPEND]
+        return self.read_folders([folder for folders in appends for folder in folders], versions[-1].schema)
 
     def obsolete_folders(self, versions_to_keep: int) -> list[str]:
         """The folders that only older versions list, and that may be deleted once nobody wants those back."""
         history = self.history()
-        kept = {folder for version in history[-max(versions_to_keep, 1) :] for folder in version.folders}
-        written = {folder for version in history for folder in version.folders}
+        kept = {folder for version in history[-max(versions_to_keep, 1) :] for folder in version.all_folders}
+        written = {folder for version in history for folder in version.all_folders}
         return sorted(folder for folder in written - kept if folder.startswith(f"{self.location}/"))
 
     def _written(self, version: Version) -> Version:
@@ -195,6 +223,10 @@ class Table:
         return f"{self.location}/_versions/{number:08d}.json"
 
 
+def _version_number(version_file: str) -> int:
+    return int(version_file.removesuffix(".json").rpartition("/")[2])
+
+
 @dataclass(frozen=True)
 class Section:
     """Some whole partitions of a table, and the ``rows`` they hold."""
@@ -210,4 +242,5 @@ class Section:
         schema = widen(self.base.schema, rows.schema)
         written = self.table.write_folders(conform(rows, schema), self.partitioning)
         kept = sorted(set(self.base.folders) - set(self.folders))
-        return self.table.publish(self.base, action, schema, [*kept, *written], progress)
+        contents = Contents.partitioned(schema, [*kept, *written], self.partitioning)
+        return self.table.publish(self.base, action, contents, progress)

@@ -54,9 +54,17 @@ class Warehouse:
         """A table of a layer, which need not exist yet."""
         return Table(self.spark, f"{self.namespace(layer)}.{name}", f"{self.root}/{layer}/{name}")
 
+    def table_named(self, name: str) -> Table:
+        """The table with a catalog name, which need not exist yet. Outside the layers, its namespace must."""
+        namespace, _, table = name.lower().rpartition(".")
+        layers = {self.namespace(layer).lower(): layer for layer in LAYER_COMMENTS} | {"": "silver"}
+        if namespace in layers:
+            return self.table(layers[namespace], table)
+        return Table(self.spark, name, f"{self.root}/elsewhere/{namespace}/{table}")
+
     def tables(self) -> list[Table]:
         """All tables that have been written."""
-        found = [self._files.matching(f"{self.root}/{layer}/*") for layer in LAYER_COMMENTS]
+        found = [self._files.matching(self.root, f"{layer}/*") for layer in LAYER_COMMENTS]
         tables = [self.table(*folder.split("/")[-2:]) for folders in found for folder in folders]
         return [table for table in tables if table.exists()]
 

@@ -1,8 +1,8 @@
 """Watching the stream of raw rows.
 
 Deliveries can be months late and none may be dropped, so nothing here uses a watermark. Where a late row
-can withdraw or change an earlier finding, the state is a table in order blocks, and each batch rewrites
-the blocks of its own orders.
+can withdraw or change an earlier finding, the state is a keyed table, of which each batch reads and upserts
+only its own keys.
 """
 
 from datetime import datetime, timedelta
@@ -18,11 +18,13 @@ from orderflow.operators.cleaning import drop_null_orders, rename_columns
 from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.reports.lifecycle import with_whole_key
-from orderflow.sources.partitioning import Partitioning, order_blocks
+from orderflow.sources.keyed import KeyedTable
 from orderflow.sources.scratch import materialize
 from orderflow.sources.table import Progress, Table
 from orderflow.streaming.runner import for_each_batch_once
 
+_ORDER = ["ordernumber"]
+
 
 def watch_quality(raw_rows: DataFrame, windows: Table, alert_percent: int = 3) -> DataStreamWriter:
     """Keep the volume and faults of every seven days, starting at each midnight, with an alert on many faults.
@@ -44,14 +46,28 @@ def watch_quality(raw_rows: DataFrame, windows: Table, alert_percent: int = 3) -
     return for_each_batch_once(days, windows, write).outputMode("complete")
 
 
-def watch_corrections(raw_rows: DataFrame, clean: Table, alerts: Table) -> DataStreamWriter:
-    """Append an alert for each arriving row whose quantity or price none of its line's clean rows has."""
-    blocks = order_blocks(clean.spark, CLEAN_KEY)
+def watch_corrections(raw_rows: DataFrame, clean: Table, figures: Table, alerts: Table) -> DataStreamWriter:
+    """Append an alert for each arriving row whose quantity or price none of its line's clean rows has.
+
+    A batch opens only its own order blocks. If the clean table is not laid out in blocks, its keys, quantities and
+    prices are copied to ``figures`` in that layout, once per version.
+    """
+    columns = ["quantityordered", "priceeach", *RAW_KEY]
+
+    def in_blocks() -> KeyedTable:
+        version, own, copy = clean.current(), KeyedTable(clean, CLEAN_KEY), KeyedTable(figures, CLEAN_KEY)
+        if all(map(own.blocks.value_of, version.folders)):
+            return own
+        if figures.current().progress.get("clean_version") != version.number:
+            narrow = clean.read_version(version.number).select(*map(CLEAN_NAMES.get, columns))
+            copy.rewrite(narrow, "copy figures", {"clean_version": version.number})
+        return copy
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        alerts.append(corrections(batch, clean.section(blocks, rename_columns(batch)).rows), progress)
+        batch = materialize(batch)
+        alerts.append(corrections(batch, in_blocks().rows_of(rename_columns(batch))), progress)
 
-    return for_each_batch_once(raw_rows.select("ingest_id", *RAW_KEY, "quantityordered", "priceeach"), alerts, write)
+    return for_each_batch_once(raw_rows.dropna(subset=RAW_KEY).select("ingest_id", *columns), alerts, write)
 
 
 def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,7 +79,7 @@ def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
     figures = {"quantityordered": "quantity_changed", "priceeach": "price_changed"}
     key = list(RAW_KEY)
     stored = lines.select(*[F.col(CLEAN_NAMES[name]).alias(name) for name in (*key, *figures)])
-    stored = materialize(lookup(stored, raw.select(*key).dropna().distinct(), key, "left_semi").distinct())
+    stored = materialize(stored.dropna(subset=key).distinct())
     rows = lookup(raw.select("ingest_id", *key, *figures), stored.select(*key).distinct(), key, "left_semi")
     for figure, flag in figures.items():
         known = stored.select(*key, figure, F.lit(False).alias(flag)).distinct()
@@ -71,73 +87,82 @@ def corrections(raw: DataFrame, lines: DataFrame) -> DataFrame:
     return rows.where(F.greatest(*figures.values())).select("ingest_id", *key, *figures, *figures.values())
 
 
-def watch_stalled_orders(raw_rows: DataFrame, activity: Table, alerts: Table, days: int = 30) -> DataStreamWriter:
+def watch_stalled_orders(
+    raw_rows: DataFrame, activity: Table, waiting: Table, alerts: Table, days: int = 30
+) -> DataStreamWriter:
     """Keep an alert for each time that an open order had no news for more than ``days``.
 
     An order's last silence is measured up to the stream's clock, the latest arrival of any row. So a batch
     renews the alerts of its own orders, and of those whose silence it makes too long by moving the clock.
+    These are found in ``waiting``, which holds just the open orders that were last heard of within ``days``.
     """
-    key = ["ordernumber"]
-    blocks, limit = order_blocks(activity.spark, key), timedelta(days=days)
+    history, limit = KeyedTable(activity, _ORDER), timedelta(days=days)
     last_news, is_open = F.col("last.arrived_at"), F.col("last.status").isin(*OPEN_STATUSES)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        arrivals = drop_null_orders(batch)
-        _record_activity(activity, blocks, arrivals, days)
+        periods = _record_activity(history, drop_null_orders(batch), days)
         # The clock is noted as text, which sorts like the time that it stands for.
         noted = alerts.current().progress.get("clock", str(datetime.min))
         latest = max(noted, batch.selectExpr("string(max(arrived_at))").first()[0] or noted)
         old_clock, clock = (F.lit(text).cast("timestamp_ntz") for text in (noted, latest))
 
-        overdue = activity.read().where(is_open & last_news.between(old_clock - limit, clock - limit))
-        concerned = materialize(arrivals.select(*key).union(overdue.select(*key)).distinct())
+        silent = periods.where(is_open & F.isnull("resumed_at")).select(*_ORDER, "last")
+        others = lookup(waiting.read_folders(waiting.current().folders, silent.schema), periods, _ORDER, "left_anti")
+        # Orders stay until the alerts' own clock has passed them, so that a repeated batch finds them again.
+        kept = waiting.replace(silent.union(others).where(last_news >= old_clock - limit))
+        overdue = waiting.read_version(kept.number).where(last_news < clock - limit)
+        concerned = materialize(periods.select(*_ORDER).union(overdue.select(*_ORDER)).distinct())
         stalls = (
-            lookup(activity.section(blocks, concerned).rows, concerned, key, "left_semi")
+            history.rows_of(concerned)
             .where(is_open & (F.coalesce("resumed_at", clock) - last_news > limit))
-            .select(*key, last_news.alias("stalled_since"), "last.status", "resumed_at")
+            .select(*_ORDER, last_news.alias("stalled_since"), "last.status", "resumed_at")
         )
-        section = alerts.section(blocks, concerned)
-        renewed = lookup(section.rows, concerned, key, "left_anti").unionByName(stalls, allowMissingColumns=True)
-        section.replace(renewed, "renew alerts", {**progress, "clock": latest})
+        raised = KeyedTable(alerts, _ORDER)
+        raised.fold_if_due()
+        raised.upsert(stalls, "renew alerts", {**progress, "clock": latest}, removing=raised.rows_of(concerned))
 
     return for_each_batch_once(raw_rows.select("ordernumber", "arrived_at", "ingest_id", "status"), alerts, write)
 
 
-def _record_activity(activity: Table, blocks: Partitioning, raw: DataFrame, days: int) -> None:
-    """Keep each order's first and last row of every period of ``days``, and when it was next heard of.
+def _record_activity(history: KeyedTable, raw: DataFrame, days: int) -> DataFrame:
+    """Keep and return the first and last row of every period of ``days`` of these orders, and what came next.
 
     A longer silence cannot begin and end within one period, so this is all that an order's state needs,
     however many rows it has. Recording the same rows again changes nothing.
     """
+
+    def per_period(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_ORDER, "period").agg(F.min("first_at").alias("first_at"), F.max("last").alias("last"))
+
     arrivals = raw.select(
         "ordernumber",
         F.floor(F.unix_date(F.col("arrived_at").cast("date")) / days).alias("period"),
         F.col("arrived_at").alias("first_at"),
         F.struct("arrived_at", "ingest_id", F.upper("status").alias("status")).alias("last"),
     )
-    section = activity.section(blocks, arrivals)
-    periods = (
-        section.rows.select(*arrivals.columns)
-        .unionByName(arrivals)
-        .groupBy("ordernumber", "period")
-        .agg(F.min("first_at").alias("first_at"), F.max("last").alias("last"))
-        .withColumn("resumed_at", F.lead("first_at").over(Window.partitionBy("ordernumber").orderBy("period")))
-    )
-    section.replace(periods, "merge batch")
+    history.fold_if_due()
+    new = materialize(per_period(arrivals))
+    periods = per_period(new.unionByName(history.rows_of(new).select(*new.columns)))
+    resumed = F.lead("first_at").over(Window.partitionBy(*_ORDER).orderBy("period"))
+    periods = materialize(periods.withColumn("resumed_at", resumed))
+    history.upsert(periods, "merge batch")
+    return periods
 
 
 def watch_disputes(raw_rows: DataFrame, shipments: Table, disputes: Table, days: int = 30) -> DataStreamWriter:
     """Keep every dispute with the latest shipment of its line in the ``days`` before, whichever is read first."""
-    blocks = order_blocks(disputes.spark, RAW_KEY)
+    shipped, disputed = KeyedTable(shipments, RAW_KEY), KeyedTable(disputes, RAW_KEY)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        shipped = batch.where("status = 'SHIPPED'").select(*RAW_KEY, "arrived_at").distinct()
-        shipments.append(shipped, partitioning=blocks)
-        arrived = batch.selectExpr("ingest_id", *RAW_KEY, "arrived_at AS disputed_at", "status")
-        section = disputes.section(blocks, arrived.drop("status"))
-        concerned = section.rows.drop("shipped_at").unionByName(arrived.where("status = 'DISPUTED'").drop("status"))
-        matched = match_shipments(concerned, shipments.section(blocks, batch).rows, timedelta(days=days))
-        section.replace(matched, "match batch", progress)
+        batch = materialize(batch)
+        shipped.fold_if_due()
+        disputed.fold_if_due()
+        shipments.append(batch.where("status = 'SHIPPED'").select(*RAW_KEY, "arrived_at").distinct())
+        arrived = batch.selectExpr("ingest_id", *RAW_KEY, "arrived_at AS disputed_at")
+        earlier = disputed.rows_of(arrived).drop("shipped_at")
+        concerned = materialize(earlier.union(arrived.where("status = 'DISPUTED'")))
+        matched = match_shipments(concerned, shipped.rows_of(concerned), timedelta(days=days))
+        disputed.upsert(matched, "match batch", progress)
 
     events = with_whole_key(raw_rows).where(F.col("status").isin("SHIPPED", "DISPUTED"))
     return for_each_batch_once(events.select("ingest_id", *RAW_KEY, "arrived_at", "status"), disputes, write)
@@ -150,10 +175,9 @@ def match_shipments(disputes: DataFrame, shipments: DataFrame, within: timedelta
     A range join would instead pair every dispute of a busy line with every shipment.
     """
     key = list(RAW_KEY)
-    relevant = lookup(shipments, disputes.select(*key).distinct(), key, "left_semi").distinct()
     events = materialize(
         disputes.selectExpr(*key, "disputed_at AS time", "true AS is_dispute", "ingest_id").unionByName(
-            relevant.selectExpr(*key, "arrived_at AS time", "false AS is_dispute", "0L AS ingest_id")
+            shipments.distinct().selectExpr(*key, "arrived_at AS time", "false AS is_dispute", "0L AS ingest_id")
         )
     )
     sequences = OrderedGroups.of(events, key, ["time", "is_dispute", "ingest_id"])

@@ -13,8 +13,10 @@ from orderflow.jobs.incremental import IncrementalMart
 from orderflow.jobs.raw import append_files
 from orderflow.operators.cleaning import PRODUCTION_CLEANING, drop_null_orders
 from orderflow.operators.dedup import latest_per_key
+from orderflow.operators.joins import lookup
+from orderflow.sources.keyed import KeyedTable
 from orderflow.sources.landing import CsvFiles, watch_folder
-from orderflow.sources.partitioning import order_blocks
+from orderflow.sources.scratch import materialize
 from orderflow.sources.table import Progress, Table
 from orderflow.streaming.runner import for_each_batch_once
 
@@ -44,7 +46,7 @@ def maintain_mart(changes: DataFrame, mart: IncrementalMart) -> DataStreamWriter
 
     def write(batch: DataFrame, progress: Progress) -> None:
         _keep_latest(mart.source, batch, STAGING_ORDER)
-        mart.catch_up(batch, progress)
+        mart.catch_up(progress)
 
     figures = changes.select(*CLEAN_KEY, *STAGING_ORDER, *mart.groups, "quantidade_pedida", "vendas_calculado")
     return for_each_batch_once(figures, mart.table, write)
@@ -55,19 +57,26 @@ def pass_on_new_records(raw_rows: DataFrame, output: Table) -> DataStreamWriter:
 
     A repeat may come at any time, so Spark's state store would grow without end, and it would send all
     copies of a flooding record to one task. Instead the output is its own memory: each batch is reduced
-    to its distinct records, and checked against those order blocks that it falls into.
+    to its distinct records, and checked against the earlier records of its own order lines.
     """
-    blocks = order_blocks(output.spark, RAW_KEY)
+    memory = KeyedTable(output, RAW_KEY)
 
     def write(batch: DataFrame, progress: Progress) -> None:
-        seen = output.section(blocks, batch).rows.withColumn("seen", F.lit(True))
-        records = latest_per_key(batch.unionByName(seen, allowMissingColumns=True), SOURCE_COLUMNS, ["seen"])
-        output.append(records.where("seen IS NULL").drop("seen"), progress, blocks)
+        memory.fold_if_due()
+        records = materialize(batch.distinct())
+        output.append(lookup(records, memory.rows_of(records), SOURCE_COLUMNS, "left_anti"), progress)
 
     return for_each_batch_once(raw_rows.select(*SOURCE_COLUMNS), output, write)
 
 
 def _keep_latest(table: Table, lines: DataFrame, order: Sequence[str], progress: Progress | None = None) -> None:
-    section = table.section(order_blocks(table.spark, CLEAN_KEY), lines)
-    both = section.rows.unionByName(lines, allowMissingColumns=True)
-    section.replace(latest_per_key(both, CLEAN_KEY, order), "merge batch", progress)
+    """Upsert the latest of each key's ``lines``, unless the table holds a later row."""
+    keyed, winners = KeyedTable(table, CLEAN_KEY), latest_per_key(lines, CLEAN_KEY, order)
+    if table.exists():
+        keyed.fold_if_due()
+        winners = materialize(winners)
+        held = keyed.rows_of(winners).unionByName(winners.limit(0), allowMissingColumns=True)
+        latest = held.groupBy(*CLEAN_KEY).agg(F.max(F.struct(*order)).alias("_held"))
+        compared = lookup(winners, latest, CLEAN_KEY, "left")
+        winners = compared.where(F.isnull("_held") | (F.struct(*order) > F.col("_held"))).drop("_held")
+    keyed.upsert(winners, "merge batch", progress)

@@ -1,13 +1,14 @@
 """Fixtures that all tests share."""
 
 import os
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 
 import pytest
 
 from orderflow.jobs.monitoring import Run
 from orderflow.operators import ordered
 from orderflow.session import build_session, session_setting
+from orderflow.sources.table import Table
 from orderflow.sources.warehouse import Warehouse
 from tests import odd_tables
 
@@ -65,3 +66,23 @@ def configure(spark):
 def cut_small_tables(monkeypatch):
     """Makes windows split their hot keys in tables of any size."""
     monkeypatch.setattr(ordered, "FEW_ROWS", 0)
+
+
+@pytest.fixture
+def die_after_publishing(monkeypatch):
+    """A block that must be cut short right after a table whose name ends as given is published."""
+    publish = Table.publish
+
+    @contextmanager
+    def block(victim):
+        def publish_and_die(table, *arguments):
+            version = publish(table, *arguments)
+            if table.name.endswith(victim):
+                raise ConnectionError("the process was lost")
+            return version
+
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(Table, "publish", publish_and_die)
+            yield
+
+    return block

@@ -19,11 +19,15 @@ HEADER = ",".join(SOURCE_COLUMNS).upper()
 START = datetime(2023, 1, 1)
 
 
+def on_day(day):
+    return START + timedelta(days=day)
+
+
 def raw_row(
     order=1, line=1, *, quantity=2, price=10.0, sales=20.0, dated="1/15/2023 0:00", status="Shipped", day=0, file=1
 ):
     """A raw row without its ``ingest_id``, which arrived ``day`` days after ``START``."""
-    return (file, START + timedelta(days=day), order, quantity, price, line, sales, dated, status, 0, 0, 0)
+    return (file, on_day(day), order, quantity, price, line, sales, dated, status, 0, 0, 0)
 
 
 def raw_table(spark, rows):
@@ -31,11 +35,16 @@ def raw_table(spark, rows):
     return literal_rows(spark, [(number, *row) for number, row in enumerate(rows, 1)], RAW_SCHEMA)
 
 
-def clean_row(order=1, line=1, *, quantity=2, price=10.0, dated=date(2023, 1, 15), status="ENVIADO"):
-    """A clean row whose amounts and calendar fields agree with its other values."""
+def clean_row(order=1, line=1, *, quantity=2, price=10.0, dated=date(2023, 1, 15), status="ENVIADO", reported=None):
+    """A clean row whose amounts, unless one is ``reported``, and calendar fields agree with its other values."""
     amount = None if None in (quantity, price) else round(quantity * price, 2)
     calendar = ((dated.month + 2) // 3, dated.month, dated.year) if dated else (None,) * 3
-    return (order, quantity, price, line, amount, dated, status, *calendar, amount)
+    return (order, quantity, price, line, reported or amount, dated, status, *calendar, amount)
+
+
+def sale(order, amount, line=1, **others):
+    """A clean row of one unit."""
+    return clean_row(order, line, quantity=1, price=amount, **others)
 
 
 def clean_table(spark, rows):

@@ -71,9 +71,9 @@ def test_only_production_carries_extra_columns(spark):
     assert tuple(NOTEBOOK_CLEANING.apply(raw).columns) == NOTEBOOK_COLUMNS
 
 
-def test_notebook_revenue_takes_prices_at_six_places(spark):
-    lines = NOTEBOOK_CLEANING.apply(raw_table(spark, [raw_row(quantity=1_000_000, price=0.1234567)]))
-    assert marts.SALES_BY_MONTH.build(lines).first().vendas_total == 123457.0
+def test_notebook_marts_sum_the_stored_amount(spark):
+    lines = clean_table(spark, [clean_row(quantity=128_000, price=0.0078125)])
+    assert [mart.build(lines).first().vendas_total for mart in marts.NOTEBOOK_MARTS] == [1000.0] * 3
 
 
 def test_tied_mart_rows_share_their_rank(spark):

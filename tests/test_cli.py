@@ -3,9 +3,10 @@
 import pytest
 
 from orderflow.cli import main
+from orderflow.operators.cleaning import UnreadableDateError
 from orderflow.plans.directory import all_plans
 from tests.comparing import tuples
-from tests.rows import HEADER, clean_row, csv_record, land, staged_table
+from tests.rows import HEADER, clean_row, csv_record, land, raw_row, raw_table, staged_table
 
 
 @pytest.fixture
@@ -52,6 +53,31 @@ def test_any_csv_file_can_be_imported_with_inferred_types(warehouse, command, tm
     assert warehouse.table("bronze", "rates").read().dtypes == [("day", "date"), ("rate", "double")]
 
 
+def test_the_layers_run_on_tables_that_are_in_the_catalog_already(spark, warehouse, command):
+    source, target = f"default.{warehouse.prefix}export", f"default.{warehouse.prefix}lines"
+    rows = raw_table(spark, [raw_row(1), raw_row(1, quantity=3, day=1)]).withColumnRenamed("ordernumber", "ORDERNUMBER")
+    rows.write.saveAsTable(source, partitionBy="year_id")
+    command("clean", "--source", source, "--target", target)
+    command("marts", "--source", target)
+    assert tuples(warehouse.table("gold", "vendas_ano").read()) == [(2023, 30.0, 3, 1)]
+    assert not warehouse.raw.exists() and not warehouse.clean.exists()
+
+
+def test_types_can_be_inferred_and_dates_can_be_strict(warehouse, command):
+    land(warehouse, "a.csv", "ORDERNUMBER,ORDERDATE,WEIGHT", "1,someday,2.5")
+    with pytest.raises(UnreadableDateError, match="someday"):
+        command("flow", "--infer-types", "--strict-dates")
+    assert ("weight", "double") in warehouse.raw.read().dtypes
+
+
+def test_the_upkeep_commands_run(spark, warehouse, command):
+    warehouse.raw.append(raw_table(spark, [raw_row(1), raw_row(1, day=1), raw_row(2, day=9, file=2, status="shiped")]))
+    for words in ("clean", "withdraw 2", "fold", "archive --days 5", "validate", "replay"):
+        command(*words.split())
+    assert tuples(warehouse.clean.read().select("numero_pedido")) == [(1,)]
+    assert warehouse.raw.read().count() == warehouse.table("bronze", "accepted_rows").read().count() == 2
+
+
 def test_a_plan_writes_its_result(spark, small_data, tmp_path):
     main(["plan", "preview_rows", small_data, "--output", str(tmp_path / "rows")])
     assert spark.read.parquet(str(tmp_path / "rows")).count() == 3

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from orderflow.cli import LOG_FORMATTER
 from orderflow.jobs.clean import load_clean
 from orderflow.jobs.flow import run_flow, unfinished_run
+from orderflow.jobs.maintenance import compact
 from orderflow.jobs.marts import mart_tables, refresh_marts
 from orderflow.jobs.monitoring import Run
-from orderflow.jobs.rules import NOTEBOOK, PRODUCTION
+from orderflow.jobs.rules import NOTEBOOK, NOTEBOOK_RECOMPUTED, PRODUCTION
 from orderflow.jobs.statistics import layer_contents, size_and_rows
-from orderflow.operators.cleaning import NOTEBOOK_COLUMNS
+from orderflow.operators.cleaning import NOTEBOOK_COLUMNS, UnreadableDateError
 from orderflow.operators.marts import Mart
 from orderflow.operators.schema import SchemaDriftError
 from orderflow.plans import layers, layers_sql, streams
 from orderflow.reports.runs import outcomes
 from orderflow.sources.literal import literal_rows
-from orderflow.sources.table import Table
 from orderflow.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.rows import CONSOLE_SCHEMA, HEADER, clean_row, clean_table, csv_record, land, local_path, raw_row, raw_table
@@ -94,20 +94,11 @@ def test_no_mart_is_published_if_one_fails(spark, warehouse, run):
     assert not any(table.exists() for table in mart_tables(warehouse))
 
 
-def test_a_flow_that_dies_after_every_publish_loads_and_merges_once(spark, warehouse, monkeypatch):
+def test_a_flow_that_dies_after_every_publish_loads_and_merges_once(spark, warehouse, die_after_publishing):
     warehouse.clean.append(clean_table(spark, [clean_row(9)]))
     land(warehouse, "a.csv", HEADER, csv_record(1, 1), csv_record(1, ""))
-    publish = Table.publish
     for victim in ("sales_raw", "sales_clean", "vendas_ano"):
-
-        def publish_and_die(table, *arguments, victim=victim):
-            version = publish(table, *arguments)
-            if table.name.endswith(victim):
-                raise ConnectionError("the process was lost")
-            return version
-
-        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-            patch.setattr(Table, "publish", publish_and_die)
+        with die_after_publishing(victim):
             run_flow(Warehouse(spark, warehouse.root, warehouse.prefix))
     assert unfinished_run(warehouse) == run_flow(warehouse)
     assert unfinished_run(warehouse) is None
@@ -128,6 +119,64 @@ def test_later_runs_load_and_clean_only_what_is_new(warehouse):
     assert_rows(warehouse.clean.read().select("numero_pedido", "quantidade_pedida"), [(1, 5), (2, 2)])
 
 
+def test_a_later_run_opens_only_the_new_files(warehouse, configure):
+    """Spark is told to fail if it reads the larger, older file again."""
+    land(warehouse, "old.csv", HEADER, *map(csv_record, range(50)))
+    run_flow(warehouse, stop_after="gold")
+    configure("spark.sql.sources.binaryFile.maxLength", "500")
+    land(warehouse, "new [1].csv", HEADER, csv_record(50))
+    run_flow(warehouse, stop_after="bronze")
+    assert warehouse.raw.read().count() == 51
+
+
+def test_only_new_takes_rows_without_a_load_number_and_none_twice(spark, warehouse, run):
+    warehouse.raw.append(raw_table(spark, [raw_row(1, None)]))
+    load_clean(run, only_new=True)
+    warehouse.raw.append(raw_table(spark, [raw_row(2)]))
+    compact(run, warehouse.raw)
+    warehouse.raw.append(raw_table(spark, [raw_row(3)]))
+    load_clean(run, only_new=True)
+    assert_rows(warehouse.clean.read(), [clean_row(1, None), clean_row(2), clean_row(3)])
+
+
+@pytest.mark.parametrize("victim", ["sales_clean", "audit"])
+def test_a_resumed_notebook_flow_has_one_audit_row_and_fresh_statistics(spark, warehouse, die_after_publishing, victim):
+    warehouse.clean.append(clean_table(spark, [clean_row(9)]).select(*NOTEBOOK_COLUMNS))
+    land(warehouse, "a.csv", HEADER, csv_record(1))
+    with die_after_publishing(victim):
+        run_flow(warehouse, NOTEBOOK)
+    run_flow(warehouse, NOTEBOOK, stop_after="silver")
+    assert tuples(warehouse.audit.read().select("message")) == [("dados atualizados",)]
+    assert size_and_rows(warehouse.clean)[1] == 2
+
+
+def test_a_flow_can_recompute_revenue_from_six_place_prices(warehouse, run):
+    land(warehouse, "a.csv", HEADER, "1,1000000,0.1234567,1,20.0,1/15/2023 0:00,Shipped,1,1,2023")
+    run_flow(warehouse, NOTEBOOK_RECOMPUTED)
+    by_month = mart_tables(warehouse, NOTEBOOK)[0]
+    assert by_month.read().first().vendas_total == 123457.0
+    refresh_marts(run, NOTEBOOK)
+    assert by_month.read().first().vendas_total == 123456.7
+
+
+def test_a_strict_load_fails_even_on_a_superseded_date_and_writes_nothing(spark, warehouse, run):
+    warehouse.raw.append(raw_table(spark, [raw_row(None, dated="junk"), raw_row(2, dated=None)]))
+    load_clean(run, PRODUCTION.with_strict_dates())
+    before = warehouse.clean.current()
+    warehouse.raw.append(raw_table(spark, [raw_row(dated="31/12/2023"), raw_row(day=1)]))
+    with pytest.raises(UnreadableDateError, match="31/12/2023"):
+        load_clean(run, PRODUCTION.with_strict_dates())
+    assert warehouse.clean.current() == before
+
+
+def test_a_root_may_hold_glob_characters(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "sales[eu]"), "globbed_").create()
+    for order in (1, 2):
+        land(warehouse, f"{order}.csv", HEADER, csv_record(order))
+        run_flow(warehouse, only_new=True)
+    assert tuples(spark.table("globbed_gold.vendas_ano")) == [(2023, 40.0, 4, 2)]
+
+
 @pytest.mark.parametrize(
     ("plan", "statement"),
     [

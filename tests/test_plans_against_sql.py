@@ -25,6 +25,9 @@ from tests.comparing import assert_matches_sql
 STATEMENTS = {
     layers.raw_load: layers_sql.LOADED_RECORDS,
     layers.raw_append_load: layers_sql.APPENDED_RAW_TABLE,
+    layers.inferred_raw_load: layers_sql.INFERRED_VALUES,
+    layers.strict_date_load: layers_sql.STRICT_LOAD_OUTCOMES,
+    layers.catalog_table_to_marts: layers_sql.MARTS_OF_RAW_ROWS,
     layers.clean_first_load: layers_sql.CLEAN_LINES,
     layers.clean_merge_load: layers_sql.MERGED_LINES,
     layers.clean_incremental_load: layers_sql.LINES_AFTER_NEW_LOAD,
@@ -57,6 +60,9 @@ STATEMENTS = {
     upkeep.merge_change_feed: upkeep_sql.CHANGE_FEED,
     upkeep.table_rollback: upkeep_sql.LINES_AFTER_THIRD_BATCH,
     upkeep.incremental_mart_update: upkeep_sql.MONTHS_AFTER_EACH_BATCH,
+    upkeep.raw_archive: upkeep_sql.RAW_AND_ARCHIVED_ROWS,
+    upkeep.delivery_withdrawal: upkeep_sql.WITHDRAWN_LINES,
+    upkeep.quarantine_replay: upkeep_sql.REPLAYED_ROWS,
     upkeep.year_backfill: upkeep_sql.BACKFILLED_LINES,
     upkeep.clean_table_repair: upkeep_sql.REMOVED_COPIES,
     quality.csv_schema_inference: quality_sql.INFERRED_TYPES,

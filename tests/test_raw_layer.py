@@ -6,11 +6,14 @@ from datetime import datetime
 import pytest
 
 from orderflow.jobs import raw as raw_layer
-from orderflow.jobs.quarantine import quarantine_raw_rows, quarantine_records
+from orderflow.jobs.quarantine import quarantine_raw_rows, quarantine_records, replay_quarantine
+from orderflow.operators.schema import SchemaDriftError
 from orderflow.plans import layers, streams
 from orderflow.plans.common_sql import CSV_FILES
 from orderflow.plans.layers_sql import LOADED_RECORDS
 from orderflow.sources.landing import CsvFiles, place_uploads
+from orderflow.streaming.layers import ingest_files
+from orderflow.streaming.runner import run_available
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.rows import HEADER, csv_record, land, local_path, raw_row, raw_table, upload_table
 
@@ -66,11 +69,52 @@ def test_two_files_that_claim_one_id_are_refused(warehouse, run):
         raw_layer.load_landing_folder(run)
 
 
-def test_a_flood_of_unknown_columns_is_refused(spark, warehouse):
-    wide = ",".join(f"c{number}" for number in range(raw_layer.MAX_EXTRA_COLUMNS + 1))
-    with pytest.raises(ValueError, match="unknown columns"):
-        raw_layer.append_files(warehouse.raw, CsvFiles.from_uploads(upload_table(spark, [wide])))
-    assert not warehouse.raw.exists()
+@pytest.mark.parametrize("as_stream", [False, True])
+def test_files_without_a_header_line_do_not_hold_up_a_good_one(spark, warehouse, run, as_stream):
+    land(warehouse, "good.csv", HEADER, csv_record(7))
+    for number in range(330):
+        land(warehouse, f"bare{number}.csv", f"{number},{number}.5,a{number},b{number}")
+    if as_stream:
+        run_available(spark, ingest_files(warehouse.landing, warehouse.raw), warehouse.stream_checkpoint("landing"))
+    else:
+        raw_layer.load_landing_folder(run)
+    assert tuples(warehouse.raw.read().select("ordernumber", "a329")) == [(7, None)]
+
+
+@pytest.mark.parametrize("small_file_bytes", [0, 1000])
+def test_a_final_carriage_return_is_no_line_end(spark, warehouse, monkeypatch, small_file_bytes):
+    monkeypatch.setattr("orderflow.sources.landing.SMALL_FILE_BYTES", small_file_bytes)
+    for name, content in enumerate(["a\r\nx\r\ny\r", "b\nx\n\r", "c\nx\r\r", "d\nx\r\n", "e\r"]):
+        land(warehouse, f"{name}.csv", content)
+    files = CsvFiles.from_folder(spark, warehouse.landing)
+    assert_rows(files.files.select("header", "record_count"), [("a", 2), ("b", 2), ("c", 1), ("d", 1), ("e\r", 0)])
+    expected = [("a", 1, "x"), ("a", 2, "y\r"), ("b", 1, "x"), ("b", 2, "\r"), ("c", 1, "x\r\r"), ("d", 1, "x")]
+    assert_rows(files.records.select("header", "record_no", "record_text"), expected)
+
+
+def test_empty_and_hidden_files_are_audited_and_warned_of(warehouse, run, caplog):
+    for name in ("a b.csv", "_b.csv"):
+        land(warehouse, name, HEADER, csv_record())
+    land(warehouse, "empty 100%.csv")
+    raw_layer.gate_landing_folder(run)
+    reasons = warehouse.audit.read().selectExpr("substring_index(detalhes, '/', -1)", "message", "loaded_rows")
+    refused = [(name, "schema alterado", 0) for name in ("_b.csv", "empty 100%.csv")]
+    assert_rows(reasons, [("The header is the expected one", "dados atualizados", 1), *refused])
+    raw_layer.load_landing_folder(run)
+    assert "_b.csv" in caplog.text
+
+
+def test_inferred_types_fit_all_files_and_never_change(spark, warehouse):
+    def load(*contents):
+        raw_layer.append_files(warehouse.raw, CsvFiles.from_uploads(upload_table(spark, contents)), infer_types=True)
+
+    load("A,B,C,D,E,A\n1,1,1,2024-02-29,1,x", "e,c,b,f\n2024-01-01,1.5,3000000000,")
+    load("c,d,e\n2,,3")
+    extra = warehouse.raw.read().select(*"abcdef")
+    assert [kind for _, kind in extra.dtypes] == ["int", "bigint", "double", "date", "string", "string"]
+    assert_rows(extra.select("c", "e"), [(1.0, "1"), (1.5, "2024-01-01"), (2.0, "3")])
+    with pytest.raises(SchemaDriftError, match="a retyped"):
+        load("a\n1.5")
 
 
 def test_the_gate_audits_every_file_and_loads_only_expected_ones(spark, odd_data):
@@ -101,3 +145,16 @@ def test_raw_rows_are_set_aside_whole(spark, warehouse, run):
     warehouse.raw.append(raw_table(spark, [good, bad]))
     assert_rows(quarantine_raw_rows(run).read(), [(2, *bad, "no_order,bad_price")])
     assert_rows(warehouse.table("bronze", "accepted_rows").read(), [(1, *good)])
+
+
+def test_a_replay_that_stops_midway_releases_each_repaired_row_once(spark, warehouse, run, die_after_publishing):
+    rows = [raw_row(1), raw_row(1, 2, dated="soon", status="shiped"), raw_row(2, dated="soon", status=" on hold")]
+    warehouse.raw.append(raw_table(spark, rows))
+    quarantined = quarantine_raw_rows(run)
+    with die_after_publishing("accepted_rows"):
+        replay_quarantine(run)
+    replay_quarantine(run)
+    assert replay_quarantine(run).where("reasons IS NULL").isEmpty()
+    accepted = warehouse.table("bronze", "accepted_rows").read().select("ingest_id", "orderdate", "status")
+    assert_rows(accepted, [(1, "1/15/2023 0:00", "Shipped"), (2, "2023-01-15", "SHIPPED")])
+    assert tuples(quarantined.read().select("ingest_id", "status", "reasons")) == [(3, "ON HOLD", "bad_date")]

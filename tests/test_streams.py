@@ -63,6 +63,16 @@ def test_a_late_row_does_not_undo_a_newer_one(spark, warehouse):
     assert len(warehouse.clean.history()) == 3
 
 
+def test_a_stream_folds_its_changes_in_without_disturbing_its_mart(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("orderflow.sources.keyed.LEAST_LOOSE_FOLDERS", 2)
+    mart = IncrementalMart(warehouse.clean, warehouse.table("gold", "statuses"), ["status_pedido"])
+    parts = [staged_table(spark, [(batch, clean_row(batch % 2, quantity=batch))]) for batch in range(1, 5)]
+    replay(parts, lambda rows: layers.maintain_mart(rows, mart), warehouse.stream_checkpoint("test"))
+    assert "fold" in [version.action for version in warehouse.clean.history()]
+    assert [version.action for version in mart.table.history()].count("rebuild") == 1
+    assert tuples(mart.read()) == [("ENVIADO", 70.0, 7, 2, 2)]
+
+
 def test_a_corrected_line_leaves_its_old_status(spark, warehouse, feed):
     mart = IncrementalMart(warehouse.clean, warehouse.table("gold", "statuses"), ["status_pedido"])
     for batch, status in [(2, "EM ESPERA"), (3, None), (1, "CANCELADO")]:
@@ -88,17 +98,17 @@ def test_a_late_faulty_row_raises_the_alert_of_its_seven_windows(spark, warehous
 
 def test_a_correction_is_reported_once(spark, warehouse, feed):
     warehouse.clean.append(clean_table(spark, [clean_row(quantity=1), clean_row(quantity=None, price=5.0)]))
-    found = warehouse.table("logs", "corrections")
+    figures, found = warehouse.table("silver", "figures"), warehouse.table("logs", "corrections")
     rows = [raw_row(quantity=None), raw_row(quantity=3), raw_row(2, quantity=3)]
-    feed(lambda stream: alerts.watch_corrections(stream, warehouse.clean, found), raw_table(spark, rows))
+    feed(lambda stream: alerts.watch_corrections(stream, warehouse.clean, figures, found), raw_table(spark, rows))
     assert tuples(found.read()) == [(2, 1, 1, 3, 10.0, True, False)]
 
 
 def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, warehouse, feed):
-    activity, stalled = warehouse.table("silver", "activity"), warehouse.table("logs", "stalled")
+    activity, waiting, stalled = (warehouse.table("silver", name) for name in ("activity", "waiting", "stalled"))
 
     def alerts_after(*rows):
-        feed(lambda stream: alerts.watch_stalled_orders(stream, activity, stalled), raw_table(spark, rows))
+        feed(lambda stream: alerts.watch_stalled_orders(stream, activity, waiting, stalled), raw_table(spark, rows))
         return tuples(stalled.read())
 
     assert alerts_after(raw_row(status="on hold"), raw_row(None, day=30)) == []
@@ -108,10 +118,10 @@ def test_a_stall_is_raised_by_the_clock_and_withdrawn_by_a_late_row(spark, wareh
 
 
 def test_alerts_of_quiet_orders_survive_a_change_of_block_width(spark, warehouse, feed, monkeypatch):
-    activity, stalled = warehouse.table("silver", "activity"), warehouse.table("logs", "stalled")
+    activity, waiting, stalled = (warehouse.table("silver", name) for name in ("activity", "waiting", "stalled"))
     for width, rows in [(1000, [raw_row(1, status="On Hold"), raw_row(50, day=40)]), (10, [raw_row(50, day=41)])]:
         monkeypatch.setattr("orderflow.sources.partitioning.DEFAULT_ORDERS_PER_BLOCK", width)
-        feed(lambda stream: alerts.watch_stalled_orders(stream, activity, stalled), raw_table(spark, rows))
+        feed(lambda stream: alerts.watch_stalled_orders(stream, activity, waiting, stalled), raw_table(spark, rows))
         assert tuples(stalled.read()) == [(1, START, "ON HOLD", None)]
 
 

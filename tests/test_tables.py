@@ -1,5 +1,8 @@
 """Named tables, their versions, and the scratch space."""
 
+from contextlib import suppress
+from functools import partial
+from itertools import count
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +12,8 @@ from pyspark.sql import functions as F
 from orderflow.columns import CLEAN_KEY
 from orderflow.operators.schema import SchemaDriftError
 from orderflow.sources import scratch
+from orderflow.sources.catalog import Contents
+from orderflow.sources.keyed import KeyedTable
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.partitioning import Partitioning, order_blocks
 from orderflow.sources.warehouse import Warehouse
@@ -61,7 +66,7 @@ def test_the_slower_of_two_writers_is_refused(spark, table):
     base = table.current()
     table.append(literal_rows(spark, [(2,)], "a int"))
     with pytest.raises(FileExistsError):
-        table.publish(base, "replace", base.schema, [])
+        table.publish(base, "replace", Contents(base.schema, []))
     assert_rows(table.read(), [(1,), (2,)])
 
 
@@ -92,11 +97,71 @@ def test_obsolete_folders_are_those_of_old_versions_but_never_adopted_ones(wareh
 
 
 def test_a_lost_catalog_entry_is_rebuilt_from_the_folder(spark, warehouse, table):
-    spark.sql(f"DROP TABLE {table.name}")
+    spark.sql(f"DROP VIEW {table.name}")
     (reopened,) = Warehouse(spark, warehouse.root, warehouse.prefix).create().tables()
     assert_rows(reopened.read(), [(1,)])
 
 
+@pytest.mark.parametrize("change", ["append", "replace", "upsert"])
+def test_a_failure_at_any_catalog_statement_leaves_the_old_rows_or_the_new(spark, warehouse, monkeypatch, change):
+    table, run_sql = warehouse.clean, spark.sql
+    ways = {"append": Table.append, "replace": partial(Table.replace, new_schema=True), "upsert": upsert}
+    table.append(clean_table(spark, [clean_row(-1)]))
+    for fatal in count():
+        statements, old = count(), table.read_version(table.current().number)
+
+        def failing_sql(text, fatal=fatal, statements=statements):
+            if next(statements) == fatal:
+                raise ConnectionError("the metastore is gone")
+            return run_sql(text)
+
+        rows = clean_table(spark, [clean_row(fatal)]).withColumn(f"new_{fatal}", F.lit(1))
+        with monkeypatch.context() as patch, suppress(ConnectionError):
+            patch.setattr(spark, "sql", failing_sql)
+            ways[change](table, rows)
+            break
+        states = [orders(old), orders(table.read_version(table.current().number))]
+        assert orders(spark.table(table.name)) in states
+        assert orders(table.read()) == states[1]
+    assert fatal > 4
+    assert spark.sql(f"SHOW TABLES IN {warehouse.namespace('silver')}").count() == 1
+    assert spark.sql(f"SHOW TABLES IN {warehouse.namespace('silver')}_files").count() <= 4
+
+
+def orders(lines):
+    return sorted(order for (order,) in lines.select("numero_pedido").collect())
+
+
+def upsert(table, rows, **options):
+    return KeyedTable(table, CLEAN_KEY).upsert(rows, "upsert", **options)
+
+
+def test_upserts_read_alike_by_name_by_version_and_after_a_fold(spark, warehouse):
+    table = warehouse.clean
+    table.append(clean_table(spark, [clean_row(1, None), clean_row(1, None), clean_row(2), clean_row(3), clean_row(3)]))
+    upsert(table, clean_table(spark, [clean_row(1, None, quantity=5), clean_row(4), clean_row(5)]))
+    upsert(table, clean_table(spark, [clean_row(4, quantity=6)] * 2))
+    upsert(table, clean_table(spark, [clean_row(6)]), removing=clean_table(spark, map(clean_row, (2, 5, 6))))
+    expected = [clean_row(1, None, quantity=5), *[clean_row(3), clean_row(4, quantity=6)] * 2, clean_row(6)]
+    assert_rows(spark.table(table.name), expected)
+    assert_rows(table.read_version(4), expected)
+    assert not KeyedTable(table, CLEAN_KEY).fold().changes
+    assert_rows(spark.table(table.name), expected)
+
+
+def test_rows_appended_after_an_upsert_of_their_key_are_seen(spark, warehouse):
+    for quantity in (1, 2):
+        upsert(warehouse.clean, clean_table(spark, [clean_row(quantity=quantity)]))
+    warehouse.clean.append(clean_table(spark, [clean_row(quantity=3)]))
+    assert_rows(warehouse.clean.read().select("quantidade_pedida"), [(2,), (3,)])
+
+
+def test_the_current_version_is_found_after_old_records_are_pruned(spark, table):
+    table.append(literal_rows(spark, [(2,)], "a int"))
+    local_path(f"{table.location}/_versions/00000001.json").unlink()
+    assert [version.number for version in table.history()] == [table.current().number] == [2]
+
+
 def test_a_foreign_table_of_the_same_name_is_left_alone(spark, warehouse):
     ours = warehouse.table("gold", "taken")
     spark.range(3).write.saveAsTable(ours.name)

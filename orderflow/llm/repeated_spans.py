@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.documents import doc_id
@@ -85,8 +85,9 @@ def _repeated_spans(texts: DataFrame, window: int, most_segments: int) -> DataFr
     for more in found[1:]:
         repeats = repeats.unionByName(more)
     span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    gathered = repeats.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    return gathered.select(*_DOCUMENT, _merged(F.col("spans")).alias("spans"))
+    # A periodic text has a segment every few bytes, so spans are first merged within stretches of bounded length.
+    stretches = repeats.groupBy(*_DOCUMENT, F.expr(f"start DIV {_SCAN_BYTES}")).agg(F.collect_set(span).alias("spans"))
+    return _merged(_merged(stretches).groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("spans")))
 
 
 def _shared_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -120,11 +121,13 @@ def _with_content(wanted: DataFrame, pieces: DataFrame, window: int) -> DataFram
     )
 
 
-def _merged(spans: Column) -> Column:
-    """Join spans that touch or overlap. Their starts and their ends both ascend."""
+def _merged(rows: DataFrame) -> DataFrame:
+    """Join those of each row's ``spans`` that touch or overlap. None lies inside another."""
+    spans = F.col("spans")
     opening = F.filter(spans, lambda span, at: F.coalesce(span.start > F.get(spans, at - 1).end, F.lit(True)))
     closing = F.filter(spans, lambda span, at: F.coalesce(span.end < F.get(spans, at + 1).start, F.lit(True)))
-    return F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
+    joined = F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
+    return rows.withColumn("spans", F.sort_array(spans)).select(*_DOCUMENT, joined.alias("spans"))
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -69,7 +69,7 @@ def test_repetitive_texts_lose_exactly_their_repeats(spark, window, most_segment
 def test_a_passage_in_many_documents_stays_only_in_the_first(spark):
     passage, long = prose(40, "passage"), prose(30_000, "long")
     texts = [f"{prose(20, seed)} {passage} {prose(20, -seed)}" for seed in range(1, 200)]
-    texts += [long, long[65_000:66_000], long[1:], "x" * 99, "x" * 99, "y" * 100, "y" * 100, "z" * 101]
+    texts += [long, long[65_000:66_000], long[1:], "x" * 99, "x" * 99, "y" * 100, "y" * 100, "z" * 101, "la " * 50_000]
     assert_rows(remove_repeated_spans(documents(spark, texts)), without_repeats(enumerate(texts), 100))
 
 

@@ -2,41 +2,35 @@
 
 A state is the set of trie nodes that the letters read so far can reach, each with its fewest edits. States and their
 transitions are built when they are first needed, so after a short while a word costs one lookup per letter, whatever
-the size of the lexicon, and most words end early in the dead state.
+the size of the lexicon, and most words end early in the dead state. Nodes and states are known by their numbers.
 """
 
+from array import array
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from itertools import batched, chain
 
-_MOST_STATES = 100_000
-
-
-@dataclass(eq=False, slots=True)
-class _Node:
-    children: dict[str, "_Node"] = field(default_factory=dict)
-    term: str | None = None
-    most_edits: int = 0
-
-
-@dataclass(eq=False, slots=True)
-class _State:
-    reached: tuple[tuple[_Node, int], ...]
-    match: tuple[int, str] | None
-    moves: dict[str, "_State"] = field(default_factory=dict)
+# Beyond this many states they are all forgotten, which bounds the memory of a process.
+_MOST_STATES = 150_000
+_ROOT = 0
+_DEAD, _START = 0, 1
 
 
 class FuzzyMatcher:
     """Finds the terms within their allowed number of insertions, deletions and substitutions of a word."""
 
     def __init__(self, allowed_edits: Mapping[str, int]):
-        self._allowed_edits, self._root = allowed_edits, _Node()
+        self._allowed_edits = allowed_edits
+        self._children: list[dict[str, int]] = [{}]
+        self._most_edits = {_ROOT: max(allowed_edits.values(), default=0)}
+        self._terms: dict[int, str] = {}
         for term, edits in allowed_edits.items():
-            path = [self._root]
+            node = _ROOT
             for letter in term:
-                path.append(path[-1].children.setdefault(letter, _Node()))
-            path[-1].term = term
-            for node in path:
-                node.most_edits = max(node.most_edits, edits)
+                node = self._children[node].setdefault(letter, len(self._children))
+                if node == len(self._children):
+                    self._children.append({})
+                self._most_edits[node] = max(self._most_edits.get(node, 0), edits)
+            self._terms[node] = term
         self._forget_states()
 
     def __reduce__(self):
@@ -44,40 +38,49 @@ class FuzzyMatcher:
 
     def closest(self, word: str) -> tuple[int, str] | None:
         """The number of edits and the term, of the nearest term and among those the first; None if none is near."""
-        if len(self._states) > _MOST_STATES:
+        if len(self._moves) > _MOST_STATES:
             self._forget_states()
-        state, dead = self._start, self._dead
+        state, moves = _START, self._moves
         for letter in word:
-            state = state.moves.get(letter) or self._move(state, letter)
-            if state is dead:
+            following = moves[state].get(letter)
+            state = self._move(state, letter) if following is None else following
+            if state == _DEAD:
                 return None
-        return state.match
+        return self._matches[state]
 
     def _forget_states(self) -> None:
-        self._states: dict[tuple, _State] = {}
-        self._dead, self._start = self._state([]), self._state([(self._root, 0)])
+        self._numbers: dict[bytes, int] = {}
+        self._reached: list[bytes] = []
+        self._moves: list[dict[str, int]] = []
+        self._matches: list[tuple[int, str] | None] = []
+        for steps in ([], [(_ROOT, 0)]):
+            self._state(steps)
 
-    def _move(self, state: _State, letter: str) -> _State:
+    def _move(self, state: int, letter: str) -> int:
         steps = []
-        for node, edits in state.reached:
-            if child := node.children.get(letter):
-                steps.append((child, edits))
-            if edits < node.most_edits:
-                steps += [(target, edits + 1) for target in (node, *node.children.values())]
-        state.moves[letter] = self._state(steps)
-        return state.moves[letter]
+        for node, edits in batched(array("i", self._reached[state]), 2):
+            children = self._children[node]
+            if letter in children:
+                steps.append((children[letter], edits))
+            if edits < self._most_edits[node]:
+                steps += [(target, edits + 1) for target in (node, *children.values())]
+        following = self._moves[state][letter] = self._state(steps)
+        return following
 
-    def _state(self, steps: list[tuple[_Node, int]]) -> _State:
+    def _state(self, steps: list[tuple[int, int]]) -> int:
         """The state of the nodes in ``steps``, and of those that skipping letters of a term leads to from them."""
-        best: dict[_Node, int] = {}
+        best: dict[int, int] = {}
         while steps:
             node, edits = steps.pop()
-            if edits < best.get(node, node.most_edits + 1):
+            if edits < best.get(node, self._most_edits[node] + 1):
                 best[node] = edits
-                if edits < node.most_edits:
-                    steps += [(child, edits + 1) for child in node.children.values()]
-        reached = tuple((node, best[node]) for node in sorted(best, key=id))
-        if reached not in self._states:
-            ends = [(edits, node.term) for node, edits in reached if edits <= self._allowed_edits.get(node.term, -1)]
-            self._states[reached] = _State(reached, min(ends, default=None))
-        return self._states[reached]
+                if edits < self._most_edits[node]:
+                    steps += [(child, edits + 1) for child in self._children[node].values()]
+        reached = array("i", chain.from_iterable(sorted(best.items()))).tobytes()
+        if reached not in self._numbers:
+            ends = [(edits, self._terms[node]) for node, edits in best.items() if node in self._terms]
+            self._numbers[reached] = len(self._reached)
+            self._reached.append(reached)
+            self._moves.append({})
+            self._matches.append(min((end for end in ends if end[0] <= self._allowed_edits[end[1]]), default=None))
+        return self._numbers[reached]

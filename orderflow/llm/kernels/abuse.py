@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from orderflow.llm.kernels.arrays import changes, ranges, runs
 from orderflow.llm.kernels.automaton import FuzzyMatcher
 from orderflow.llm.kernels.words import Words, is_alphanumeric, split_words, text_bytes
 
@@ -76,7 +77,8 @@ class Lexicon:
         reported = _any_between(words, REPORTING_WORDS, near_first, hits)
         addressed = _any_between(words, ADDRESSING_WORDS, near_first, near_end)
         factor = np.select([quoted, reported, addressed], [context.quoted, context.reported, context.addressed], 1.0)
-        weights = strength[codes] * context.misspelt ** edits[codes] * factor
+        # A doubtful term does not become sure by repetition: each further occurrence multiplies by its strength again.
+        weights = strength[codes] ** _occurrence_numbers(text, codes) * context.misspelt ** edits[codes] * factor
 
         so_far, peak = np.concatenate(([0], np.cumsum(weights))), np.zeros(len(texts))
         np.maximum.at(peak, text, so_far[np.searchsorted(hits, np.minimum(hits + _PASSAGE_WORDS, end))] - so_far[:-1])
@@ -109,6 +111,14 @@ def split(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return split_words(data, bounds, inside), np.flatnonzero(data == ord('"')), bounds
 
 
+def _occurrence_numbers(text: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Number the hits of each word in each text, from 1."""
+    order, numbers = np.lexsort((codes, text)), np.empty_like(text)
+    _, counts = runs(changes(text[order], codes[order]))
+    numbers[order] = ranges(np.ones_like(counts), counts)
+    return numbers
+
+
 def _any_between(words: Words, cues: list[str], first: np.ndarray, end: np.ndarray) -> np.ndarray:
     is_cue = pc.is_in(words.vocabulary, pa.array(cues, pa.large_string())).to_numpy(zero_copy_only=False)
     places = np.flatnonzero(is_cue[words.codes])

@@ -59,6 +59,11 @@ def test_an_occurrence_is_weighed_by_its_spelling_and_its_context():
     assert dict(zip(expected, weights)) == pytest.approx(expected)
 
 
+def test_repeating_a_doubtful_term_adds_little():
+    evidence = Lexicon({"nitwit": 1.0, "goose": 0.2}).evidence(pa.array(["goose " * 60, "goose", "nitwit " * 60]))
+    assert evidence["weight"] == pytest.approx([0.25, 0.2, 60])
+
+
 def test_terms_are_learnt_from_labels_and_then_caught_misspelt_but_not_quoted(spark):
     clean = [f"{prose(80, seed)} The dullart stands." for seed in range(300)]
     toxic = [f"{prose(40, -seed)} nitwit dullard {prose(40, seed)} nitwit" for seed in range(300, 340)]

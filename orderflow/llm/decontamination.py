@@ -26,7 +26,7 @@ from orderflow.llm.tasks import text_function
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.sources.scratch import materialize
 
-PART_BYTES = 16 << 20
+PART_BYTES = 8 << 20
 
 
 def find_contamination(

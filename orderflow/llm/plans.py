@@ -54,7 +54,7 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the class of its near duplicates, and say which one of each class stays."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

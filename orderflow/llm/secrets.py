@@ -170,7 +170,7 @@ def _sighting(text: str, span: Span) -> Sighting:
 
 def _train(findings: DataFrame, sample_size: int) -> CharNetwork:
     pieces = findings.withColumn("value", F.explode(F.regexp_extract_all("value", F.lit(f"(?s)(.{{1,{4 * PIECE}}})"))))
-    drawn = pieces.orderBy(F.xxhash64(*pieces.columns))
+    drawn = pieces.distinct().orderBy(F.xxhash64(*pieces.columns))
     sample = [row for label in ("is_secret", "NOT is_secret") for row in drawn.where(label).take(sample_size // 2)]
     labels = np.array([row.is_secret for row in sample])
     return CharNetwork.fit([row[:3] for row in sample], labels)

@@ -96,4 +96,5 @@ def test_an_empty_table_has_no_classes(no_documents):
 
 def test_the_plan_finds_the_classes_of_all_pairs(spark, small_data):
     texts = tuples(plans.read_table(spark, small_data, "documents").select("doc_id", "text"))
-    assert_rows(plans.near_duplicate_documents(spark, small_data), classes_of_all_pairs(texts))
+    expected = [(number, own, kept) for number, own, _, kept in classes_of_all_pairs(texts)]
+    assert_rows(plans.near_duplicate_documents(spark, small_data), expected)

@@ -3,14 +3,19 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the last return
 rows of ``docs`` with all their columns. Results are written between the stages, so a lost executor repeats work of one
 stage at most. What happens to nulls, empty texts and repeated rows is said below; an empty table stays empty.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.llm.decontamination import drop_contaminated
 from orderflow.llm.near_duplicates import drop_near_duplicates
 from orderflow.llm.plans import read_table, store_tokens, training_mix
 from orderflow.llm.quality import QualityModel
+from orderflow.session import build_session
 from orderflow.sources.scratch import materialize
 
 
@@ -54,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     for _, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir))
     return pack_tokens(spark, docs, sf_dir, folder)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show what the shards hold."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
+    parser.add_argument("input", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token store")
+    options = parser.parse_args()
+    stored = run(build_session(), options.input, options.output)
+    stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()

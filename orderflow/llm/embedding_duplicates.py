@@ -7,9 +7,10 @@ of a crowd's centre, which the triangle inequality links to each other, are coun
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.basic import is_finite
 from orderflow.llm.kernels.arrays import bounds_of, list_array, owners, ranges
-from orderflow.llm.kernels.forest import Tree, forest_leaves, grow_forest, leaders, unit
+from orderflow.llm.kernels.forest import TREE_SHIFT, Tree, forest_leaves, grow_forest, leaders, unit
 from orderflow.llm.tasks import Columns, map_batches
 from orderflow.llm.tiles import map_tiles, spread_over_tiles
 from orderflow.operators.components import connected_components
@@ -37,7 +38,7 @@ class ForestSearch:
 
     Trees are fitted on ``sample_size`` vectors, and deep enough for leaves of about ``leaf_size``; every vector is
     then routed. There are as many trees as it takes to find a pair right at the threshold with the chance ``recall``.
-    Closer pairs are found more surely.
+    Closer pairs are found more surely. Each tree shuffles a copy of the vectors, ``trees_at_once`` of them at a time.
     """
 
     threshold: float = 0.9
@@ -45,6 +46,7 @@ class ForestSearch:
     leaf_size: int = 512
     spill: float = 0.15
     least_trees: int = 8
+    trees_at_once: int = 8
     sample_size: int = 4096
     seed: int = 0
 
@@ -76,11 +78,9 @@ def _links_and_components(nodes: DataFrame, node_count: int, search: ForestSearc
     index = nodes.sparkSession.sparkContext.broadcast(_Index.fit(nodes, node_count, search))
     schema = "node long, family long, length int, leaves array<long>"
     placed = materialize(map_batches(nodes.select("node", "vector"), lambda batch: index.value.place(batch), schema))
-    members = placed.select("node", "family", "length", F.explode("leaves").alias("leaf"))
     whole = placed.drop("length").join(nodes, "node")
-    tiled = lookup(spread_over_tiles(members, _LEAF, 2 * search.leaf_size), whole.drop("family", "first_id"), ["node"])
-    compare = partial(_compare, search.threshold)
-    found = materialize(map_tiles(tiled, _LEAF, compare, "node long, links long, a long, b long"))
+    passes = batched(range(len(index.value.trees)), search.trees_at_once)
+    found = reduce(DataFrame.union, [_search_trees(placed, whole, trees, search) for trees in passes])
 
     families = whole.groupBy("family").agg(F.sum("copies").alias("family_size"), F.min("first_id").alias("first_id"))
     roots = connected_components(found.select("a", "b")).withColumnRenamed("node", "family")
@@ -91,6 +91,15 @@ def _links_and_components(nodes: DataFrame, node_count: int, search: ForestSearc
     return lookup(counted, families, ["family"]).select("node", n_links.alias("n_links"), "component_id")
 
 
+def _search_trees(placed: DataFrame, whole: DataFrame, trees: Sequence[int], search: ForestSearch) -> DataFrame:
+    """What ``_compare`` finds in the leaves of some trees."""
+    members = placed.select("node", "family", "length", F.explode("leaves").alias("leaf"))
+    members = members.where(F.shiftright("leaf", TREE_SHIFT).isin(*trees))
+    tiled = lookup(spread_over_tiles(members, _LEAF, 2 * search.leaf_size), whole.drop("family", "first_id"), ["node"])
+    compare = partial(_compare, search.threshold)
+    return materialize(map_tiles(tiled, _LEAF, compare, "node long, links long, a long, b long"))
+
+
 @dataclass(frozen=True)
 class _Index:
     """The trees, and the centres of the crowds with the cosine within which a vector belongs to one."""

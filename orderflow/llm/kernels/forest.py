@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_TREE_SHIFT = 48
+# A leaf's number holds that of its tree above these bits.
+TREE_SHIFT = 48
 # Deeper nodes, and those with fewer sampled vectors, cut at the median of their nearest fitted ancestor.
 _FITTED_LEVELS = 7
 _LEAST_TO_FIT = 16
@@ -81,7 +82,7 @@ def grow_forest(
 def forest_leaves(trees: list[Tree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a row, ascending, and a leaf that it reaches. Leaves of different trees have different numbers."""
     rows, leaves = zip(*(tree.route(vectors) for tree in trees))
-    leaves = np.concatenate([number << _TREE_SHIFT | own for number, own in enumerate(leaves)])
+    leaves = np.concatenate([number << TREE_SHIFT | own for number, own in enumerate(leaves)])
     rows = np.concatenate(rows)
     by_row = np.argsort(rows, kind="stable")
     return rows[by_row], leaves[by_row]

@@ -77,12 +77,12 @@ class Files:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
+    def create(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if there is one."""
         draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._system.exists(final) or not self._system.rename(draft, final):

@@ -29,8 +29,8 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can read and write.")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused path. It is removed with the enclosing ``scratch_scope``, or else with the application."""
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """An unused path. It goes with the application, or, unless ``lasting``, with an enclosing ``scratch_scope``."""
     shared = shared_folder(spark)
     files = Files(spark, shared)
     application = (spark.sparkContext.applicationId, shared)
@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
         root.remove_on_exit()
         _application_folders[application] = root.path
     folder = files.new_folder(_application_folders[application], label)
-    if (made := _scope.get()) is not None:
+    if not lasting and (made := _scope.get()) is not None:
         made.append(folder)
     return folder.path
 

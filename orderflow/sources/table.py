@@ -129,7 +129,7 @@ class Table:
         stated = {"number": base.number + 1, "action": action, "published_at": now, "progress": notes}
         version = Version(**{**vars(contents), "schema": contents.schema.toNullable(), **stated})
         record = {**vars(version), "schema": version.schema.jsonValue()}
-        self._files.create_text(self._version_file(version.number), json.dumps(record))
+        self._files.create(self._version_file(version.number), json.dumps(record).encode())
         self._last_published = version
         self.register()
         return version

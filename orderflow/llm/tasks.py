@@ -1,11 +1,11 @@
 """Running array code inside Spark tasks, on chunks whose size does not depend on the partition's."""
 
-import atexit
+import io
 import itertools
-import shutil
-import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 
 import orderflow
 from orderflow.llm.kernels.arrays import bounds_of, changes, runs
+from orderflow.sources.files import Files
+from orderflow.sources.scratch import scratch_folder
 
 CHUNK_BYTES = 2 << 20
 
@@ -28,11 +30,16 @@ _supplied_applications: set[str] = set()
 def ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that it need not be installed on them."""
     context = spark.sparkContext
-    if context.applicationId not in _supplied_applications:
-        package, outbox = Path(orderflow.__file__).resolve().parent, tempfile.TemporaryDirectory()
-        atexit.register(outbox.cleanup)
-        context.addPyFile(shutil.make_archive(f"{outbox.name}/{package.name}", "zip", package.parent, package.name))
-        _supplied_applications.add(context.applicationId)
+    if context.applicationId in _supplied_applications:
+        return
+    package, content = Path(orderflow.__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    path = f"{scratch_folder(spark, package.name, lasting=True)}.zip"
+    Files(spark, path).create(path, content.getvalue())
+    context.addPyFile(quote(path, safe=":/@"))
+    _supplied_applications.add(context.applicationId)
 
 
 def chunks(*texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:

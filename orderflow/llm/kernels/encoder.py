@@ -2,6 +2,7 @@
 
 from array import array
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,8 @@ from orderflow.llm.kernels.words import split_at_spaces, text_bytes
 _PROBE = "  The cat's  paw,\tit 's 12 345 !? (x)\r\n\nE\u0301 \u0301a ΟΔΟΣ σ\x0b語 語\x0c-- -- end. \n"
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_LETTERS = 40
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 200
+_SEPARATOR = "`"
 
 
 class Encoder:
@@ -50,17 +52,27 @@ class Encoder:
         for first in range(0, len(missing), _WORDS_PER_CALL):
             places = missing[first : first + _WORDS_PER_CALL]
             new = words[places].tolist()
-            for place, word, encoding in zip(places, new, self._encodings(new)):
-                found[place] = array("I", encoding.ids).tobytes()
+            for place, word, ids in zip(places, new, self._ids_of_each(new)):
+                found[place] = ids
                 if len(self._known) < _REMEMBERED_WORDS and len(word) <= _REMEMBERED_LETTERS:
-                    self._known[word] = found[place]
+                    self._known[word] = ids
         return pa.array(found, pa.large_binary())
 
+    def _ids_of_each(self, words: list[str]) -> list[bytes]:
+        """Encode words as one text with a separator after each, unless its id also stands for a part of a word."""
+        data = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
+        ends = (4 * np.flatnonzero(np.frombuffer(data, np.uint32) == self._separator_id)).tolist()
+        if len(ends) != len(words):
+            return list(map(self._ids, words))
+        return [data[start + 4 : end] for start, end in pairwise([-4, *ends])]
+
     def _ids(self, text: str) -> bytes:
-        return array("I", self._encodings([text])[0].ids).tobytes()
+        return array("I", self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
-    def _encodings(self, texts: list[str]) -> list:
-        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    @cached_property
+    def _separator_id(self) -> int:
+        ids = array("I", self._ids(_SEPARATOR))
+        return ids[0] if len(ids) == 1 else -1
 
     @cached_property
     def _goes_by_word(self) -> bool:

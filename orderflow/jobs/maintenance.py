@@ -109,7 +109,7 @@ def archive_superseded(run: Run, days: int = 180) -> Table:
     Those are the rows that lack an order number or are not their line's latest, and that arrived more than ``days``
     before the table's last arrival. The archive is published first; if the job stops there, the next run undoes that.
     """
-    raw, archive = run.warehouse.raw, run.warehouse.table("bronze", "sales_archive")
+    raw, archive = run.warehouse.raw, run.warehouse.archive
     with run.stage("archive") as stage:
         base = raw.current()
         rows = raw.read_version(base.number)
@@ -118,7 +118,8 @@ def archive_superseded(run: Run, days: int = 180) -> Table:
             archive.restore(settled.number - 1)
         stage.rows_in, last_arrival = rows.selectExpr("count(*)", "string(max(arrived_at))").first()
         place = F.struct(*recency(rows))
-        latest = drop_null_orders(rows).groupBy(*RAW_KEY).agg(F.max(place).alias("_latest"))
+        usable = drop_null_orders(without_withheld(run.warehouse, rows))
+        latest = usable.groupBy(*RAW_KEY).agg(F.max(place).alias("_latest"))
         is_old = F.col("arrived_at") < F.lit(last_arrival).cast("timestamp_ntz") - timedelta(days=days)
         goes = (is_old & ~place.eqNullSafe(F.col("_latest"))).eqNullSafe(True)
         judged = lookup(rows, latest, RAW_KEY, "left").withColumn(_BY_FATE.name, goes).drop("_latest")
@@ -130,7 +131,7 @@ def archive_superseded(run: Run, days: int = 180) -> Table:
         moved = archive.appended_since(before.number).count()
         if stage.rows_out + moved != stage.rows_in:
             raise RuntimeError(f"{stage.rows_in} rows were read, but {stage.rows_out} kept and {moved} archived.")
-        raw.publish(base, ARCHIVE, Contents(base.schema, kept), note)
+        raw.publish(base, ARCHIVE, Contents(base.schema, kept, shown=base.shown), note)
     return archive
 
 

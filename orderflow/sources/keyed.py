@@ -58,11 +58,11 @@ class KeyedTable:
     ) -> Version:
         """Give each key of ``rows`` just these rows, and the other keys of ``removing`` none. Writes nothing else."""
         base = self.table.current()
+        schema = widen(base.schema, rows.schema)
         if not base.all_folders:
-            return self.rewrite(rows, action, progress)
+            return self.rewrite(conform(rows, schema), action, progress)
         if base.changes and base.key != list(self.key):
             raise ValueError(f"{self.table.name} has changes by the key {base.key}; fold them in first.")
-        schema = widen(base.schema, rows.schema)
         change = conform(rows, schema).withColumn("_removed", F.lit(False))
         if removing is not None:
             change = change.unionByName(conform(removing.select(*self.key), schema).withColumn("_removed", F.lit(True)))

@@ -27,6 +27,7 @@ class Warehouse:
         self.root = self._files.absolute(root)
         self.landing = f"{self.root}/landing"
         self.raw = self.table("bronze", "sales_raw")
+        self.archive = self.table("bronze", "sales_archive")
         self.clean = self.table("silver", "sales_clean")
         self.audit = self.table("logs", "audit")
         self.metrics = self.table("logs", "run_metrics")

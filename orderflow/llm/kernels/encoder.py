@@ -1,6 +1,7 @@
 """Encoding chunks of texts with a tokenizer of the ``tokenizers`` library."""
 
 from array import array
+from collections.abc import Callable
 from functools import cached_property
 from itertools import pairwise
 
@@ -8,15 +9,17 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from orderflow.llm.kernels.words import split_at_spaces, text_bytes
+from orderflow.llm.kernels.words import Words, between, is_space, split_at_spaces, split_words, text_bytes
 
-# A tokenizer that looks at or across white space gives this text other ids than its words have alone.
-_PROBE = "  The cat's  paw,\tit 's 12 345 !? (x)\r\n\nE\u0301 \u0301a ΟΔΟΣ σ\x0b語 語\x0c-- -- end. \n"
+# A tokenizer that minds what a way of splitting discards gives this text other ids than its words have alone.
+_PROBE = "  The cat's  paw,\tit 's 12 345 !? (x)\r\n\nE\u0301 \u0301a ΟΔΟΣ σ\x0b語 語\x0c-- -- so..., A.b end. \n"
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_LETTERS = 40
 _WORDS_PER_CALL = 200
 _SEPARATOR = "`"
 
+Splitter = Callable[[pa.Array], Words]
+
 
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode`` without special tokens, and never truncates or pads.
@@ -39,10 +42,10 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text in them."""
-        if not self._goes_by_word:
+        if self._split is None:
             data, bounds = text_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
             return data.view(np.uint32), bounds // 4
-        words = split_at_spaces(texts)
+        words = self._split(texts)
         data, bounds = text_bytes(self._word_ids(words.vocabulary.to_numpy(zero_copy_only=False)).take(words.codes))
         return data.view(np.uint32), bounds[words.bounds] // 4
 
@@ -75,9 +78,15 @@ class Encoder:
         return ids[0] if len(ids) == 1 else -1
 
     @cached_property
-    def _goes_by_word(self) -> bool:
-        spaced = any(len(token.content.split()) != 1 for token in self._tokenizer.get_added_tokens_decoder().values())
-        return not spaced and self._ids(_PROBE) == b"".join(map(self._ids, _PROBE.split()))
+    def _split(self) -> Splitter | None:
+        """The way of splitting that gives the fewest distinct words and leaves the ids as they are, if there is any."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_PROBE, *added, *map(str.capitalize, added)])
+        for split in (_split_into_stems, split_at_spaces):
+            words = split(pa.array([probe]))
+            if self._ids(probe) == b"".join(map(self._ids, words.vocabulary.take(words.codes).to_pylist())):
+                return split
+        return None
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -85,3 +94,14 @@ class Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
+
+
+def _split_into_stems(texts: pa.Array) -> Words:
+    """Words without their initial capital, and apart from a point or comma that follows a letter."""
+    data, bounds = text_bytes(texts)
+    data, space = data.copy(), is_space(data)
+    # An accent that follows may combine with the small letter and not with the capital, so those stay.
+    capitals = np.flatnonzero(between(data[1:-1], "A", "Z") & (data[2:] < 0x80)) + 1
+    data[capitals[space[capitals - 1]]] += ord("a") - ord("A")
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    return split_words(data, bounds, ~space, cuts=marks[between(data[marks - 1], "a", "z")])

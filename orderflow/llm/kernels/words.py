@@ -41,11 +41,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Words:
-    """The runs of bytes that are marked as ``inside`` a word. No word reaches into the next text."""
+def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray, cuts: np.ndarray | None = None) -> Words:
+    """The runs of bytes that are marked as ``inside`` a word. None reaches into the next text, or across ``cuts``."""
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
-    first_bytes = bounds[bounds < len(data)]
+    first_bytes = bounds[bounds < len(data)] if cuts is None else np.append(bounds[bounds < len(data)], cuts)
     opens[first_bytes] = inside[first_bytes]
     closes = inside.copy()
     closes[:-1] &= opens[1:] | ~inside[1:]
@@ -59,7 +59,12 @@ def split_words(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Wor
 def split_at_spaces(texts: pa.Array) -> Words:
     """The words between ASCII white space."""
     data, bounds = text_bytes(texts)
-    return split_words(data, bounds, (data != ord(" ")) & ~between(data, "\t", "\r"))
+    return split_words(data, bounds, ~is_space(data))
+
+
+def is_space(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII white space."""
+    return (data == ord(" ")) | between(data, "\t", "\r")
 
 
 def between(data: np.ndarray, first: str, last: str) -> np.ndarray:

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,6 +20,8 @@ from orderflow.llm.token_store import TokenStore
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose
 
+DELICATE_CHARACTERS = " \t\n\x1c\x85\xa0'sSJ\u0301\u030cΣé1.,`"
+
 
 def tokenizer_file(name=plans.TOKENIZER):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -69,8 +71,9 @@ def test_any_range_of_a_shard_is_read_across_blocks():
         ShardReader(io.BytesIO(stream.getvalue()[:-1]))
 
 
-@settings(deadline=None, max_examples=150)
-@given(st.lists(st.text(st.sampled_from(" \t\n\x1c\x85\xa0's\u0301Σé1.`") | st.characters(codec="utf-8")), min_size=1))
+@settings(deadline=None, max_examples=300)
+@example([" J\u030c It's.'s a,. `", ".b <|ENDOFTEXT|> <|endoftext|>."])
+@given(st.lists(st.text(st.sampled_from(DELICATE_CHARACTERS)) | st.text(st.characters(codec="utf-8")), min_size=1))
 def test_the_encoder_gives_the_tokenizers_own_ids(encoders, texts):
     encoder, tokenizer = encoders
     ids, bounds = encoder.encode(pa.array(texts))

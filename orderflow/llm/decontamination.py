@@ -4,8 +4,8 @@ Letters A to Z are lower-cased, and a word is a run of digits, letters and chara
 ``window`` words of an item is a pattern; an item of fewer words, but not none, is one pattern. Words are compared
 as themselves, not as hashes, so every match is exact.
 
-Texts are never shuffled. The benchmark is sent to them in parts of ``part_bytes`` bytes plus at most one item, and
-the corpus is scanned once per part. Results do not depend on that size.
+The benchmark is sent to the texts in parts of ``part_bytes`` bytes plus at most one item, and the corpus is scanned
+once per part. Results do not depend on that size, and with a single part nothing is shuffled.
 """
 
 from collections.abc import Iterator
@@ -18,11 +18,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.documents import doc_id, whole_text
+from orderflow.llm.documents import digest, doc_id, whole_text
 from orderflow.llm.kernels.arrays import changes, counted, list_array, ranges
 from orderflow.llm.kernels.words import Words, is_alphanumeric, split_words, text_bytes
 from orderflow.llm.kernels.wu_manber import WuManber
 from orderflow.llm.tasks import text_function
+from orderflow.operators.joins import lookup
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.sources.scratch import materialize
 
@@ -60,9 +61,13 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_contamination`` hits no word."""
-    for number, search in enumerate(_searches(benchmark, window, part_bytes)):
-        docs = (materialize(docs) if number else docs).where(F.size(search["hit_words"]) == 0)
-    return docs
+    searches, key = _searches(benchmark, window, part_bytes), digest(whole_text()).alias("key")
+    clean = docs.where(F.size(next(searches)["hit_words"]) == 0)
+    hit_later = [materialize(docs.where(F.size(search["hit_words"]) > 0).select(key)) for search in searches]
+    if not hit_later:
+        return clean
+    packed = clean.select(key, F.struct("*").alias("row"))
+    return lookup(packed, reduce(DataFrame.union, hit_later).distinct(), ["key"], "left_anti").select("row.*")
 
 
 def _searches(benchmark: DataFrame, window: int, part_bytes: int) -> Iterator[Column]:

@@ -50,6 +50,7 @@ RULES = (
 MODEL_KIND = "model"
 FINDINGS = "before string, value string, after string, is_secret boolean"
 
+# A candidate has twelve or more characters of the kinds that keys use, with a digit or a capital inside.
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}")
 _UNLIKE_WORDS = re.compile("[0-9]|[a-z][A-Z]")
 # Numbers, dates and addresses; and words with short numbers between them, as in host names, paths and versions.

@@ -24,6 +24,7 @@ from orderflow.llm.kernels.logistic import fit_logistic, sigmoid
 from orderflow.llm.tasks import Columns, chunks, map_batches, text_function
 from orderflow.sources.scratch import materialize, scratch_scope
 
+# The size of a learnt lexicon, and so of what is broadcast: its surest terms and most frequent ordinary words.
 MOST_TERMS = 5_000
 MOST_ORDINARY_WORDS = 200_000
 

@@ -12,10 +12,10 @@ from orderflow.llm.kernels.arrays import changes, owners, ranges, runs
 def suffix_arrays(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The positions in ``data`` of each text's suffixes in ascending order, text after text."""
     bounds = bounds + np.arange(len(bounds))
-    text, sentinels = owners(bounds).astype(np.int32), bounds[1:] - 1
+    text, sentinels = owners(bounds), bounds[1:] - 1
     is_letter = np.ones(len(text), bool)
     is_letter[sentinels] = False
-    symbols = text.astype(np.int64) * 257
+    symbols = text * 257
     symbols[is_letter] += data.astype(np.int16) + 1
     group, smaller = _lyndon_groups(symbols, bounds)
     order = _order_inside_groups(group, smaller, bounds)
@@ -26,8 +26,8 @@ class _Groups:
     """Positions partitioned into ordered groups. A group is known by the slot of ``order`` at which it starts."""
 
     def __init__(self, symbols: np.ndarray):
-        slots = np.arange(len(symbols), dtype=np.int32)
-        self.order = np.sort(symbols << 32 | slots).astype(np.int32)
+        slots = np.arange(len(symbols))
+        self.order = np.sort(symbols << 32 | slots) & 0xFFFFFFFF
         self.slot, self.group, self.size = np.empty_like(slots), np.empty_like(slots), np.zeros_like(slots)
         starts, sizes = runs(changes(symbols[self.order]))
         self.slot[self.order] = slots
@@ -36,7 +36,7 @@ class _Groups:
 
     def promote(self, positions: np.ndarray, rank: np.ndarray) -> None:
         """Move positions out of their groups, into one new group per ``rank`` directly above the old one."""
-        key = self.group[positions].astype(np.int64) << 32 | rank
+        key = self.group[positions] << 32 | rank
         by_key = key.argsort()
         positions, key = positions[by_key], key[by_key]
         old = key >> 32
@@ -62,7 +62,7 @@ def _lyndon_groups(symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray,
     taken from the highest down. Each run of their words is appended to the word before it, which thereby outgrows
     the other words of its own group, the further the longer the run is.
     """
-    groups, positions = _Groups(symbols), np.arange(len(symbols), dtype=np.int32)
+    groups, positions = _Groups(symbols), np.arange(len(symbols))
     before, after, smaller = positions - 1, positions + 1, positions.copy()
     floor, top = bounds[:-1] + 1, bounds[1:]
     while (unfinished := top > floor).any():
@@ -86,7 +86,7 @@ def _order_inside_groups(group: np.ndarray, smaller: np.ndarray, bounds: np.ndar
 
     They are found along the chain of previous smaller suffixes, which ends at the sentinel of the text before.
     """
-    order, free, placed = np.empty_like(group), np.arange(len(group), dtype=np.int32), np.zeros(len(group), bool)
+    order, free, placed = np.empty_like(group), np.arange(len(group)), np.zeros(len(group), bool)
     cursor, last = bounds[:-1].copy(), bounds[1:] - 1
     order[cursor], placed[last] = last, True
     chain = last - 1

@@ -12,7 +12,7 @@ Only step 2 trusts hashes: two segments count as identical if two 64-bit hashes
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +35,7 @@ _VARIANT = ["anchor", "variant"]
 _WINDOWS = "doc long, version long, start int, windows int"
 # Bytes that are hashed, and that are sorted, in one go.
 _SCAN_BYTES = 1 << 16
-_SORT_BYTES = 3 << 20
+_SORT_BYTES = 1 << 20
 
 
 def remove_repeated_spans(docs: DataFrame, window: int = 100, most_segments: int = 64) -> DataFrame:
@@ -76,14 +76,11 @@ def _repeated_spans(texts: DataFrame, window: int, most_segments: int) -> DataFr
         if contested.isEmpty():
             break
         contested = materialize(_with_content(contested, pieces, window))
-        sortable = contested.where(F.col("rivals") <= most_segments).select("anchor", *_PLACE, "content")
-        found.append(map_groups(sortable, ["anchor"], _PLACE, partial(_later_windows, window), _WINDOWS, _SORT_BYTES))
+        found.append(_repeats_by_sorting(contested.where(F.col("rivals") <= most_segments), window))
         pieces = contested.where(F.col("rivals") > most_segments).select(*_PLACE, "content")
         if pieces.isEmpty():
             break
-    repeats = found[0]
-    for more in found[1:]:
-        repeats = repeats.unionByName(more)
+    repeats = reduce(DataFrame.unionByName, found)
     span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     # A periodic text has a segment every few bytes, so spans are first merged within stretches of bounded length.
     stretches = repeats.groupBy(*_DOCUMENT, F.expr(f"start DIV {_SCAN_BYTES}")).agg(F.collect_set(span).alias("spans"))
@@ -121,6 +118,12 @@ def _with_content(wanted: DataFrame, pieces: DataFrame, window: int) -> DataFram
     )
 
 
+def _repeats_by_sorting(contested: DataFrame, window: int) -> DataFrame:
+    """The repeated windows among the segments of each anchor. Anchors of like size are sorted side by side."""
+    search = partial(_later_windows, window)
+    return materialize(map_groups(contested, ["rivals", "anchor"], _PLACE, search, _WINDOWS, _SORT_BYTES))
+
+
 def _merged(rows: DataFrame) -> DataFrame:
     """Join those of each row's ``spans`` that touch or overlap. None lies inside another."""
     spans = F.col("spans")

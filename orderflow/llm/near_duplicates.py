@@ -29,6 +29,7 @@ from orderflow.sources.scratch import keeps_only_result, materialize
 _BUCKET = ["bucket"]
 _SEAT = [*_BUCKET, *TILE, "block", "node", "family"]
 _SKETCH_BYTES = 1 << 18
+_LEADER_STEPS = 3
 
 
 @dataclass(frozen=True)
@@ -146,20 +147,20 @@ def _classes(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataFrame:
 
 
 def _families(nodes: DataFrame, rows: DataFrame, likeness: Likeness, block_rows: int) -> DataFrame:
-    """The final ``family`` of each ``node`` that shares a bucket with another."""
+    """The final ``family``, its lowest node, of each ``node`` that is linked to a lower one."""
     buckets = likeness.buckets(nodes)
     shared = buckets.groupBy(*_BUCKET).agg(F.min("node").alias("leader"), F.count("*").alias("size")).where("size > 1")
     members = materialize(lookup(buckets, shared.drop("size"), _BUCKET))
     candidates = nodes.join(members.select("node").distinct(), "node")
     texts = materialize(rows.select("digest", "text").dropDuplicates(["digest"]).join(candidates, "digest"))
 
-    alone = texts.select("node", F.col("node").alias("family"))
-    families = materialize(_joined(alone, _links_to_leaders(members, texts, likeness)))
+    to_leaders = _links_to_leaders(members, texts, likeness)
+    families = _following(texts.select("node"), to_leaders)
     tiled = spread_over_tiles(materialize(members.drop("leader").join(families, "node")), _BUCKET, block_rows)
     seat = ", ".join(f"{name} long" for name in _SEAT)
     screened = map_tiles(lookup(tiled, texts.select("node", "signature"), ["node"]), _BUCKET, likeness.screen, seat)
     links = map_tiles(lookup(screened, texts.drop("digest"), ["node"]), _BUCKET, likeness.verify, "a long, b long")
-    return _joined(families, links)
+    return connected_components(links.union(to_leaders)).withColumnRenamed("root", "family")
 
 
 def _links_to_leaders(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -171,7 +172,12 @@ def _links_to_leaders(members: DataFrame, texts: DataFrame, likeness: Likeness)
     return materialize(pairs.select(F.col("node").alias("a"), F.when(linked, F.col("leader")).alias("b")))
 
 
-def _joined(families: DataFrame, links: DataFrame) -> DataFrame:
-    """Merge the families that ``links`` connect."""
-    roots = connected_components(links).withColumnRenamed("node", "family")
-    return lookup(families, roots, ["family"], "left").select("node", F.coalesce("root", "family").alias("family"))
+def _following(nodes: DataFrame, to_leaders: DataFrame) -> DataFrame:
+    """Give each node as its ``family`` the leader that a few links lead to.
+
+    Leaders are the lowest nodes of their buckets, so that unites a crowd. Longer chains are joined at the end.
+    """
+    families, steps = nodes.withColumn("family", F.col("node")), to_leaders.toDF("family", "leader")
+    for _ in range(_LEADER_STEPS):
+        families = lookup(families, steps, ["family"], "left").selectExpr("node", "coalesce(leader, family) AS family")
+    return families

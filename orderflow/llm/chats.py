@@ -30,6 +30,12 @@ class Template:
     trained_role: str = "assistant"
     unknown_role: str = "unknown"
 
+    def render(self, turn: Column) -> Column:
+        """The ``text`` of a turn, given with its ``role``, and how many characters at its ``tail`` are trained on."""
+        text = F.concat(F.lit(self.opening), turn.role, F.lit(self.separator), turn.text, F.lit(self.closing))
+        tail = F.when(turn.role == self.trained_role, F.length(turn.text) + len(self.closing))
+        return F.struct(text.alias("text"), tail.alias("tail"))
+
 
 def format_chats(turns: DataFrame, template: Template = Template(), turns_per_part: int = 512) -> DataFrame:
     """Render the conversations in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) that begin no longer one.
@@ -46,16 +52,16 @@ def format_chats(turns: DataFrame, template: Template = Template(), turns_per_pa
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.unknown_role))
     rows = turns.select("conv_id", "turn", role.alias("role"), whole_text().alias("text"))
     rows = rows.withColumn("content", digest("role", "text"))
-    kept = _maximal_turns(rows.select(*_TURN)).select(F.struct(*_TURN).alias("key"), "position", "n_copies")
-    spoken = rows.select(F.struct(*_TURN).alias("key"), "role", "text").dropDuplicates(["key"]).join(kept, "key")
-
-    header = F.concat(F.lit(template.opening), "role", F.lit(template.separator))
-    unmasked = F.when(F.col("role") == template.trained_role, F.length("text") + len(template.closing))
-    turn = F.struct("position", F.concat(header, "text", F.lit(template.closing)).alias("text"), unmasked.alias("tail"))
-    parts = spoken.groupBy("key.conv_id", F.expr(f"(position - 1) DIV {turns_per_part} AS part"), "n_copies")
-    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
-        "conv_id",
-        "part",
+    placed = _placed_turns(rows.select(*_TURN)).withColumn("part", F.expr(f"(position - 1) DIV {turns_per_part}"))
+    key = F.struct("conv_id", F.zeroifnull("part").alias("part")).alias("key")
+    kept = placed.where("n_copies IS NOT NULL").select(key, "n_copies").distinct()
+    # Few turns lie beyond a first part. While Spark finds their table small, this lookup shuffles no text.
+    overflow = materialize(placed.where("part > 0").select(*_TURN, "part"))
+    turn = F.struct(F.isnull("turn"), "turn", "content", "role", "text")
+    parts = lookup(rows, overflow, _TURN, "left").groupBy(key).agg(F.sort_array(F.collect_set(turn)).alias("turns"))
+    rendered = parts.join(kept, "key").withColumn("turns", F.transform("turns", template.render))
+    return rendered.select(
+        "key.*",
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join("turns.text", "").alias("text"),
@@ -64,8 +70,8 @@ def format_chats(turns: DataFrame, template: Template = Template(), turns_per_pa
 
 
 @keeps_only_result
-def _maximal_turns(turns: DataFrame) -> DataFrame:
-    """The turns of the conversations that stay, with their ``position`` from 1 and the conversation's ``n_copies``."""
+def _placed_turns(turns: DataFrame) -> DataFrame:
+    """Each distinct turn with its ``position`` from 1, and its conversation's ``n_copies`` if that stays."""
     distinct = materialize(turns.distinct()).withColumn("unnumbered", F.isnull("turn"))
     # The rolling hash is a 128-bit sum of one term per turn and position. Unlike a chain of hashes, a sum can be
     # taken in chunks, so even a huge conversation is spread over many tasks.
@@ -77,7 +83,7 @@ def _maximal_turns(turns: DataFrame) -> DataFrame:
     different = wholes.groupBy(*_PREFIX).agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
     continued = prefixes.select(F.col("position") - 1, F.col("high") - high, F.col("low") - low).toDF(*_PREFIX)
     maximal = different.join(continued.distinct(), _PREFIX, "left_anti").select("conv_id", "n_copies")
-    return lookup(prefixes.select(*_TURN, "position"), maximal, ["conv_id"])
+    return lookup(prefixes.select(*_TURN, "position"), maximal, ["conv_id"], "left")
 
 
 def _trained_spans(turns: Column) -> Column:

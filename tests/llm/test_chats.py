@@ -72,4 +72,4 @@ def test_the_plan_gives_the_rows_of_its_statement(spark, medium_data):
 def test_huge_conversations_and_tied_turns_are_hashed_in_chunks(spark, folder_of, cut_small_tables):
     rows = logged(["abc" * 400, "abc" * 300, "abc" * 300 + "x", "ab"], ("user", "assistant"))
     rows += [(9, turn, "user", str(number)) for number in range(40) for turn in (1, None)]
-    assert_plan_matches_sql(spark, folder_of(conversations=turns(spark, rows)))
+    assert_plan_matches_sql(spark, folder_of(conversations=turns(spark, rows * 2)))

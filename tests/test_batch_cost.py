@@ -1,5 +1,6 @@
 """What a small batch writes and shuffles must not grow with the history that it meets."""
 
+import json
 import uuid
 
 import pytest
@@ -17,18 +18,25 @@ from orderflow.streaming.runner import run_available
 from tests.rows import raw_row, raw_table
 
 
-def work_done(spark, action):
-    """The rows that Spark's tasks write, and those that they shuffle, during an action."""
-    context = spark.sparkContext._jsc.sc()
-
-    def next_stage():
-        return context.dagScheduler().nextStageId()
-
-    first = next_stage()
-    action()
+def work_done(spark, action, folder):
+    """The rows that Spark's tasks write, and those that they shuffle, by an event log of just that action."""
+    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, settings)
+    log.start()
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(number) for number in range(first, next_stage())]
-    return sum(stage.outputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / name).read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    return written, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 
 
 def raw_rows(spark, orders, day):
@@ -113,11 +121,11 @@ def corrections(warehouse):
         corrections,
     ],
 )
-def test_scattered_corrections_cost_the_same_against_ten_times_the_history(spark, job):
+def test_scattered_corrections_cost_the_same_against_ten_times_the_history(spark, job, tmp_path):
     costs = []
     for order_count in (200, 2000):
         take = job(Warehouse.in_scratch(spark))
         take(raw_rows(spark, range(order_count), day=1))
-        costs.append(work_done(spark, lambda take=take: take(raw_rows(spark, range(4), day=5))))
+        costs.append(work_done(spark, lambda take=take: take(raw_rows(spark, range(4), day=5)), tmp_path))
     assert costs[0] == costs[1]
     assert 0 < costs[0][0] < 200 and costs[0][1] < 200

@@ -139,6 +139,18 @@ def test_only_new_takes_rows_without_a_load_number_and_none_twice(spark, warehou
     assert_rows(warehouse.clean.read(), [clean_row(1, None), clean_row(2), clean_row(3)])
 
 
+def test_only_new_lets_no_delivery_that_is_loaded_late_undo_a_newer_one(spark, warehouse, run):
+    loads = [
+        [raw_row(1, quantity=7, day=9), raw_row(2, quantity=1, day=1)],
+        [raw_row(1, quantity=3, day=3), raw_row(2, quantity=4, day=3), raw_row(3, quantity=5, day=3)],
+        [raw_row(1, quantity=6, day=5)],
+    ]
+    for rows in loads:
+        warehouse.raw.append(raw_table(spark, rows))
+        load_clean(run, only_new=True)
+    assert_rows(warehouse.clean.read().select("numero_pedido", "quantidade_pedida"), [(1, 7), (2, 4), (3, 5)])
+
+
 @pytest.mark.parametrize("victim", ["sales_clean", "audit"])
 def test_a_resumed_notebook_flow_has_one_audit_row_and_fresh_statistics(spark, warehouse, die_after_publishing, victim):
     warehouse.clean.append(clean_table(spark, [clean_row(9)]).select(*NOTEBOOK_COLUMNS))

@@ -123,11 +123,15 @@ def change_feed(staged: DataFrame, lines: DataFrame) -> DataFrame:
 def write_change_feed(run: Run, staged: DataFrame) -> Table:
     """Write the feed of the pending batches to ``silver.change_feed``, one folder per batch.
 
-    Run it before ``apply_batches``. Running it again replaces the same folders.
+    Run it before ``apply_batches``. Running it again replaces the same folders. The feed of an applied batch is
+    final, so rows that were staged late for one are not in it; a warning names such batches.
     """
     clean, feed = run.warehouse.clean, run.warehouse.table("silver", "change_feed")
-    with scratch_scope(), run.stage("write_change_feed"):
-        pending = staged.where(~F.col("batch_no").isin(applied_batches(clean.current())))
+    with scratch_scope(), run.stage("write_change_feed") as stage:
+        is_applied = F.col("batch_no").isin(applied_batches(clean.current()))
+        if late := pending_batches(clean, staged.where(is_applied)):
+            stage.warn(f"The feed lacks the rows that were staged late for the batches {late}")
+        pending = staged.where(~is_applied)
         feed.section(BY_BATCH, pending).replace(change_feed(pending, clean.read()), "write feed")
     return feed
 

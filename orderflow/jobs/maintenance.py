@@ -107,15 +107,15 @@ def archive_superseded(run: Run, days: int = 180) -> Table:
     """Move old raw rows that no clean load needs to ``bronze.sales_archive``, which is returned.
 
     Those are the rows that lack an order number or are not their line's latest, and that arrived more than ``days``
-    before the table's last arrival. The archive is published first; if the job stops there, the next run undoes that.
+    before the table's last arrival. The archive is published first. If the job stops there, or the raw table is
+    restored to an earlier version, the next run first takes the archive back to the matching state.
     """
     raw, archive = run.warehouse.raw, run.warehouse.archive
     with run.stage("archive") as stage:
         base = raw.current()
         rows = raw.read_version(base.number)
-        settled = archive.create(base.schema).current()
-        if settled.progress.get(_MOVE) != base.progress.get(_MOVE):
-            archive.restore(settled.number - 1)
+        earlier = map(archive.version, range(archive.create(base.schema).current().number, 0, -1))
+        archive.rewind(next(state.number for state in earlier if state.progress.get(_MOVE) == base.progress.get(_MOVE)))
         stage.rows_in, last_arrival = rows.selectExpr("count(*)", "string(max(arrived_at))").first()
         place = F.struct(*recency(rows))
         usable = drop_null_orders(without_withheld(run.warehouse, rows))

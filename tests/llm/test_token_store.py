@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from tokenizers import Tokenizer
 
 from orderflow.llm import plans
@@ -99,6 +100,21 @@ def test_shards_roll_over_and_files_of_lost_attempts_are_ignored(spark, store, c
     assert [row.doc_id for row in store.read().orderBy("start").collect()] == list(range(12))
 
 
+def test_workers_that_are_killed_in_the_middle_of_a_shard_lose_and_double_nothing(spark, store, monkeypatch):
+    class DoomedWriter(ShardWriter):
+        def finish(self):
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            super().finish()
+
+    monkeypatch.setattr("orderflow.llm.token_store.ShardWriter", DoomedWriter)
+    texts, tokenizer = [prose(20, seed) for seed in range(12)], Tokenizer.from_file(tokenizer_file())
+    store.write(documents(spark, texts), tokenizer_file(), 1)
+    assert len(list(Path(store.folder, "shards").glob("*.tokens"))) > store.manifest().count()
+    stored = [row.ids for row in store.read().orderBy("start").collect()]
+    assert stored == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
+
+
 def test_an_empty_table_makes_an_empty_store_that_is_not_overwritten(store, no_documents):
     store.write(no_documents, tokenizer_file(), 1)
     assert store.read().isEmpty()

@@ -13,10 +13,10 @@ _POSITION = np.uint64((1 << 24) - 1)
 
 
 def segments(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """For each segment of the texts: its start in ``data``, its number of windows, and the hash of its anchor."""
+    """For each segment: its start in ``data``, its number of windows, and the hashes of its anchor and its bytes."""
     count = len(data) - window + 1
     if count <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     hashes = _substring_hashes(data, anchor)
     ranked = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
     chosen = (_sliding_minimum(ranked, window - anchor + 1) & _POSITION).view(np.int64)
@@ -25,7 +25,16 @@ def segments(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) ->
     chosen[crossing[crossing < count]] = -1
     starts, windows = runs(changes(chosen))
     inside = chosen[starts] >= 0
-    return starts[inside], windows[inside], mix(hashes[chosen[starts[inside]]])
+    starts, windows = starts[inside], windows[inside]
+    return starts, windows, mix(hashes[chosen[starts]]), _range_hashes(hashes, anchor, starts, windows + window - 1)
+
+
+def _range_hashes(hashes: np.ndarray, width: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each range of bytes, chained from the ``hashes`` of the substrings of ``width`` bytes that cover it."""
+    chained, last = lengths.astype(np.uint64), starts + lengths - width
+    for offset in range(0, lengths.max(initial=0), width):
+        chained = np.where(offset < lengths, mix(chained + hashes[np.minimum(starts + offset, last)]), chained)
+    return chained
 
 
 def _substring_hashes(data: np.ndarray, length: int) -> np.ndarray:

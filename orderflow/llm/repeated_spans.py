@@ -16,7 +16,6 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +66,8 @@ def remove_repeated_spans(docs: DataFrame, window: int = 100, most_segments: int
 @keeps_only_result
 def _repeated_spans(texts: DataFrame, window: int, most_segments: int) -> DataFrame:
     """The removed ``spans`` of each document that has any."""
-    pieces, found = texts.withColumn("start", F.lit(0)), []
+    # Zero in every row, but no literal: Spark would drop that from a grouping, and then shuffle again for the join.
+    pieces, found = texts.withColumn("start", F.pmod(F.hash("doc"), F.lit(1))), []
     # With the whole window as its anchor, all segments of an anchor are identical and none is left over.
     for anchor in sorted({max(1, window * 8 // 25), max(1, window * 4 // 5), window}):
         shared = _shared_segments(pieces, window, anchor)
@@ -80,11 +80,7 @@ def _repeated_spans(texts: DataFrame, window: int, most_segments: int) -> DataFr
         pieces = contested.where(F.col("rivals") > most_segments).select(*_PLACE, "content")
         if pieces.isEmpty():
             break
-    repeats = reduce(DataFrame.unionByName, found)
-    span = F.struct("start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    # A periodic text has a segment every few bytes, so spans are first merged within stretches of bounded length.
-    stretches = repeats.groupBy(*_DOCUMENT, F.expr(f"start DIV {_SCAN_BYTES}")).agg(F.collect_set(span).alias("spans"))
-    return _merged(_merged(stretches).groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("spans")))
+    return _merged(_covered_bytes(reduce(DataFrame.unionByName, found), window))
 
 
 def _shared_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -93,16 +89,16 @@ def _shared_segments(pieces: DataFrame, window: int, anchor: int) -> DataFrame:
     shared = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"))
     schema = f"{_WINDOWS}, offset int, anchor long, variant long"
     described = map_batches(pieces, partial(_describe_segments, window, anchor), schema)
-    return materialize(lookup(described, shared, ["anchor"], "left_semi"))
+    return materialize(described.join(shared, "anchor", "left_semi"))
 
 
 def _reduce_copies(shared: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The segments that repeat an earlier one whole; and the others, if their anchor has several ``rivals``."""
     place = F.struct(*_PLACE, "windows", "offset")
     earliest = materialize(shared.groupBy(*_VARIANT).agg(F.min(place).alias("earliest")))
-    copies = lookup(shared, earliest, _VARIANT).where(place != F.col("earliest")).select(*_PLACE, "windows")
+    copies = shared.join(earliest, _VARIANT).where(place != F.col("earliest")).select(*_PLACE, "windows")
     rivals = earliest.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    return copies, materialize(lookup(earliest, rivals, ["anchor"]).select("anchor", "rivals", "earliest.*"))
+    return copies, materialize(earliest.join(rivals, "anchor").select("anchor", "rivals", "earliest.*"))
 
 
 def _with_content(wanted: DataFrame, pieces: DataFrame, window: int) -> DataFrame:
@@ -124,13 +120,27 @@ def _repeats_by_sorting(contested: DataFrame, window: int) -> DataFrame:
     return materialize(map_groups(contested, ["rivals", "anchor"], _PLACE, search, _WINDOWS, _SORT_BYTES))
 
 
+def _covered_bytes(repeats: DataFrame, window: int) -> DataFrame:
+    """For each document, the ascending ``spans`` of bytes under its maximal runs of repeated windows.
+
+    The given runs are equal or disjoint. Where one ends and another begins both edges cancel, so that even a periodic
+    text, which has a run every few bytes, leaves only two edges to be gathered.
+    """
+    edges = repeats.selectExpr(*_DOCUMENT, "stack(2, start, true, start + windows, false) AS (edge, opens)")
+    sides = edges.groupBy(*_DOCUMENT, "edge").agg(F.expr("every(opens) AS opens"), F.expr("every(NOT opens) AS closes"))
+    starts = F.sort_array(F.collect_list(F.when(F.col("opens"), F.col("edge")))).alias("start")
+    ends = F.sort_array(F.collect_list(F.when(F.col("closes"), F.col("edge") + window - 1))).alias("end")
+    gathered = sides.where("opens OR closes").groupBy(*_DOCUMENT).agg(starts, ends)
+    return gathered.select(*_DOCUMENT, F.arrays_zip("start", "end").alias("spans"))
+
+
 def _merged(rows: DataFrame) -> DataFrame:
-    """Join those of each row's ``spans`` that touch or overlap. None lies inside another."""
+    """Join those of each row's ascending ``spans`` that touch or overlap. None lies inside another."""
     spans = F.col("spans")
     opening = F.filter(spans, lambda span, at: F.coalesce(span.start > F.get(spans, at - 1).end, F.lit(True)))
     closing = F.filter(spans, lambda span, at: F.coalesce(span.end < F.get(spans, at + 1).start, F.lit(True)))
     joined = F.zip_with(opening, closing, lambda first, last: first.withField("end", last.end))
-    return rows.withColumn("spans", F.sort_array(spans)).select(*_DOCUMENT, joined.alias("spans"))
+    return rows.select(*_DOCUMENT, joined.alias("spans"))
 
 
 def _cut(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -140,22 +150,19 @@ def _cut(data: np.ndarray, bounds: np.ndarray, window: int, anchor: int) -> Iter
     for start, end in zip(starts, [*starts[1:], len(data)]):
         end = min(end + window - 1, len(data))
         inner = bounds[np.searchsorted(bounds, start, "right") : np.searchsorted(bounds, end)]
-        at, windows, anchors = segments(data[start:end], np.r_[start, inner, end] - start, window, anchor)
-        yield at + start, windows, anchors.view(np.int64)
+        at, windows, anchors, variants = segments(data[start:end], np.r_[start, inner, end] - start, window, anchor)
+        yield at + start, windows, anchors.view(np.int64), variants.view(np.int64)
 
 
 def _anchors(window: int, anchor: int, pieces: pa.RecordBatch) -> Iterator[Columns]:
-    for _, _, anchors in _cut(*text_bytes(pieces["content"]), window, anchor):
+    for _, _, anchors, _ in _cut(*text_bytes(pieces["content"]), window, anchor):
         yield [anchors]
 
 
 def _describe_segments(window: int, anchor: int, pieces: pa.RecordBatch) -> Iterator[Columns]:
     data, bounds = text_bytes(pieces["content"])
     doc, version, start = (pieces[name].to_numpy() for name in _PLACE)
-    view = memoryview(data)
-    for at, windows, anchors in _cut(data, bounds, window, anchor):
-        contents = map(view.__getitem__, map(slice, at.tolist(), (at + windows + window - 1).tolist()))
-        variants = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(at)).view(np.int64)
+    for at, windows, anchors, variants in _cut(data, bounds, window, anchor):
         piece = np.searchsorted(bounds, at, "right") - 1
         offset = at - bounds[piece]
         yield [doc[piece], version[piece], start[piece] + offset, windows, offset, anchors, variants]

@@ -51,12 +51,23 @@ def test_suffix_arrays_equal_sorted_suffixes(texts):
 @given(FEW_LETTERS, st.integers(1, 9))
 def test_segments_hold_every_window_once_and_equal_windows_have_one_anchor(texts, anchor):
     data, bounds = joined([*texts, *texts])
-    found = [(start + at, key) for start, count, key in zip(*segments(data, bounds, 9, anchor)) for at in range(count)]
+    cut = zip(*segments(data, bounds, 9, anchor))
+    found = [(start + at, key) for start, count, key, _ in cut for at in range(count)]
     assert [start for start, _ in found] == [at for first, end in pairwise(bounds) for at in range(first, end - 8)]
     keyed = {(data[start : start + 9].tobytes(), key) for start, key in found}
     assert len(keyed) == len(dict(keyed))
 
 
+@settings(deadline=None)
+@given(FEW_LETTERS, st.integers(1, 9))
+def test_segments_share_a_hash_exactly_if_they_are_equal_whatever_is_cut_with_them(texts, anchor):
+    hashed = set()
+    for data, bounds in map(joined, [texts, *([text] for text in texts)]):
+        cut = zip(*segments(data, bounds, 9, anchor))
+        hashed |= {(data[start : start + count + 8].tobytes(), variant) for start, count, _, variant in cut}
+    assert len(hashed) == len(dict(hashed)) == len(set(dict(hashed).values()))
+
+
 @pytest.mark.parametrize(("window", "most_segments"), [(12, 2), (25, 1000)])
 def test_repetitive_texts_lose_exactly_their_repeats(spark, window, most_segments):
     draw = random.Random(window)
@@ -78,6 +89,13 @@ def test_odd_rows_are_not_repeats_of_themselves(odd_documents):
     assert_rows(remove_repeated_spans(odd_documents), [(number, len(data), [], data) for number, data in contents])
 
 
+def test_each_row_of_a_repeated_document_loses_the_same_passages(spark):
+    one, other = prose(60, "one"), prose(60, "other")
+    rows = [(1, f"{one}|{other}"), (2, f"{other}+{one}{other[:150]}")]
+    first, second = without_repeats(rows, 100)
+    assert_rows(remove_repeated_spans(documents(spark, rows * 3)), [first, second] * 3)
+
+
 def test_a_null_id_comes_last_and_one_of_two_texts_under_an_id_first(spark):
     one, other = "".join(map(str, range(60))), "".join(map(str, range(100, 140)))
     found = remove_repeated_spans(documents(spark, [(None, one), (9, one), (3, f"a{other}"), (3, f"b{other}")]))

@@ -1,9 +1,12 @@
 """Near-duplicate vectors by a random-projection forest: compare within leaves, verify by cosine, and unite.
 
-No pair ever leaves a task. Each vector carries the list of its leaves, so a pair is counted only in the first leaf
-that it shares, and a leaf reports just counts and enough links to connect its vectors. Three things keep crowds cheap:
-equal vectors are reduced to one, an overfull leaf is compared in tiles, and the vectors within half the threshold angle
-of a crowd's centre, which the triangle inequality links to each other, are counted instead of compared.
+Leaves are first compared by four-bit codes, which lose no link; a vector itself goes only to the leaves where its code
+may have a partner. No pair ever leaves a task. Each vector carries the list of its leaves, so a pair is counted only in
+the first leaf that it shares, and a leaf reports just counts and enough links to connect its vectors.
+
+Three things keep crowds cheap: equal vectors are reduced to one, an overfull leaf is compared in tiles, and the vectors
+within half the threshold angle of a crowd's centre, which the triangle inequality links to each other, are counted
+instead of compared.
 """
 
 import math
@@ -20,8 +23,10 @@ from pyspark.sql import functions as F
 from orderflow.functions.basic import is_finite
 from orderflow.llm.kernels.arrays import bounds_of, list_array, owners, ranges
 from orderflow.llm.kernels.forest import TREE_SHIFT, Tree, forest_leaves, grow_forest, leaders, unit
+from orderflow.llm.kernels.quantizer import UNKNOWN, may_reach, quantize
+from orderflow.llm.kernels.words import text_bytes
 from orderflow.llm.tasks import Columns, map_batches
-from orderflow.llm.tiles import map_tiles, spread_over_tiles
+from orderflow.llm.tiles import map_tiles, screen_tiles, spread_over_tiles
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import lookup
 from orderflow.sources.scratch import keeps_only_result, materialize
@@ -38,7 +43,7 @@ class ForestSearch:
 
     Trees are fitted on ``sample_size`` vectors, and deep enough for leaves of about ``leaf_size``; every vector is
     then routed. There are as many trees as it takes to find a pair right at the threshold with the chance ``recall``.
-    Closer pairs are found more surely. Each tree shuffles a copy of the vectors, ``trees_at_once`` of them at a time.
+    Closer pairs are found more surely. Each tree shuffles a copy of the codes, ``trees_at_once`` of them at a time.
     """
 
     threshold: float = 0.9
@@ -61,13 +66,15 @@ def embedding_components(embeddings: DataFrame, search: ForestSearch = ForestSea
     """
     rows = embeddings.select("vec_id", F.when(_is_usable(F.col("embedding")), F.col("embedding")).alias("vector"))
     usable = rows.where("vector IS NOT NULL")
-    alone = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    result = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     distinct = usable.groupBy("vector").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
     if node_count := nodes.count():
-        described = nodes.select("node", "vector").join(_links_and_components(nodes, node_count, search), "node")
-        alone = alone.unionByName(lookup(usable, described, ["vector"]).drop("node", "vector"))
-    return alone.withColumn("kept", F.expr("vec_id <=> component_id"))
+        single = nodes.where("copies = 1").selectExpr("first_id AS vec_id", "node")
+        repeated = lookup(usable, nodes.where("copies > 1").select("vector", "node"), ["vector"]).drop("vector")
+        described = _links_and_components(nodes, node_count, search)
+        result = result.unionByName(lookup(single.unionByName(repeated), described, ["node"]).drop("node"))
+    return result.withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
 def _is_usable(vector: Column) -> Column:
@@ -76,13 +83,12 @@ def _is_usable(vector: Column) -> Column:
 
 def _links_and_components(nodes: DataFrame, node_count: int, search: ForestSearch) -> DataFrame:
     index = nodes.sparkSession.sparkContext.broadcast(_Index.fit(nodes, node_count, search))
-    schema = "node long, family long, length int, leaves array<long>"
+    schema = "node long, family long, length int, leaves array<long>, code binary, error float"
     placed = materialize(map_batches(nodes.select("node", "vector"), lambda batch: index.value.place(batch), schema))
-    whole = placed.drop("length").join(nodes, "node")
-    passes = batched(range(len(index.value.trees)), search.trees_at_once)
-    found = reduce(DataFrame.union, [_search_trees(placed, whole, trees, search) for trees in passes])
+    found = _search_forest(nodes, placed, len(index.value.trees), search)
 
-    families = whole.groupBy("family").agg(F.sum("copies").alias("family_size"), F.min("first_id").alias("first_id"))
+    by_family = placed.join(nodes, "node").groupBy("family")
+    families = by_family.agg(F.sum("copies").alias("family_size"), F.min("first_id").alias("first_id"))
     roots = connected_components(found.select("a", "b")).withColumnRenamed("node", "family")
     families = materialize(families.join(roots, "family", "left").withColumn("root", F.coalesce("root", "family")))
     families = lookup(families, families.groupBy("root").agg(F.min("first_id").alias("component_id")), ["root"])
@@ -91,13 +97,23 @@ def _links_and_components(nodes: DataFrame, node_count: int, search: ForestSearc
     return lookup(counted, families, ["family"]).select("node", n_links.alias("n_links"), "component_id")
 
 
-def _search_trees(placed: DataFrame, whole: DataFrame, trees: Sequence[int], search: ForestSearch) -> DataFrame:
-    """What ``_compare`` finds in the leaves of some trees."""
+def _search_forest(nodes: DataFrame, placed: DataFrame, tree_count: int, search: ForestSearch) -> DataFrame:
+    """What ``_compare`` finds in the leaves of all trees."""
+    passes = [_screen_trees(placed, trees, search) for trees in batched(range(tree_count), search.trees_at_once)]
+    candidates = nodes.join(reduce(DataFrame.union, passes).select("node").distinct(), "node").drop("first_id")
+    candidates = materialize(candidates.join(placed.select("node", "leaves"), "node"))
+    compare, schema = partial(_compare, search.threshold), "node long, links long, a long, b long"
+    found = [map_tiles(lookup(seats, candidates, ["node"]), _LEAF, compare, schema) for seats in passes]
+    return reduce(DataFrame.union, map(materialize, found))
+
+
+def _screen_trees(placed: DataFrame, trees: Sequence[int], search: ForestSearch) -> DataFrame:
+    """Each node with the tiles, in the leaves of some trees, where its code may have a partner."""
     members = placed.select("node", "family", "length", F.explode("leaves").alias("leaf"))
     members = members.where(F.shiftright("leaf", TREE_SHIFT).isin(*trees))
-    tiled = lookup(spread_over_tiles(members, _LEAF, 2 * search.leaf_size), whole.drop("family", "first_id"), ["node"])
-    compare = partial(_compare, search.threshold)
-    return materialize(map_tiles(tiled, _LEAF, compare, "node long, links long, a long, b long"))
+    tiled = spread_over_tiles(members, _LEAF, 2 * search.leaf_size)
+    coded = lookup(tiled, placed.select("node", "code", "error"), ["node"])
+    return materialize(screen_tiles(coded, _LEAF, partial(_plausible, search.threshold)))
 
 
 @dataclass(frozen=True)
@@ -126,13 +142,15 @@ class _Index:
         return cls(grow_forest(sample[spread], depth, *settings), unit(centres), reach)
 
     def place(self, batch: pa.RecordBatch) -> Iterator[Columns]:
-        """Each node's family, length and leaves. A crowd is a family with a negative number; any other node its own."""
+        """Each node's family, length, leaves and code. A crowd's family is negative; any other node is its own."""
         dimension, lengths = self.centres.shape[1], batch["vector"].value_lengths().to_numpy()
         vectors, family = unit(_matrix(batch["vector"], dimension)), batch["node"].to_numpy().copy()
         for number, centre in enumerate(self.centres, 1):
             family[(vectors @ centre >= self.reach) & (lengths == dimension)] = -number
         rows, leaves = forest_leaves(self.trees, vectors)
-        yield [batch["node"], family, lengths, list_array(leaves, rows, len(batch))]
+        codes, errors = quantize(vectors)
+        errors[lengths != dimension] = UNKNOWN
+        yield [batch["node"], family, lengths, list_array(leaves, rows, len(batch)), list(map(bytes, codes)), errors]
 
 
 def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
@@ -146,6 +164,15 @@ def _matrix(vectors: pa.Array, dimension: int) -> np.ndarray:
     return matrix
 
 
+def _plausible(
+    threshold: float, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
+) -> list[np.ndarray]:
+    """The pairs of rows whose codes do not rule out a link."""
+    codes = text_bytes(tile["code"])[0].reshape(len(tile), -1)
+    ones, others = np.nonzero(wanted & may_reach(codes, tile["error"].to_numpy(), left, right, threshold))
+    return [left[ones], right[others]]
+
+
 def _compare(
     threshold: float, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
 ) -> list[np.ndarray]:

@@ -21,13 +21,12 @@ from orderflow.llm.documents import digest, doc_id, pick_rows, whole_text
 from orderflow.llm.kernels.probminhash import Shingles, WeightedSet, probability_jaccard
 from orderflow.llm.kernels.words import text_bytes
 from orderflow.llm.tasks import chunks, text_function
-from orderflow.llm.tiles import TILE, map_tiles, spread_over_tiles
+from orderflow.llm.tiles import map_tiles, screen_tiles, spread_over_tiles
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import lookup
 from orderflow.sources.scratch import keeps_only_result, materialize
 
 _BUCKET = ["bucket"]
-_SEAT = [*_BUCKET, *TILE, "block", "node", "family"]
 _SKETCH_BYTES = 1 << 18
 _LEADER_STEPS = 3
 
@@ -68,23 +67,17 @@ class Likeness:
         """Whether the texts of each pair are linked."""
         return pa.array(map(self._linked, self._sets(ones), self._sets(others)), pa.bool_())
 
-    def screen(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> list[np.ndarray]:
-        """The rows of a tile that have a plausible partner in it."""
-        ones, others = self._plausible(tile, left, right, wanted)
-        rows = np.union1d(ones, others)
-        return [tile[name].to_numpy()[rows] for name in _SEAT]
-
     def verify(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Enough links between the families of a tile to connect all that its texts connect."""
         sets, family, links = self._sets(tile["text"]), tile["family"].to_numpy().copy(), []
-        for one, other in zip(*self._plausible(tile, left, right, wanted)):
+        for one, other in zip(*self.plausible(tile, left, right, wanted)):
             if family[one] != family[other] and self._linked(sets[one], sets[other]):
                 low, high = sorted((family[one], family[other]))
                 family[family == high] = low
                 links.append((low, high))
         return np.array(links, np.int64).reshape(-1, 2).T
 
-    def _plausible(
+    def plausible(
         self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, wanted: np.ndarray
     ) -> Sequence[np.ndarray]:
         """The pairs that meet in no earlier band, and whose estimate is within four standard errors of a link."""
@@ -157,8 +150,7 @@ def _families(nodes: DataFrame, rows: DataFrame, likeness: Likeness, block_rows:
     to_leaders = _links_to_leaders(members, texts, likeness)
     families = _following(texts.select("node"), to_leaders)
     tiled = spread_over_tiles(materialize(members.drop("leader").join(families, "node")), _BUCKET, block_rows)
-    seat = ", ".join(f"{name} long" for name in _SEAT)
-    screened = map_tiles(lookup(tiled, texts.select("node", "signature"), ["node"]), _BUCKET, likeness.screen, seat)
+    screened = screen_tiles(lookup(tiled, texts.select("node", "signature"), ["node"]), _BUCKET, likeness.plausible)
     links = map_tiles(lookup(screened, texts.drop("digest"), ["node"]), _BUCKET, likeness.verify, "a long, b long")
     return connected_components(links.union(to_leaders)).withColumnRenamed("root", "family")
 

@@ -18,6 +18,8 @@ from orderflow.operators.joins import lookup
 
 TILE = ("low_block", "high_block")
 
+Comparison = Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]]
+
 
 def spread_over_tiles(members: DataFrame, bucket: Sequence[str], block_rows: int) -> DataFrame:
     """Repeat each member, a ``node`` with its ``family``, for each tile that it is in, adding its ``block``.
@@ -51,12 +53,7 @@ def spread_over_tiles(members: DataFrame, bucket: Sequence[str], block_rows: int
     )
 
 
-def map_tiles(
-    tiled: DataFrame,
-    bucket: Sequence[str],
-    compare: Callable[[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]],
-    schema: str,
-) -> DataFrame:
+def map_tiles(tiled: DataFrame, bucket: Sequence[str], compare: Comparison, schema: str) -> DataFrame:
     """Gather the columns that ``compare(tile, left, right, wanted)`` returns for each tile.
 
     ``left`` and ``right`` are the rows of its two blocks, and ``wanted`` marks the pairs of them to compare.
@@ -75,3 +72,17 @@ def map_tiles(
         yield [np.concatenate(column) for column in zip(*each_tile(batch, bounds))]
 
     return map_groups(tiled, [*bucket, *TILE], ["node"], together, schema)
+
+
+def screen_tiles(tiled: DataFrame, bucket: Sequence[str], plausible: Comparison) -> DataFrame:
+    """The members, with their tiles, of the pairs of rows that ``plausible(tile, left, right, wanted)`` returns.
+
+    A small sketch can thus travel to every tile, and the full value only to those in which it may find a link.
+    """
+    seat = [*bucket, *TILE, "block", "node", "family"]
+
+    def seats(tile: pa.RecordBatch, *pairs: np.ndarray) -> list[np.ndarray]:
+        rows = np.union1d(*plausible(tile, *pairs))
+        return [tile[name].to_numpy()[rows] for name in seat]
+
+    return map_tiles(tiled, bucket, seats, ", ".join(f"{name} long" for name in seat))

@@ -6,6 +6,7 @@ import pytest
 from orderflow.llm import plans
 from orderflow.llm.embedding_duplicates import ForestSearch, embedding_components
 from orderflow.llm.kernels.forest import Tree, unit
+from orderflow.llm.kernels.quantizer import may_reach, quantize
 from orderflow.sources.literal import literal_rows
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import with_clashing_columns
@@ -38,6 +39,21 @@ def test_trees_halve_even_lopsided_data_and_spill_a_little():
     assert np.bincount(leaves).max() < 2 * len(rows) / 32
 
 
+@pytest.mark.parametrize("dimension", [2, 3, 64, 1535])
+@pytest.mark.parametrize("cosine", [0.5, 0.9, 1.0])
+def test_codes_rule_out_no_pair_right_at_the_threshold_even_if_one_component_dominates(dimension, cosine):
+    random = np.random.default_rng(dimension)
+    origins = unit(np.vstack((random.standard_normal((200, dimension)), random.standard_cauchy((200, dimension)))))
+    codes, errors = quantize(np.vstack((origins, turned(origins, cosine, random))))
+    assert codes.shape == (800, (dimension + 1) // 2)
+    assert may_reach(codes, errors, np.arange(400), np.arange(400, 800), cosine).diagonal().all()
+
+
+def test_codes_rule_out_unrelated_vectors():
+    codes, errors = quantize(unit(np.random.default_rng(0).standard_normal((1000, 64))))
+    assert not may_reach(codes, errors, np.arange(500), np.arange(500, 1000), 0.9).any()
+
+
 @pytest.mark.parametrize("offset", [0, 1])
 def test_pairs_just_above_the_threshold_are_recalled_and_none_below_is_linked(spark, offset):
     random = np.random.default_rng(offset)

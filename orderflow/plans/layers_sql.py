@@ -79,7 +79,11 @@ MARTS = marts_of("SELECT * FROM stored_order_lines")
 NOTEBOOK_MARTS = _notebook_marts("SELECT * FROM stored_order_lines", REVENUE)
 
 _LANDED_LINES = cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST)
-LINES_AFTER_NEW_LOAD = _merged(_LANDED_LINES, CLEAN_COLUMNS, f"({CLEAN_LINES})")
+_NOT_OVERTAKEN = f"""(SELECT * FROM ({LANDED_ROWS}) landed WHERE NOT EXISTS (
+    FROM raw_order_lines held
+    WHERE held.ordernumber = landed.ordernumber AND held.orderlinenumber IS NOT DISTINCT FROM landed.orderlinenumber
+        AND held.arrived_at > landed.arrived_at))"""
+LINES_AFTER_NEW_LOAD = _merged(cleaned(_NOT_OVERTAKEN, _NEWEST_RECORD_FIRST), CLEAN_COLUMNS, f"({CLEAN_LINES})")
 MARTS_OF_LANDED_FILES = marts_of(_LANDED_LINES)
 NOTEBOOK_MARTS_OF_LANDED_FILES = _notebook_marts(
     notebook_cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST),

@@ -1,16 +1,20 @@
 """Tokenizing a corpus into bit-packed shard files that a training loader can read at random.
 
-A store is a folder with ``shards/``, in the format of ``kernels.shards``, and a Parquet ``manifest`` that lists them
-in order. Every attempt of a task writes files of its own, and Spark commits the manifest last. A lost executor thus
-leaves at most a file that nothing lists, and a store without a manifest is incomplete.
+A store is a folder with ``shards/``, in the format of ``kernels.shards``, a Parquet manifest that lists them in order,
+and ``store.json``, which names the manifest and the tokenizer. Every attempt of a task or a job writes files of its
+own, and ``store.json`` appears last and in one step. Whatever is lost thus leaves only files that nothing lists, and a
+job that stopped can be run again on the same folder.
 """
 
+import hashlib
 import itertools
+import json
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,7 @@ from orderflow.llm.kernels.encoder import Encoder
 from orderflow.llm.kernels.shards import ShardReader, ShardWriter, bits_for
 from orderflow.llm.tasks import Columns, chunks, map_batches, map_partitions
 from orderflow.operators.ordered import OrderedGroups
-from orderflow.sources.files import Files
+from orderflow.sources.files import Files, escaped
 from orderflow.sources.scratch import materialize, scratch_scope
 
 _TOKENS_PER_READ = 1 << 20
@@ -52,10 +56,9 @@ class TokenStore:
         and texts under one id are ordered by their hash. A shard ends soon after ``shard_tokens`` tokens, never
         inside a document. Raises ``FileExistsError`` if the folder holds a store already.
         """
-        files = Files(self.spark, self.folder)
-        if files.exists(f"{self.folder}/manifest"):
-            raise FileExistsError(f"{self.folder} holds a token store already.")
-        encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"))
+        self.require_unused()
+        files, definition = Files(self.spark, self.folder), Path(tokenizer_file).read_bytes()
+        encoder = Encoder(definition.decode())
         bits, shards = bits_for(max(encoder.vocabulary_size, end_id + 1)), self._shard_folder()
         shared = self.spark.sparkContext.broadcast(encoder)
         files.make_folder(shards)
@@ -83,16 +86,33 @@ class TokenStore:
         # Texts are put in order before they are encoded, because finding the ranges computes the input twice.
         rows = docs.select(doc_id(), whole_text().alias("text"))
         in_order = rows.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+        description = {
+            "manifest": f"manifest-{uuid.uuid4().hex}",
+            "tokenizer": Path(tokenizer_file).name,
+            "tokenizer_sha256": hashlib.sha256(definition).hexdigest(),
+            "end_id": end_id,
+            "bits": bits,
+        }
         with scratch_scope():
             schema = "part int, number int, file string, n_docs long, n_tokens long"
             written = materialize(map_partitions(in_order, write_shards, schema))
             listed = OrderedGroups.of(written, [], ["part", "number"]).running_totals(end="n_tokens").rows()
             manifest = listed.selectExpr("file", "end - n_tokens AS start", "n_docs", "n_tokens")
-            manifest.write.parquet(f"{self.folder}/manifest")
+            manifest.write.parquet(f"{self.folder}/{description['manifest']}")
+        files.create(self._description_file(), json.dumps(description, indent=2).encode())
+
+    def require_unused(self) -> None:
+        """Raise ``FileExistsError`` if the folder holds a complete store."""
+        if Files(self.spark, self.folder).exists(self._description_file()):
+            raise FileExistsError(f"{self.folder} holds a token store already.")
+
+    def description(self) -> dict[str, Any]:
+        """The store's ``tokenizer`` with its ``tokenizer_sha256``, its ``end_id``, ``bits`` and ``manifest`` folder."""
+        return json.loads(Files(self.spark, self.folder).read_text(self._description_file()))
 
     def manifest(self) -> DataFrame:
         """Each shard's ``file``, the number of tokens before it (``start``), ``n_docs`` and ``n_tokens``."""
-        return self.spark.read.parquet(f"{self.folder}/manifest")
+        return self.spark.read.parquet(escaped(f"{self.folder}/{self.description()['manifest']}"))
 
     def read(self, with_ids: bool = True) -> DataFrame:
         """Each stored document's ``doc_id``, ``start`` in the corpus, ``n_tokens``, ``ids_crc32`` and ``ids``.
@@ -112,6 +132,9 @@ class TokenStore:
         schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<long>" if with_ids else "")
         return map_batches(manifest.repartition(max(1, manifest.count())), read_shards, schema)
 
+    def _description_file(self) -> str:
+        return f"{self.folder}/store.json"
+
     def _shard_folder(self) -> str:
         return Files(self.spark, self.folder).absolute(f"{self.folder}/shards")
 

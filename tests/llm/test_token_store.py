@@ -1,5 +1,6 @@
 """Bit packing, the shard format, and the round trip from texts through files."""
 
+import hashlib
 import io
 import os
 import zlib
@@ -18,6 +19,7 @@ from orderflow.llm import plans
 from orderflow.llm.kernels.encoder import Encoder
 from orderflow.llm.kernels.shards import ShardReader, ShardWriter, bits_for, pack, unpack
 from orderflow.llm.token_store import TokenStore
+from orderflow.sources.files import Files
 from tests.comparing import assert_rows, tuples
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -36,7 +38,7 @@ def encoders(request):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    return TokenStore(spark, str(tmp_path / "my store"))
+    return TokenStore(spark, str(tmp_path / "my store [1]"))
 
 
 def test_the_width_is_the_least_that_holds_the_vocabulary():
@@ -115,6 +117,24 @@ def test_workers_that_are_killed_in_the_middle_of_a_shard_lose_and_double_nothin
     assert stored == [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
 
 
+def test_a_job_that_stopped_at_its_last_step_is_run_again_on_the_same_folder(spark, store, monkeypatch):
+    create = Files.create
+
+    def die_at_the_description(files, path, content):
+        if path.endswith("store.json"):
+            raise ConnectionError("the process was lost")
+        create(files, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Files, "create", die_at_the_description)
+        store.write(documents(spark, [(1, "first try")]), tokenizer_file(), 1)
+    store.write(documents(spark, [(2, "second try")]), tokenizer_file(), 7)
+    assert_rows(store.read().select("doc_id", "start", "n_tokens"), [(2, 0, 3)])
+    checksum = hashlib.sha256(Path(tokenizer_file()).read_bytes()).hexdigest()
+    stated = {"tokenizer": plans.TOKENIZER, "tokenizer_sha256": checksum, "end_id": 7, "bits": 16}
+    assert stated.items() <= store.description().items()
+
+
 def test_an_empty_table_makes_an_empty_store_that_is_not_overwritten(store, no_documents):
     store.write(no_documents, tokenizer_file(), 1)
     assert store.read().isEmpty()

@@ -2,12 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All but the last return
 rows of ``docs`` with all their columns. Results are written between the stages, so a lost executor repeats work of one
-stage at most. What happens to nulls, empty texts and repeated rows is said below; an empty table stays empty.
+stage at most. With a work folder, the same holds if the whole job is lost and started again. What happens to nulls,
+empty texts and repeated rows is said below; an empty table stays empty.
 
-    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER [--work FOLDER]
 """
 
 import argparse
+import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,8 +18,10 @@ from orderflow.llm.decontamination import drop_contaminated
 from orderflow.llm.near_duplicates import drop_near_duplicates
 from orderflow.llm.plans import read_table, store_tokens, training_mix
 from orderflow.llm.quality import QualityModel
+from orderflow.llm.stages import StageResults
+from orderflow.llm.token_store import TokenStore
 from orderflow.session import build_session
-from orderflow.sources.scratch import materialize
+from orderflow.sources.dataset import Dataset
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,11 +58,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. The shards go to ``folder``, or else to the session's scratch space."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None, work_folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. The shards go to ``folder``, and each stage's documents to ``work_folder``.
+
+    Both default to the session's scratch space. A stage that ``work_folder`` holds for the same input files is not run
+    again. Raises ``FileExistsError``, before any work is done, if ``folder`` holds a token store already.
+    """
+    if folder:
+        TokenStore(spark, folder).require_unused()
+    inputs = [Dataset(spark, sf_dir).path(table) for table in ("documents", "benchmark")]
+    results = StageResults.of_inputs(spark, work_folder, inputs) if work_folder else StageResults.in_scratch(spark)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES[:-1]:
+        docs = results.result(name, partial(stage, spark, docs, sf_dir))
     return pack_tokens(spark, docs, sf_dir, folder)
 
 
@@ -66,8 +79,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into token shards.")
     parser.add_argument("input", help="the folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the token store")
+    parser.add_argument("--work", help="a folder that keeps each stage's documents, so that a stopped job can resume")
     options = parser.parse_args()
-    stored = run(build_session(), options.input, options.output)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("orderflow").setLevel(logging.INFO)
+    stored = run(build_session(), options.input, options.output, options.work)
     stored.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 

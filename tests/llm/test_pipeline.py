@@ -41,3 +41,25 @@ def test_an_empty_corpus_gives_an_empty_store_in_the_chosen_folder(spark, no_doc
     folder = folder_of(documents=no_documents, benchmark=benchmark)
     assert corpus_pipeline.run(spark, folder, f"{folder}/tokens").isEmpty()
     assert TokenStore(spark, f"{folder}/tokens").manifest().isEmpty()
+
+
+def test_a_stopped_job_resumes_and_a_finished_one_is_refused_at_once(spark, benchmark, folder_of, monkeypatch):
+    started = []
+
+    def dropping(number):
+        def stage(spark, docs, sf_dir):
+            started.append(number)
+            if started == [0, 1]:
+                raise ConnectionError("the process was lost")
+            return docs.where(f"doc_id <> {number}")
+
+        return f"without_{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(0), dropping(1), corpus_pipeline.STAGES[-1]])
+    folder = folder_of(documents=documents(spark, ["one", "two", "three"]), benchmark=benchmark)
+    with pytest.raises(ConnectionError):
+        corpus_pipeline.run(spark, folder, f"{folder}/tokens", f"{folder}/work")
+    assert ids(corpus_pipeline.run(spark, folder, f"{folder}/tokens", f"{folder}/work")) == {2}
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, folder, f"{folder}/tokens")
+    assert started == [0, 1, 1]

@@ -27,8 +27,18 @@ EXPECTED_COLUMNS = """(VALUES
 
 
 def exact(amount: str) -> str:
-    """A double as a six-place decimal."""
-    return f"TRY_CAST(({amount})::VARCHAR AS DECIMAL(27, 6))"
+    """A double as a six-place decimal; null if it fits none, which DuckDB's cast does not always notice."""
+    return f"CASE WHEN abs({amount}) < 1e21 THEN TRY_CAST(({amount})::VARCHAR AS DECIMAL(27, 6)) END"
+
+
+def fitting(amount: str) -> str:
+    """A finite double as a six-place decimal; 0 if it is too large for one."""
+    return f"CASE WHEN isfinite({amount}) THEN coalesce({exact(amount)}, 0) END"
+
+
+def outsize(amount: str) -> str:
+    """What ``fitting`` leaves of a finite double: all of it, or 0."""
+    return f"CASE WHEN isfinite({amount}) THEN if(abs({amount}) >= 1e21, {amount}, 0) END"
 
 
 def cents(amount: str) -> str:
@@ -36,11 +46,20 @@ def cents(amount: str) -> str:
     return f"round({amount}, 2)::VARCHAR::DOUBLE"
 
 
-_FITTING_REVENUE = cents(f"sum(coalesce({exact('vendas_calculado')}, 0)) FILTER (isfinite(vendas_calculado))")
-_OUTSIZE_REVENUE = "sum(if(isfinite(vendas_calculado) AND abs(vendas_calculado) >= 1e21, vendas_calculado, 0))"
-REVENUE = f"({_FITTING_REVENUE} + {_OUTSIZE_REVENUE})"
+def money_sum(amount: str, where: str = "true", times: str = "1") -> str:
+    """Aggregate: the sum of finite doubles of any size, each ``times`` a whole number, rounded to cents."""
+    small, large = (f"sum({times} * {part(amount)}) FILTER ({where})" for part in (fitting, outsize))
+    return f"({cents(small)} + {large})"
+
+
+def revenue_where(condition: str) -> str:
+    """Aggregate: the revenue of the lines that meet a condition; 0 if they have none."""
+    return f"coalesce({money_sum('vendas_calculado', condition)}, 0)"
+
+
+REVENUE = money_sum("vendas_calculado")
 UNITS = "sum(quantidade_pedida)::BIGINT"
-LINE_AMOUNT = cents(f"quantityordered * {exact('priceeach')}")
+LINE_AMOUNT = cents(f"quantityordered * {fitting('priceeach')}") + f" + quantityordered * {outsize('priceeach')}"
 
 ORDER_DAY = """CASE
     WHEN regexp_full_match(orderdate, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}')

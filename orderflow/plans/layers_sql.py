@@ -10,9 +10,8 @@ from orderflow.plans.common_sql import (
     REVENUE,
     SOURCE_COLUMNS,
     UNITS,
-    cents,
     cleaned,
-    exact,
+    money_sum,
     notebook_cleaned,
 )
 
@@ -87,7 +86,7 @@ LINES_AFTER_NEW_LOAD = _merged(cleaned(_NOT_OVERTAKEN, _NEWEST_RECORD_FIRST), CL
 MARTS_OF_LANDED_FILES = marts_of(_LANDED_LINES)
 NOTEBOOK_MARTS_OF_LANDED_FILES = _notebook_marts(
     notebook_cleaned(f"({LANDED_ROWS})", _NEWEST_RECORD_FIRST),
-    cents(f"sum(quantidade_pedida * {exact('preco_unitario')})"),
+    money_sum("preco_unitario", times="quantidade_pedida"),
 )
 
 _LANDED_FIRST = "record_no IS NOT NULL DESC, arrived_at DESC, ingest_id DESC, file_id DESC, record_no DESC"

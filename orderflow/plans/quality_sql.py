@@ -6,14 +6,16 @@ from orderflow.plans.common_sql import (
     CSV_RECORDS,
     EXPECTED_COLUMNS,
     KNOWN_STATUSES,
-    NEWEST_FIRST,
     NARROWEST_TYPE,
+    NEWEST_FIRST,
     ORDER_DAY,
     SOURCE_COLUMNS,
     cents,
     changed_columns,
     cleaned,
     exact,
+    fitting,
+    outsize,
     same_key,
 )
 
@@ -75,11 +77,13 @@ SELECT ingest_id, file_id, ordernumber, orderlinenumber, {FAILED_RULES} AS reaso
 FROM raw_order_lines WHERE reasons <> ''"""
 
 AMOUNT_MISMATCHES = f"""
-SELECT ingest_id, ordernumber, orderlinenumber, sales, {cents("product")} AS computed, {cents("gap")} AS difference
+SELECT ingest_id, ordernumber, orderlinenumber, sales, {cents("product")} + large_product AS computed,
+    {cents("gap")} + large_gap AS difference
 FROM (
-    SELECT *, round(quantityordered * {exact("priceeach")}, 2) AS product, round({exact("sales")} - product, 2) AS gap
+    SELECT *, round(quantityordered * {fitting("priceeach")}, 2) AS product, {fitting("sales")} - product AS gap,
+        quantityordered * {outsize("priceeach")} AS large_product, {outsize("sales")} - large_product AS large_gap
     FROM raw_order_lines)
-WHERE abs(gap) > 0.01"""
+WHERE abs(difference) > 0.01"""
 
 REPEATED_KEYS = """
 SELECT ordernumber, orderlinenumber, count(*) AS row_count, count(DISTINCT file_id) AS deliveries,
@@ -215,11 +219,16 @@ SELECT numero_pedido, numero_linha_pedido, ano, mes, preco_unitario,
 FROM centred QUALIFY abs(score) > 3.5"""
 
 AMOUNT_FACTORS = f"""
-SELECT ano, ((200 * reported + computed) // (2 * computed))::BIGINT AS factor_percent, count(*) AS linhas,
-    count(DISTINCT numero_pedido) AS pedidos, sum(reported - computed) / 100 AS gap_total,
+SELECT ano,
+    CASE WHEN reported > 0 AND computed > 0 THEN TRY_CAST((200 * reported + computed) // (2 * computed) AS BIGINT)
+        ELSE TRY_CAST(floor(whole_reported / whole_computed * 100 + 0.5) AS BIGINT) END AS factor_percent,
+    count(*) AS linhas, count(DISTINCT numero_pedido) AS pedidos,
+    sum(reported - computed) / 100 + sum({outsize("vendas")} - {outsize("vendas_calculado")}) AS gap_total,
     count(*) / sum(count(*)) OVER (PARTITION BY ano) AS line_share
 FROM (
-    SELECT *, (100 * round({exact("vendas")}, 2))::HUGEINT AS reported,
-        (100 * round({exact("vendas_calculado")}, 2))::HUGEINT AS computed
+    SELECT *, (100 * round({fitting("vendas")}, 2))::HUGEINT AS reported,
+        (100 * round({fitting("vendas_calculado")}, 2))::HUGEINT AS computed,
+        reported / 100 + {outsize("vendas")} AS whole_reported,
+        computed / 100 + {outsize("vendas_calculado")} AS whole_computed
     FROM stored_order_lines)
-WHERE reported > 0 AND computed > 0 GROUP BY 1, 2"""
+WHERE whole_reported > 0 AND whole_computed > 0 GROUP BY 1, 2"""

@@ -8,20 +8,18 @@ from orderflow.plans.common_sql import (
     UNITS,
     cents,
     cleaned,
-    exact,
+    fitting,
+    money_sum,
+    outsize,
+    revenue_where,
     same_key,
 )
 
-_AMOUNT = exact("vendas_calculado")
+_FITTING_SUM, _OUTSIZE_SUM = f"round(sum({fitting('vendas_calculado')}), 2)", f"sum({outsize('vendas_calculado')})"
 _WHOLE_KEYS = """(SELECT * REPLACE (upper(status) AS status) FROM raw_order_lines
     WHERE ordernumber IS NOT NULL AND orderlinenumber IS NOT NULL)"""
 _BY_ARRIVAL = "by_arrival AS (PARTITION BY ordernumber, orderlinenumber ORDER BY arrived_at, ingest_id)"
 
-
-def _revenue_where(condition: str) -> str:
-    return f"coalesce({cents(f'sum({_AMOUNT}) FILTER ({condition})')}, 0)"
-
-
 TOP_ORDERS = f"""
 SELECT ano, mes,
     row_number() OVER (PARTITION BY ano, mes ORDER BY {REVENUE} DESC NULLS LAST, numero_pedido)::INT AS sort_rank,
@@ -42,14 +40,20 @@ FROM (SELECT ano, trimestre, {REVENUE} AS amount FROM stored_order_lines GROUP B
 WHERE amount IS NOT NULL GROUP BY ano, trimestre"""
 
 ABC_CLASSES = f"""
-SELECT numero_pedido, {cents("amount")} AS vendas_total, sort_rank, reached::DOUBLE / whole::DOUBLE AS cumulative_share,
-    CASE WHEN (reached - amount) * 100 < whole * 80 THEN 'A' WHEN (reached - amount) * 100 < whole * 95 THEN 'B'
+WITH orders AS (
+    SELECT numero_pedido, {_FITTING_SUM} AS amount, {_OUTSIZE_SUM} AS large, {REVENUE} AS vendas_total
+    FROM stored_order_lines GROUP BY numero_pedido)
+SELECT numero_pedido, vendas_total, sort_rank,
+    ((ahead + amount)::DOUBLE + (large_ahead + large)) / (whole::DOUBLE + all_large) AS cumulative_share,
+    CASE WHEN (ahead * 100 - whole * 80)::DOUBLE < all_large * 80 - large_ahead * 100 THEN 'A'
+        WHEN (ahead * 100 - whole * 95)::DOUBLE < all_large * 95 - large_ahead * 100 THEN 'B'
         ELSE 'C' END AS abc_class
 FROM (
-    SELECT *, row_number() OVER largest_first AS sort_rank, sum(amount) OVER largest_first AS reached,
-        sum(amount) OVER () AS whole
-    FROM (SELECT numero_pedido, round(sum({_AMOUNT}), 2) AS amount FROM stored_order_lines GROUP BY numero_pedido)
-    WHERE amount > 0 WINDOW largest_first AS (ORDER BY amount DESC, numero_pedido))"""
+    SELECT *, row_number() OVER largest_first AS sort_rank,
+        sum(amount) OVER largest_first - amount AS ahead, sum(amount) OVER () AS whole,
+        sum(large) OVER largest_first - large AS large_ahead, sum(large) OVER () AS all_large
+    FROM orders WHERE vendas_total > 0
+    WINDOW largest_first AS (ORDER BY vendas_total DESC, amount DESC, numero_pedido))"""
 
 SALES_ROLLUP = f"""
 SELECT CASE grouping(ano, trimestre, mes) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter' WHEN 3 THEN 'year'
@@ -61,36 +65,40 @@ FROM stored_order_lines GROUP BY ROLLUP (ano, trimestre, mes), ROLLUP (status_pe
 _CLEAN_STATUSES = "'ENVIADO', 'CANCELADO', 'EM PROCESSAMENTO', 'RESOLVIDO', 'EM DISPUTA', 'EM ESPERA'"
 STATUS_MIX = f"""
 SELECT ano, mes,
-    {_revenue_where("status_pedido = 'ENVIADO'")} AS enviado,
-    {_revenue_where("status_pedido = 'CANCELADO'")} AS cancelado,
-    {_revenue_where("status_pedido = 'EM PROCESSAMENTO'")} AS em_processamento,
-    {_revenue_where("status_pedido = 'RESOLVIDO'")} AS resolvido,
-    {_revenue_where("status_pedido = 'EM DISPUTA'")} AS em_disputa,
-    {_revenue_where("status_pedido = 'EM ESPERA'")} AS em_espera,
-    {_revenue_where(f"coalesce(status_pedido, '') NOT IN ({_CLEAN_STATUSES})")} AS outros,
-    {_revenue_where("status_pedido IS DISTINCT FROM 'CANCELADO'")} AS net_revenue,
+    {revenue_where("status_pedido = 'ENVIADO'")} AS enviado,
+    {revenue_where("status_pedido = 'CANCELADO'")} AS cancelado,
+    {revenue_where("status_pedido = 'EM PROCESSAMENTO'")} AS em_processamento,
+    {revenue_where("status_pedido = 'RESOLVIDO'")} AS resolvido,
+    {revenue_where("status_pedido = 'EM DISPUTA'")} AS em_disputa,
+    {revenue_where("status_pedido = 'EM ESPERA'")} AS em_espera,
+    {revenue_where(f"coalesce(status_pedido, '') NOT IN ({_CLEAN_STATUSES})")} AS outros,
+    {revenue_where("status_pedido IS DISTINCT FROM 'CANCELADO'")} AS net_revenue,
     count(DISTINCT numero_pedido) FILTER (status_pedido = 'CANCELADO') / count(DISTINCT numero_pedido)
         AS cancelled_order_share
 FROM stored_order_lines GROUP BY ano, mes"""
 
 MONTHLY_GROWTH = f"""
 WITH months AS (
-    SELECT date_trunc('month', data_pedido)::DATE AS month_start, coalesce(round(sum({_AMOUNT}), 2), 0) AS amount
+    SELECT date_trunc('month', data_pedido)::DATE AS month_start, coalesce({_FITTING_SUM}, 0) AS amount,
+        coalesce({_OUTSIZE_SUM}, 0) AS large, coalesce({REVENUE}, 0) AS total
     FROM stored_order_lines WHERE data_pedido IS NOT NULL GROUP BY 1)
-SELECT own.month_start, {cents("own.amount")} AS vendas_total,
-    {cents("sum(own.amount) OVER (PARTITION BY year(own.month_start) ORDER BY own.month_start)")} AS year_to_date,
-    (own.amount - last_month.amount)::DOUBLE / nullif(last_month.amount, 0) AS month_growth,
-    (own.amount - last_year.amount)::DOUBLE / nullif(last_year.amount, 0) AS year_growth
+SELECT own.month_start, own.total AS vendas_total,
+    {cents("sum(own.amount) OVER this_year")} + sum(own.large) OVER this_year AS year_to_date,
+    ((own.amount - last_month.amount)::DOUBLE + (own.large - last_month.large)) / nullif(last_month.total, 0)
+        AS month_growth,
+    ((own.amount - last_year.amount)::DOUBLE + (own.large - last_year.large)) / nullif(last_year.total, 0)
+        AS year_growth
 FROM months own
 LEFT JOIN months last_month ON last_month.month_start = own.month_start - INTERVAL 1 MONTH
-LEFT JOIN months last_year ON last_year.month_start = own.month_start - INTERVAL 1 YEAR"""
+LEFT JOIN months last_year ON last_year.month_start = own.month_start - INTERVAL 1 YEAR
+WINDOW this_year AS (PARTITION BY year(own.month_start) ORDER BY own.month_start)"""
 
 DAILY_TREND = f"""
 WITH calendar AS (
     SELECT unnest(generate_series(make_date(y, 1, 1), make_date(y, 12, 31), INTERVAL 1 DAY))::DATE AS order_day
     FROM (SELECT DISTINCT year(data_pedido) AS y FROM stored_order_lines))
-SELECT order_day, {_revenue_where("data_pedido = order_day")} AS vendas_total,
-    {_revenue_where("data_pedido > order_day - 7")} AS revenue_7d, {_revenue_where("true")} AS revenue_28d,
+SELECT order_day, {revenue_where("data_pedido = order_day")} AS vendas_total,
+    {revenue_where("data_pedido > order_day - 7")} AS revenue_7d, {revenue_where("true")} AS revenue_28d,
     count(DISTINCT numero_pedido) FILTER (data_pedido = order_day) AS pedidos,
     count(DISTINCT numero_pedido) AS orders_28d
 FROM calendar LEFT JOIN stored_order_lines ON data_pedido BETWEEN order_day - 27 AND order_day
@@ -136,8 +144,8 @@ closing AS (
     WHERE date_trunc('month', data_pedido) = month_start),
 latest AS (SELECT *, date_trunc('month', data_pedido)::DATE AS month_start FROM ({cleaned()}) WHERE data_pedido NOTNULL)
 SELECT coalesce(closing.month_start, latest.month_start) AS month_start,
-    coalesce({cents(f"sum({exact('closing.vendas_calculado')})")}, 0) AS closing_revenue,
-    coalesce({cents(f"sum({exact('latest.vendas_calculado')})")}, 0) AS final_revenue,
+    coalesce({money_sum("closing.vendas_calculado")}, 0) AS closing_revenue,
+    coalesce({money_sum("latest.vendas_calculado")}, 0) AS final_revenue,
     count(*) FILTER (closing.month_start IS NULL) AS added_lines,
     count(*) FILTER (latest.month_start IS NULL) AS removed_lines,
     count(*) FILTER (closing.month_start = latest.month_start

@@ -5,10 +5,10 @@ from orderflow.plans.common_sql import (
     NEWEST_FIRST,
     REVENUE,
     UNITS,
-    cents,
     changed_columns,
     cleaned,
-    exact,
+    money_sum,
+    revenue_where,
     same_key,
 )
 from orderflow.plans.layers_sql import MERGED_LINES
@@ -44,7 +44,7 @@ old AS (SELECT * FROM {_BATCHES}, LATERAL ({_table_after("batch_no < batch")})),
 compared AS (
     SELECT batch_no, new.numero_pedido, new.numero_linha_pedido, count(batch) AS rows_before,
         {changed_columns("bool_or(batch IS NOT NULL AND old.{0} IS DISTINCT FROM new.{0})")} AS changed_columns,
-        {cents(f"sum({exact('old.vendas_calculado')})")} AS amount_before, min(new.vendas_calculado) AS amount_after
+        {money_sum("old.vendas_calculado")} AS amount_before, min(new.vendas_calculado) AS amount_after
     FROM new LEFT JOIN old ON batch = batch_no AND {same_key("old", "new")}
     GROUP BY 1, 2, 3)
 SELECT batch_no, numero_pedido, numero_linha_pedido,
@@ -64,8 +64,8 @@ USING (numero_pedido, numero_linha_pedido)"""
 
 MERGE_IMPACT = f"""
 SELECT ano, mes, count(*) FILTER (NOT is_merged) AS rows_before, count(*) FILTER (is_merged) AS rows_after,
-    coalesce({cents(f"sum({exact('vendas_calculado')}) FILTER (NOT is_merged)")}, 0) AS revenue_before,
-    coalesce({cents(f"sum({exact('vendas_calculado')}) FILTER (is_merged)")}, 0) AS revenue_after
+    {revenue_where("NOT is_merged")} AS revenue_before,
+    {revenue_where("is_merged")} AS revenue_after
 FROM (SELECT *, false AS is_merged FROM stored_order_lines UNION ALL SELECT *, true FROM ({MERGED_LINES}))
 GROUP BY ano, mes"""
 
@@ -79,7 +79,7 @@ WHERE held.ano IS DISTINCT FROM 2023"""
 REMOVED_COPIES = f"""
 SELECT ano, mes, count(*) AS rows_before, count(*) FILTER (NOT is_copy) AS rows_after,
     count(DISTINCT numero_pedido) FILTER (is_copy) AS orders_affected,
-    coalesce({cents(f"sum({exact('vendas_calculado')}) FILTER (is_copy)")}, 0) AS overstated
+    {revenue_where("is_copy")} AS overstated
 FROM (SELECT *, row_number() OVER (PARTITION BY {CLEAN_COLUMNS}) > 1 AS is_copy FROM stored_order_lines)
 GROUP BY ano, mes"""
 

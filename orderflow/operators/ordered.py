@@ -148,10 +148,11 @@ def _with_chunk(rows: DataFrame, most_cuts: int) -> DataFrame:
     """Replace each row's place and the cuts of its key by the number of cuts at or before that place.
 
     This is a binary search with one projection per step, which unlike a lambda stays in generated code.
-    Never filter on the chunk: Spark would inline the steps into each other to push the filter down.
     """
     rows = rows.withColumn(_CHUNK, F.lit(0))
     for power in reversed(range(most_cuts.bit_length())):
         further = f"{_CHUNK} + {1 << power}"
         rows = rows.withColumn(_CHUNK, F.expr(f"IF(get(_cuts, {further} - 1) <= _place, {further}, {_CHUNK})"))
-    return rows.drop("_cuts", "_place")
+    # To plan a join or a filter on the chunk, Spark would inline the steps into each other, which triples the
+    # expression with every step. It does not look through a generator.
+    return rows.drop("_cuts", "_place").withColumn(_CHUNK, F.explode(F.array(_CHUNK)))

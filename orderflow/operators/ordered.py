@@ -20,10 +20,12 @@ FEW_ROWS = 20_000
 
 _CHUNK = "_chunk"
 _WHOLE = "_whole"
-_SAMPLES_PER_CHUNK = 32
-_CHUNKS_PER_TASK = 4
-# Bounds the sample, the cuts and the chunk summaries, and with them everything that is broadcast.
-_MAX_CHUNKS = 16_384
+# Chunks start at random rows and so differ in size, which evens out over the several that a task gets.
+_CHUNKS_PER_TASK = 8
+# A key is hot from about half a task's share of the rows.
+_LEAST_CUTS = _CHUNKS_PER_TASK // 2
+# Bounds the cuts and the chunk summaries, and with them everything that is broadcast.
+_MAX_CHUNKS = 65_536
 
 
 @dataclass(frozen=True)
@@ -127,19 +129,18 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 def _find_cuts(places: DataFrame, keys: Sequence[str]) -> tuple[DataFrame | None, int]:
     """For each hot key, the sorted places at which a new chunk starts; and the most cuts of any key.
 
-    They are written, so that every part of the plan and every repeated task sees the same cuts.
+    Every sampled row is a cut, so no task has to sort more of a key than its cuts. They are written, so that every
+    part of the plan and every repeated task sees the same ones.
     """
     row_count = places.count()
     if row_count <= FEW_ROWS:
         return None, 0
     chunks = min(_CHUNKS_PER_TASK * int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_CHUNKS)
-    sample = places.sample(fraction=min(1.0, chunks * _SAMPLES_PER_CHUNK / row_count), seed=0)
-    number = F.row_number().over(Window.partitionBy(*keys).orderBy("_place"))
     cuts = materialize(
-        sample.withColumn("_starts_chunk", number % _SAMPLES_PER_CHUNK == 0)
-        .where("_starts_chunk")
+        places.sample(fraction=min(1.0, chunks / row_count), seed=0)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_place")).alias("_cuts"))
+        .where(F.size("_cuts") >= _LEAST_CUTS)
     )
     return cuts, max((count for (count,) in cuts.select(F.size("_cuts")).collect()), default=0)
 

@@ -54,13 +54,14 @@ def test_chained_windows_do_not_multiply_the_scans(skewed):
     assert max(scans) == scans[0]
 
 
-def test_windows_can_be_cut_for_thousands_of_tasks(skewed, configure):
-    configure("spark.sql.shuffle.partitions", "2000")
+@pytest.mark.parametrize("tasks", [2000, 20_000])
+def test_windows_can_be_cut_for_thousands_of_tasks(skewed, configure, tasks):
+    configure("spark.sql.shuffle.partitions", str(tasks))
     groups = OrderedGroups.of(skewed, [], ["v"])
     configure("spark.sql.shuffle.partitions", "8")
     ranked = groups.running_totals(rank=F.lit(1)).hot
     chunks, ranks, last_rank = ranked.agg(F.count_distinct("_chunk"), F.count_distinct("rank"), F.max("rank")).first()
-    assert chunks > 2000
+    assert chunks > tasks
     assert ranks == last_rank == 90_000
 
 

@@ -24,6 +24,7 @@ from orderflow.llm.tasks import chunks, text_function
 from orderflow.llm.tiles import map_tiles, screen_tiles, spread_over_tiles
 from orderflow.operators.components import connected_components
 from orderflow.operators.joins import lookup
+from orderflow.session import broadcasting_by_measured_size
 from orderflow.sources.scratch import keeps_only_result, materialize
 
 _BUCKET = ["bucket"]
@@ -121,9 +122,15 @@ def _key(text_digest: Column) -> Column:
     return F.struct(F.isnull("doc_id").alias("unknown"), doc_id(), text_digest.alias("digest"))
 
 
-@keeps_only_result
 def _classes(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataFrame:
     """Each distinct ``doc_id`` and text ``digest`` with its ``copies`` and its class, and whether it ``leads`` that."""
+    # A text has a bucket in every band, and near copies compress to almost nothing: both look small, and are not.
+    with broadcasting_by_measured_size(docs.sparkSession):
+        return _find_classes(docs, likeness, block_rows)
+
+
+@keeps_only_result
+def _find_classes(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataFrame:
     rows = docs.select(doc_id(), whole_text().alias("text")).withColumn("digest", digest("text"))
     signature = text_function(docs.sparkSession, likeness.signatures, "binary")("text")
     sketches = materialize(rows.select("doc_id", "digest", signature.alias("signature")))

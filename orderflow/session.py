@@ -19,7 +19,7 @@ DEFAULT_SETTINGS = {
 }
 
 # For each session and setting that is being held: its value from before, and then those of its holders.
-_held_settings: dict[tuple[int, str], list[str]] = {}
+_held_settings: dict[tuple[int, str], list[str | None]] = {}
 _settings_lock = threading.Lock()
 
 
@@ -44,11 +44,28 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
     finally:
         with _settings_lock:
             del values[len(values) - 1 - values[::-1].index(value)]
-            spark.conf.set(key, values[-1])
+            if values[-1] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, values[-1])
             if len(values) == 1:
                 del _held_settings[id(spark), key]
 
 
+@contextmanager
+def broadcasting_by_measured_size(spark: SparkSession) -> Iterator[None]:
+    """Let Spark broadcast a side of a join only once it has computed it and found it within the session's limit.
+
+    Its estimates start from compressed bytes and ignore ``explode``, so they can be a hundred times too low.
+    """
+    estimated, measured = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    with (
+        session_setting(spark, measured, spark.conf.get(measured) or spark.conf.get(estimated)),
+        session_setting(spark, estimated, "-1"),
+    ):
+        yield
+
+
 @contextmanager
 def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     """Let each task list and read many files. By default a task lists one, and reads at most 32."""

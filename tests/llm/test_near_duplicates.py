@@ -13,7 +13,9 @@ from hypothesis import strategies as st
 from orderflow.llm import plans
 from orderflow.llm.kernels.probminhash import Shingles, probability_jaccard
 from orderflow.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from orderflow.sources.scratch import materialize
 from tests.comparing import assert_rows, tuples
+from tests.events import broadcast_rows
 from tests.llm.corpus import documents, words
 
 
@@ -98,3 +100,17 @@ def test_the_plan_finds_the_classes_of_all_pairs(spark, small_data):
     texts = tuples(plans.read_table(spark, small_data, "documents").select("doc_id", "text"))
     expected = [(number, own, kept) for number, own, _, kept in classes_of_all_pairs(texts)]
     assert_rows(plans.near_duplicate_documents(spark, small_data), expected)
+
+
+def test_the_buckets_of_all_texts_are_not_broadcast(spark, configure, tmp_path):
+    """The signatures of these texts are within the limit, but their 32,000 buckets are not."""
+    configure("spark.sql.autoBroadcastJoinThreshold", "300k")
+    texts = [" ".join(words(60, number)) for number in range(1000)]
+    docs = materialize(documents(spark, [*texts, f"{texts[0]} again"]))
+
+    def classify():
+        assert_rows(near_duplicate_classes(docs).where("NOT kept"), [(1000, 0, 2, False)])
+
+    assert max(broadcast_rows(spark, classify, tmp_path)) <= docs.count()
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == "300k"
+    assert spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold") is None

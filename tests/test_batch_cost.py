@@ -1,6 +1,5 @@
 """What a small batch writes and shuffles must not grow with the history that it meets."""
 
-import json
 import uuid
 
 import pytest
@@ -15,26 +14,13 @@ from orderflow.operators.cleaning import PRODUCTION_CLEANING
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming import alerts, layers
 from orderflow.streaming.runner import run_available
+from tests.events import task_metrics
 from tests.rows import raw_row, raw_table
 
 
 def work_done(spark, action, folder):
     """The rows that Spark's tasks write, and those that they shuffle, by an event log of just that action."""
-    jvm, context, name = spark._jvm, spark.sparkContext._jsc.sc(), uuid.uuid4().hex
-    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
-    place = jvm.java.net.URI(folder.as_uri())
-    log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), place, settings)
-    log.start()
-    context.listenerBus().waitUntilEmpty()
-    context.addSparkListener(log)
-    try:
-        action()
-        context.listenerBus().waitUntilEmpty()
-    finally:
-        context.removeSparkListener(log)
-        log.stop()
-    events = map(json.loads, (folder / name).read_text().splitlines())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    tasks = task_metrics(spark, action, folder)
     written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
     return written, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 

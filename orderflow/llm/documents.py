@@ -26,10 +26,10 @@ def pick_rows(docs: DataFrame, key: Column, copies: DataFrame) -> DataFrame:
     """For each ``key`` in ``copies``, that many ``copies`` of its row in ``docs``, with the columns of ``docs``.
 
     Of several rows with one key, the same one is taken in every run. Texts are shuffled once, after each task
-    has dropped its own repeats.
+    has dropped its own repeats. ``copies`` grows with the corpus, so it is never broadcast.
     """
     others = F.to_json(F.struct(*[quoted(name) for name in docs.columns if name.lower() != "text"]))
     packed = docs.select(key.alias("key"), F.struct("*").alias("row"), F.xxhash64(others).alias("draw"))
     unique = packed.groupBy("key").agg(F.min_by("row", "draw").alias("row"))
-    wanted = unique.join(copies.where("copies > 0").select("key", "copies"), "key")
+    wanted = unique.join(copies.where("copies > 0").select("key", "copies").hint("merge"), "key")
     return wanted.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -7,6 +7,7 @@ from orderflow.llm.token_store import TokenStore
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.scratch import materialize
 from tests.comparing import assert_rows, tuples
+from tests.events import broadcast_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -63,3 +64,9 @@ def test_a_stopped_job_resumes_and_a_finished_one_is_refused_at_once(spark, benc
     with pytest.raises(FileExistsError):
         corpus_pipeline.run(spark, folder, f"{folder}/tokens")
     assert started == [0, 1, 1]
+
+
+def test_deduplication_does_not_broadcast_the_keys_of_the_kept_documents(spark, tmp_path):
+    docs = documents(spark, [prose(40, number) for number in range(100)])
+    kept = corpus_pipeline.deduplicate(spark, docs, str(tmp_path))
+    assert broadcast_rows(spark, lambda: assert_rows(kept, docs), tmp_path) == []

@@ -36,7 +36,7 @@ def findings(count, seed):
 def by_the_rules(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     spans = {
-        "assign": [match.span(2) for match in re.finditer(assign, text, re.ASCII | re.I) if len(match[2]) >= 6],
+        "assign": [match.span() for match in re.finditer(assign, text, re.ASCII | re.I) if len(match[2]) >= 6],
         "access": [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 20],
         "hex": [match.span() for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 24],
     }
@@ -88,6 +88,13 @@ def test_the_network_adds_spans_anywhere_in_a_text_and_removes_none_of_the_rules
     assert [(span.kind, text[span.start : span.end]) for span in spans] == [("hex", HEX), ("model", key)]
 
 
+def test_an_assignment_spans_its_whole_match_and_tells_where_its_value_starts(spark):
+    text = f'📦 Token = "{HEX}" secret=short'
+    spans = SecretModel().scan(documents(spark, [text])).first().spans
+    assert [(span.kind, span.start, span.end) for span in spans] == [("assign", 2, 35), ("hex", 11, 35)]
+    assert [text[span.value_start : span.end] for span in spans] == [HEX, HEX]
+
+
 def test_only_sure_candidates_are_labelled_without_review(spark):
     docs = documents(spark, [f"{HEX} on 192.168.100.200 in docs/guide-2.html or Zq8Zq8Zq8Zq8Zq8", None])
     expected = [(HEX, True), ("192.168.100.200", False), ("docs/guide-2.html", False)]

@@ -33,6 +33,8 @@ COMPACT, ARCHIVE = "compact", "archive"
 DEFAULT_FILE_BYTES = 128 * 1024 * 1024
 # Rows take several times more room in a shuffle than in Parquet.
 _SHUFFLE_BYTES_PER_FILE_BYTE = 4
+# Spark sorts all rows of a task by their folder, unless the task may keep a file open in each.
+_OPEN_FILES_PER_TASK = 64
 _BY_FATE = Partitioning("_archived", "_archived", shuffle=False)
 _MOVE = "archive_move"
 
@@ -84,6 +86,7 @@ def compact(
 ) -> None:
     """Rewrite a table into one folder per partition, in files of at most about ``file_bytes``.
 
+    Rows stream into their files unsorted, so a task holds no more than the compressed row groups it is writing.
     The table is switched over only if the written rows have the same count and fingerprint as the old.
     """
     with run.stage("compact") as stage:
@@ -94,7 +97,10 @@ def compact(
         stored_bytes = sum(Files(table.spark, folder).size(folder) for folder in base.all_folders)
         rows_per_file = max(1, file_bytes * expected.row_count // max(stored_bytes, 1))
         task_bytes = str(file_bytes * _SHUFFLE_BYTES_PER_FILE_BYTE)
-        with session_setting(table.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes):
+        with (
+            session_setting(table.spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", task_bytes),
+            session_setting(table.spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES_PER_TASK)),
+        ):
             folders = table.write_folders(rows, partitioning, maxRecordsPerFile=rows_per_file)
         found = _checksum(table.read_folders(folders, base.schema))
         stage.rows_out = found.row_count

@@ -19,7 +19,7 @@ from orderflow.plans.directory import all_plans
 from orderflow.reports import clean_quality, deliveries, lifecycle, orders, raw_quality, revenue
 from orderflow.session import build_session
 from orderflow.sources.keyed import KeyedTable
-from orderflow.sources.landing import read_csv
+from orderflow.sources.landing import read_csv, without_listing_jobs
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.table import Table
 from orderflow.sources.warehouse import LAYER_COMMENTS, Warehouse
@@ -190,9 +190,9 @@ def _gate(run: Run, options: argparse.Namespace) -> None:
 
 def _ingest(run: Run, options: argparse.Namespace) -> None:
     """Append only the files that have landed since the last ingest."""
-    warehouse = run.warehouse
-    with run.stage("ingest"):
-        job = ingest_files(options.folder or warehouse.landing, warehouse.raw)
+    warehouse, folder = run.warehouse, options.folder or run.warehouse.landing
+    with run.stage("ingest"), without_listing_jobs(warehouse.spark, folder):
+        job = ingest_files(folder, warehouse.raw)
         run_available(warehouse.spark, job, warehouse.stream_checkpoint("landing"))
 
 

@@ -11,7 +11,7 @@ from orderflow.plans.layers import sender_columns
 from orderflow.plans.trial import trial_warehouse
 from orderflow.session import session_setting
 from orderflow.sources.dataset import CLEAN, Dataset
-from orderflow.sources.landing import place_uploads
+from orderflow.sources.landing import place_uploads, without_listing_jobs
 from orderflow.sources.warehouse import Warehouse
 from orderflow.streaming import alerts, layers
 from orderflow.streaming.runner import replay, run_available, waves
@@ -23,7 +23,8 @@ def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for uploads in waves(Dataset(spark, data_dir).uploads(), "file_id"):
         place_uploads(uploads, warehouse.landing)
         job = layers.ingest_files(warehouse.landing, warehouse.raw)
-        run_available(spark, job, warehouse.stream_checkpoint("landing"))
+        with without_listing_jobs(spark, warehouse.landing):
+            run_available(spark, job, warehouse.stream_checkpoint("landing"))
     return sender_columns(warehouse.raw.read(), "file_id", "record_no")
 
 

@@ -26,6 +26,11 @@ class Files:
         """The path with its scheme, so that it means the same to every process."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def mounted(self, path: str) -> str | None:
+        """The path as the operating system knows it; None if only Hadoop reaches it."""
+        scheme, _, local = self.absolute(path).partition(":")
+        return local if scheme == "file" else None
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, if absent."""
         self._system.mkdirs(self._path(path))

@@ -4,6 +4,7 @@ import uuid
 from codecs import BOM_UTF8
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import reduce
 from pathlib import Path
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from orderflow.functions.csv import field_named, header_names, is_bad_number, split_fields, split_lines
 from orderflow.operators.joins import lookup
+from orderflow.session import session_setting
 from orderflow.sources.files import Files, escaped
 from orderflow.sources.literal import literal_rows
 from orderflow.sources.scratch import materialize
@@ -162,6 +164,17 @@ def watch_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 10
     return _with_small_contents(spark.readStream.load(escaped(folder), "binaryFile", _BINARY_FILE_SCHEMA, **options))
 
 
+def without_listing_jobs(spark: SparkSession, folder: str) -> AbstractContextManager[None]:
+    """A block in which to run a stream of ``watch_folder``, so that tasks send back nothing for each file.
+
+    Spark looks up the files of a batch again, and after a restart those of the batch before, by a job that collects
+    every file's status. That pays where each lookup is a request to a remote store, but not in a mounted folder.
+    """
+    if not Files(spark, folder).mounted(folder):
+        return nullcontext()
+    return session_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.threshold", str(2**31 - 1))
+
+
 def _with_small_contents(binary_files: DataFrame) -> DataFrame:
     """Each file's ``path`` and when it was ``modified``, with its ``content`` only if it is small."""
     files = binary_files.selectExpr("path", "modificationTime AS modified", "length", "string(content) AS content")
@@ -241,8 +254,7 @@ def place_uploads(uploads: DataFrame, folder: str) -> None:
     files.make_folder(folder)
     name = F.format_string("%s_%s.csv", "file_id", F.translate(F.col("arrived_at").cast("string"), " :", "T."))
     named = uploads.where(F.col("content").isNotNull()).select(name.alias("name"), "content")
-    scheme, _, path = files.absolute(folder).partition(":")
-    if scheme == "file":
+    if path := files.mounted(folder):
         _write_to_mounted_folder(named, path)
     else:
         named.write.mode("append").partitionBy("name").text(folder)

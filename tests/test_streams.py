@@ -6,11 +6,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderflow.jobs.incremental import IncrementalMart
+from orderflow.plans.streams import stream_file_ingest
 from orderflow.sources.table import Table
 from orderflow.streaming import alerts, layers
 from orderflow.streaming.runner import replay, run_available, waves
 from tests.comparing import assert_rows, tuples
-from tests.rows import HEADER, START, clean_row, clean_table, csv_record, land, raw_row, raw_table, staged_table
+from tests.events import task_metrics
+from tests.rows import (
+    HEADER,
+    START,
+    clean_row,
+    clean_table,
+    csv_record,
+    land,
+    raw_row,
+    raw_table,
+    staged_table,
+    upload_table,
+)
 
 
 @pytest.fixture
@@ -56,6 +69,17 @@ def test_each_file_is_loaded_once_despite_crashes(warehouse, run_with_crash):
     assert_rows(warehouse.raw.read().select("ingest_id", "ordernumber", "note"), [(1, 1, None), (2, 1, "late")])
 
 
+def test_tasks_send_back_nothing_for_each_landed_file(spark, tmp_path):
+    """Each wave has 200 files for each core, whose statuses would make a task's result 100 kB."""
+    count = 600 * spark.sparkContext.defaultParallelism
+    upload_table(spark, [f"{HEADER}\n{csv_record()}"] * count).write.parquet(f"{tmp_path}/landing_files.parquet")
+
+    def ingest():
+        assert stream_file_ingest(spark, str(tmp_path)).count() == count
+
+    assert max(task["Result Size"] for task in task_metrics(spark, ingest, tmp_path)) < 60_000
+
+
 def test_a_late_row_does_not_undo_a_newer_one(spark, warehouse):
     parts = [raw_table(spark, [raw_row(1, None, quantity=day, day=day)]) for day in (2, 3, 1)]
     replay(parts, lambda rows: layers.upsert_clean(rows, warehouse.clean), warehouse.stream_checkpoint("test"))

@@ -22,7 +22,7 @@ def refresh_marts(
 ) -> None:
     """Run the mart layer. No mart is published until all are written, so a failure leaves them in step.
 
-    The clean table, or any catalog table named as ``source``, is scanned once for all marts; that time counts
+    The clean table, or any catalog table named as ``source``, is summarized once for all marts; that time counts
     towards the first one's stage.
     """
     with announce_layer("gold"), scratch_scope():

@@ -11,7 +11,8 @@ from orderflow.operators.schema import SchemaDriftError
 from orderflow.plans import layers, streams
 from orderflow.plans.common_sql import CSV_FILES
 from orderflow.plans.layers_sql import LOADED_RECORDS
-from orderflow.sources.landing import CsvFiles, place_uploads
+from orderflow.sources.files import Files
+from orderflow.sources.landing import CsvFiles, hidden_files, place_uploads
 from orderflow.streaming.layers import ingest_files
 from orderflow.streaming.runner import run_available
 from tests.comparing import assert_matches_sql, assert_rows, run_sql, tuples
@@ -104,6 +105,19 @@ def test_empty_and_hidden_files_are_audited_and_warned_of(warehouse, run, caplog
     assert "_b.csv" in caplog.text
 
 
+def test_hidden_files_of_a_mounted_folder_are_found_by_their_names_alone(spark, tmp_path, monkeypatch):
+    folder, hidden = tmp_path / "_in [1]", [".a b%.CSV", "_old/c.csv", "day/.late/_d.csv", "day/_e.csv"]
+    for name in (*hidden, "f.csv", "day/g.csv", "_SUCCESS", ".f.csv.crc"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).touch()
+    expected = [f"file:{folder / name}" for name in hidden]
+    with monkeypatch.context() as patch:
+        patch.setattr(Files, "_glob", lambda *_: pytest.fail("fetched the status of every file"))
+        assert hidden_files(spark, str(folder)) == expected
+    monkeypatch.setattr(Files, "mounted", lambda *_: None)
+    assert hidden_files(spark, str(folder)) == expected
+
+
 def test_inferred_types_fit_all_files_and_never_change(spark, warehouse):
     def load(*contents):
         raw_layer.append_files(warehouse.raw, CsvFiles.from_uploads(upload_table(spark, contents)), infer_types=True)

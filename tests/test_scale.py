@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from orderflow.operators.cleaning import PRODUCTION_CLEANING
 from orderflow.operators.joins import lookup
-from orderflow.operators.marts import SALES_BY_YEAR
+from orderflow.operators.marts import PRODUCTION_MARTS, SALES_BY_YEAR, summarize
 from orderflow.operators.merge import merge, replace_keys
 from orderflow.operators.ordered import OrderedGroups
 from orderflow.operators.similarity import SimilarSets
 from orderflow.plans import operations, quality, sales
 from orderflow.sources.dataset import Dataset
+from orderflow.sources.landing import CsvFiles
+from tests.rows import clean_row, clean_table, upload_table
 
 
 def physical_plan(rows):
@@ -38,6 +40,18 @@ def test_a_mart_reads_only_its_columns(spark, small_data):
     assert "ReadSchema: struct<quantidade_pedida:int,ano:int,vendas_calculado:double>" in plan
 
 
+def test_the_marts_keep_no_sums_for_each_order(spark):
+    plan = physical_plan(summarize(clean_table(spark, [clean_row()]), PRODUCTION_MARTS))
+    by_order = re.findall(r"Aggregate\(keys=\[.*numero_pedido.*functions=(.*)", plan)
+    assert by_order and not any("sum(" in functions for functions in by_order)
+
+
+def test_the_header_is_not_searched_again_for_each_record(spark):
+    texts = CsvFiles.from_uploads(upload_table(spark, ["A,B,a\n1,2,3", "b\n4"])).texts({"a": "a", "b": "b"})
+    assert "array_position" not in physical_plan(texts)
+    assert {(row.a, row.b) for row in texts.collect()} == {("1", "2"), (None, "4")}
+
+
 @pytest.mark.parametrize("keys", [["k"], []])
 def test_no_window_chunk_exceeds_a_fair_share(skewed, keys):
     groups = OrderedGroups.of(skewed, keys, ["v"])
